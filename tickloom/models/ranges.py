@@ -45,7 +45,7 @@ def fit(training: DataFrame, passes: int = 6) -> PipelineModel | None:
         return None
     assembler = VectorAssembler(inputCols=list(_FEATURES), outputCol="features")
     rows = assembler.transform(training).withColumn("label", bounded(F.col("actual")))
-    regression = LinearRegression(weightCol="weight", fitIntercept=False, solver="normal", regParam=1e-9)
+    regression = LinearRegression(weightCol="weight", fitIntercept=False, solver="normal")
     usual = F.col("long_range")
     predicted = usual
     for done in range(passes):

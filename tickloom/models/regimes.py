@@ -43,7 +43,7 @@ def points(candles: DataFrame) -> DataFrame:
 
 def fit(rows: DataFrame, regimes: int = 4, restarts: int = 8) -> list[Centre]:
     """The regimes' centres by rising volatility; fewer if there are fewer distinct points."""
-    centres = _best_on_grid(rows, regimes, restarts)
+    centres = _best_restart(rows, regimes, restarts)
     for _ in range(_MAX_PASSES if centres else 0):
         moved, has_unused = _lloyd_pass(rows, centres)
         if not has_unused and max(map(math.dist, centres, moved)) <= _TOLERANCE:
@@ -52,20 +52,22 @@ def fit(rows: DataFrame, regimes: int = 4, restarts: int = 8) -> list[Centre]:
     return sorted(centres, key=lambda centre: centre[::-1])
 
 
-def _best_on_grid(rows: DataFrame, regimes: int, restarts: int) -> list[Centre]:
+def _best_restart(rows: DataFrame, regimes: int, restarts: int, cell_width: float = _CELL_WIDTH) -> list[Centre]:
+    """Cluster the grid's cells; or the distinct points themselves, if the grid is too coarse to resolve them."""
+    cell = [F.floor(F.col(axis) / cell_width) for axis in _AXES] if cell_width else _AXES
     weighted = [array_to_vector(F.array(*map(F.avg, _AXES))).alias("features"), F.count("*").alias("weight")]
 
-    def restart(cells: DataFrame, seed: int) -> tuple[float, list[Centre]]:
+    def restart(seed: int) -> tuple[float, list[Centre]]:
         model = KMeans(k=regimes, seed=seed, weightCol="weight", tol=_TOLERANCE / 2, maxIter=_MAX_PASSES).fit(cells)
         return model.summary.trainingCost, [tuple(centre.tolist()) for centre in model.clusterCenters()]
 
-    # Points that lie too close together for the grid to resolve are clustered as they are.
-    for cell, enough in ([F.floor(F.col(axis) / _CELL_WIDTH) for axis in _AXES], _FEWEST_CELLS), (_AXES, 1):
-        with cached(rows.groupBy(*cell).agg(*weighted).select("features", "weight").hint("rebalance")) as cells:
-            if cells.count() >= enough:
-                runs = in_parallel(rows.sparkSession, *[partial(restart, cells, seed) for seed in range(restarts)])
-                return min(runs)[1]
-    return []
+    with cached(rows.groupBy(*cell).agg(*weighted).select("features", "weight")) as cells:
+        count = cells.count()
+        if cell_width and count < _FEWEST_CELLS:
+            return _best_restart(rows, regimes, restarts, cell_width=0)
+        if count <= regimes:
+            return [tuple(point.tolist()) for point, _ in cells.take(regimes)]
+        return min(in_parallel(rows.sparkSession, *[partial(restart, seed) for seed in range(restarts)]))[1]
 
 
 def _lloyd_pass(rows: DataFrame, centres: Sequence[Centre]) -> tuple[list[Centre], bool]:

@@ -18,7 +18,7 @@ from pyspark.sql.types import ArrayType
 
 from tickloom.functions.clock import candle_end
 from tickloom.operators.indicators import BY_TIME, with_time_blocks
-from tickloom.operators.ordered import ship_with_tasks
+from tickloom.operators.ordered import BLOCK, ship_with_tasks
 from tickloom.schemas import DOUBLE, LONG, SERIES, record
 
 ship_with_tasks(__name__)
@@ -61,12 +61,12 @@ def anchor_drops(candles: DataFrame, drop_pct: float = 3.0, windows_per_block: i
     if not drop_pct > 0:
         raise ValueError(f"drop_pct must be positive, not {drop_pct}")
     block_key, endings_type = BY_TIME.block_key, to_arrow_type(_ENDINGS)
-    priced = candles.where(F.col("close") > 0).select(*SERIES, "time", "close")
-    blocks = with_time_blocks(priced, windows_per_block)
-    signal_columns = priced.columns
+    priced = with_time_blocks(candles.where(F.col("close") > 0), windows_per_block)
+    blocks = priced.select(*block_key, F.unix_micros(candle_end()).alias("end_us"), "close")
+    signal = blocks.drop(BLOCK).schema
 
     def summarize(block: pa.Table) -> pa.Table:
-        endings = _endings(block.sort_by("time")["close"].to_numpy(), drop_pct)
+        endings = _endings(block.sort_by("end_us")["close"].to_numpy(), drop_pct)
         return block.select(block_key).slice(0, 1).append_column("endings", pa.array([endings], endings_type))
 
     def cross(walk: dict, block: dict) -> dict:
@@ -77,11 +77,11 @@ def anchor_drops(candles: DataFrame, drop_pct: float = 3.0, windows_per_block: i
         return walk
 
     def find_signals(block: pa.Table) -> pa.Table:
-        block = block.sort_by("time")
+        block = block.sort_by("end_us")
         walk, closes = block["before"][0].as_py(), block["close"].to_numpy().tolist()
         drops = {at: anchor for at, anchor in _moves(closes, walk["anchor"], drop_pct) if closes[at] < anchor}
         return (
-            block.select(signal_columns)
+            block.select(signal.names)
             .take(pa.array(drops.keys(), pa.int64()))
             .append_column("anchor_px", pa.array(drops.values(), pa.float64()))
             .append_column("signal_number", pa.array(walk["signals"] + 1 + np.arange(len(drops)), pa.int64()))
@@ -96,10 +96,10 @@ def anchor_drops(candles: DataFrame, drop_pct: float = 3.0, windows_per_block: i
     return (
         blocks.join(starts.drop("after").hint("merge"), block_key, "left")
         .groupBy(*block_key)
-        .applyInArrow(find_signals, record(priced.schema, anchor_px=DOUBLE, signal_number=LONG))
+        .applyInArrow(find_signals, record(signal, anchor_px=DOUBLE, signal_number=LONG))
         .select(
             *SERIES,
-            candle_end().alias("time"),
+            F.timestamp_micros("end_us").alias("time"),
             anchor,
             F.col("close").alias("intended_price"),
             (100 * (anchor - F.col("close")) / anchor).alias("drop_from_anchor_pct"),

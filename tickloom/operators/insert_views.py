@@ -20,7 +20,7 @@ from tickloom.functions.formulas import FAST_PERIODS, FULL_HISTORY, PERIODS, SLO
 from tickloom.operators.candles import newest_candles
 from tickloom.operators.indicators import is_storable
 from tickloom.operators.ordered import BLOCK, Cuts, Ordered, ship_with_tasks
-from tickloom.operators.versions import last_inserted
+from tickloom.operators.versions import is_finite_candle, last_inserted
 from tickloom.schemas import (
     CANDLE_KEY,
     DOUBLE,
@@ -91,8 +91,8 @@ def _replay(block: pa.Table) -> pa.Table:
 
 
 def insert_blocks(inserts: DataFrame, known: DataFrame, inserts_per_block: int = 8192) -> DataFrame:
-    """Cut each series' inserts into blocks, after a block with the ``known`` candles of earlier inserts."""
-    inserts = inserts.select(*KNOWN_CANDLE.names)
+    """Cut each series' finite inserts into blocks, after a block with the ``known`` candles of earlier inserts."""
+    inserts = inserts.where(is_finite_candle()).select(*KNOWN_CANDLE.names)
     numbered = _BY_INSERT.numbered(Cuts.measure(inserts, "insert_seq").assign(inserts), "number")
     blocks = numbered.select(*KNOWN_CANDLE.names, floor_div(F.col("number"), inserts_per_block).alias(BLOCK))
     return blocks.unionByName(known.withColumn(BLOCK, F.lit(-1)))

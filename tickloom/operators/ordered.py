@@ -122,16 +122,14 @@ class Ordered:
 
         The rows of a key that have a value must differ in the first order column.
         """
-        known = {name: F.col(column).isNotNull() for name, column in names.items()}
         latest = [
-            F.max_by(column, F.when(known[name], F.col(self.order[0]))).alias(name)
+            F.max_by(column, F.when(F.col(column).isNotNull(), F.col(self.order[0]))).alias(name)
             for name, column in names.items()
         ]
-        summaries = rows.where(" OR ".join(f"{column} IS NOT NULL" for column in names.values()))
         earlier = {f"_carried_{name}": F.last(name, True).over(self._earlier_blocks()) for name in names}
         frame = self.in_block().rowsBetween(*(_SO_FAR if include_current else _EARLIER))
         local = rows.withColumns({name: F.last(column, True).over(frame) for name, column in names.items()})
-        carried = self._carry(local, summaries.groupBy(*self.block_key).agg(*latest), **earlier)
+        carried = self._carry(local, rows.groupBy(*self.block_key).agg(*latest), **earlier)
         return carried.withColumns({name: F.coalesce(name, f"_carried_{name}") for name in names}).drop(*earlier)
 
     def fold_blocks(

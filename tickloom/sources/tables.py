@@ -121,6 +121,8 @@ class Table:
     def compact(self, small_bytes: int = 32 * 2**20) -> list[str]:
         """Rewrite the partitions in which frequent loads have left several small files, and name them."""
         self._recover()
+        if not self.partitions():
+            return []
         metadata = F.col("_metadata")
         small = self.read().where(metadata["file_size"] < small_bytes)
         files = small.select(self.layout.partition_name(), metadata["file_name"]).distinct()

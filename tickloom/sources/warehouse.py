@@ -6,6 +6,7 @@ import hashlib
 import re
 from collections.abc import Sequence
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,7 +52,7 @@ class Warehouse:
             raise ValueError(f"a database name holds only letters, digits and '_', not {self.database!r}")
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {_quoted(self.folder.path)}")
         described = dict(self.spark.sql(f"DESCRIBE DATABASE {self.database}").collect())
-        if Folder(self.spark, described["Location"]).path != self.folder.path:
+        if Folder(self.spark, unquote(described["Location"])).path != self.folder.path:
             raise ValueError(f"database {self.database} already exists at {described['Location']}")
 
     def _create_table(self, name: str, layout: Layout) -> Table:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.operators.insert_views import KNOWN_CANDLE, indicators_after_each_insert, insert_blocks, known_after
-from tickloom.operators.versions import is_finite_candle
 from tickloom.schemas import CANDLE_INSERT
 from tickloom.session import cached
 from tickloom.sources.inputs import stream_parquet
@@ -22,7 +21,7 @@ def follow_inserts(source: str, target: Table, work_dir: str, interval: str | No
     def sink(inserts: DataFrame, batch_id: int) -> None:
         if carry.is_done(batch_id):
             return
-        with cached(insert_blocks(inserts.where(is_finite_candle()), carry.load(batch_id)["known"])) as blocks:
+        with cached(insert_blocks(inserts, carry.load(batch_id)["known"])) as blocks:
             target.append(indicators_after_each_insert(blocks))
             carry.save(batch_id, known=known_after(blocks))
 
