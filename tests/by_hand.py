@@ -41,7 +41,9 @@ def closed(candles: Iterable[dict]) -> list[dict]:
     return [{name: row[name] for name in row if name != "is_closed"} for row in candles if row["is_closed"]]
 
 
-def series(closes: Sequence[float], symbol: str = "A", frame: int = 60, spread: float = 1.0, start: int = 0) -> list[dict]:
+def series(
+    closes: Sequence[float], symbol: str = "A", frame: int = 60, spread: float = 1.0, start: int = 0
+) -> list[dict]:
     """Consecutive candles with these closes, each reaching ``spread`` above and below."""
     return [
         {

@@ -105,7 +105,8 @@ def _trades(dice: random.Random, count: int) -> list[dict]:
 def _archive(dice: random.Random) -> list[dict]:
     trades = _trades(dice, 1500)
     trades.append({**trades[0], "product_id": "LAST/USD", "timestamp_ms": 253_402_300_799_999})
-    faults = [(name, None) for name in trades[0]] + [(name, bad) for name in ("price", "quantity") for bad in NOT_FINITE]
+    faults = [(name, None) for name in trades[0]]
+    faults += [(name, bad) for name in ("price", "quantity") for bad in NOT_FINITE]
     for name, value in faults + [("timestamp_ms", bad) for bad in (-1, 253_402_300_800_000, 2**63 - 1, -(2**63))]:
         trades.insert(dice.randrange(len(trades)), {**dice.choice(trades), name: value})
     rows = [{"arrival_seq": 7 * number - 100, **trade} for number, trade in enumerate(trades)]
@@ -115,7 +116,9 @@ def _archive(dice: random.Random) -> list[dict]:
 
 def _topic(dice: random.Random) -> list[dict]:
     trades = _trades(dice, 1500)
-    entries = [(trade["product_id"].replace("/", "-"), json.dumps(trade, indent=dice.choice([None, 1]))) for trade in trades]
+    entries = [
+        (trade["product_id"].replace("/", "-"), json.dumps(trade, indent=dice.choice([None, 1]))) for trade in trades
+    ]
     for value in BAD_VALUES:
         entries.insert(dice.randrange(len(entries)), ("A", value))
     # Offsets tie across partitions, and a product's records are spread over all of them.
@@ -180,7 +183,8 @@ def _candles(dice: random.Random) -> list[dict]:
     rows = []
     series = [(symbol, frame, 130) for symbol in SYMBOLS[2:] for frame in (60, 3600, 14400, 86400)]
     series += [(f"SHORT{count}", 3600, count) for count in (1, 14, 15, 16, 26, 27)]
-    series += [("BTC/USD", 20864, 40), ("WRAPPED", 20864, 5), ("NO-FRAME", 0, 30), ("NO-FRAME", -60, 30), ("LONG", 3600, 600)]
+    series += [("BTC/USD", 20864, 40), ("WRAPPED", 20864, 5)]
+    series += [("NO-FRAME", 0, 30), ("NO-FRAME", -60, 30), ("LONG", 3600, 600)]
     for symbol, frame, count in series:
         step = 86400 if frame == 20864 else abs(frame) or 1
         time = START + 4 * 86400 - count * step

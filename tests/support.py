@@ -34,13 +34,13 @@ def frame(spark: SparkSession, schema: StructType, rows: Iterable[tuple | Mappin
     return spark.createDataFrame(arrow_table(schema, rows), schema)
 
 
-def deliver(data_dir: Path, table: str, rows: Iterable[tuple | Mapping] | pa.Table) -> None:
+def deliver(data_dir: Path, table: str, rows: Iterable[tuple | Mapping] | pa.Table) -> Path:
     """Add a file to an input table's folder. It appears whole, as a running stream expects."""
     folder = Path(input_path(data_dir, table))
     folder.mkdir(parents=True, exist_ok=True)
     name = f"{uuid.uuid4().hex}.parquet"
     pq.write_table(rows if isinstance(rows, pa.Table) else arrow_table(INPUT_SCHEMAS[table], rows), folder / f".{name}")
-    (folder / f".{name}").rename(folder / name)
+    return (folder / f".{name}").rename(folder / name)
 
 
 def run_sql(data_dir: Path, statement: str) -> pa.Table:
@@ -90,7 +90,9 @@ def assert_same_rows(actual, expected, abs_tol: float = 1e-12) -> None:
         return
     names = sorted(expected[0])
     assert sorted(actual[0]) == names
-    left, right = (sorted((tuple(row[name] for name in names) for row in rows), key=_sort_key) for rows in (actual, expected))
+    left, right = (
+        sorted((tuple(row[name] for name in names) for row in rows), key=_sort_key) for rows in (actual, expected)
+    )
     for got, wanted in zip(left, right):
         differences = {name: pair for name, *pair in zip(names, got, wanted) if not _same(*pair, abs_tol)}
         assert not differences, f"{differences} in {dict(zip(names, wanted))}"

@@ -41,7 +41,8 @@ def rows(spark, request):
 
 
 def test_earlier_max(rows):
-    assert_same_rows(BY_PLACE.earlier_max(rows, "value", "out"), rows.withColumn("out", F.max("value").over(whole_key(-1))))
+    expected = rows.withColumn("out", F.max("value").over(whole_key(-1)))
+    assert_same_rows(BY_PLACE.earlier_max(rows, "value", "out"), expected)
 
 
 def test_numbering_continues_from_initial_numbers(spark, rows):
@@ -68,7 +69,7 @@ def test_borrowed_rows_complete_a_trailing_frame(rows):
 
 
 def test_measured_cuts_balance_clustered_numbers(spark):
-    numbers = spark.range(60_000).select(F.when(F.col("id") < 59_990, F.col("id")).otherwise(2**62 + F.col("id")).alias("n"))
+    numbers = spark.range(60_000).selectExpr("IF(id < 59990, id, shiftleft(1L, 62) + id) AS n")
     sizes = Cuts.measure(numbers, "n").assign(numbers).groupBy(BLOCK).count()
     assert sizes.agg(F.max("count")).first()[0] < 60_000 / 5
 

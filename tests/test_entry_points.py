@@ -68,7 +68,7 @@ def test_the_chain_fills_a_warehouse_that_can_be_queried_and_maintained(spark, o
 
 def test_a_republished_archive_replays_into_the_same_candles(spark, odd_dir, tmp_path, command):
     ingest.trades_to_topic(spark, str(odd_dir), str(tmp_path))
-    command("candles", f"topic={tmp_path}/replay_topic", "consumer=replay", "window_seconds=60", f"warehouse={tmp_path}")
+    command("candles", f"topic={tmp_path}/replay_topic", "consumer=c", "window_seconds=60", f"warehouse={tmp_path}")
     stored = Warehouse(spark, str(tmp_path)).candles.read().select(*CANDLE.names)
     assert_matches_sql(archive.candles_replay, stored, odd_dir)
 

@@ -28,7 +28,8 @@ def test_a_flat_market_has_no_atr_and_unscaled_averages(spark):
 
 
 def test_normalized_weights_reproduce_a_constant(spark):
-    row = newest(spark, series([100] * 30), {"ema": ema(normalized=True), "macd": macd(normalized=True, keep_zero=True)})
+    wanted = {"ema": ema(normalized=True), "macd": macd(normalized=True, keep_zero=True)}
+    row = newest(spark, series([100] * 30), wanted)
     assert (row["ema"], row["macd"]) == pytest.approx((100, 0), abs=1e-12)
 
 

@@ -72,14 +72,18 @@ def test_the_range_model_beats_the_plain_atr(spark, data_root):
 
 @pytest.mark.parametrize(
     ("job", "kind", "folder"),
-    [(models.next_close_direction_model, direction, "direction_model"), (models.next_range_forecast, ranges, "range_model")],
+    [
+        (models.next_close_direction_model, direction, "direction_model"),
+        (models.next_range_forecast, ranges, "range_model"),
+    ],
     ids=["direction", "range"],
 )
 class TestFittedModels:
     def test_the_saved_model_gives_the_same_scores(self, spark, odd_dir, tmp_path, job, kind, folder):
         scored = job(spark, str(odd_dir), str(tmp_path))
         held_out = kind.examples(stored_candles(spark, str(odd_dir), HOUR)).where("NOT is_training")
-        assert_same_rows(kind.score(PipelineModel.load(str(tmp_path / folder)), held_out).select(*scored.columns), scored)
+        saved = PipelineModel.load(str(tmp_path / folder))
+        assert_same_rows(kind.score(saved, held_out).select(*scored.columns), scored)
 
     def test_later_candles_change_no_earlier_score(self, spark, tmp_path, job, kind, folder):
         closes = [100 + number * 37 % 23 for number in range(116)]

@@ -1,6 +1,7 @@
 """Streams give the same tables wherever batches are cut, and after stops and failures."""
 
 import json
+import os
 import random
 from pathlib import Path
 
@@ -13,7 +14,7 @@ from tests.jobs import assert_matches_sql, job_name
 from tests.support import assert_same_rows, at, data_files, deliver, records, run_sql, tuples
 from tickloom.plans import ingest, services, trading, warehouse
 from tickloom.plans.common_sql import VALID_TRADES
-from tickloom.schemas import CANDLE, FEED_PLACE, INT, LOG_PLACE, LONG
+from tickloom.schemas import CANDLE, FEED_PLACE, INT, LOG_PLACE, LONG, TRADE
 from tickloom.settings import CandleSettings, ProducerSettings
 from tickloom.sources import layouts
 from tickloom.sources.inputs import input_path
@@ -84,7 +85,9 @@ def test_restarts_between_deliveries_change_nothing(spark, odd_dir, tmp_path, jo
 
 @pytest.mark.parametrize("saved", [False, True], ids=["before its state is saved", "after its state is saved"])
 @pytest.mark.parametrize(
-    "job", [ingest.trade_producer_stream, services.indicator_service_1h, services.indicators_on_insert_stream], ids=job_name
+    "job",
+    [ingest.trade_producer_stream, services.indicator_service_1h, services.indicators_on_insert_stream],
+    ids=job_name,
 )
 def test_a_batch_that_fails_after_its_writes_is_run_again(spark, odd_dir, tmp_path, monkeypatch, job, saved):
     save = Carry.save
@@ -134,7 +137,7 @@ def test_each_product_closes_its_own_windows_while_the_service_runs(spark, tmp_p
         [("B", 61, 103)],
     ]
     deliver(tmp_path, "trade_topic", [])
-    service = CandleService(spark, CandleSettings(input_path(tmp_path, "trade_topic"), "test", 60, str(tmp_path / "out")))
+    service = CandleService(spark, CandleSettings(input_path(tmp_path, "trade_topic"), "test", 60, str(tmp_path)))
     query = service.start("0 seconds")
     try:
         for number, batch in enumerate(batches):
@@ -147,7 +150,25 @@ def test_each_product_closes_its_own_windows_while_the_service_runs(spark, tmp_p
         ("A", at(60), 11, 9, 2),
         ("B", at(0), 100, 102, 3),
     ]
-    assert len(list((tmp_path / "out/consumers/test/60s/carry").iterdir())) == 1
+    assert len(list((tmp_path / "consumers/test/60s/carry").iterdir())) == 1
+
+
+def test_a_backlog_can_be_worked_through_in_steps(spark, tmp_path):
+    for number, trade in enumerate([("A", 0, 1), ("A", 1, 2), ("A", 60, 3)]):
+        os.utime(deliver(tmp_path, "trade_topic", topic_records(trade, first_offset=number)), (number, number))
+    topic = input_path(tmp_path, "trade_topic")
+    service = CandleService(spark, CandleSettings(topic, "c", 60, str(tmp_path), indicators=False, files_per_batch=2))
+    query = service.start()
+    finish(query)
+    assert query.lastProgress["batchId"] == 1
+    assert tuples(service.warehouse.candles.read(), "open", "close") == [(1, 2)]
+
+
+def test_the_segments_of_a_produced_topic_are_never_split(spark, tmp_path):
+    topic = FolderTopic(str(tmp_path), files_per_batch=1)
+    topic.create(spark)
+    with pytest.raises(ValueError, match="would split"):
+        topic.stream(spark)
 
 
 def test_one_frame_stops_and_resumes_while_another_runs(spark, tmp_path):
@@ -188,7 +209,8 @@ def test_the_live_table_follows_the_forming_candle(spark, tmp_path):
     seen = []
     for offset, trade in enumerate([("A", 0, 1), ("A", 5, 2), ("A", 14400, 3), ("A", 6, 4)]):
         deliver(tmp_path, "trade_topic", topic_records(trade, first_offset=offset))
-        seen.append(tuples(services.live_candles_stream(spark, str(tmp_path), str(tmp_path / "out")), "close", "is_closed"))
+        live = services.live_candles_stream(spark, str(tmp_path), str(tmp_path / "out"))
+        seen.append(tuples(live, "close", "is_closed"))
     assert seen == [[(1, False)], [(2, False)], [(2, True), (3, False)], [(2, True), (3, False)]]
 
 
@@ -219,11 +241,12 @@ def test_the_producer_keeps_each_key_in_one_partition_in_arrival_order(spark, od
         ingest.trade_producer_stream(spark, str(tmp_path / "in"), str(tmp_path))
     topic = FolderTopic(str(tmp_path / "topic")).read(spark, message_seq=LONG, item_index=INT)
     published = records(topic.orderBy(*FEED_PLACE))
-    assert len({(row["msg_key"], row["log_partition"]) for row in published}) == len({row["msg_key"] for row in published})
+    routes = {(row["msg_key"], row["log_partition"]) for row in published}
+    assert len(routes) == len(dict(routes))
     for partition in {row["log_partition"] for row in published}:
         offsets = [row["log_offset"] for row in published if row["log_partition"] == partition]
         assert offsets == list(range(1, len(offsets) + 1))
-    assert {tuple(json.loads(row["msg_value"])) for row in published} == {("product_id", "quantity", "price", "timestamp_ms")}
+    assert {tuple(json.loads(row["msg_value"])) for row in published} == {tuple(TRADE.names)}
     assert_matches_sql(ingest.feed_quarantine, spark.read.parquet(str(tmp_path / "producer/quarantine")), odd_dir)
 
 
@@ -233,8 +256,8 @@ def test_a_service_started_on_an_empty_topic_follows_a_running_producer(spark, t
         return seq, 1, at(0), json.dumps({"data": [item]})
 
     deliver(tmp_path, "feed_messages", [])
-    topic = str(tmp_path / "topic")
-    producer = TradeProducer(spark, ProducerSettings(input_path(tmp_path, "feed_messages"), topic, str(tmp_path), ["A/B"]))
+    feed, topic = input_path(tmp_path, "feed_messages"), str(tmp_path / "topic")
+    producer = TradeProducer(spark, ProducerSettings(feed, topic, str(tmp_path), ["A/B"]))
     service = CandleService(spark, CandleSettings(topic, "test", 60, str(tmp_path / "out")))
     queries = [producer.start("0 seconds"), service.start("0 seconds")]
     try:

@@ -98,7 +98,7 @@ def test_the_uncommitted_files_of_a_killed_write_stay_out_of_the_table(store, lo
     store.load_candles(load((JANUARY, 1, 1)))
     [written] = data_files(store.candles.folder.path)
     root = written.parents[2]
-    leftover = root / "_temporary/0/task_202501010000000000000000000000001_0001_m_000000" / written.parent.relative_to(root)
+    leftover = root / "_temporary/0/task_20250101_0001_m_000000" / written.parent.relative_to(root)
     leftover.mkdir(parents=True)
     shutil.copy(written, leftover / "part-00000-killed.parquet")
     store.load_candles(load((FEBRUARY, 2, 2)))

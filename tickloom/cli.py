@@ -126,7 +126,8 @@ def _parser() -> argparse.ArgumentParser:
 
     def command(action: Callable, *documented: type) -> argparse.ArgumentParser:
         details = " ".join(inspect.getdoc(kind).replace("``", "") for kind in documented)
-        added = commands.add_parser(action.__name__[1:], help=action.__doc__, description=action.__doc__, epilog=details)
+        name, summary = action.__name__.lstrip("_"), action.__doc__
+        added = commands.add_parser(name, help=summary, description=summary, epilog=details)
         added.set_defaults(action=action)
         return added
 

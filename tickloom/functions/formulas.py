@@ -78,8 +78,10 @@ class Recent:
         """The weighted sum of the last closes, with weights given oldest first."""
         name = f"_closes_{len(weights)}"
         self.aggregates[name] = F.collect_list("close").over(self._window.rowsBetween(1 - len(weights), 0))
-        # A written-out sum is compiled, whereas array lambdas are interpreted.
-        return F.expr(_sum_sql([f"get({name}, {at}) * {weight!r}D" for at, weight in enumerate(weights)]))
+        total = F.expr(_sum_sql([f"get({name}, {at}) * {weight!r}D" for at, weight in enumerate(weights)]))
+        # A written-out sum is compiled, where a fold over the array would be interpreted. The one short lambda
+        # keeps it out of whole-stage code generation, whose single method would grow too long for the JIT.
+        return F.when(F.exists(name, lambda close: close != 0), total).otherwise(0.0)
 
 
 def _sum_sql(terms: Sequence[str]) -> str:

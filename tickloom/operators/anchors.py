@@ -17,19 +17,21 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType
 
 from tickloom.functions.clock import candle_end
-from tickloom.operators.indicators import BY_TIME, with_time_blocks
-from tickloom.operators.ordered import BLOCK, ship_with_tasks
+from tickloom.operators.indicators import with_time_blocks
+from tickloom.operators.ordered import BLOCK, Ordered, ship_with_tasks
 from tickloom.schemas import DOUBLE, LONG, SERIES, record
 
 ship_with_tasks(__name__)
 
+_BY_END = Ordered(SERIES, ("end_us",))
+_FINDING = record(anchor_px=DOUBLE, signal_number=LONG)
 _WALK = record(anchor=DOUBLE, signals=LONG)
 _ENDINGS = ArrayType(record(_WALK, start=DOUBLE))
 
 
-def _moves(closes: Sequence[float], anchor: float, drop_pct: float, start: int = 0) -> Iterator[tuple[int, float]]:
+def _moves(closes: Sequence[float], places: range, anchor: float, drop_pct: float) -> Iterator[tuple[int, float]]:
     """The place of each close that becomes the anchor, with the anchor that it replaces."""
-    for at in range(start, len(closes)):
+    for at in places:
         if closes[at] >= anchor or round(100 * (anchor - closes[at]) / anchor, 6) >= drop_pct:
             yield at, anchor
             anchor = closes[at]
@@ -44,7 +46,7 @@ def _endings(prices: np.ndarray, drop_pct: float) -> list[dict]:
     for start in [0, *(np.flatnonzero(breaks_out) + 1).tolist()]:
         # Walks soon run into each other, so each is followed only up to a place that is already solved.
         path = [start]
-        for at, _ in _moves(closes, closes[start], drop_pct, start + 1):
+        for at, _ in _moves(closes, range(start + 1, len(closes)), closes[start], drop_pct):
             path.append(at)
             if at in solved:
                 break
@@ -60,43 +62,41 @@ def anchor_drops(candles: DataFrame, drop_pct: float = 3.0, windows_per_block: i
     """A signal at the end of each candle that closes ``drop_pct`` percent or more below its series' anchor."""
     if not drop_pct > 0:
         raise ValueError(f"drop_pct must be positive, not {drop_pct}")
-    block_key, endings_type = BY_TIME.block_key, to_arrow_type(_ENDINGS)
+    block_key, endings_type = _BY_END.block_key, to_arrow_type(_ENDINGS)
     priced = with_time_blocks(candles.where(F.col("close") > 0), windows_per_block)
     blocks = priced.select(*block_key, F.unix_micros(candle_end()).alias("end_us"), "close")
     signal = blocks.drop(BLOCK).schema
 
-    def summarize(block: pa.Table) -> pa.Table:
-        endings = _endings(block.sort_by("end_us")["close"].to_numpy(), drop_pct)
-        return block.select(block_key).slice(0, 1).append_column("endings", pa.array([endings], endings_type))
+    def summarize(table: pa.Table, spans: list[range]) -> pa.Table:
+        closes = table["close"].to_numpy()
+        endings = pa.array([_endings(closes[span.start : span.stop], drop_pct) for span in spans], endings_type)
+        return table.select(block_key).take([span.start for span in spans]).append_column("endings", endings)
 
-    def cross(walk: dict, block: dict) -> dict:
-        for at, anchor in _moves([ending["start"] for ending in block["endings"]], walk["anchor"], drop_pct):
+    def pass_block(walk: dict, block: dict) -> dict:
+        extremes = [ending["start"] for ending in block["endings"]]
+        for at, anchor in _moves(extremes, range(len(extremes)), walk["anchor"], drop_pct):
             ending = block["endings"][at]
             signals = walk["signals"] + (ending["start"] < anchor) + ending["signals"]
             return {"anchor": ending["anchor"], "signals": signals}
         return walk
 
-    def find_signals(block: pa.Table) -> pa.Table:
-        block = block.sort_by("end_us")
-        walk, closes = block["before"][0].as_py(), block["close"].to_numpy().tolist()
-        drops = {at: anchor for at, anchor in _moves(closes, walk["anchor"], drop_pct) if closes[at] < anchor}
-        return (
-            block.select(signal.names)
-            .take(pa.array(drops.keys(), pa.int64()))
-            .append_column("anchor_px", pa.array(drops.values(), pa.float64()))
-            .append_column("signal_number", pa.array(walk["signals"] + 1 + np.arange(len(drops)), pa.int64()))
-        )
-
-    summary = record(blocks.select(*block_key).schema, endings=_ENDINGS)
+    def find_signals(table: pa.Table, spans: list[range]) -> pa.Table:
+        closes, rows, anchors, numbers = table["close"].to_numpy().tolist(), [], [], []
+        for span, walk in zip(spans, table["before"].take([span.start for span in spans]).to_pylist()):
+            drops = {at: anchor for at, anchor in _moves(closes, span, walk["anchor"], drop_pct) if closes[at] < anchor}
+            rows += drops.keys()
+            anchors += drops.values()
+            numbers += range(walk["signals"] + 1, walk["signals"] + 1 + len(drops))
+        found = table.select(signal.names).take(pa.array(rows, pa.int64()))
+        found = found.append_column("anchor_px", pa.array(anchors, pa.float64()))
+        return found.append_column("signal_number", pa.array(numbers, pa.int64()))
+
+    summaries = _BY_END.map_blocks(blocks, summarize, record(blocks.select(*block_key).schema, endings=_ENDINGS))
     # Every close is above an anchor of 0, so a series' first close becomes its first anchor.
-    starts = BY_TIME.fold_blocks(
-        blocks.groupBy(*block_key).applyInArrow(summarize, summary), cross, {"anchor": 0.0, "signals": 0}, _WALK
-    )
+    starts = _BY_END.fold_blocks(summaries, pass_block, {"anchor": 0.0, "signals": 0}, _WALK).drop("after")
     anchor = F.col("anchor_px")
     return (
-        blocks.join(starts.drop("after").hint("merge"), block_key, "left")
-        .groupBy(*block_key)
-        .applyInArrow(find_signals, record(signal, anchor_px=DOUBLE, signal_number=LONG))
+        _BY_END.map_blocks(_BY_END.join_blocks(blocks, starts), find_signals, record(signal, _FINDING))
         .select(
             *SERIES,
             F.timestamp_micros("end_us").alias("time"),

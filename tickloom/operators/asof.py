@@ -6,7 +6,7 @@ inputs, in blocks; no pairs of rows are formed.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,8 +14,16 @@ from pyspark.sql import functions as F
 from tickloom.functions.clock import floor_div
 from tickloom.operators.ordered import BLOCK, Ordered
 
+ASKS = "_asks"
+
 # At equal times values sort before the rows that ask for them, which makes the lookup inclusive.
-_TIMELINE = Ordered(("symbol",), ("at", "_asks"))
+_TIMELINE = Ordered(("symbol",), ("at", ASKS))
+
+
+def carry_forward(timeline: DataFrame, names: Collection[str], block_seconds: int) -> DataFrame:
+    """The rows of a timeline marked ``ASKS``, with the symbol's latest value in each named column."""
+    blocked = timeline.withColumn(BLOCK, floor_div(F.unix_seconds("at"), block_seconds))
+    return _TIMELINE.last_known(blocked, {name: name for name in names}).where(ASKS).drop(ASKS, BLOCK)
 
 
 def asof_join(rows: DataFrame, sources: Mapping[str, DataFrame], block_seconds: int) -> DataFrame:
@@ -24,14 +32,12 @@ def asof_join(rows: DataFrame, sources: Mapping[str, DataFrame], block_seconds:
     Every input has ``symbol`` and the timestamp ``at``, and a source has one row for each such pair. A task
     sorts ``block_seconds`` of one symbol at a time.
     """
-    timeline = rows.withColumn("_asks", F.lit(True))
+    timeline = rows.withColumn(ASKS, F.lit(True))
     for name, source in sources.items():
         value = F.struct(*[column for column in source.columns if column != "symbol"])
-        values = source.select("symbol", "at", F.lit(False).alias("_asks"), value.alias(name))
+        values = source.select("symbol", "at", F.lit(False).alias(ASKS), value.alias(name))
         timeline = timeline.unionByName(values, allowMissingColumns=True)
-    blocked = timeline.withColumn(BLOCK, floor_div(F.unix_seconds("at"), block_seconds))
-    filled = _TIMELINE.last_known(blocked, {name: name for name in sources})
-    return filled.where("_asks").drop("_asks", BLOCK)
+    return carry_forward(timeline, sources, block_seconds)
 
 
 def asof_lookup(events: DataFrame, sources: Mapping[str, DataFrame], block_seconds: int) -> DataFrame:

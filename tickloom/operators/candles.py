@@ -46,6 +46,13 @@ def as_fragments(trades: DataFrame, *keep: str) -> DataFrame:
     )
 
 
+def as_trades(fragments: DataFrame) -> DataFrame:
+    """Each fragment as one trade: its whole volume, at its close and its newest time."""
+    return fragments.withColumnsRenamed(
+        {"symbol": "product_id", "volume": "quantity", "close": "price", "newest_ms": "timestamp_ms"}
+    )
+
+
 def merged_values() -> dict[str, Column]:
     """The aggregates that merge fragments, by column."""
     return {
@@ -61,11 +68,11 @@ def merged_values() -> dict[str, Column]:
     }
 
 
-def merge_fragments(fragments: DataFrame, *more: Column) -> DataFrame:
-    """Merge fragments that have a ``time_frame`` into one per symbol, frame and window."""
+def merge_fragments(fragments: DataFrame, *more: Column, apart_by: Sequence[str] = ()) -> DataFrame:
+    """Merge fragments that have a ``time_frame`` into one per symbol, frame, window and ``apart_by`` columns."""
     time = window_start(F.col("newest_ms"), F.col("time_frame"))
     values = [value.alias(name) for name, value in merged_values().items()]
-    return fragments.groupBy(*SERIES, time.alias("time")).agg(*values, *more)
+    return fragments.groupBy(*SERIES, time.alias("time"), *apart_by).agg(*values, *more)
 
 
 def build_candles(trades: DataFrame, time_frames: Sequence[int]) -> DataFrame:

@@ -112,7 +112,7 @@ def daily_positions(inserts: DataFrame) -> DataFrame:
     )
     held = F.greatest("before.qty", "floor_before") + F.col("net_before")
     effects = (
-        moves.join(starts.hint("merge"), block_key, "left")
+        _BY_FILL_TIME.join_blocks(moves, starts)
         .withColumn("kept", F.when(is_buy, held / (held + size)).otherwise(1.0))
         .withColumn("added", F.when(is_buy, price * size / (held + size)).otherwise(0.0))
         .withColumn("kept_later", F.coalesce(F.product("kept").over(later), F.lit(1.0)))

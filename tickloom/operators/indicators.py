@@ -52,15 +52,20 @@ def with_indicators(
     wanted: Mapping[str, Formula],
     lagged: Sequence[str] = (),
     windows_per_block: int = WINDOWS_PER_BLOCK,
+    near: str | None = None,
 ) -> DataFrame:
     """Add a column per formula to candles that are unique by key. A value never uses a later candle.
 
     ``prev_close``, ``true_range``, ``gain`` and ``loss`` are added as well, and for each column named in
     ``lagged`` its value at the preceding candle, as ``prev_<name>``. Rows keep their block, so further
-    ``BY_TIME`` steps need no new shuffle.
+    ``BY_TIME`` steps need no new shuffle. ``near`` names a flag: blocks that read no flagged candle are left out.
     """
     reach = max([2, *(formula.first_candle for formula in wanted.values())]) - (0 if lagged else 1)
-    evaluated = _evaluate(BY_TIME.with_preceding(with_time_blocks(candles, windows_per_block), reach), wanted)
+    blocks = BY_TIME.with_preceding(with_time_blocks(candles, windows_per_block), reach)
+    if near:
+        has_flag = F.max(near).over(Window.partitionBy(*BY_TIME.block_key))
+        blocks = blocks.withColumn("_has_flag", has_flag).where("_has_flag").drop("_has_flag")
+    evaluated = _evaluate(blocks, wanted)
     previous = {f"prev_{name}": F.lag(name).over(BY_TIME.in_block()) for name in lagged}
     return evaluated.withColumns(previous).where(~F.col(BORROWED)).drop(BORROWED)
 
@@ -160,7 +165,7 @@ def revised_indicators(inserts: DataFrame, windows_per_block: int = WINDOWS_PER_
     affected = Formula(FULL_HISTORY, lambda recent: recent.over_last(FULL_HISTORY - 1, F.max, "revised"))
     wanted = {**standard_five(keep_zero=True), "affected": affected}
     return (
-        with_indicators(candles, wanted, windows_per_block=windows_per_block)
+        with_indicators(candles, wanted, windows_per_block=windows_per_block, near="revised")
         .where("affected")
         .select(*INDICATOR.names, F.when(is_storable(), "upsert").otherwise("delete").alias("action"))
     )

@@ -53,29 +53,29 @@ def _merge_tails(state: dict, block: dict) -> dict:
     return {"bars": [by_time[time] for time in sorted(by_time)[-FULL_HISTORY:]]}
 
 
-def _views(times: list[int]) -> np.ndarray:
+def _views(times: list[int], blocks: list[range]) -> np.ndarray:
     """Per insert, the rows of the newest candles after it, oldest first; -1 while there are too few."""
     views = np.full((len(times), FULL_HISTORY), -1)
-    rows: list[int] = []
-    for row, time in enumerate(times):
-        at = bisect.bisect_left(rows, time, key=times.__getitem__)
-        replaces = at < len(rows) and times[rows[at]] == time
-        rows[at : at + replaces] = [row]
-        del rows[:-FULL_HISTORY]
-        if len(rows) == FULL_HISTORY:
-            views[row] = rows
+    for block in blocks:
+        rows: list[int] = []
+        for row in block:
+            at = bisect.bisect_left(rows, times[row], key=times.__getitem__)
+            replaces = at < len(rows) and times[rows[at]] == times[row]
+            rows[at : at + replaces] = [row]
+            del rows[:-FULL_HISTORY]
+            if len(rows) == FULL_HISTORY:
+                views[row] = rows
     return views
 
 
-def _replay(block: pa.Table) -> pa.Table:
-    """The standard five indicators after each new insert of a block."""
-    block = block.sort_by([("is_new", "ascending"), ("insert_seq", "ascending")])
-    times = block["time_us"].to_numpy()
-    views = _views(times.tolist())
-    wanted = block["is_new"].to_numpy() & (views[:, 0] >= 0)
+def _replay(table: pa.Table, blocks: list[range]) -> pa.Table:
+    """The standard five indicators after each new insert."""
+    times = table["time_us"].to_numpy()
+    views = _views(times.tolist(), blocks)
+    wanted = table["is_new"].to_numpy() & (views[:, 0] >= 0)
     views, moves = views[wanted], PERIODS + 1
-    close = block["close"].to_numpy()[views]
-    high, low = (block[name].to_numpy()[views[:, -moves:]] for name in ("high", "low"))
+    close = table["close"].to_numpy()[views]
+    high, low = (table[name].to_numpy()[views[:, -moves:]] for name in ("high", "low"))
     previous = close[:, -moves - 1 : -1]
     gain, loss = (np.maximum(sign * (close[:, -moves:] - previous), 0).sum(axis=1) for sign in (1, -1))
     values = {
@@ -86,7 +86,7 @@ def _replay(block: pa.Table) -> pa.Table:
         "sma_14": close[:, -PERIODS:].mean(axis=1),
         "macd": (close[:, -SLOW_PERIODS:] * _MACD_WEIGHTS).sum(axis=1),
     }
-    inserts = block.select([*_INSERT.names, "time_us"]).filter(pa.array(wanted))
+    inserts = table.select([*_INSERT.names, "time_us"]).filter(pa.array(wanted))
     return pa.table({**dict(zip(inserts.column_names, inserts.columns)), **values})
 
 
@@ -117,12 +117,9 @@ def indicators_after_each_insert(blocks: DataFrame) -> DataFrame:
     )
     starts = _BY_INSERT.fold_blocks(tails, _merge_tails, {"bars": []}, record(bars=ArrayType(_BAR)))
     seeds = starts.select(*block_key, F.inline("before.bars"), F.lit(False).alias("is_new"))
+    seeded = bars.withColumn("is_new", F.lit(True)).unionByName(seeds).where(F.col(BLOCK) >= 0)
     return (
-        bars.withColumn("is_new", F.lit(True))
-        .unionByName(seeds)
-        .where(F.col(BLOCK) >= 0)
-        .groupBy(*block_key)
-        .applyInArrow(_replay, record(_INSERT, time_us=LONG, newest_us=LONG, **_VALUES))
+        _BY_INSERT.map_blocks(seeded, _replay, record(_INSERT, time_us=LONG, newest_us=LONG, **_VALUES))
         .where(is_storable())
         .withColumns({"time": F.timestamp_micros("time_us"), "newest_time": F.timestamp_micros("newest_us")})
         .select(*INSERT_INDICATOR.names)

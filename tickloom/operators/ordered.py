@@ -11,9 +11,11 @@ where the cuts are.
 from __future__ import annotations
 
 import sys
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.ml.feature import Bucketizer
@@ -57,7 +59,7 @@ class Cuts:
         """Add the block of each row."""
         splits = [float("-inf"), *(self.borders or [0.0]), float("inf")]
         bucketed = Bucketizer(splits=splits, inputCol=self.column, outputCol=BLOCK).transform(rows.drop(BLOCK))
-        return bucketed.withColumn(BLOCK, F.col(BLOCK).cast("long"))
+        return bucketed.withColumn(BLOCK, F.coalesce(F.col(BLOCK).cast("long"), F.lit(0)))
 
 
 @dataclass(frozen=True)
@@ -98,7 +100,7 @@ class Ordered:
 
         ``initial`` holds keys and values of ``column`` that count as earlier than all rows.
         """
-        summaries = self._after(initial, rows, column).groupBy(*self.block_key).agg(F.max(column).alias("_max"))
+        summaries = self._summaries(rows, initial, F.max(column).alias("_max"))
         local = rows.withColumn(name, F.max(column).over(self.in_block().rowsBetween(*_EARLIER)))
         carried = self._carry(local, summaries, _carried=F.max("_max").over(self._earlier_blocks()))
         return carried.withColumn(name, F.greatest("_carried", name)).drop("_carried")
@@ -108,8 +110,7 @@ class Ordered:
 
         ``initial`` holds keys and, in a column ``name``, the number after which each one continues.
         """
-        ones = self._after(initial, rows.withColumn(name, F.lit(1).cast("long")), name)
-        summaries = ones.groupBy(*self.block_key).agg(F.sum(name).alias("_rows"))
+        summaries = self._summaries(rows.withColumn(name, F.lit(1)), initial, F.sum(name).alias("_rows"))
         totals = {
             "_carried": F.sum("_rows").over(self._earlier_blocks()),
             f"last_{name}": F.sum("_rows").over(Window.partitionBy(*self.keys)),
@@ -132,37 +133,65 @@ class Ordered:
         carried = self._carry(local, rows.groupBy(*self.block_key).agg(*latest), **earlier)
         return carried.withColumns({name: F.coalesce(name, f"_carried_{name}") for name in names}).drop(*earlier)
 
+    def map_blocks(
+        self, rows: DataFrame, kernel: Callable[[pa.Table, list[range]], pa.Table], result: StructType
+    ) -> DataFrame:
+        """Run ``kernel(table, blocks)`` over sorted rows, where ``blocks`` are the row ranges of whole blocks.
+
+        A call gets many blocks at once, as a call per block would cost more than the work on a short series.
+        """
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            waiting: list[pa.RecordBatch] = []
+            for batch in batches:
+                table = pa.Table.from_batches([*waiting, batch])
+                ends = [0, *(np.flatnonzero(table["_ends_block"].to_numpy()) + 1).tolist()]
+                waiting = table.slice(ends[-1]).to_batches()
+                if ends[-1]:
+                    blocks = [range(*span) for span in pairwise(ends)]
+                    yield from kernel(table.slice(0, ends[-1]), blocks).to_batches()
+
+        ends_block = F.lead(BLOCK).over(self.in_block()).isNull()
+        return rows.withColumn("_ends_block", ends_block).mapInArrow(run, result)
+
     def fold_blocks(
         self, summaries: DataFrame, step: Callable[[dict, dict], dict], initial: dict, state: StructType
     ) -> DataFrame:
         """Thread a state through each key's block summaries, for recurrences that no aggregate expresses.
 
         ``step(state, summary)`` returns the state after a block. The result has the block key and the
-        structs ``before`` and ``after``. Python sees one row per block, never the rows themselves.
+        structs ``before`` and ``after``. Python streams through one row per block, never the rows themselves.
         """
         block_key, arrow_state = self.block_key, to_arrow_type(state)
 
-        def fold(blocks: pa.Table) -> pa.Table:
-            blocks = blocks.sort_by(BLOCK)
-            states = [initial]
-            for summary in blocks.drop_columns(block_key).to_pylist():
-                states.append(step(states[-1], summary))
-            threaded = blocks.select(block_key).append_column("before", pa.array(states[:-1], arrow_state))
-            return threaded.append_column("after", pa.array(states[1:], arrow_state))
-
+        def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            current = initial
+            for batch in batches:
+                before, after = [], []
+                for summary in batch.drop_columns(block_key).to_pylist():
+                    before.append(initial if summary["_starts_key"] else current)
+                    current = step(before[-1], summary)
+                    after.append(current)
+                threaded = batch.select(block_key).append_column("before", pa.array(before, arrow_state))
+                yield threaded.append_column("after", pa.array(after, arrow_state))
+
+        starts_key = F.lag(BLOCK).over(Window.partitionBy(*self.keys).orderBy(BLOCK)).isNull()
         result = record(summaries.select(*block_key).schema, before=state, after=state)
-        return summaries.groupBy(*self.keys).applyInArrow(fold, result)
+        return summaries.withColumn("_starts_key", starts_key).mapInArrow(fold, result)
+
+    def join_blocks(self, rows: DataFrame, per_block: DataFrame) -> DataFrame:
+        """Add the one row that ``per_block`` has for each block, on the partitioning that ``in_block`` uses."""
+        return rows.join(per_block.hint("merge"), self.block_key)
 
     def _earlier_blocks(self) -> WindowSpec:
         return Window.partitionBy(*self.keys).orderBy(BLOCK).rowsBetween(*_EARLIER)
 
-    def _after(self, initial: DataFrame | None, rows: DataFrame, column: str) -> DataFrame:
-        values = rows.select(*self.block_key, column)
+    def _summaries(self, rows: DataFrame, initial: DataFrame | None, aggregate: Column) -> DataFrame:
+        summaries = rows.groupBy(*self.block_key).agg(aggregate)
         if initial is None:
-            return values
-        return values.unionByName(initial.select(*self.keys, F.lit(_BEFORE_ALL_BLOCKS).alias(BLOCK), column))
+            return summaries
+        return summaries.union(initial.groupBy(*self.keys, F.lit(_BEFORE_ALL_BLOCKS).alias(BLOCK)).agg(aggregate))
 
     def _carry(self, rows: DataFrame, summaries: DataFrame, **carried: Column) -> DataFrame:
-        """Join values computed across blocks to rows that a window has already sorted by block."""
-        values = summaries.select(*self.block_key, *[value.alias(name) for name, value in carried.items()])
-        return rows.join(values.hint("merge"), self.block_key, "left")
+        values = [value.alias(name) for name, value in carried.items()]
+        return self.join_blocks(rows, summaries.select(*self.block_key, *values))

@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 from tickloom.functions.checks import first_label
 from tickloom.functions.clock import candle_end, date_of
 from tickloom.functions.formulas import PERIODS, atr, rsi, sma
-from tickloom.operators.asof import asof_join
+from tickloom.operators.asof import ASKS, carry_forward
 from tickloom.operators.indicators import BY_TIME, WINDOWS_PER_BLOCK, with_indicators
-from tickloom.operators.ordered import BLOCK
 from tickloom.schemas import CANDLE_KEY, SERIES
 
 # A close nearer to its average than this share of itself is on neither side of it.
@@ -80,15 +79,15 @@ def rsi_across_frames(
 
     ``longer`` maps the name of each new column to its frame.
     """
-
-    def rated(time_frame: int) -> DataFrame:
-        series = candles.where(F.col("time_frame") == time_frame)
-        with_rsi = with_indicators(series, {"rsi_14": rsi()}, windows_per_block=windows_per_block)
-        return with_rsi.drop(BLOCK).withColumn("at", candle_end())
-
-    sources = {name: rated(frame).select("symbol", "at", "rsi_14") for name, frame in longer.items()}
-    joined = asof_join(rated(base_frame), sources, base_frame * windows_per_block)
-    return joined.select("symbol", "time", "close", "rsi_14", *[F.col(name)["rsi_14"].alias(name) for name in longer])
+    frame = F.col("time_frame")
+    wanted = candles.where(frame.isin(base_frame, *longer.values()))
+    # Wrapped in a struct, an RSI that is still null counts as a value and is not skipped.
+    values = {name: F.when(frame == seconds, F.struct("rsi_14")) for name, seconds in longer.items()}
+    timeline = with_indicators(wanted, {"rsi_14": rsi()}, windows_per_block=windows_per_block).withColumns(
+        {"at": candle_end(), ASKS: frame == base_frame, **values}
+    )
+    known = carry_forward(timeline, longer, base_frame * windows_per_block)
+    return known.select("symbol", "time", "close", "rsi_14", *[F.col(name)["rsi_14"].alias(name) for name in longer])
 
 
 def log_returns(candles: DataFrame) -> DataFrame:

@@ -46,7 +46,7 @@ def decayed_sums(blocks: DataFrame, decays: Mapping[str, float]) -> DataFrame:
     so_far = BY_TIME.in_block().rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = runs.withColumns({name: total.over(so_far) for name, total in totals.items()})
     sums = {name: (F.col("before")[name] + F.col(name)) * faded[name] for name in decays}
-    return local.join(starts.hint("merge"), BY_TIME.block_key, "left").withColumns(sums).select(*blocks.columns)
+    return BY_TIME.join_blocks(local, starts).withColumns(sums).select(*blocks.columns)
 
 
 def recursive_macd(

@@ -19,7 +19,7 @@ from tickloom.operators.trades import (
 )
 from tickloom.plans.common import output_folder
 from tickloom.schemas import FEED_PLACE, INT, LOG_PLACE, LONG, TRADE
-from tickloom.session import cached, in_parallel
+from tickloom.session import in_parallel
 from tickloom.settings import ProducerSettings
 from tickloom.sources import layouts
 from tickloom.sources.inputs import input_path, read_input

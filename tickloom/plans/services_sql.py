@@ -51,7 +51,8 @@ WITH versions AS (
     SELECT *, lead(insert_seq) OVER (PARTITION BY symbol, time_frame, time ORDER BY insert_seq) AS replaced_at
     FROM {FINITE_INSERTS}
 ), views AS (
-    SELECT moment.insert_seq, moment.time AS inserted_time, symbol, time_frame, seen.time, seen.high, seen.low, seen.close
+    SELECT moment.insert_seq, moment.time AS inserted_time, symbol, time_frame,
+        seen.time, seen.high, seen.low, seen.close
     FROM versions AS moment JOIN versions AS seen USING (symbol, time_frame)
     WHERE seen.insert_seq <= moment.insert_seq AND coalesce(seen.replaced_at > moment.insert_seq, true)
     QUALIFY row_number() OVER (PARTITION BY moment.insert_seq ORDER BY seen.time DESC) <= 27

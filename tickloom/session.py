@@ -12,10 +12,18 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tickloom.sources.folders import Folder, NewFolder
+
 T = TypeVar("T")
 
 # Results never depend on these settings; they make the jobs cheaper.
-RECOMMENDED_CONF = {
+_STARTUP_CONF = {
+    # A micro-batch runs more generated classes than the default cache holds, and would recompile them all.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+}
+_PREFERRED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     # The default timestamp encoding has no Parquet statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
@@ -24,26 +32,29 @@ RECOMMENDED_CONF = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    # A micro-batch runs more generated classes than the default cache holds, and would recompile them all.
-    "spark.sql.codegen.cache.maxEntries": "4000",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.ui.enabled": "false",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
 def build_session(
     app_name: str = "tickloom", master: str | None = None, conf: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """A session with the recommended settings; ``conf`` overrides them."""
-    builder = SparkSession.builder.appName(app_name).config(map={**RECOMMENDED_CONF, **(conf or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """A session with ``conf``, and with the preferred SQL settings wherever the cluster has made no choice."""
+    builder = SparkSession.builder.appName(app_name).config(map={**_STARTUP_CONF, **(conf or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for name, value in _PREFERRED_CONF.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """An unused path that every executor can reach, under ``spark.checkpoint.dir``.
+    """An unused path that every executor can reach, under ``spark.checkpoint.dir``."""
+    return f"{_scratch_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
-    Only a session on a single machine may leave that setting out, and then gets a temporary folder.
-    """
+
+def _scratch_root(spark: SparkSession) -> str:
+    """Only a session on a single machine may leave the setting out, and then gets a temporary folder."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
@@ -51,7 +62,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="tickloom-"))
         root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
+    return root.rstrip("/")
 
 
 def materialized(rows: DataFrame, label: str) -> DataFrame:
@@ -60,7 +71,20 @@ def materialized(rows: DataFrame, label: str) -> DataFrame:
     This cuts the lineage in a way that outlives executors. It also tells the planner the true size, so a
     join broadcasts the rows when they are below the threshold and shuffles them when they are not.
     """
-    path = scratch_folder(rows.sparkSession, label)
+    return _written(rows, scratch_folder(rows.sparkSession, label))
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """``materialized`` for the length of a block, after which the files are removed again."""
+    folder = NewFolder(Folder(rows.sparkSession, _scratch_root(rows.sparkSession)), "staged-")
+    try:
+        yield _written(rows, folder.path)
+    finally:
+        folder.remove()
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

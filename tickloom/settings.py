@@ -26,7 +26,7 @@ def _require_count(name: str, value: object, minimum: int) -> None:
 
 
 def _require_name(name: str, value: str) -> None:
-    if not re.fullmatch(r"[A-Za-z0-9][\w-]*", value, re.ASCII):
+    if not re.fullmatch(r"[A-Za-z0-9][\w-]*", str(value), re.ASCII):
         raise ValueError(f"{name} names a folder and may hold letters, digits, '_' and '-', not {value!r}")
 
 
@@ -37,6 +37,7 @@ class ProducerSettings:
     ``source`` holds the captured feed, ``topic`` is a folder or a ``kafka://`` address, and ``work_dir`` takes
     the producer's progress and quarantine. Products come from ``product_ids``, or per producer from the table
     at ``subscriptions``. ``partitions`` must stay the same for the life of a topic, or keys would move.
+    ``files_per_batch`` limits a micro-batch, for a feed whose files were written one after another.
     """
 
     source: str
@@ -45,9 +46,12 @@ class ProducerSettings:
     product_ids: Sequence[str] | None = None
     subscriptions: str | None = None
     partitions: int = 16
+    files_per_batch: int | None = None
 
     def __post_init__(self) -> None:
         _require_count("partitions", self.partitions, 1)
+        if self.files_per_batch is not None:
+            _require_count("files_per_batch", self.files_per_batch, 1)
         if (self.product_ids is None) == (self.subscriptions is None) or isinstance(self.product_ids, str):
             raise ValueError("give either a list of product_ids or the path of subscriptions")
 
@@ -58,7 +62,8 @@ class CandleSettings:
 
     ``topic`` is a folder or a ``kafka://`` address and ``warehouse`` the target's location. Progress is kept
     there per ``consumer`` and ``window_seconds``. ``grace_seconds`` keeps a window open for stragglers, and
-    ``indicators`` says whether closed candles also get their indicator rows.
+    ``indicators`` says whether closed candles also get their indicator rows. ``files_per_batch`` limits a
+    micro-batch, for a captured topic whose files were written one after another.
     """
 
     topic: str
@@ -68,10 +73,13 @@ class CandleSettings:
     database: str | None = None
     grace_seconds: int = 0
     indicators: bool = True
+    files_per_batch: int | None = None
 
     def __post_init__(self) -> None:
         _require_name("consumer", self.consumer)
         _require_count("window_seconds", self.window_seconds, 1)
         _require_count("grace_seconds", self.grace_seconds, 0)
+        if self.files_per_batch is not None:
+            _require_count("files_per_batch", self.files_per_batch, 1)
         if not isinstance(self.indicators, bool):
             raise ValueError(f"indicators must be true or false, not {self.indicators!r}")

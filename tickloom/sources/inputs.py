@@ -30,14 +30,16 @@ def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(INPUT_SCHEMAS[table]).parquet(input_path(data_dir, table))
 
 
-def stream_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def stream_parquet(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
     """A Parquet file, or a folder that keeps receiving files, as a stream.
 
     A micro-batch takes all files that have appeared since the last one. Rows may lie in any order within
-    those files, but a later delivery must continue the sequence of the earlier ones.
+    those files, but a later delivery must continue the sequence of the earlier ones. If the files were written
+    one after another, ``files_per_batch`` works through a backlog in steps, oldest first.
     """
     if Folder(spark, path).is_file():
         # A file stream wants a folder or a pattern; this pattern matches just the one file.
         parent, slash, name = str(path).rpartition("/")
         path = f"{parent}{slash}{{{name}}}"
-    return spark.readStream.schema(schema).parquet(str(path))
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    return spark.readStream.schema(schema).options(**limit).parquet(str(path))

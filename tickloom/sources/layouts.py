@@ -110,7 +110,7 @@ _COUNTED_TRADE = record(schemas.ARCHIVED_TRADE, copies=LONG)
 FEED_TRADES = daily_trades(record(_IN_FEED, TRADE, is_snapshot=BOOLEAN), FEED_PLACE)
 UNIQUE_FEED_TRADES = daily_trades(record(_IN_FEED, TRADE, trade_id=LONG), FEED_PLACE)
 TOPIC_TRADES = daily_trades(record(_IN_TOPIC, TRADE, event_time=TIMESTAMP), LOG_PLACE)
-LATE_TRADES = daily_trades(record(record(log_partition=INT, log_offset=LONG), TRADE, seen_ms=LONG), LOG_PLACE)
+LATE_TRADES = daily_trades(record(record(log_partition=INT, log_offset=LONG), TRADE), LOG_PLACE)
 VALID_TRADES = daily_trades(_COUNTED_TRADE, ["arrival_seq"])
 
 FEED_QUARANTINE = quarantine(record(_IN_FEED, producer_id=LONG, payload=STRING), FEED_PLACE, "message_seq")

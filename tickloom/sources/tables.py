@@ -88,14 +88,11 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add the rows whose key is not stored yet. ``rows`` holds each key once."""
-        load = self.layout.conform(rows)
-        self._recover()
-        if not self.partitions():
-            self._write(load)
-            return
-        with cached(load):
-            stored = self._stored_near(load)
-            if stored is not None:
+        self.recover()
+        with cached(self.layout.conform(rows)) as load:
+            if not self.partitions():
+                self._write(load)
+            elif stored := self._stored_near(load):
                 same_key = [load[name].eqNullSafe(stored[name]) for name in self.layout.key]
                 self._write(load.join(stored, same_key, "left_anti"))
 
@@ -107,20 +104,19 @@ class Table:
         """
         if delete_when is not None and not self.catalog_name:
             raise ValueError("only a catalog table supports deletes")
-        load = self.layout.conform(rows, F.lit(delete_when).eqNullSafe(True).alias(_DELETE))
-        self._recover()
-        if not self.partitions():
-            self._write(load.where(~F.col(_DELETE)))
-            return
-        with cached(load):
-            stored = self._stored_near(load)
-            if stored is not None:
+        self.recover()
+        pending = None
+        with cached(self.layout.conform(rows, F.lit(delete_when).eqNullSafe(True).alias(_DELETE))) as load:
+            if not self.partitions():
+                self._write(load.where(~F.col(_DELETE)))
+            elif stored := self._stored_near(load):
                 with cached(self._changes(load, stored)) as changes:
-                    self._apply(changes)
+                    pending = self._apply(changes)
+        self._complete(pending)
 
     def compact(self, small_bytes: int = 32 * 2**20) -> list[str]:
         """Rewrite the partitions in which frequent loads have left several small files, and name them."""
-        self._recover()
+        self.recover()
         if not self.partitions():
             return []
         metadata = F.col("_metadata")
@@ -128,9 +124,17 @@ class Table:
         files = small.select(self.layout.partition_name(), metadata["file_name"]).distinct()
         crowded = sorted(row[_PARTITION] for row in files.groupBy(_PARTITION).count().where("count > 1").collect())
         if crowded:
-            self._rewrite(self._read(crowded).withColumn(_DELETE, F.lit(False)))
+            self._complete(self._prepare(self._read(crowded).withColumn(_DELETE, F.lit(False))))
         return crowded
 
+    def recover(self) -> None:
+        """Finish the rewrites that an earlier run saved but did not complete. Every write begins with this."""
+        rewrites = self.folder / "_rewrites"
+        pattern = f"{{{_WHOLE_TABLE},{self._slice.replace('=', '-')}}}/*" if self._slice else "*/*"
+        for name in rewrites.marked(pattern, _READY):
+            if not (rewrites / name / _APPLIED).exists():
+                self._swap_in(rewrites / name)
+
     def _read(self, partitions: Collection[str]) -> DataFrame:
         reader = self.spark.read.schema(self.layout.schema).option("basePath", self.folder.path)
         if not partitions:
@@ -162,33 +166,31 @@ class Table:
         alters = F.when(F.col(_DELETE), old.isNotNull()).otherwise(~row.eqNullSafe(old))
         return paired.where(alters).withColumn(_STORED, old.isNotNull())
 
-    def _apply(self, changes: DataFrame) -> None:
+    def _apply(self, changes: DataFrame) -> NewFolder | None:
+        """Append to the partitions that only gain rows, and prepare the rewrite of the others."""
         partition = self.layout.partition_name()
         affects_stored = dict(changes.groupBy(partition).agg(F.max(_STORED)).collect())
         dirty = sorted(name for name in affects_stored if affects_stored[name])
-        # Files are listed now, so the rewrite below is not affected by the append.
-        untouched = self._read(dirty).join(changes, list(self.layout.key), "left_anti")
+        pending = None
+        if dirty:
+            changed = changes.where(partition.isin(dirty))
+            kept = self._read(dirty).join(changed.where(_STORED), list(self.layout.key), "left_anti")
+            pending = self._prepare(kept.withColumn(_DELETE, F.lit(False)).unionByName(changed.drop(_STORED)))
         if len(dirty) < len(affects_stored):
             self._write(changes.where(~partition.isin(dirty)))
-        if dirty:
-            changed = changes.where(partition.isin(dirty)).drop(_STORED)
-            self._rewrite(untouched.withColumn(_DELETE, F.lit(False)).unionByName(changed))
+        return pending
 
-    def _rewrite(self, rows: DataFrame) -> None:
-        """Replace whole partitions. Their new content is saved first, so an interrupted swap can be finished."""
+    def _prepare(self, rows: DataFrame) -> NewFolder:
+        """Save the new content of whole partitions, so that a swap that is interrupted can be finished."""
         pending = NewFolder(self.folder / "_rewrites" / (self._slice or _WHOLE_TABLE).replace("=", "-"))
         rows.write.parquet(pending.path)
         pending.mark(_READY)
-        self._swap_in(pending)
-        pending.remove()
+        return pending
 
-    def _recover(self) -> None:
-        """Finish the rewrites that an earlier run saved but did not complete."""
-        rewrites = self.folder / "_rewrites"
-        pattern = f"{{{_WHOLE_TABLE},{self._slice.replace('=', '-')}}}/*" if self._slice else "*/*"
-        for name in rewrites.marked(pattern, _READY):
-            if not (rewrites / name / _APPLIED).exists():
-                self._swap_in(rewrites / name)
+    def _complete(self, pending: NewFolder | None) -> None:
+        if pending:
+            self._swap_in(pending)
+            pending.remove()
 
     def _swap_in(self, pending: Folder) -> None:
         rows = self.spark.read.schema(record(self.layout.schema, **{_DELETE: BOOLEAN})).parquet(pending.path)

@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.operators.trades import decode_records, message_key, rejection_reason
-from tickloom.schemas import ARCHIVED_TRADE, INT, LONG, STRING, TIMESTAMP, TOPIC_RECORD, TRADE, record
+from tickloom.schemas import ARCHIVED_TRADE, INT, LOG_PLACE, LONG, STRING, TIMESTAMP, TOPIC_RECORD, TRADE, record
+from tickloom.session import cached
 from tickloom.sources.folders import Folder, NewFolder
 from tickloom.sources.inputs import stream_parquet
 
 _KAFKA_SCHEME = "kafka://"
+_DRAFTS = "_drafts"
 
 
 class TradeLog(ABC):
@@ -43,24 +45,29 @@ class Topic(TradeLog):
 class FolderTopic(Topic):
     """A topic kept as Parquet, in ``segment=<name>/log_partition=<number>`` subfolders.
 
-    It also reads a plain Parquet capture of a topic. Columns beyond those of a record are stored with it.
+    Columns beyond those of a record are stored with it. The class also reads a plain Parquet capture of a topic,
+    and only there can ``files_per_batch`` be set: the files of a segment are in no order, so it is read whole.
     """
 
     path: str
+    files_per_batch: int | None = None
 
     # Columns that come from folder names stand last, where Spark puts them once such folders exist.
     _FOLDERS = record(segment=STRING, log_partition=INT)
     _FILES = record(log_offset=LONG, msg_key=STRING, msg_value=STRING, logged_at=TIMESTAMP)
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        return stream_parquet(spark, self.path, record(self._FILES, self._FOLDERS)).select(*TOPIC_RECORD.names)
+        if self.files_per_batch and (Folder(spark, self.path) / _DRAFTS).exists():
+            raise ValueError(f"files_per_batch would split the segments of {self.path}")
+        records = stream_parquet(spark, self.path, record(self._FILES, self._FOLDERS), self.files_per_batch)
+        return records.select(*TOPIC_RECORD.names)
 
     def read(self, spark: SparkSession, **extra) -> DataFrame:
         """All records published so far, with the ``extra`` columns of the given types."""
         return spark.read.schema(record(self._FILES, record(**extra), self._FOLDERS)).parquet(self.path)
 
     def create(self, spark: SparkSession) -> None:
-        Folder(spark, self.path).create()
+        (Folder(spark, self.path) / _DRAFTS).create()
 
     def publish(self, records: DataFrame, segment: str) -> None:
         """A segment appears whole or not at all, and is skipped if it exists, so a retry repeats nothing.
@@ -71,14 +78,11 @@ class FolderTopic(Topic):
         target = folder / f"segment={segment}"
         if target.exists():
             return
-        draft = NewFolder(folder / "_drafts")
-        (
-            records.repartitionByRange("log_partition", "log_offset")
-            .sortWithinPartitions("log_partition", "log_offset")
-            .withColumn("logged_at", F.current_timestamp())
-            .write.partitionBy("log_partition")
-            .parquet(draft.path)
-        )
+        draft = NewFolder(folder / _DRAFTS)
+        # Range partitioning reads its input twice, the first time to choose the ranges.
+        with cached(records):
+            ordered = records.repartitionByRange(*LOG_PLACE).sortWithinPartitions(*LOG_PLACE)
+            ordered.withColumn("logged_at", F.now()).write.partitionBy("log_partition").parquet(draft.path)
         draft.move_to(target)
 
 
@@ -134,9 +138,10 @@ class ArchiveLog(TradeLog):
     """A typed trade archive, read as a log of one partition whose offsets are the arrival numbers."""
 
     path: str
+    files_per_batch: int | None = None
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        return stream_parquet(spark, self.path, ARCHIVED_TRADE).select(
+        return stream_parquet(spark, self.path, ARCHIVED_TRADE, self.files_per_batch).select(
             F.col("arrival_seq").alias("log_offset"), F.lit(0).alias("log_partition"), *TRADE.names
         )
 
@@ -147,10 +152,10 @@ class ArchiveLog(TradeLog):
         )
 
 
-def open_topic(address: str) -> Topic:
+def open_topic(address: str, files_per_batch: int | None = None) -> Topic:
     """The topic at ``kafka://host:port[,host:port]/name``, or in the folder with this path."""
     if not str(address).startswith(_KAFKA_SCHEME):
-        return FolderTopic(str(address))
+        return FolderTopic(str(address), files_per_batch)
     brokers, _, name = address.removeprefix(_KAFKA_SCHEME).partition("/")
     if not brokers or not name:
         raise ValueError(f"expected kafka://host:port/topic, not {address!r}")

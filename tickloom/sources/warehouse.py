@@ -17,7 +17,7 @@ from tickloom.operators.indicators import indicator_rows
 from tickloom.operators.ordered import Cuts, Ordered
 from tickloom.operators.trades import accepted, rejected
 from tickloom.operators.versions import is_finite_candle, last_inserted
-from tickloom.schemas import CANDLE, CANDLE_INSERT, CANDLE_KEY, SIGNAL, require_schema
+from tickloom.schemas import CANDLE, CANDLE_INSERT, CANDLE_KEY, DAY, SIGNAL, require_schema
 from tickloom.session import cached, in_parallel, materialized
 from tickloom.sources import layouts
 from tickloom.sources.folders import Folder
@@ -105,6 +105,7 @@ class Warehouse:
 
     def backfill_indicators(self) -> None:
         """Add the indicator row of every stored candle that qualifies and has none yet."""
+        self.candles.recover()
         self.indicators.append(indicator_rows(self.candles.read()))
 
     def revise_indicators(self, revisions: DataFrame) -> None:
@@ -113,7 +114,8 @@ class Warehouse:
 
     def repair_daily_frame(self) -> DataFrame:
         """Move daily candles whose frame was cut to 16 bits to their true frame, and return all daily ones."""
-        stored = self.candles.read()
+        self.candles.recover()
+        stored = self.candles.slice(DAY).read().unionByName(self.candles.slice(WRAPPED_DAY).read())
         days = materialized(repaired_days(stored), "repaired-days")
         mislabelled = F.col("time_frame") == WRAPPED_DAY
         changes = days.where("relabelled").unionByName(stored.where(mislabelled), allowMissingColumns=True)

@@ -16,13 +16,20 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DecimalType
 
 from tickloom.functions.formulas import FULL_HISTORY
-from tickloom.operators.candles import as_fragments, mark_closed, merge_fragments, newest_candles, product_clocks
+from tickloom.operators.candles import (
+    as_fragments,
+    as_trades,
+    mark_closed,
+    merge_fragments,
+    newest_candles,
+    product_clocks,
+)
 from tickloom.operators.indicators import indicator_rows
 from tickloom.operators.lateness import is_late, with_clock
 from tickloom.operators.ordered import Cuts
 from tickloom.operators.trades import accepted, log_order, rejected
 from tickloom.schemas import CANDLE, CANDLE_KEY, INT, LOG_PLACE, LONG, STRING, TIMESTAMP, TRADE, record
-from tickloom.session import cached, in_parallel
+from tickloom.session import cached, in_parallel, staged
 from tickloom.settings import CandleSettings
 from tickloom.sources import layouts
 from tickloom.sources.tables import Table
@@ -57,7 +64,7 @@ class CandleService:
         divert_late: bool = False,
     ):
         self.spark, self.settings = spark, settings
-        self.log = log or open_topic(settings.topic)
+        self.log = log or open_topic(settings.topic, settings.files_per_batch)
         self.warehouse = Warehouse(spark, settings.warehouse, settings.database)
         self.work_dir = f"{self.warehouse.folder.path}/consumers/{settings.consumer}/{settings.window_seconds}s"
         self.quarantine = Table(spark, f"{self.work_dir}/quarantine", layouts.TOPIC_QUARANTINE)
@@ -79,30 +86,40 @@ class CandleService:
         carried = self._carry.load(batch_id)
         taken = carried["offsets"].withColumnRenamed("log_offset", "taken")
         unseen = records.join(taken, "log_partition", "left").where("taken IS NULL OR log_offset > taken")
-        with cached(self.log.decode(unseen).select(*LOG_PLACE, "msg_key", "msg_value", *TRADE.names, "reason")) as decoded:
-            candles, late = self._fold(decoded, carried["forming"])
-            with cached(candles):
-                writes = [
-                    lambda: self._publish(candles, carried["bookmarks"]),
-                    lambda: self.quarantine.append(rejected(decoded).distinct()),
-                ]
-                if self.late_trades:
-                    writes.append(lambda: self.late_trades.append(late))
-                bookmarks, *_ = in_parallel(self.spark, *writes)
-                places = decoded.select(*LOG_PLACE).unionByName(carried["offsets"])
-                offsets = places.groupBy("log_partition").agg(F.max("log_offset").alias("log_offset"))
-                self._carry.save(batch_id, offsets=offsets, forming=candles.where("NOT is_closed"), bookmarks=bookmarks)
-
-    def _fold(self, decoded: DataFrame, forming: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The candles after a batch, with ``is_closed``, and the batch's late trades."""
+        columns = [*LOG_PLACE, "msg_key", "msg_value", *TRADE.names, "reason"]
+        with (
+            cached(self.log.decode(unseen).select(*columns)) as decoded,
+            staged(self._fold(decoded, carried["forming"])) as folded,
+        ):
+            candles = folded.where("log_offset IS NULL")
+            writes = [
+                lambda: self._publish(candles, carried["bookmarks"]),
+                lambda: self.quarantine.append(rejected(decoded).distinct()),
+            ]
+            if self.late_trades:
+                writes.append(lambda: self.late_trades.append(as_trades(folded.where("log_offset IS NOT NULL"))))
+            bookmarks, *_ = in_parallel(self.spark, *writes)
+            places = decoded.select(*LOG_PLACE).unionByName(carried["offsets"])
+            offsets = places.groupBy("log_partition").agg(F.max("log_offset").alias("log_offset"))
+            self._carry.save(batch_id, offsets=offsets, forming=candles.where("NOT is_closed"), bookmarks=bookmarks)
+
+    def _fold(self, decoded: DataFrame, forming: DataFrame) -> DataFrame:
+        """The candles after a batch, with ``is_closed``.
+
+        Late trades that are to be diverted pass through the same aggregate, each kept apart by its place in the
+        log. That saves sorting the batch a second time.
+        """
         frame, grace = self.settings.window_seconds, self.settings.grace_seconds
-        trades = accepted(decoded).select(*LOG_PLACE, *TRADE.names).distinct().withColumn("arrival_seq", log_order())
-        earlier = forming.selectExpr("symbol AS product_id", "newest_ms AS timestamp_ms")
-        clocked = with_clock(trades, Cuts.measure(decoded, "log_offset"), earlier)
-        kept = clocked.where(~is_late(frame, grace)).withColumn("time_frame", F.lit(frame))
-        candles = merge_fragments(as_fragments(kept, "time_frame").unionByName(forming.drop("time")))
-        clocks = product_clocks(accepted(decoded).select(*earlier.columns).unionByName(earlier))
-        return mark_closed(candles, clocks, [frame], grace), clocked.where(is_late(frame, grace))
+        trades = accepted(decoded).select(*LOG_PLACE, *TRADE.names)
+        earlier = as_trades(forming).select("product_id", "timestamp_ms")
+        in_order = trades.distinct().withColumn("arrival_seq", log_order())
+        clocked, late = with_clock(in_order, Cuts.measure(decoded, "log_offset"), earlier), is_late(frame, grace)
+        kept = (clocked if self.late_trades else clocked.where(~late)).withColumns(
+            {"time_frame": F.lit(frame), **{name: F.when(late, F.col(name)) for name in LOG_PLACE}}
+        )
+        fragments = as_fragments(kept, "time_frame", *LOG_PLACE).unionByName(forming.drop("time"), True)
+        clocks = product_clocks(trades.select(*earlier.columns).unionByName(earlier))
+        return mark_closed(merge_fragments(fragments, apart_by=LOG_PLACE), clocks, [frame], grace)
 
     def _publish(self, candles: DataFrame, bookmarks: DataFrame) -> DataFrame:
         """Store candles, then their indicators: if those fail, the candles are already safe."""
@@ -112,7 +129,8 @@ class CandleService:
         frame = self.settings.window_seconds
         closed = candles.where("is_closed").select(*CANDLE_KEY)
         history = _history_of(closed, self.warehouse.candles.slice(frame).read(), bookmarks)
-        self.warehouse.indicators.slice(frame).append(indicator_rows(history).join(closed, list(CANDLE_KEY), "left_semi"))
+        rows = indicator_rows(history).join(closed, list(CANDLE_KEY), "left_semi")
+        self.warehouse.indicators.slice(frame).append(rows)
         return _advanced(bookmarks, history)
 
 
@@ -141,9 +159,12 @@ def _history_of(closed: DataFrame, stored: DataFrame, bookmarks: DataFrame) -> D
         oldest, all_marked = marks.agg(F.min("mark"), F.every(F.col("mark").isNotNull())).first()
         if all_marked:
             stored = layouts.in_span(stored, oldest)
-    known = stored.join(spans, "symbol").where("time <= last_new")
-    lead_in = newest_candles(known.where("time < first_new"), FULL_HISTORY - 1)
-    return known.where("time >= first_new").select(*CANDLE.names).unionByName(lead_in.select(*CANDLE.names))
+
+    def stored_where(condition: str) -> DataFrame:
+        return stored.join(spans, (stored["symbol"] == spans["symbol"]) & F.expr(condition), "left_semi")
+
+    lead_in = newest_candles(stored_where("time < first_new"), FULL_HISTORY - 1).drop("recency")
+    return stored_where("time BETWEEN first_new AND last_new").unionByName(lead_in)
 
 
 def _advanced(bookmarks: DataFrame, history: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.operators.insert_views import KNOWN_CANDLE, indicators_after_each_insert, insert_blocks, known_after
 from tickloom.schemas import CANDLE_INSERT
-from tickloom.session import cached
+from tickloom.session import staged
 from tickloom.sources.inputs import stream_parquet
 from tickloom.sources.tables import Table
 from tickloom.streaming import runner
@@ -21,7 +21,7 @@ def follow_inserts(source: str, target: Table, work_dir: str, interval: str | No
     def sink(inserts: DataFrame, batch_id: int) -> None:
         if carry.is_done(batch_id):
             return
-        with cached(insert_blocks(inserts, carry.load(batch_id)["known"])) as blocks:
+        with staged(insert_blocks(inserts, carry.load(batch_id)["known"])) as blocks:
             target.append(indicators_after_each_insert(blocks))
             carry.save(batch_id, known=known_after(blocks))
 

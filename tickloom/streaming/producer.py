@@ -37,7 +37,7 @@ class TradeProducer:
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Start or resume. Without an ``interval`` the producer ends when it has caught up."""
-        feed = stream_parquet(self.spark, self.settings.source, FEED_MESSAGE)
+        feed = stream_parquet(self.spark, self.settings.source, FEED_MESSAGE, self.settings.files_per_batch)
         return runner.start(feed, self._process, self.settings.work_dir, interval)
 
     def _wanted(self, trades: DataFrame) -> DataFrame:
@@ -50,9 +50,9 @@ class TradeProducer:
         if self._carry.is_done(batch_id):
             return
         published = self._carry.load(batch_id)["offsets"]
-        cuts = Cuts.measure(messages, "message_seq")
         with cached(decode_messages(messages).drop("trade_id")) as decoded:
             records = encode_trades(self._wanted(live_trades(decoded)), self.settings.partitions)
+            cuts = Cuts.measure(decoded, "message_seq")
             placed = _IN_PARTITION.numbered(cuts.assign(records), "log_offset", published)
             segment = placed.select(*LOG_PLACE, "msg_key", "msg_value", *FEED_PLACE)
             in_parallel(
