@@ -26,6 +26,8 @@ CANDLES = ["candles", "topic=t", "consumer=c", "warehouse=w"]
     ("arguments", "complaint"),
     [
         ([*CANDLES, "window_seconds=60", "colour=red"], "unknown settings: colour"),
+        ([*CANDLES, "--interval", "1 second", "colour=red"], "unknown settings: colour"),
+        (["strategy", "w", "dip_pct=deep"], "dip_pct must be a positive number"),
         (CANDLES, "missing settings: window_seconds"),
         ([*CANDLES, "window_seconds=[60, 0]"], "window_seconds must be a whole number"),
         ([*CANDLES, "window_seconds=60", "consumer=../c"], "consumer names a folder"),
@@ -62,6 +64,7 @@ def test_the_chain_fills_a_warehouse_that_can_be_queried_and_maintained(spark, o
     command("chain", "consumer=all", "window_seconds=[60, 3600]", "--file", tmp_path / "settings.json")
     assert "indicators" in command("warehouse", settings["warehouse"], "--backfill-indicators", "--compact")
     assert "BTC/USD" in command("indicators", settings["warehouse"], "BTC/USD", 3600, "--periods", 2)
+    assert "202501" in command("strategy", settings["warehouse"], "time_frame=60", "oversold=50")
     stored = Warehouse(spark, settings["warehouse"]).indicators.read().select(*INDICATOR.names)
     assert_matches_sql(services.feed_to_indicators, stored, odd_dir)
 
@@ -79,6 +82,12 @@ def test_a_job_can_be_listed_run_and_saved(spark, odd_dir, tmp_path, command):
     assert_matches_sql(candles.candle_gaps, spark.read.parquet(str(tmp_path / "gaps")), odd_dir)
 
 
+def test_a_query_does_not_create_a_warehouse(tmp_path, command):
+    with pytest.raises(SystemExit):
+        command("indicators", tmp_path / "typo", "BTC/USD", 60)
+    assert not (tmp_path / "typo").exists()
+
+
 def test_a_symbol_with_quotes_is_only_data(spark, odd_dir):
     quoted = next(symbol for symbol in SYMBOLS if "'" in symbol)
     statement = f"SELECT {CANDLE_COLUMNS} FROM {STORED_CANDLES} WHERE symbol LIKE 'O%' AND time_frame = 60"

@@ -150,7 +150,7 @@ def test_each_product_closes_its_own_windows_while_the_service_runs(spark, tmp_p
         ("A", at(60), 11, 9, 2),
         ("B", at(0), 100, 102, 3),
     ]
-    assert len(list((tmp_path / "consumers/test/60s/carry").iterdir())) == 1
+    assert len(list((tmp_path / "consumers/test/60s/checkpoint/carry").iterdir())) == 1
 
 
 def test_a_backlog_can_be_worked_through_in_steps(spark, tmp_path):
@@ -166,11 +166,21 @@ def test_a_backlog_can_be_worked_through_in_steps(spark, tmp_path):
 
 def test_the_segments_of_a_produced_topic_are_never_split(spark, tmp_path):
     topic = FolderTopic(str(tmp_path), files_per_batch=1)
-    topic.create(spark)
+    topic.claim(spark, "producer")
     with pytest.raises(ValueError, match="would split"):
         topic.stream(spark)
 
 
+def test_a_folder_topic_takes_only_the_producer_that_began_it(spark, tmp_path):
+    def producer(work_dir: str) -> TradeProducer:
+        return TradeProducer(spark, ProducerSettings("feed", str(tmp_path / "topic"), str(tmp_path / work_dir), []))
+
+    producer("first")
+    producer("first")
+    with pytest.raises(ValueError, match="another writer"):
+        producer("second")
+
+
 def test_one_frame_stops_and_resumes_while_another_runs(spark, tmp_path):
     settings = CandleSettings(input_path(tmp_path, "trade_topic"), "test", 60, str(tmp_path / "out"), indicators=False)
     deliver(tmp_path, "trade_topic", topic_records(("A", 0, 1), ("A", 70, 2)))

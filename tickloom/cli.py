@@ -8,14 +8,18 @@ import json
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from tickloom.functions import formulas
 from tickloom.operators.candles import one_series
 from tickloom.operators.indicators import latest_indicators
+from tickloom.operators.strategy import Strategy, generate_signals
+from tickloom.operators.versions import current_positions
 from tickloom.plans import archive, candles, indicators, ingest, models, services, trading, warehouse
 from tickloom.session import build_session
 from tickloom.settings import CandleSettings, ProducerSettings, load_settings
+from tickloom.sources.folders import Folder
 from tickloom.sources.warehouse import Warehouse
 from tickloom.streaming.candle_service import start_frames
 from tickloom.streaming.chain import run_chain
@@ -58,6 +62,13 @@ def _candle_settings(values: dict[str, object]) -> tuple[CandleSettings, list[in
     return each[0], given
 
 
+def _existing_warehouse(location: str) -> Warehouse:
+    spark = build_session()
+    if not Folder(spark, location).exists():
+        raise ValueError(f"there is no warehouse at {location}")
+    return Warehouse(spark, location)
+
+
 def _producer(args: argparse.Namespace) -> None:
     """Publish the feed's trades to a topic."""
     settings = load_settings(ProducerSettings, _settings(args))
@@ -79,6 +90,15 @@ def _chain(args: argparse.Namespace) -> None:
     run_chain(build_session(), *settings, args.interval)
 
 
+def _strategy(args: argparse.Namespace) -> None:
+    """Run the strategy on a warehouse's candles and positions, and store its new signals."""
+    strategy = load_settings(Strategy, _settings(args))
+    opened = _existing_warehouse(args.warehouse)
+    positions = current_positions(opened.positions_daily.read())
+    opened.store_signals(generate_signals(opened.candles.read(), positions, strategy))
+    opened.summary(["signals"]).show()
+
+
 def _jobs(args: argparse.Namespace) -> None:
     """List the jobs."""
     for name, job in find_jobs().items():
@@ -103,7 +123,7 @@ def _indicators(args: argparse.Namespace) -> None:
     """Show the current indicators of one series in a warehouse."""
     wanted = {kind.__name__: kind(args.periods) for kind in (formulas.atr, formulas.rsi, formulas.sma, formulas.ema)}
     wanted["macd"] = formulas.macd(args.fast, args.slow)
-    stored = Warehouse(build_session(), args.warehouse).candles.read()
+    stored = _existing_warehouse(args.warehouse).candles.read()
     latest_indicators(one_series(stored, args.symbol, args.time_frame), wanted).show(truncate=False)
 
 
@@ -144,7 +164,9 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=find_jobs(), metavar="job")
     run.add_argument("data_dir")
     run.add_argument("--save", help="write the whole result as Parquet to this new path")
-    for configurable in (*streams, run):
+    strategy = command(_strategy, Strategy)
+    strategy.add_argument("warehouse")
+    for configurable in (*streams, run, strategy):
         configurable.add_argument("settings", nargs="*", type=_setting, metavar="name=value")
         configurable.add_argument("--file", type=Path, help="a JSON file of settings")
 
@@ -167,8 +189,12 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. Bad settings end it with a usage message instead of a traceback."""
     parser = _parser()
-    args = parser.parse_args(argv)
+    args, rest = parser.parse_known_args(argv)
+    if rest and "settings" not in args:
+        parser.error(f"unrecognized arguments: {' '.join(rest)}")
     try:
+        if rest:
+            args.settings = [*args.settings, *map(_setting, rest)]
         args.action(args)
-    except ValueError as error:
+    except (ValueError, argparse.ArgumentTypeError, AnalysisException) as error:
         parser.error(str(error))

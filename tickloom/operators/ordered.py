@@ -13,7 +13,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -61,6 +61,14 @@ class Cuts:
         bucketed = Bucketizer(splits=splits, inputCol=self.column, outputCol=BLOCK).transform(rows.drop(BLOCK))
         return bucketed.withColumn(BLOCK, F.coalesce(F.col(BLOCK).cast("long"), F.lit(0)))
 
+    def row_numbers(self, rows: DataFrame, name: str, *tie_breakers: str, after: int = 0) -> DataFrame:
+        """Add ``name``, which numbers all rows by the column. Only the size of each block is gathered."""
+        blocks = self.assign(rows)
+        sizes = dict(blocks.groupBy(BLOCK).count().collect())
+        starts = accumulate((sizes.get(block, 0) for block in range(len(self.borders) + 1)), initial=after)
+        in_block = F.row_number().over(Window.partitionBy(BLOCK).orderBy(self.column, *tie_breakers))
+        return blocks.withColumn(name, F.get(F.lit(np.fromiter(starts, np.int64)), BLOCK) + in_block).drop(BLOCK)
+
 
 @dataclass(frozen=True)
 class Ordered:

@@ -7,7 +7,7 @@ last finished day. Nothing later is read, so a run over history gives the signal
 from __future__ import annotations
 
 import hashlib
-from dataclasses import astuple, dataclass
+from dataclasses import asdict, astuple, dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,8 +48,11 @@ class Strategy:
     stop_atrs: float = 3.0
 
     def __post_init__(self) -> None:
-        if not all(value > 0 for value in astuple(self) if not isinstance(value, str)) or self.profit_share > 1:
-            raise ValueError("a strategy's numbers must be positive, and profit_share at most 1")
+        for name, value in asdict(self).items():
+            if name != "held_symbol" and not (isinstance(value, int | float) and value > 0):
+                raise ValueError(f"{name} must be a positive number, not {value!r}")
+        if self.profit_share > 1:
+            raise ValueError(f"profit_share must be at most 1, not {self.profit_share}")
 
     @property
     def version(self) -> str:

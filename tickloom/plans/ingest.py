@@ -112,12 +112,16 @@ def trades_validation(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def trades_to_topic(spark: SparkSession, data_dir: str, out_dir: str | None = None, partitions: int = 16) -> DataFrame:
-    """Republish the trade archive as a topic that candle services can replay."""
+    """Republish the trade archive as a topic that candle services can replay.
+
+    The topic is a snapshot: once it is complete, a second run with the same ``out_dir`` leaves it alone.
+    """
     archive = read_input(spark, data_dir, "trades")
     records = Cuts.measure(archive, "arrival_seq").assign(valid_trades(archive)).withColumn("msg_key", message_key())
     placed = Ordered(("msg_key",), ("arrival_seq",)).numbered(records, "key_position")
     encoded = encode_trades(placed, partitions).withColumn("log_offset", F.col("arrival_seq"))
     topic = FolderTopic(f"{output_folder(spark, out_dir)}/replay_topic")
+    topic.claim(spark, "archive")
     topic.publish(encoded.select(*LOG_PLACE, "msg_key", "msg_value", "key_position"), "archive")
     return parse_values(topic.read(spark, key_position=LONG)).select(
         F.col("log_offset").alias("arrival_seq"), "msg_key", "key_position", "msg_value", *TRADE.names

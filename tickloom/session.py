@@ -71,27 +71,28 @@ def materialized(rows: DataFrame, label: str) -> DataFrame:
     This cuts the lineage in a way that outlives executors. It also tells the planner the true size, so a
     join broadcasts the rows when they are below the threshold and shuffles them when they are not.
     """
-    return _written(rows, scratch_folder(rows.sparkSession, label))
+    return _written(rows, scratch_folder(rows.sparkSession, label), rows.sparkSession)
 
 
 @contextmanager
-def staged(rows: DataFrame) -> Iterator[DataFrame]:
-    """``materialized`` for the length of a block, after which the files are removed again."""
-    folder = NewFolder(Folder(rows.sparkSession, _scratch_root(rows.sparkSession)), "staged-")
+def staged(rows: DataFrame, spark: SparkSession | None = None) -> Iterator[DataFrame]:
+    """``materialized`` until the ``with`` statement ends. The rows are read back in ``spark``, if given."""
+    spark = spark or rows.sparkSession
+    folder = NewFolder(Folder(spark, _scratch_root(spark)), "staged-")
     try:
-        yield _written(rows, folder.path)
+        yield _written(rows, folder.path, spark)
     finally:
         folder.remove()
 
 
-def _written(rows: DataFrame, path: str) -> DataFrame:
+def _written(rows: DataFrame, path: str, spark: SparkSession) -> DataFrame:
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache ``rows`` for a block that uses them several times. Lost partitions are recomputed."""
+    """Cache ``rows`` until the ``with`` statement ends. Lost partitions are recomputed."""
     rows.persist()
     try:
         yield rows

@@ -37,6 +37,13 @@ class Folder:
         """Leave an empty marker file in the folder."""
         self._files.createNewFile((self / name)._handle)
 
+    def settle(self, name: str, proposal: str) -> str:
+        """The word that the folder keeps under ``name``. The first proposal ever made becomes that word."""
+        if kept := self.find(f"_{name}-*"):
+            return kept[0].removeprefix(f"_{name}-")
+        self.create().mark(f"_{name}-{proposal}")
+        return proposal
+
     def find(self, pattern: str) -> list[str]:
         """The paths below this folder, relative to it, that match a glob pattern."""
         matches = self._files.globStatus((self / pattern)._handle) or []

@@ -82,7 +82,6 @@ EXECUTIONS = monthly(schemas.EXECUTION_INSERT, ["insert_seq"], ["symbol", "time"
 POSITIONS_DAILY = monthly(schemas.POSITION_INSERT, ["date"], version="insert_seq")
 
 # Tables derived from the warehouse or kept beside it.
-LIVE_CANDLES = monthly(record(schemas.CANDLE, is_closed=BOOLEAN), CANDLE_KEY)
 INSERT_INDICATORS = monthly(schemas.INSERT_INDICATOR, ["insert_seq"], CANDLE_KEY)
 SYMBOL_POSITIONS = monthly(record(record(symbol=STRING, date=DATE), schemas.HOLDING), ["symbol", "date"])
 SIGNAL_MATCHES = monthly(
@@ -102,6 +101,14 @@ USABLE_FILLS = monthly(
     ["exec_id"],
     ["symbol", "time"],
 )
+# Every batch rewrites the partition of the forming candles, so it is a day and not a month.
+LIVE_CANDLES = Layout(
+    schema=record(schemas.CANDLE, is_closed=BOOLEAN, day=DATE),
+    key=CANDLE_KEY,
+    partition_by=("time_frame", "day"),
+    derived={"day": lambda: date_of("time")},
+    range_column="time",
+)
 
 # Trade folders, by where the trades came from.
 _IN_FEED = record(message_seq=LONG, item_index=INT)

@@ -92,7 +92,7 @@ class Table:
         with cached(self.layout.conform(rows)) as load:
             if not self.partitions():
                 self._write(load)
-            elif stored := self._stored_near(load):
+            elif (stored := self._stored_near(load)) is not None:
                 same_key = [load[name].eqNullSafe(stored[name]) for name in self.layout.key]
                 self._write(load.join(stored, same_key, "left_anti"))
 
@@ -109,7 +109,7 @@ class Table:
         with cached(self.layout.conform(rows, F.lit(delete_when).eqNullSafe(True).alias(_DELETE))) as load:
             if not self.partitions():
                 self._write(load.where(~F.col(_DELETE)))
-            elif stored := self._stored_near(load):
+            elif (stored := self._stored_near(load)) is not None:
                 with cached(self._changes(load, stored)) as changes:
                     pending = self._apply(changes)
         self._complete(pending)

@@ -33,8 +33,8 @@ class TradeLog(ABC):
 class Topic(TradeLog):
     """A trade log that can be written to."""
 
-    def create(self, spark: SparkSession) -> None:
-        """Make the topic readable before anything is published. Brokers' topics are set up by their admins."""
+    def claim(self, spark: SparkSession, writer: str) -> None:
+        """Prepare the topic for a writer. A broker's topics are set up by its admins and take any number."""
 
     @abstractmethod
     def publish(self, records: DataFrame, segment: str) -> None:
@@ -66,8 +66,10 @@ class FolderTopic(Topic):
         """All records published so far, with the ``extra`` columns of the given types."""
         return spark.read.schema(record(self._FILES, record(**extra), self._FOLDERS)).parquet(self.path)
 
-    def create(self, spark: SparkSession) -> None:
-        (Folder(spark, self.path) / _DRAFTS).create()
+    def claim(self, spark: SparkSession, writer: str) -> None:
+        """A folder topic has one writer for life, since a second would repeat offsets and segment names."""
+        if (Folder(spark, self.path) / _DRAFTS).settle("writer", writer) != writer:
+            raise ValueError(f"{self.path} was begun by another writer; resume that one, or use a new topic")
 
     def publish(self, records: DataFrame, segment: str) -> None:
         """A segment appears whole or not at all, and is skipped if it exists, so a retry repeats nothing.

@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from tickloom.functions.checks import first_label
 from tickloom.operators.candle_health import WRAPPED_DAY, repaired_days
 from tickloom.operators.indicators import indicator_rows
-from tickloom.operators.ordered import Cuts, Ordered
+from tickloom.operators.ordered import Cuts
 from tickloom.operators.trades import accepted, rejected
 from tickloom.operators.versions import is_finite_candle, last_inserted
 from tickloom.schemas import CANDLE, CANDLE_INSERT, CANDLE_KEY, DAY, SIGNAL, require_schema
-from tickloom.session import cached, in_parallel, materialized
+from tickloom.session import in_parallel, materialized, staged
 from tickloom.sources import layouts
 from tickloom.sources.folders import Folder
 from tickloom.sources.tables import Layout, Table
@@ -98,10 +98,10 @@ class Warehouse:
         """Append the signals whose ``signal_id`` is new, numbered by time after the stored ones."""
         stored = self.signals.read()
         fresh = signals.select(*SIGNAL.names).join(stored, "signal_id", "left_anti")
-        with cached(fresh.withColumn("time_us", F.unix_micros("time"))) as timed:
-            blocks = Cuts.measure(timed, "time_us").assign(timed)
-            last_stored = stored.agg(F.max("insert_seq").alias("insert_seq"))
-            self.signals.append(Ordered((), ("time", "signal_id")).numbered(blocks, "insert_seq", last_stored))
+        with staged(fresh.withColumn("time_us", F.unix_micros("time"))) as timed:
+            last = stored.agg(F.max("insert_seq")).first()[0] or 0
+            cuts = Cuts.measure(timed, "time_us")
+            self.signals.append(cuts.row_numbers(timed, "insert_seq", "signal_id", after=last))
 
     def backfill_indicators(self) -> None:
         """Add the indicator row of every stored candle that qualifies and has none yet."""

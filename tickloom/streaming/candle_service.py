@@ -15,20 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DecimalType
 
-from tickloom.functions.formulas import FULL_HISTORY
-from tickloom.operators.candles import (
-    as_fragments,
-    as_trades,
-    mark_closed,
-    merge_fragments,
-    newest_candles,
-    product_clocks,
-)
-from tickloom.operators.indicators import indicator_rows
+from tickloom.operators.candles import as_fragments, as_trades, mark_closed, merge_fragments, product_clocks
 from tickloom.operators.lateness import is_late, with_clock
 from tickloom.operators.ordered import Cuts
 from tickloom.operators.trades import accepted, log_order, rejected
-from tickloom.schemas import CANDLE, CANDLE_KEY, INT, LOG_PLACE, LONG, STRING, TIMESTAMP, TRADE, record
+from tickloom.schemas import CANDLE, INT, LOG_PLACE, LONG, TRADE, record
 from tickloom.session import cached, in_parallel, staged
 from tickloom.settings import CandleSettings
 from tickloom.sources import layouts
@@ -37,6 +28,7 @@ from tickloom.sources.topics import TradeLog, open_topic
 from tickloom.sources.warehouse import Warehouse
 from tickloom.streaming import runner
 from tickloom.streaming.carry import Carry
+from tickloom.streaming.history import BOOKMARK, append_indicators
 
 _ARRIVAL = DecimalType(31, 0)
 _CARRIED = {
@@ -44,8 +36,7 @@ _CARRIED = {
     "offsets": record(log_partition=INT, log_offset=LONG),
     # The unfinished candles. A product's newest one also holds its clock.
     "forming": record(CANDLE, first_arrival=_ARRIVAL, last_arrival=_ARRIVAL, newest_ms=LONG),
-    # Per symbol, the time of the oldest stored candle that its next indicator row can read.
-    "bookmarks": record(symbol=STRING, history_from=TIMESTAMP),
+    "bookmarks": BOOKMARK,
 }
 
 
@@ -104,7 +95,7 @@ class CandleService:
             self._carry.save(batch_id, offsets=offsets, forming=candles.where("NOT is_closed"), bookmarks=bookmarks)
 
     def _fold(self, decoded: DataFrame, forming: DataFrame) -> DataFrame:
-        """The candles after a batch, with ``is_closed``.
+        """The candles after a batch, with ``is_closed`` and their number of ``new_trades``.
 
         Late trades that are to be diverted pass through the same aggregate, each kept apart by its place in the
         log. That saves sorting the batch a second time.
@@ -114,12 +105,14 @@ class CandleService:
         earlier = as_trades(forming).select("product_id", "timestamp_ms")
         in_order = trades.distinct().withColumn("arrival_seq", log_order())
         clocked, late = with_clock(in_order, Cuts.measure(decoded, "log_offset"), earlier), is_late(frame, grace)
+        places = {name: F.when(late, F.col(name)) for name in LOG_PLACE}
         kept = (clocked if self.late_trades else clocked.where(~late)).withColumns(
-            {"time_frame": F.lit(frame), **{name: F.when(late, F.col(name)) for name in LOG_PLACE}}
+            {"time_frame": F.lit(frame), "is_new": F.lit(True), **places}
         )
-        fragments = as_fragments(kept, "time_frame", *LOG_PLACE).unionByName(forming.drop("time"), True)
+        fragments = as_fragments(kept, "time_frame", "is_new", *LOG_PLACE).unionByName(forming.drop("time"), True)
         clocks = product_clocks(trades.select(*earlier.columns).unionByName(earlier))
-        return mark_closed(merge_fragments(fragments, apart_by=LOG_PLACE), clocks, [frame], grace)
+        merged = merge_fragments(fragments, F.count("is_new").alias("new_trades"), apart_by=LOG_PLACE)
+        return mark_closed(merged, clocks, [frame], grace)
 
     def _publish(self, candles: DataFrame, bookmarks: DataFrame) -> DataFrame:
         """Store candles, then their indicators: if those fail, the candles are already safe."""
@@ -127,11 +120,8 @@ class CandleService:
         if not self.settings.indicators:
             return bookmarks
         frame = self.settings.window_seconds
-        closed = candles.where("is_closed").select(*CANDLE_KEY)
-        history = _history_of(closed, self.warehouse.candles.slice(frame).read(), bookmarks)
-        rows = indicator_rows(history).join(closed, list(CANDLE_KEY), "left_semi")
-        self.warehouse.indicators.slice(frame).append(rows)
-        return _advanced(bookmarks, history)
+        stored, target = self.warehouse.candles.slice(frame), self.warehouse.indicators.slice(frame)
+        return append_indicators(candles.where("is_closed"), stored, target, bookmarks)
 
 
 class LiveCandleService(CandleService):
@@ -145,33 +135,7 @@ class LiveCandleService(CandleService):
 
     def store(self, candles: DataFrame) -> None:
         """A closed candle is no longer carried, so no later batch can change its row."""
-        self.live.upsert(candles)
-
-
-def _history_of(closed: DataFrame, stored: DataFrame, bookmarks: DataFrame) -> DataFrame:
-    """The stored candles that the indicators of newly closed ones read, and none that is later.
-
-    Once all symbols of a batch have a bookmark, older months and row groups are not scanned.
-    """
-    spans = closed.groupBy("symbol").agg(F.min("time").alias("first_new"), F.max("time").alias("last_new"))
-    if not bookmarks.isEmpty():
-        marks = spans.join(bookmarks, "symbol", "left").select(F.unix_micros("history_from").alias("mark"))
-        oldest, all_marked = marks.agg(F.min("mark"), F.every(F.col("mark").isNotNull())).first()
-        if all_marked:
-            stored = layouts.in_span(stored, oldest)
-
-    def stored_where(condition: str) -> DataFrame:
-        return stored.join(spans, (stored["symbol"] == spans["symbol"]) & F.expr(condition), "left_semi")
-
-    lead_in = newest_candles(stored_where("time < first_new"), FULL_HISTORY - 1).drop("recency")
-    return stored_where("time BETWEEN first_new AND last_new").unionByName(lead_in)
-
-
-def _advanced(bookmarks: DataFrame, history: DataFrame) -> DataFrame:
-    """Move each symbol's bookmark to the oldest candle that its next indicator row will read."""
-    reach = FULL_HISTORY - 1
-    moved = newest_candles(history, reach).where(F.col("recency") == reach).selectExpr("symbol", "time AS history_from")
-    return moved.unionByName(bookmarks).groupBy("symbol").agg(F.max("history_from").alias("history_from"))
+        self.live.upsert(candles.where("is_closed OR new_trades > 0"))
 
 
 def start_frames(

@@ -2,7 +2,7 @@
 
 Spark's per-key state would bring all trades of a product to one task. Services that must scale with a single
 busy product instead work on each micro-batch with ordinary distributed operators, and keep what is unfinished
-here, next to the query's checkpoint.
+here, in the query's checkpoint folder.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from tickloom.schemas import record
 from tickloom.sources.folders import Folder, NewFolder
+from tickloom.streaming.runner import checkpoint_path
 
 _COMPLETE = "_COMPLETE"
 
@@ -24,7 +25,7 @@ class Carry:
 
     def __init__(self, spark: SparkSession, work_dir: str, **schemas: StructType):
         self._spark, self._schemas = spark, schemas
-        self._folder = Folder(spark, f"{work_dir}/carry")
+        self._folder = Folder(spark, checkpoint_path(work_dir)) / "carry"
         self._written: list[NewFolder] = []
 
     def is_done(self, batch_id: int) -> bool:

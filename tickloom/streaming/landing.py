@@ -54,7 +54,7 @@ def land_unique_trades(
     repeat emits that first sighting again, and the table already has it.
     """
     sightings = first_sightings(accepted(decode_messages(stream_parquet(spark, feed, FEED_MESSAGE))))
-    return runner.start(sightings, runner.after_state(trades.append), work_dir, interval, "update")
+    return runner.start(sightings, runner.after_state(spark, trades.append), work_dir, interval, "update")
 
 
 def land_signals(source: str, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:

@@ -36,7 +36,7 @@ class SignalFillMatcher:
         signals = stream_parquet(self.spark, self._signal_source, SIGNAL_INSERT).select("insert_seq", *_SIGNAL)
         fills = stream_parquet(self.spark, self._fill_source, EXECUTION_INSERT).drop("order_id")
         originals = first_inserted(signals.unionByName(fills, allowMissingColumns=True), ["signal_id", "exec_id"])
-        return runner.start(originals, runner.after_state(self._update), self.work_dir, interval, "update")
+        return runner.start(originals, runner.after_state(self.spark, self._update), self.work_dir, interval, "update")
 
     def _update(self, originals: DataFrame) -> None:
         self._fills.append(usable(originals.where("exec_id IS NOT NULL")))

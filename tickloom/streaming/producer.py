@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,6 +15,7 @@ from tickloom.schemas import FEED_MESSAGE, FEED_PLACE, INT, LOG_PLACE, LONG, SUB
 from tickloom.session import cached, in_parallel
 from tickloom.settings import ProducerSettings
 from tickloom.sources import layouts
+from tickloom.sources.folders import Folder
 from tickloom.sources.inputs import stream_parquet
 from tickloom.sources.tables import Table
 from tickloom.sources.topics import open_topic
@@ -31,7 +34,8 @@ class TradeProducer:
     def __init__(self, spark: SparkSession, settings: ProducerSettings):
         self.spark, self.settings = spark, settings
         self.topic = open_topic(settings.topic)
-        self.topic.create(spark)
+        progress = Folder(spark, runner.checkpoint_path(settings.work_dir))
+        self.topic.claim(spark, progress.settle("producer", uuid.uuid4().hex))
         self.quarantine = Table(spark, f"{settings.work_dir}/quarantine", layouts.FEED_QUARANTINE)
         self._carry = Carry(spark, settings.work_dir, offsets=record(log_partition=INT, log_offset=LONG))
 

@@ -4,14 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.session import cached
+from tickloom.session import staged
 
 BatchSink = Callable[[DataFrame, int], None]
 
 
+def checkpoint_path(work_dir: str) -> str:
+    """Where a query keeps all of its progress."""
+    return f"{work_dir}/checkpoint"
+
+
 def start(
     stream: DataFrame, sink: BatchSink, work_dir: str, interval: str | None = None, mode: str = "append"
 ) -> StreamingQuery:
@@ -21,16 +26,19 @@ def start(
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).foreachBatch(sink).trigger(**trigger)
-    return writer.option("checkpointLocation", f"{work_dir}/checkpoint").start()
+    return writer.option("checkpointLocation", checkpoint_path(work_dir)).start()
 
 
-def after_state(write: Callable[[DataFrame], None]) -> BatchSink:
-    """A sink for the output of stateful operators, which have to run once and in full for every batch."""
+def after_state(spark: SparkSession, write: Callable[[DataFrame], None]) -> BatchSink:
+    """A sink for the output of stateful operators, which have to run once and in full for every batch.
+
+    ``write`` gets the rows in ``spark``, because a stateful query's own session has adaptive execution off.
+    """
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            if batch.count():
-                write(batch)
+        with staged(batch, spark) as rows:
+            if not rows.isEmpty():
+                write(rows)
 
     return sink
 

@@ -45,7 +45,7 @@ def start_shared_clock(spark: SparkSession, settings: CandleSettings, interval:
     trades = accepted(topic.decode(topic.stream(spark))).withColumn("arrival_seq", log_order())
     return runner.start(
         watermarked_candles(trades, frame, settings.grace_seconds),
-        runner.after_state(lambda candles: warehouse.store_candles(candles, frame)),
+        runner.after_state(spark, lambda candles: warehouse.store_candles(candles, frame)),
         f"{warehouse.folder.path}/consumers/{settings.consumer}/{frame}s-shared-clock",
         interval,
     )
