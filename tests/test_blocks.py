@@ -1,6 +1,7 @@
 """Blocked operators give the results of whole-key processing, wherever the blocks are cut."""
 
 import random
+from collections import Counter
 
 import pytest
 from hypothesis import given, settings
@@ -11,11 +12,12 @@ from pyspark.sql import functions as F
 from tests import by_hand
 from tests.jobs import assert_matches_sql
 from tests.support import assert_same_rows, frame
-from tickloom.operators import feed_health, insert_views, patterns, smoothing
+from tickloom.operators import feed_health, insert_views, patterns, signals, smoothing
 from tickloom.operators.anchors import anchor_drops
 from tickloom.operators.indicators import indicator_rows, revised_indicators
 from tickloom.operators.lateness import replay_candles
 from tickloom.operators.ordered import BLOCK, BORROWED, Cuts, Ordered
+from tickloom.operators.time_blocks import Crowding
 from tickloom.plans import indicators, ingest, services, trading, warehouse
 from tickloom.plans.common import stored_candles
 from tickloom.schemas import ARCHIVED_TRADE, LONG, STRING, record
@@ -74,13 +76,35 @@ def test_measured_cuts_balance_clustered_numbers(spark):
     assert sizes.agg(F.max("count")).first()[0] < 60_000 / 5
 
 
+def test_rows_that_tie_are_cut_by_the_next_column(spark):
+    rows = spark.range(60_000).selectExpr("IF(id % 2 = 0, 30001, id) AS time", "-id AS seq")
+    blocks = Cuts.measure(rows, "time").assign_with_ties(rows, Cuts.measure(rows, "seq"))
+    in_order = blocks.orderBy("time", "seq").toArrow()[BLOCK].to_pylist()
+    assert in_order == sorted(in_order)
+    assert max(Counter(in_order).values()) < 60_000 / 5
+
+
+@pytest.fixture(scope="module")
+def crowding(spark, odd_dir) -> Crowding:
+    """Cuts at the few candles that are off the grid, which would normally be left alone."""
+    measured = Crowding.measure(read_input(spark, odd_dir, "candle_inserts"), harmless=0)
+    assert measured.cuts.borders
+    return measured
+
+
+def test_lookups_pass_over_measured_cuts(spark, odd_dir, crowding):
+    originals = signals.original_signals(read_input(spark, odd_dir, "signal_inserts"))
+    audit = signals.atr_audit(originals, stored_candles(spark, str(odd_dir), 3600), crowding)
+    assert_matches_sql(trading.signal_atr_audit, audit, odd_dir)
+
+
 @pytest.mark.parametrize("size", [1, 7, 40])
 class TestSmallBlocks:
     """The edge-case tables with blocks shorter than, and a little longer than, what the formulas read."""
 
     @pytest.fixture
-    def candles(self, spark, odd_dir):
-        return stored_candles(spark, str(odd_dir))
+    def candles(self, spark, odd_dir, crowding):
+        return crowding.mark(stored_candles(spark, str(odd_dir)))
 
     def test_indicator_rows(self, candles, odd_dir, size):
         stored = layouts.INDICATORS.conform(indicator_rows(candles, size))
@@ -97,6 +121,10 @@ class TestSmallBlocks:
         episodes = patterns.rsi_episodes(candles, windows_per_block=size)
         assert_matches_sql(indicators.rsi_extreme_episodes, episodes, odd_dir)
 
+    def test_rsi_across_frames(self, candles, odd_dir, size):
+        features = patterns.rsi_across_frames(candles, 60, {"rsi_1h": 3600, "rsi_4h": 14400, "rsi_1d": 86400}, size)
+        assert_matches_sql(indicators.multi_frame_features, features.withColumnRenamed("rsi_14", "rsi_1m"), odd_dir)
+
     def test_recursive_macd(self, candles, odd_dir, size):
         averages = smoothing.recursive_macd(candles, windows_per_block=size)
         assert_matches_sql(indicators.ema_macd_full_history, averages, odd_dir)

@@ -10,6 +10,7 @@ from tickloom.cli import find_jobs
 from tickloom.functions.formulas import standard_five
 from tickloom.operators.indicators import with_indicators
 from tickloom.operators.lateness import clocked_trades
+from tickloom.operators.time_blocks import with_measured_cuts
 from tickloom.plans import archive, candles, indicators, ingest, trading
 
 READ_ONLY_JOBS = [job for job in find_jobs().values() if "out_dir" not in job.__annotations__]
@@ -76,13 +77,14 @@ class TestOneProductHoldsEveryRow:
         )
         assert self.largest_share(clocked_trades(trades), "seen_ms") < 0.3
 
-    def test_its_indicators_are_computed_by_many_tasks(self, spark):
+    @pytest.mark.parametrize("step_ms", [60_000, 3], ids=["on the grid", "crowded into ten minutes"])
+    def test_its_indicators_are_computed_by_many_tasks(self, spark, step_ms):
         series = spark.range(200_000).selectExpr(
             "'A' || id DIV 1000000 AS symbol",
             "60 AS time_frame",
-            "timestamp_seconds(id * 60) AS time",
+            f"timestamp_millis(id * {step_ms}) AS time",
             "3D AS high",
             "1D AS low",
             "2D AS close",
         )
-        assert self.largest_share(with_indicators(series, standard_five()), "macd") < 0.3
+        assert self.largest_share(with_indicators(with_measured_cuts(series), standard_five()), "macd") < 0.3

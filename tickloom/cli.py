@@ -15,6 +15,7 @@ from tickloom.functions import formulas
 from tickloom.operators.candles import one_series
 from tickloom.operators.indicators import latest_indicators
 from tickloom.operators.strategy import Strategy, generate_signals
+from tickloom.operators.time_blocks import with_measured_cuts
 from tickloom.operators.versions import current_positions
 from tickloom.plans import archive, candles, indicators, ingest, models, services, trading, warehouse
 from tickloom.session import build_session
@@ -95,7 +96,8 @@ def _strategy(args: argparse.Namespace) -> None:
     strategy = load_settings(Strategy, _settings(args))
     opened = _existing_warehouse(args.warehouse)
     positions = current_positions(opened.positions_daily.read())
-    opened.store_signals(generate_signals(opened.candles.read(), positions, strategy))
+    stored = with_measured_cuts(opened.candles.slice(strategy.time_frame).read())
+    opened.store_signals(generate_signals(stored, positions, strategy))
     opened.summary(["signals"]).show()
 
 

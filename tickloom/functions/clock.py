@@ -48,6 +48,12 @@ def candle_end() -> Column:
     return plus_seconds("time", F.col("time_frame"))
 
 
+def is_on_grid() -> Column:
+    """Whether a candle's time is a whole multiple of its frame, which must be positive."""
+    frame = F.col("time_frame")
+    return F.when(frame > 0, F.pmod(F.unix_micros("time"), to_ms(frame) * 1000) == 0).otherwise(False)
+
+
 def date_of_ms(epoch_ms: Column) -> Column:
     """The UTC date of epoch milliseconds."""
     return F.date_from_unix_date(floor_div(epoch_ms, DAY * 1000).cast("int"))

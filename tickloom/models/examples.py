@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.formulas import Formula
-from tickloom.operators.indicators import BY_TIME, with_indicators
+from tickloom.operators.indicators import BY_TIME, indicators_in_blocks
 from tickloom.operators.ordered import BLOCK
 from tickloom.schemas import SERIES
 
@@ -22,7 +22,7 @@ def next_candle_examples(
     and ``is_training``, which is true for the first ``training_pct`` percent of each series' rows.
     """
     known = ["time", "close", *features]
-    examples = with_indicators(candles, features, lagged=known).select(
+    examples = indicators_in_blocks(candles, features, lagged=known).select(
         *SERIES,
         BLOCK,
         *[F.col(f"prev_{name}").alias(name) for name in known],

@@ -17,8 +17,8 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType
 
 from tickloom.functions.clock import candle_end
-from tickloom.operators.indicators import with_time_blocks
 from tickloom.operators.ordered import BLOCK, Ordered, ship_with_tasks
+from tickloom.operators.time_blocks import with_time_blocks
 from tickloom.schemas import DOUBLE, LONG, SERIES, record
 
 ship_with_tasks(__name__)

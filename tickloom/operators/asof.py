@@ -11,8 +11,8 @@ from collections.abc import Collection, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import floor_div
 from tickloom.operators.ordered import BLOCK, Ordered
+from tickloom.operators.time_blocks import Crowding, with_span_blocks
 
 ASKS = "_asks"
 
@@ -22,25 +22,29 @@ _TIMELINE = Ordered(("symbol",), ("at", ASKS))
 
 def carry_forward(timeline: DataFrame, names: Collection[str], block_seconds: int) -> DataFrame:
     """The rows of a timeline marked ``ASKS``, with the symbol's latest value in each named column."""
-    blocked = timeline.withColumn(BLOCK, floor_div(F.unix_seconds("at"), block_seconds))
+    blocked = with_span_blocks(timeline, "at", block_seconds)
     return _TIMELINE.last_known(blocked, {name: name for name in names}).where(ASKS).drop(ASKS, BLOCK)
 
 
-def asof_join(rows: DataFrame, sources: Mapping[str, DataFrame], block_seconds: int) -> DataFrame:
+def asof_join(
+    rows: DataFrame, sources: Mapping[str, DataFrame], block_seconds: int, crowding: Crowding | None = None
+) -> DataFrame:
     """Add to ``rows`` a struct per source: the symbol's newest row there at or before ``at``, however old.
 
     Every input has ``symbol`` and the timestamp ``at``, and a source has one row for each such pair. A task
-    sorts ``block_seconds`` of one symbol at a time.
+    sorts ``block_seconds`` of one symbol at a time, or less where ``crowding`` has cuts.
     """
     timeline = rows.withColumn(ASKS, F.lit(True))
     for name, source in sources.items():
         value = F.struct(*[column for column in source.columns if column != "symbol"])
         values = source.select("symbol", "at", F.lit(False).alias(ASKS), value.alias(name))
         timeline = timeline.unionByName(values, allowMissingColumns=True)
-    return carry_forward(timeline, sources, block_seconds)
+    return carry_forward(crowding.mark(timeline, F.col("at")) if crowding else timeline, sources, block_seconds)
 
 
-def asof_lookup(events: DataFrame, sources: Mapping[str, DataFrame], block_seconds: int) -> DataFrame:
+def asof_lookup(
+    events: DataFrame, sources: Mapping[str, DataFrame], block_seconds: int, crowding: Crowding | None = None
+) -> DataFrame:
     """``asof_join`` for events of which any number may share a moment: each moment is looked up once."""
     moments = events.select("symbol", "at").distinct()
-    return events.join(asof_join(moments, sources, block_seconds), ["symbol", "at"], "left")
+    return events.join(asof_join(moments, sources, block_seconds, crowding), ["symbol", "at"], "left")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.checks import all_labels, first_label
-from tickloom.functions.clock import floor_div, to_ms, window_start
+from tickloom.functions.clock import floor_div, is_on_grid, to_ms, window_start
 from tickloom.operators.indicators import with_indicators
 from tickloom.operators.versions import is_finite_candle, last_inserted
 from tickloom.schemas import CANDLE_KEY, CANDLE_VALUES, DAY, PRICES, SERIES, TIME_FRAMES
@@ -20,14 +20,13 @@ WRAPPED_DAY = DAY & 0xFFFF
 def broken_rules(inserts: DataFrame, time_frames: Sequence[int] = TIME_FRAMES) -> DataFrame:
     """One row per insert and basic rule that it breaks, and whether that insert is its key's current row."""
     finite, known_frame = is_finite_candle(), F.col("time_frame").isin(*time_frames)
-    past_grid = F.when(known_frame, F.pmod(F.unix_micros("time"), to_ms(F.col("time_frame")) * 1000))
     rules = {
         "range": (F.least("open", "close") < F.col("low")) | (F.greatest("open", "close") > F.col("high")),
         "price": F.least(*PRICES) <= 0,
         "volume": F.col("volume") < 0,
         "count": F.col("num_trades") < 1,
         "frame": ~known_frame,
-        "grid": past_grid != 0,
+        "grid": known_frame & ~is_on_grid(),
     }
     broken = F.when(finite, all_labels(rules)).otherwise(F.array(F.lit("non_finite")))
     findings = inserts.select("insert_seq", F.explode(broken).alias("rule"), *CANDLE_KEY)

@@ -15,6 +15,9 @@ from tickloom.schemas import DAY, DOUBLE, HOLDING, HOUR, record
 
 _BY_FILL_TIME = Ordered(("symbol",), ("time", "insert_seq"))
 
+# A block of fills has its date in the upper bits, so that it never spans two days.
+_BITS_BELOW_DATE = 40
+
 
 def usable(fills: DataFrame) -> DataFrame:
     """The fills with finite numbers, a positive quantity and a known ``side``, which is cleaned."""
@@ -76,12 +79,11 @@ def daily_positions(inserts: DataFrame) -> DataFrame:
     A first pass finds the holding at which each block starts, and a second one the effect on the cost.
     """
     time_us = F.unix_micros("time").alias("time_us")
-    cuts = Cuts.measure(inserts.select(time_us), "time_us")
+    cuts, ties = (Cuts.measure(inserts.select(time_us, "insert_seq"), name) for name in ("time_us", "insert_seq"))
     is_buy, size, price = F.col("side") == "buy", F.col("fill_qty"), F.col("fill_px")
-    fills = cuts.assign(original_fills(inserts).select("*", time_us)).withColumns(
+    fills = cuts.assign_with_ties(original_fills(inserts).select("*", time_us), ties).withColumns(
         {
-            "date": date_of("time"),
-            BLOCK: F.shiftleft(F.unix_date(date_of("time")).cast("long"), 32) + F.col(BLOCK),
+            BLOCK: F.shiftleft(F.unix_date(date_of("time")).cast("long"), _BITS_BELOW_DATE) + F.col(BLOCK),
             "change": F.when(is_buy, size).otherwise(-size),
         }
     )
@@ -126,7 +128,7 @@ def daily_positions(inserts: DataFrame) -> DataFrame:
         )
     )
     empty = {"qty": 0.0, "avg_cost": 0.0, "cash_usd": 0.0, "last_buy_px": None}
-    date = F.date_from_unix_date(F.shiftright(BLOCK, 32).cast("int"))
+    date = F.date_from_unix_date(F.shiftright(BLOCK, _BITS_BELOW_DATE).cast("int"))
     return (
         _BY_FILL_TIME.fold_blocks(effects, next_holding, empty, HOLDING)
         .groupBy("symbol", date.alias("date"))

@@ -9,24 +9,15 @@ from pyspark.sql import functions as F
 
 from tickloom.functions import formulas
 from tickloom.functions.checks import first_label
-from tickloom.functions.clock import floor_div
 from tickloom.functions.formulas import FULL_HISTORY, Formula, Recent, candle_moves, standard_five
 from tickloom.operators.candles import newest_candles
 from tickloom.operators.ordered import BLOCK, BORROWED, Ordered
+from tickloom.operators.time_blocks import WINDOWS_PER_BLOCK, Crowding, with_time_blocks, without_blocks
 from tickloom.operators.versions import is_finite_candle
 from tickloom.schemas import CANDLE_KEY, INDICATOR, INDICATOR_VALUES, SERIES
 
 BY_TIME = Ordered(SERIES, ("time",))
 
-# A series is cut into blocks of this many windows: three days of minute candles, half a year of hourly ones.
-WINDOWS_PER_BLOCK = 4096
-
-
-def with_time_blocks(candles: DataFrame, windows_per_block: int = WINDOWS_PER_BLOCK) -> DataFrame:
-    """Add each candle's block."""
-    block_seconds = F.greatest("time_frame", F.lit(1)).cast("long") * windows_per_block
-    return candles.withColumn(BLOCK, floor_div(F.unix_seconds("time"), block_seconds))
-
 
 def _evaluate(blocks: DataFrame, wanted: Mapping[str, Formula]) -> DataFrame:
     """Add the formulas' values, reading only candles of the same block. All of them share one sort."""
@@ -47,18 +38,25 @@ def _evaluate(blocks: DataFrame, wanted: Mapping[str, Formula]) -> DataFrame:
     )
 
 
-def with_indicators(
+def with_indicators(candles: DataFrame, wanted: Mapping[str, Formula], lagged: Sequence[str] = ()) -> DataFrame:
+    """Add a column per formula to candles that are unique by key. A value never uses a later candle.
+
+    ``prev_close``, ``true_range``, ``gain`` and ``loss`` are added as well, and for each column named in
+    ``lagged`` its value at the preceding candle, as ``prev_<name>``.
+    """
+    return without_blocks(indicators_in_blocks(candles, wanted, lagged))
+
+
+def indicators_in_blocks(
     candles: DataFrame,
     wanted: Mapping[str, Formula],
     lagged: Sequence[str] = (),
     windows_per_block: int = WINDOWS_PER_BLOCK,
     near: str | None = None,
 ) -> DataFrame:
-    """Add a column per formula to candles that are unique by key. A value never uses a later candle.
+    """``with_indicators``, but rows keep their block, so further ``BY_TIME`` steps need no new shuffle.
 
-    ``prev_close``, ``true_range``, ``gain`` and ``loss`` are added as well, and for each column named in
-    ``lagged`` its value at the preceding candle, as ``prev_<name>``. Rows keep their block, so further
-    ``BY_TIME`` steps need no new shuffle. ``near`` names a flag: blocks that read no flagged candle are left out.
+    ``near`` names a flag: blocks that read no flagged candle are left out.
     """
     reach = max([2, *(formula.first_candle for formula in wanted.values())]) - (0 if lagged else 1)
     blocks = BY_TIME.with_preceding(with_time_blocks(candles, windows_per_block), reach)
@@ -77,7 +75,7 @@ def is_storable() -> Column:
 
 def indicator_rows(candles: DataFrame, windows_per_block: int = WINDOWS_PER_BLOCK) -> DataFrame:
     """The rows that the indicator table holds for these candles."""
-    evaluated = with_indicators(candles, standard_five(keep_zero=True), windows_per_block=windows_per_block)
+    evaluated = indicators_in_blocks(candles, standard_five(keep_zero=True), windows_per_block=windows_per_block)
     return evaluated.where(is_storable()).select(*INDICATOR.names)
 
 
@@ -164,8 +162,9 @@ def revised_indicators(inserts: DataFrame, windows_per_block: int = WINDOWS_PER_
     )
     affected = Formula(FULL_HISTORY, lambda recent: recent.over_last(FULL_HISTORY - 1, F.max, "revised"))
     wanted = {**standard_five(keep_zero=True), "affected": affected}
+    marked = Crowding.measure(inserts).mark(candles)
     return (
-        with_indicators(candles, wanted, windows_per_block=windows_per_block, near="revised")
+        indicators_in_blocks(marked, wanted, windows_per_block=windows_per_block, near="revised")
         .where("affected")
         .select(*INDICATOR.names, F.when(is_storable(), "upsert").otherwise("delete").alias("action"))
     )

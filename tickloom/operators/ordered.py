@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -39,6 +39,11 @@ def ship_with_tasks(module_name: str) -> None:
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
 
 
+def block_count(spark: SparkSession) -> int:
+    """Into how many blocks rows are cut, so that none is larger than an average shuffle partition."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * spark.sparkContext.defaultParallelism)
+
+
 @dataclass(frozen=True)
 class Cuts:
     """Block borders for a number that follows no calendar, such as an arrival sequence."""
@@ -47,19 +52,29 @@ class Cuts:
     borders: Sequence[float]
 
     @classmethod
-    def measure(cls, rows: DataFrame, column: str) -> Cuts:
-        """Scan one column for borders that leave no block more rows than an average shuffle partition."""
-        spark = rows.sparkSession
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        blocks = max(partitions, 4 * spark.sparkContext.defaultParallelism)
-        shares = [step / blocks for step in range(1, blocks)]
-        return cls(column, sorted(set(rows.approxQuantile(column, shares, 0.25 / blocks))))
-
-    def assign(self, rows: DataFrame) -> DataFrame:
-        """Add the block of each row."""
+    def measure(cls, rows: DataFrame, column: str, uncut_up_to: int = 0) -> Cuts:
+        """Scan one column for the quantiles that divide it evenly, unless it has too few values to matter."""
+        blocks = block_count(rows.sparkSession)
+        shares = F.expr(f"array({', '.join(f'{step / blocks}D' for step in range(1, blocks))})")
+        quantiles = F.percentile_approx(F.col(column).cast("double"), shares, 4 * blocks)
+        [(count, borders)] = rows.agg(F.count(column), quantiles).collect()
+        return cls(column, sorted(set(borders)) if count > uncut_up_to else [])
+
+    def assign(self, rows: DataFrame, name: str = BLOCK) -> DataFrame:
+        """Add the block of each row. A border begins a block."""
         splits = [float("-inf"), *(self.borders or [0.0]), float("inf")]
-        bucketed = Bucketizer(splits=splits, inputCol=self.column, outputCol=BLOCK).transform(rows.drop(BLOCK))
-        return bucketed.withColumn(BLOCK, F.coalesce(F.col(BLOCK).cast("long"), F.lit(0)))
+        bucketed = Bucketizer(splits=splits, inputCol=self.column, outputCol=name).transform(rows.drop(name))
+        return bucketed.withColumn(name, F.coalesce(F.col(name).cast("long"), F.lit(0)))
+
+    def assign_with_ties(self, rows: DataFrame, ties: Cuts) -> DataFrame:
+        """Add blocks for the order by this column and then by that of ``ties``.
+
+        A value shared by too many rows for one block is always a border, so only borders are cut again.
+        """
+        tied_blocks = len(ties.borders) + 2
+        on_border = F.col(self.column).cast("double").isin(self.borders)
+        block = F.col(BLOCK) * (tied_blocks + 1) + F.when(on_border, F.col("_tie")).otherwise(tied_blocks)
+        return ties.assign(self.assign(rows), "_tie").withColumn(BLOCK, block).drop("_tie")
 
     def row_numbers(self, rows: DataFrame, name: str, *tie_breakers: str, after: int = 0) -> DataFrame:
         """Add ``name``, which numbers all rows by the column. Only the size of each block is gathered."""

@@ -11,7 +11,8 @@ from tickloom.functions.checks import first_label
 from tickloom.functions.clock import candle_end, date_of
 from tickloom.functions.formulas import PERIODS, atr, rsi, sma
 from tickloom.operators.asof import ASKS, carry_forward
-from tickloom.operators.indicators import BY_TIME, WINDOWS_PER_BLOCK, with_indicators
+from tickloom.operators.indicators import BY_TIME, indicators_in_blocks, with_indicators
+from tickloom.operators.time_blocks import WINDOWS_PER_BLOCK
 from tickloom.schemas import CANDLE_KEY, SERIES
 
 # A close nearer to its average than this share of itself is on neither side of it.
@@ -20,7 +21,7 @@ _SIDE_TOLERANCE = 1e-9
 
 def sma_crossovers(candles: DataFrame, windows_per_block: int = WINDOWS_PER_BLOCK) -> DataFrame:
     """The candles whose close is on the other side of the SMA than the last close that had a side."""
-    averaged = with_indicators(candles, {"sma_14": sma(keep_zero=True)}, windows_per_block=windows_per_block)
+    averaged = indicators_in_blocks(candles, {"sma_14": sma(keep_zero=True)}, windows_per_block=windows_per_block)
     lead, margin = F.col("close") - F.col("sma_14"), _SIDE_TOLERANCE * F.abs("close")
     sided = averaged.withColumn("direction", first_label({"up": lead > margin, "down": -lead > margin}))
     compared = BY_TIME.last_known(sided, {"earlier_direction": "direction"}, include_current=False)
@@ -37,7 +38,7 @@ def rsi_episodes(
         level = F.round(column, 6)
         return first_label({"overbought": level >= overbought, "oversold": level <= oversold})
 
-    rated = with_indicators(candles, {"rsi_14": rsi()}, ["rsi_14"], windows_per_block)
+    rated = indicators_in_blocks(candles, {"rsi_14": rsi()}, ["rsi_14"], windows_per_block)
     extreme = rated.withColumn("zone", zone_of("rsi_14")).where(F.col("zone").isNotNull())
     begins = ~F.col("zone").eqNullSafe(zone_of("prev_rsi_14"))
     marked = extreme.withColumn("start_time", F.when(begins, F.col("time")))
@@ -83,7 +84,7 @@ def rsi_across_frames(
     wanted = candles.where(frame.isin(base_frame, *longer.values()))
     # Wrapped in a struct, an RSI that is still null counts as a value and is not skipped.
     values = {name: F.when(frame == seconds, F.struct("rsi_14")) for name, seconds in longer.items()}
-    timeline = with_indicators(wanted, {"rsi_14": rsi()}, windows_per_block=windows_per_block).withColumns(
+    timeline = indicators_in_blocks(wanted, {"rsi_14": rsi()}, windows_per_block=windows_per_block).withColumns(
         {"at": candle_end(), ASKS: frame == base_frame, **values}
     )
     known = carry_forward(timeline, longer, base_frame * windows_per_block)

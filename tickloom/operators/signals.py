@@ -13,6 +13,7 @@ from tickloom.functions.formulas import atr
 from tickloom.operators.asof import asof_lookup
 from tickloom.operators.fills import market_prices
 from tickloom.operators.indicators import with_indicators
+from tickloom.operators.time_blocks import Crowding
 from tickloom.operators.versions import first_inserted
 from tickloom.schemas import DAY, HOUR
 
@@ -22,17 +23,17 @@ def original_signals(inserts: DataFrame) -> DataFrame:
     return first_inserted(inserts, ["signal_id"])
 
 
-def atr_audit(signals: DataFrame, candles: DataFrame, block_seconds: int = DAY) -> DataFrame:
+def atr_audit(signals: DataFrame, candles: DataFrame, crowding: Crowding) -> DataFrame:
     """The ATR each signal logged, against that of the newest finished candle. Takes candles of one frame.
 
     A signal is stale if a newer candle should have finished by its time.
     """
-    finished = with_indicators(candles, {"atr_14": atr()}).select(
+    finished = with_indicators(crowding.mark(candles), {"atr_14": atr()}).select(
         "symbol", candle_end().alias("at"), "time", "time_frame", "atr_14"
     )
     candle, logged = F.col("candle"), F.col("atr_at_signal")
     is_stale = plus_seconds(candle["at"], candle["time_frame"]) <= F.col("time")
-    return asof_lookup(signals.withColumn("at", F.col("time")), {"candle": finished}, block_seconds).select(
+    return asof_lookup(signals.withColumn("at", F.col("time")), {"candle": finished}, DAY, crowding).select(
         "signal_id",
         "symbol",
         candle["time"].alias("candle_time"),

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.clock import floor_div
 from tickloom.functions.formulas import FAST_PERIODS, PERIODS, SLOW_PERIODS, Formula, strength_index
-from tickloom.operators.indicators import BY_TIME, WINDOWS_PER_BLOCK, with_indicators
+from tickloom.operators.indicators import BY_TIME, indicators_in_blocks
 from tickloom.operators.ordered import BLOCK
+from tickloom.operators.time_blocks import WINDOWS_PER_BLOCK
 from tickloom.schemas import CANDLE_KEY, DOUBLE, record
 
 SIGNAL_PERIODS = 9
@@ -68,7 +69,7 @@ def recursive_macd(
     decay = {periods: 1 - 2 / (periods + 1) for periods in (*averages, signal)}
     trail = {periods: F.col(f"_trail_{periods}") for periods in decay}
     fall = F.coalesce(F.col("prev_close") - F.col("close"), F.lit(0.0))
-    falls = with_indicators(candles, {}, windows_per_block=windows_per_block).withColumns(
+    falls = indicators_in_blocks(candles, {}, windows_per_block=windows_per_block).withColumns(
         {f"_trail_{periods}": fall * factor for periods, factor in decay.items()}
     )
     trails = decayed_sums(falls, {f"_trail_{periods}": factor for periods, factor in decay.items()})
@@ -100,7 +101,7 @@ def smoothed_atr_rsi(
             for name, move in moves.items()
         },
     }
-    started = with_indicators(candles, wanted, windows_per_block=windows_per_block).where("atr IS NOT NULL")
+    started = indicators_in_blocks(candles, wanted, windows_per_block=windows_per_block).where("atr IS NOT NULL")
     shares = {
         name: F.when(F.col("_seeded"), F.col(move) / periods).otherwise(F.col(name))
         for name, move in moves.items()

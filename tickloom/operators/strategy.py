@@ -13,11 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.checks import first_label
-from tickloom.functions.clock import candle_end, floor_div, midnight
+from tickloom.functions.clock import candle_end, date_of, floor_div, midnight
 from tickloom.functions.formulas import atr, rsi, sma
-from tickloom.operators.asof import asof_join
-from tickloom.operators.indicators import WINDOWS_PER_BLOCK, with_indicators
-from tickloom.operators.ordered import BLOCK
+from tickloom.operators.asof import asof_lookup
+from tickloom.operators.indicators import with_indicators
 from tickloom.schemas import DAY, HOUR, LEAD_PRODUCT
 
 
@@ -65,9 +64,9 @@ def generate_signals(candles: DataFrame, positions: DataFrame, strategy: Strateg
     """The strategy's signals. A ``signal_id`` depends only on settings, symbol and time, so reruns agree."""
     wanted = {"atr_14": atr(), "rsi_14": rsi(), "sma_14": sma()}
     rated = with_indicators(candles.where(F.col("time_frame") == strategy.time_frame), wanted, ["time", *wanted])
-    moments = rated.where((F.col("close") > 0) & F.col("atr_14").isNotNull()).withColumn("at", candle_end())
+    moments = rated.where((F.col("close") > 0) & F.col("atr_14").isNotNull())
     day_ends = positions.withColumns({"symbol": F.lit(strategy.held_symbol), "at": midnight(F.date_add("date", 1))})
-    known = asof_join(moments.drop(BLOCK), {"position": day_ends}, strategy.time_frame * WINDOWS_PER_BLOCK)
+    known = asof_lookup(moments.withColumn("at", midnight(date_of(candle_end()))), {"position": day_ends}, 366 * DAY)
 
     units, cost, cash, last_buy = (
         F.col("position")[name] for name in ("btc_qty", "avg_cost", "cash_usd", "last_dca_anchor_px")
@@ -102,8 +101,8 @@ def generate_signals(candles: DataFrame, positions: DataFrame, strategy: Strateg
         known.withColumn("type", first_label({name: fires[name] & (notional[name] > 0) for name in fires}))
         .where(kind.isNotNull())
         .select(
-            F.concat_ws(":", version, F.unix_micros("at"), "symbol").alias("signal_id"),
-            F.col("at").alias("time"),
+            F.concat_ws(":", version, F.unix_micros(candle_end()), "symbol").alias("signal_id"),
+            candle_end().alias("time"),
             "symbol",
             kind,
             F.coalesce(*[F.when(kind == name, amount) for name, amount in notional.items()]).alias(

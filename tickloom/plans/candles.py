@@ -10,7 +10,7 @@ from tickloom.functions.formulas import SLOW_PERIODS
 from tickloom.operators import candle_health
 from tickloom.operators.candles import newest_candles, one_series, roll_up
 from tickloom.operators.indicators import history_gates
-from tickloom.plans.common import stored_candles
+from tickloom.plans.common import stored_candles, stored_series
 from tickloom.schemas import CANDLE, CANDLE_KEY, CANDLE_VALUES, HOUR, LEAD_PRODUCT, MINUTE
 from tickloom.sources.inputs import read_input
 
@@ -44,7 +44,7 @@ def candle_frame_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
 
 def candle_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the holes in candle series, across which indicators reach further back than they seem to."""
-    return candle_health.gaps(stored_candles(spark, data_dir))
+    return candle_health.gaps(stored_series(spark, data_dir))
 
 
 def candle_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.operators.time_blocks import Crowding
 from tickloom.operators.versions import current_candles
 from tickloom.session import scratch_folder
 from tickloom.sources.inputs import read_input
@@ -21,7 +22,18 @@ def warehouse_in(spark: SparkSession, out_dir: str | None) -> Warehouse:
     return Warehouse(spark, output_folder(spark, out_dir))
 
 
+def candle_inserts(spark: SparkSession, data_dir: str, time_frame: int | None = None) -> DataFrame:
+    """The candle insert log: all of it, or that of one frame."""
+    inserts = read_input(spark, data_dir, "candle_inserts")
+    return inserts if time_frame is None else inserts.where(F.col("time_frame") == time_frame)
+
+
 def stored_candles(spark: SparkSession, data_dir: str, time_frame: int | None = None) -> DataFrame:
-    """The candles that the insert log leaves in the table: all, or those of one frame."""
-    candles = current_candles(read_input(spark, data_dir, "candle_inserts"))
-    return candles if time_frame is None else candles.where(F.col("time_frame") == time_frame)
+    """The candles that the insert log leaves in the table."""
+    return current_candles(candle_inserts(spark, data_dir, time_frame))
+
+
+def stored_series(spark: SparkSession, data_dir: str, time_frame: int | None = None) -> DataFrame:
+    """``stored_candles``, prepared for work along each series in time order."""
+    inserts = candle_inserts(spark, data_dir, time_frame)
+    return Crowding.measure(inserts).mark(current_candles(inserts))

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from tickloom.functions.formulas import FAST_PERIODS, SLOW_PERIODS, Formula, atr, ema, macd, mean_move, rsi, sma
 from tickloom.operators import patterns, smoothing
 from tickloom.operators.indicators import latest_indicators, period_sweep, skip_reasons, with_indicators
-from tickloom.plans.common import stored_candles
+from tickloom.plans.common import stored_candles, stored_series
 from tickloom.schemas import CANDLE_KEY, DAY, FOUR_HOURS, HOUR, LEAD_PRODUCT, MINUTE
 
 
 def _series(spark: SparkSession, data_dir: str, wanted: Mapping[str, Formula], *inputs: str) -> DataFrame:
-    return with_indicators(stored_candles(spark, data_dir), wanted).select(*CANDLE_KEY, *inputs, *wanted)
+    return with_indicators(stored_series(spark, data_dir), wanted).select(*CANDLE_KEY, *inputs, *wanted)
 
 
 def indicators_latest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,46 +57,46 @@ def macd_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def indicator_period_sweep(spark: SparkSession, data_dir: str, periods: Sequence[int] = (5, 14, 50, 200)) -> DataFrame:
     """Compute hourly ATR, RSI, SMA and EMA under several period settings, for tuning."""
-    swept = period_sweep(stored_candles(spark, data_dir, HOUR), periods)
+    swept = period_sweep(stored_series(spark, data_dir, HOUR), periods)
     return swept.select("symbol", "periods", "time", "atr", "rsi", "sma", "ema")
 
 
 def indicator_skip_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain per series why candles got no indicator row."""
-    return skip_reasons(stored_candles(spark, data_dir))
+    return skip_reasons(stored_series(spark, data_dir))
 
 
 def ema_macd_full_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the recursive EMAs, MACD and signal line over each series' whole history."""
-    averages = smoothing.recursive_macd(stored_candles(spark, data_dir))
+    averages = smoothing.recursive_macd(stored_series(spark, data_dir))
     return averages.withColumns({name: F.round(name, 10) for name in ("macd", "macd_signal")})
 
 
 def smoothed_atr_rsi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the recursively smoothed ATR and RSI that charting tools show."""
-    return smoothing.smoothed_atr_rsi(stored_candles(spark, data_dir))
+    return smoothing.smoothed_atr_rsi(stored_series(spark, data_dir))
 
 
 def multi_frame_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every minute candle the RSI of the longer frames as known when it ended."""
     longer = {"rsi_1h": HOUR, "rsi_4h": FOUR_HOURS, "rsi_1d": DAY}
-    features = patterns.rsi_across_frames(stored_candles(spark, data_dir), MINUTE, longer)
+    features = patterns.rsi_across_frames(stored_series(spark, data_dir), MINUTE, longer)
     return features.withColumnRenamed("rsi_14", "rsi_1m")
 
 
 def sma_crossovers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the candles at which the close crosses its simple moving average."""
-    return patterns.sma_crossovers(stored_candles(spark, data_dir))
+    return patterns.sma_crossovers(stored_series(spark, data_dir))
 
 
 def rsi_extreme_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the runs of overbought and of oversold candles."""
-    return patterns.rsi_episodes(stored_candles(spark, data_dir))
+    return patterns.rsi_episodes(stored_series(spark, data_dir))
 
 
 def volatility_screener(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
     """Rank each day's most volatile symbols by hourly ATR relative to price."""
-    return patterns.most_volatile(stored_candles(spark, data_dir, HOUR), places)
+    return patterns.most_volatile(stored_series(spark, data_dir, HOUR), places)
 
 
 def lead_product_beta(spark: SparkSession, data_dir: str, lead_symbol: str = LEAD_PRODUCT) -> DataFrame:

@@ -10,7 +10,7 @@ from types import ModuleType
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.models import direction, ranges, regimes
-from tickloom.plans.common import output_folder, stored_candles
+from tickloom.plans.common import output_folder, stored_series
 from tickloom.schemas import HOUR
 from tickloom.session import materialized
 
@@ -27,20 +27,20 @@ def _fit_and_score(kind: ModuleType, candles: DataFrame, model_path: str) -> Dat
 def next_close_direction_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Learn whether the next hourly close will be higher, and score the held-out candles."""
     path = f"{output_folder(spark, out_dir)}/direction_model"
-    scored = _fit_and_score(direction, stored_candles(spark, data_dir, HOUR), path)
+    scored = _fit_and_score(direction, stored_series(spark, data_dir, HOUR), path)
     return scored.select("symbol", "time", "rose", "p_rise")
 
 
 def next_range_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Forecast the next hourly true range for the held-out candles, beside the plain ATR as a baseline."""
     path = f"{output_folder(spark, out_dir)}/range_model"
-    scored = _fit_and_score(ranges, stored_candles(spark, data_dir, HOUR), path)
+    scored = _fit_and_score(ranges, stored_series(spark, data_dir, HOUR), path)
     return scored.select("symbol", "time", "baseline", "actual", "forecast")
 
 
 def market_regime_clusters(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Group hourly candles into four regimes by momentum and volatility, and save the centres."""
-    points = materialized(regimes.points(stored_candles(spark, data_dir, HOUR)), "points")
+    points = materialized(regimes.points(stored_series(spark, data_dir, HOUR)), "points")
     centres = regimes.fit(points)
     regimes.save_centres(spark, centres, f"{output_folder(spark, out_dir)}/regime_centres")
     return regimes.assign(points, centres)

@@ -10,8 +10,9 @@ from tickloom.operators import fills, signals
 from tickloom.operators.anchors import anchor_drops
 from tickloom.operators.candles import one_series
 from tickloom.operators.strategy import Strategy, generate_signals
-from tickloom.operators.versions import current_positions
-from tickloom.plans.common import output_folder, stored_candles, warehouse_in
+from tickloom.operators.time_blocks import Crowding
+from tickloom.operators.versions import current_candles, current_positions
+from tickloom.plans.common import candle_inserts, output_folder, stored_candles, stored_series, warehouse_in
 from tickloom.schemas import DAY, FOUR_HOURS, HOUR, LEAD_PRODUCT, SIGNAL_INSERT
 from tickloom.settings import load_settings
 from tickloom.sources import layouts
@@ -39,18 +40,20 @@ def signal_generator_service(spark: SparkSession, data_dir: str, out_dir: str |
     ``settings`` are those of ``Strategy``.
     """
     strategy, warehouse = load_settings(Strategy, settings), warehouse_in(spark, out_dir)
-    warehouse.store_signals(generate_signals(stored_candles(spark, data_dir), _positions(spark, data_dir), strategy))
+    candles = stored_series(spark, data_dir, strategy.time_frame)
+    warehouse.store_signals(generate_signals(candles, _positions(spark, data_dir), strategy))
     return warehouse.signals.read().select(*SIGNAL_INSERT.names)
 
 
 def anchor_drop_signals(spark: SparkSession, data_dir: str, drop_pct: float = 3.0) -> DataFrame:
     """Signal a buy whenever the hourly close has dropped far enough from an anchor that resets at each buy."""
-    return anchor_drops(stored_candles(spark, data_dir, HOUR), drop_pct).drop("time_frame")
+    return anchor_drops(stored_series(spark, data_dir, HOUR), drop_pct).drop("time_frame")
 
 
 def signal_atr_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the ATR that each signal logged against the stored hourly candles of that moment."""
-    return signals.atr_audit(_signals(spark, data_dir), stored_candles(spark, data_dir, HOUR))
+    inserts = candle_inserts(spark, data_dir, HOUR)
+    return signals.atr_audit(_signals(spark, data_dir), current_candles(inserts), Crowding.measure(inserts))
 
 
 def signal_forward_returns(

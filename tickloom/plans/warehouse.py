@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from tickloom.functions.checks import first_label
 from tickloom.operators.candles import build_candles, mark_closed, product_clocks
 from tickloom.operators.indicators import indicator_rows, revised_indicators
+from tickloom.operators.time_blocks import Crowding
 from tickloom.operators.trades import valid_deliveries, valid_trades, validate_trades
 from tickloom.operators.versions import first_inserted, is_finite_candle
-from tickloom.plans.common import stored_candles, warehouse_in
+from tickloom.plans.common import stored_series, warehouse_in
 from tickloom.schemas import CANDLE, CANDLE_KEY, TIME_FRAMES
 from tickloom.session import in_parallel, materialized
 from tickloom.sources import layouts
@@ -102,7 +103,7 @@ def candles_backfill_merge(
 def indicators_table_backfill(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fill the indicator table with the row of every stored candle that qualifies."""
     indicators = warehouse_in(spark, out_dir).indicators
-    indicators.append(indicator_rows(stored_candles(spark, data_dir)))
+    indicators.append(indicator_rows(stored_series(spark, data_dir)))
     return indicators.read()
 
 
@@ -116,7 +117,7 @@ def indicator_refresh_after_rewrites(spark: SparkSession, data_dir: str, out_dir
 
     def fill_if_empty() -> None:
         if not warehouse.indicators.partitions():
-            warehouse.indicators.append(indicator_rows(originals))
+            warehouse.indicators.append(indicator_rows(Crowding.measure(inserts).mark(originals)))
 
     revisions, _ = in_parallel(spark, lambda: materialized(revised_indicators(inserts), "revisions"), fill_if_empty)
     warehouse.revise_indicators(revisions)

@@ -15,6 +15,7 @@ from tickloom.functions.checks import first_label
 from tickloom.operators.candle_health import WRAPPED_DAY, repaired_days
 from tickloom.operators.indicators import indicator_rows
 from tickloom.operators.ordered import Cuts
+from tickloom.operators.time_blocks import with_measured_cuts
 from tickloom.operators.trades import accepted, rejected
 from tickloom.operators.versions import is_finite_candle, last_inserted
 from tickloom.schemas import CANDLE, CANDLE_INSERT, CANDLE_KEY, DAY, SIGNAL, require_schema
@@ -106,7 +107,7 @@ class Warehouse:
     def backfill_indicators(self) -> None:
         """Add the indicator row of every stored candle that qualifies and has none yet."""
         self.candles.recover()
-        self.indicators.append(indicator_rows(self.candles.read()))
+        self.indicators.append(indicator_rows(with_measured_cuts(self.candles.read())))
 
     def revise_indicators(self, revisions: DataFrame) -> None:
         """Apply indicator rows whose ``action`` is 'upsert' or 'delete', and leave all others as they are."""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.formulas import FULL_HISTORY
 from tickloom.operators.candles import newest_candles
 from tickloom.operators.indicators import indicator_rows
+from tickloom.operators.time_blocks import with_measured_cuts
 from tickloom.schemas import CANDLE_KEY, STRING, TIMESTAMP, record
 from tickloom.sources.layouts import in_span
 from tickloom.sources.tables import Table
@@ -25,6 +26,7 @@ def append_indicators(closed: DataFrame, candles: Table, indicators: Table, book
     stored = candles.read()
     if not bookmarks.isEmpty():
         stored = _within_reach(stored, spans.join(bookmarks, "symbol", "left"))
+    stored = with_measured_cuts(stored)
 
     def stored_where(condition: str) -> DataFrame:
         return stored.join(spans.withColumnRenamed("symbol", "own"), F.expr(f"symbol = own AND {condition}"), "semi")
