@@ -43,8 +43,8 @@ def rows(spark, request):
 
 
 def test_earlier_max(rows):
-    expected = rows.withColumn("out", F.max("value").over(whole_key(-1)))
-    assert_same_rows(BY_PLACE.earlier_max(rows, "value", "out"), expected)
+    expected = {"out": F.max("value").over(whole_key(-1)), "last_out": F.max("value").over(Window.partitionBy("key"))}
+    assert_same_rows(BY_PLACE.earlier_max(rows, "value", "out"), rows.withColumns(expected))
 
 
 def test_numbering_continues_from_initial_numbers(spark, rows):

@@ -1,10 +1,22 @@
 """Every job with an exact result returns what its SQL statement does."""
 
+from functools import partial
+
 import pytest
 
 from tests.jobs import STATEMENTS, assert_matches_sql, job_name
+from tickloom.session import in_parallel
 
 
 @pytest.mark.parametrize("job", STATEMENTS, ids=job_name)
-def test_job_matches_its_statement(spark, data_dir, job):
-    assert_matches_sql(job, job(spark, str(data_dir)), data_dir)
+def test_job_matches_its_statement(spark, sample_dir, odd_dir, empty_dir, job):
+    """The three inputs run side by side, since jobs this small leave most cores idle."""
+
+    def check(data_dir):
+        try:
+            assert_matches_sql(job, job(spark, str(data_dir)), data_dir)
+        except Exception as error:
+            error.add_note(f"on the tables in {data_dir}")
+            raise
+
+    in_parallel(spark, *[partial(check, data_dir) for data_dir in (sample_dir, odd_dir, empty_dir)])

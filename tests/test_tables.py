@@ -12,7 +12,7 @@ from tests.jobs import assert_matches_sql, job_name
 from tests.support import assert_same_rows, data_files, frame, run_sql, tuples
 from tickloom.plans import ingest, trading, warehouse, warehouse_sql
 from tickloom.schemas import CANDLE_INSERT, DAY
-from tickloom.sources.tables import Table
+from tickloom.sources.tables import Table, Written
 from tickloom.sources.warehouse import TABLES, Warehouse
 
 JANUARY, FEBRUARY = 0, 31 * DAY
@@ -55,7 +55,8 @@ def test_rejected_candles_are_quarantined_once(spark, store, load):
 def test_only_months_with_a_changed_row_are_rewritten(store, load):
     store.load_candles(load((JANUARY, 1, 1), (FEBRUARY, 2, 2), (FEBRUARY + DAY, 3, 3)))
     january = data_files(f"{store.candles.folder.path}/time_frame=86400/yyyymm=197001")
-    store.load_candles(load((JANUARY, 1, 1), (JANUARY + DAY, 9, 4), (FEBRUARY, 7, 5)))
+    written = store.load_candles(load((JANUARY, 1, 1), (JANUARY + DAY, 9, 4), (FEBRUARY, 7, 5)))
+    assert written == Written(added=1, replaced=1)
     assert closes(store) == [1, 9, 7, 3]
     assert january and january < data_files(store.candles.folder.path)
 
@@ -71,7 +72,8 @@ def test_a_computed_candle_outlasts_old_inserts_but_not_newer_ones(store, load):
 
 def test_deleting_every_row_of_a_month_empties_it(spark, store, load):
     store.load_candles(load((JANUARY, 1, 1), (FEBRUARY, 2, 2)))
-    store.candles.upsert(load((JANUARY, 1, 1), (JANUARY + DAY, 1, 3)), delete_when=F.lit(True))
+    written = store.candles.upsert(load((JANUARY, 1, 1), (JANUARY + DAY, 1, 3)), delete_when=F.lit(True))
+    assert written == Written(deleted=1)
     assert closes(store) == [2]
     assert tuples(spark.table(store.candles.catalog_name), "close") == [(2,)]
 

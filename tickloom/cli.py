@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
+import logging
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
@@ -190,6 +191,8 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. Bad settings end it with a usage message instead of a traceback."""
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("tickloom").setLevel(logging.INFO)
     parser = _parser()
     args, rest = parser.parse_known_args(argv)
     if rest and "settings" not in args:

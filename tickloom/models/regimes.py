@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.formulas import atr, rsi
 from tickloom.models.examples import bounded
 from tickloom.operators.indicators import with_indicators
-from tickloom.session import cached, in_parallel
+from tickloom.session import in_parallel, staged
 
 Centre = tuple[float, float]
 
@@ -41,7 +41,7 @@ def points(candles: DataFrame) -> DataFrame:
     )
 
 
-def fit(rows: DataFrame, regimes: int = 4, restarts: int = 8) -> list[Centre]:
+def fit(rows: DataFrame, regimes: int = 4, restarts: int = 12) -> list[Centre]:
     """The regimes' centres by rising volatility; fewer if there are fewer distinct points."""
     centres = _best_restart(rows, regimes, restarts)
     for _ in range(_MAX_PASSES if centres else 0):
@@ -58,10 +58,10 @@ def _best_restart(rows: DataFrame, regimes: int, restarts: int, cell_width: floa
     weighted = [array_to_vector(F.array(*map(F.avg, _AXES))).alias("features"), F.count("*").alias("weight")]
 
     def restart(seed: int) -> tuple[float, list[Centre]]:
-        model = KMeans(k=regimes, seed=seed, weightCol="weight", tol=_TOLERANCE / 2, maxIter=_MAX_PASSES).fit(cells)
+        model = KMeans(k=regimes, seed=seed, weightCol="weight", tol=0.8 * _TOLERANCE, maxIter=_MAX_PASSES).fit(cells)
         return model.summary.trainingCost, [tuple(centre.tolist()) for centre in model.clusterCenters()]
 
-    with cached(rows.groupBy(*cell).agg(*weighted).select("features", "weight")) as cells:
+    with staged(rows.groupBy(*cell).agg(*weighted).select("features", "weight")) as cells:
         count = cells.count()
         if cell_width and count < _FEWEST_CELLS:
             return _best_restart(rows, regimes, restarts, cell_width=0)

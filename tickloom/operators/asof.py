@@ -11,8 +11,13 @@ from collections.abc import Collection, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.functions.clock import floor_div
+from tickloom.functions.keys import pair_order
 from tickloom.operators.ordered import BLOCK, Ordered
 from tickloom.operators.time_blocks import Crowding, with_span_blocks
+from tickloom.operators.trades import valid_deliveries
+from tickloom.schemas import HOUR
+from tickloom.session import materialized
 
 ASKS = "_asks"
 
@@ -48,3 +53,26 @@ def asof_lookup(
     """``asof_join`` for events of which any number may share a moment: each moment is looked up once."""
     moments = events.select("symbol", "at").distinct()
     return events.join(asof_join(moments, sources, block_seconds, crowding), ["symbol", "at"], "left")
+
+
+def with_last_trade(events: DataFrame, archive: DataFrame, slot_seconds: int = 600) -> DataFrame:
+    """Add ``market``: the time (``at``) and ``price`` of the symbol's last trade at or before an event's ``at``.
+
+    Among trades of one millisecond the last to arrive counts. Events are far fewer than trades, so the trades are
+    thinned out before they are shuffled: of a time slot without an event, only the last trade can be an answer.
+    """
+    slots = events.select("symbol", floor_div(F.unix_seconds("at"), slot_seconds).alias("slot")).distinct()
+    asked = materialized(slots, "asked-slots").withColumn("is_asked", F.lit(True))
+    time_ms = F.col("timestamp_ms")
+    prices = (
+        valid_deliveries(archive)
+        .withColumns({"symbol": F.col("product_id"), "slot": floor_div(time_ms, slot_seconds * 1000)})
+        .join(asked, ["symbol", "slot"], "left")
+        .groupBy("symbol", F.when(F.col("is_asked"), time_ms).otherwise(F.col("slot") * slot_seconds * 1000))
+        .agg(
+            F.timestamp_millis(F.max(time_ms)).alias("at"),
+            F.max_by("price", pair_order("timestamp_ms", "arrival_seq", minor_bits=64)).alias("price"),
+        )
+        .select("symbol", "at", "price")
+    )
+    return asof_lookup(events, {"market": prices}, HOUR)

@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.checks import is_finite
 from tickloom.functions.clock import date_of, midnight
-from tickloom.operators.asof import asof_join, asof_lookup
+from tickloom.operators.asof import asof_join, with_last_trade
 from tickloom.operators.ordered import BLOCK, Cuts, Ordered
-from tickloom.operators.trades import valid_deliveries
 from tickloom.operators.versions import first_inserted
-from tickloom.schemas import DAY, DOUBLE, HOLDING, HOUR, record
+from tickloom.schemas import DAY, DOUBLE, HOLDING, record
 
 _BY_FILL_TIME = Ordered(("symbol",), ("time", "insert_seq"))
 
@@ -45,22 +44,11 @@ def order_summary(fills: DataFrame) -> DataFrame:
     )
 
 
-def market_prices(archive: DataFrame) -> DataFrame:
-    """Per ``symbol`` and millisecond (``at``) the ``price`` that arrived last, as a source for lookups."""
-    at = F.timestamp_millis("timestamp_ms")
-    return (
-        valid_deliveries(archive)
-        .groupBy(F.col("product_id").alias("symbol"), at.alias("at"))
-        .agg(F.max_by("price", "arrival_seq").alias("price"))
-    )
-
-
-def slippage(fills: DataFrame, archive: DataFrame, block_seconds: int = HOUR) -> DataFrame:
+def slippage(fills: DataFrame, archive: DataFrame) -> DataFrame:
     """Each fill against the last market trade at or before it, in basis points. Positive is worse."""
-    sources = {"market": market_prices(archive.where(F.col("price") > 0))}
     market_px = F.col("market.price")
     overpaid = F.when(F.col("side") == "buy", 1).otherwise(-1) * (F.col("fill_px") - market_px)
-    return asof_lookup(fills.withColumn("at", F.col("time")), sources, block_seconds).select(
+    return with_last_trade(fills.withColumn("at", F.col("time")), archive.where(F.col("price") > 0)).select(
         "exec_id",
         "symbol",
         "side",
@@ -157,5 +145,5 @@ def mark_to_market(positions: DataFrame, daily_candles: DataFrame, symbol: str)
         .earlier_max(valued, "equity_usd", "peak_equity_usd")
         .withColumn("peak_equity_usd", F.greatest("peak_equity_usd", "equity_usd"))
         .withColumn("drawdown_usd", F.col("peak_equity_usd") - F.col("equity_usd"))
-        .drop("symbol", BLOCK)
+        .select("date", "mark_px", "equity_usd", "unrealized_usd", "peak_equity_usd", "drawdown_usd")
     )

@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import to_ms, window_end_ms, window_start, window_start_ms
-from tickloom.operators.candles import as_fragments, each_frame, mark_closed, merge_fragments, product_clocks
+from tickloom.operators.candles import as_fragments, each_frame, merge_fragments
 from tickloom.operators.ordered import BLOCK, Cuts, Ordered
-from tickloom.operators.trades import valid_deliveries, valid_trades
+from tickloom.operators.trades import valid_trades
 from tickloom.schemas import CANDLE
 
 _BY_ARRIVAL = Ordered(("product_id",), ("arrival_seq",))
@@ -24,7 +24,8 @@ _BY_ARRIVAL = Ordered(("product_id",), ("arrival_seq",))
 def with_clock(trades: DataFrame, cuts: Cuts, earlier: DataFrame | None = None) -> DataFrame:
     """Add ``seen_ms``: the product's clock just before the trade arrived, null for its first trade.
 
-    ``earlier`` holds ``product_id`` and ``timestamp_ms`` of what arrived before all these trades.
+    ``last_seen_ms`` is the clock after all trades. ``earlier`` holds ``product_id`` and ``timestamp_ms`` of what
+    arrived before them.
     """
     return _BY_ARRIVAL.earlier_max(cuts.assign(trades), "timestamp_ms", "seen_ms", earlier).drop(BLOCK)
 
@@ -34,23 +35,21 @@ def clocked_trades(archive: DataFrame) -> DataFrame:
     return with_clock(valid_trades(archive), Cuts.measure(archive, "arrival_seq"))
 
 
-def late_by_ms(time_frame: Column | int) -> Column:
-    """How far the clock had passed the end of a trade's window when the trade arrived."""
-    return F.col("seen_ms") - window_end_ms(F.col("timestamp_ms"), time_frame)
+def _has_closed(clock_ms: str, time_frame: Column | int, grace_seconds: int) -> Column:
+    return F.col(clock_ms) >= window_end_ms(F.col("timestamp_ms"), time_frame) + to_ms(grace_seconds)
 
 
 def is_late(time_frame: Column | int, grace_seconds: int = 0) -> Column:
     """Whether a trade with ``seen_ms`` arrived after its window had closed."""
-    return F.coalesce(late_by_ms(time_frame) >= to_ms(grace_seconds), F.lit(False))
+    return F.coalesce(_has_closed("seen_ms", time_frame, grace_seconds), F.lit(False))
 
 
 def replay_candles(archive: DataFrame, time_frames: Sequence[int], grace_seconds: int = 0) -> DataFrame:
     """Exactly the candles that live services would have written: closed windows, without late trades."""
     framed = clocked_trades(archive).select("*", each_frame(time_frames))
-    kept = framed.where(~is_late(F.col("time_frame"), grace_seconds))
-    candles = merge_fragments(as_fragments(kept, "time_frame"))
-    marked = mark_closed(candles, product_clocks(valid_deliveries(archive)), time_frames, grace_seconds)
-    return marked.where("is_closed").select(*CANDLE.names)
+    frame = F.col("time_frame")
+    kept = framed.where(~is_late(frame, grace_seconds) & _has_closed("last_seen_ms", frame, grace_seconds))
+    return merge_fragments(as_fragments(kept, "time_frame")).select(*CANDLE.names)
 
 
 def late_trades(clocked: DataFrame, time_frames: Sequence[int]) -> DataFrame:
@@ -67,7 +66,7 @@ def late_trades(clocked: DataFrame, time_frames: Sequence[int]) -> DataFrame:
             "timestamp_ms",
             window_start(F.col("timestamp_ms"), frame).alias("window_start"),
             "seen_ms",
-            late_by_ms(frame).alias("late_by_ms"),
+            (F.col("seen_ms") - window_end_ms(F.col("timestamp_ms"), frame)).alias("late_by_ms"),
         )
     )
 

@@ -121,11 +121,16 @@ class Ordered:
     ) -> DataFrame:
         """Add ``name``: the greatest ``column`` among the key's earlier rows, or null if there are none.
 
-        ``initial`` holds keys and values of ``column`` that count as earlier than all rows.
+        ``last_<name>`` is the greatest of the whole key. ``initial`` holds keys and values of ``column`` that count
+        as earlier than all rows.
         """
         summaries = self._summaries(rows, initial, F.max(column).alias("_max"))
         local = rows.withColumn(name, F.max(column).over(self.in_block().rowsBetween(*_EARLIER)))
-        carried = self._carry(local, summaries, _carried=F.max("_max").over(self._earlier_blocks()))
+        maxima = {
+            "_carried": F.max("_max").over(self._earlier_blocks()),
+            f"last_{name}": F.max("_max").over(Window.partitionBy(*self.keys)),
+        }
+        carried = self._carry(local, summaries, **maxima)
         return carried.withColumn(name, F.greatest("_carried", name)).drop("_carried")
 
     def numbered(self, rows: DataFrame, name: str, initial: DataFrame | None = None) -> DataFrame:

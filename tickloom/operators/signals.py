@@ -10,12 +10,11 @@ from pyspark.sql import functions as F
 from tickloom.functions.checks import is_finite
 from tickloom.functions.clock import candle_end, floor_div, plus_seconds
 from tickloom.functions.formulas import atr
-from tickloom.operators.asof import asof_lookup
-from tickloom.operators.fills import market_prices
+from tickloom.operators.asof import asof_lookup, with_last_trade
 from tickloom.operators.indicators import with_indicators
 from tickloom.operators.time_blocks import Crowding
 from tickloom.operators.versions import first_inserted
-from tickloom.schemas import DAY, HOUR
+from tickloom.schemas import DAY
 
 
 def original_signals(inserts: DataFrame) -> DataFrame:
@@ -43,16 +42,14 @@ def atr_audit(signals: DataFrame, candles: DataFrame, crowding: Crowding) -> Dat
     )
 
 
-def forward_returns(
-    signals: DataFrame, archive: DataFrame, horizons: Sequence[int], block_seconds: int = HOUR
-) -> DataFrame:
+def forward_returns(signals: DataFrame, archive: DataFrame, horizons: Sequence[int]) -> DataFrame:
     """Per signal and horizon in seconds, the last price traded in that time, relative to the intended one."""
     deadlines = signals.withColumn("horizon_seconds", F.explode(F.lit(list(horizons)))).withColumn(
         "at", plus_seconds("time", F.col("horizon_seconds"))
     )
     later_price = F.when(F.col("market.at") > F.col("time"), F.col("market.price"))
     intended = F.col("intended_price")
-    return asof_lookup(deadlines, {"market": market_prices(archive)}, block_seconds).select(
+    return with_last_trade(deadlines, archive).select(
         "signal_id",
         "horizon_seconds",
         "symbol",

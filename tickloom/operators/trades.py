@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.checks import first_label, is_finite
 from tickloom.functions.clock import LAST_EPOCH_MS
+from tickloom.functions.keys import pair_order
 from tickloom.functions.payloads import as_string, evaluated_once, parse_objects, sole_object
 from tickloom.schemas import ARCHIVED_TRADE, TRADE
 
@@ -91,8 +92,5 @@ def rejected(decoded: DataFrame) -> DataFrame:
 
 
 def log_order() -> Column:
-    """A record's place as one number that sorts by offset, then partition.
-
-    Unlike a struct, a number keeps ``min_by`` and ``max_by`` in hash aggregation.
-    """
-    return F.col("log_offset").cast("decimal(19,0)") * 2**32 + F.col("log_partition")
+    """A record's place as one number that sorts by offset, then partition."""
+    return pair_order("log_offset", "log_partition")

@@ -34,10 +34,11 @@ def _require_name(name: str, value: str) -> None:
 class ProducerSettings:
     """Settings of the trade producer.
 
-    ``source`` holds the captured feed, ``topic`` is a folder or a ``kafka://`` address, and ``work_dir`` takes
-    the producer's progress and quarantine. Products come from ``product_ids``, or per producer from the table
-    at ``subscriptions``. ``partitions`` must stay the same for the life of a topic, or keys would move.
-    ``files_per_batch`` limits a micro-batch, for a feed whose files were written one after another.
+    ``source`` holds the captured feed, as Parquet or as JSON lines (``source_format``). ``topic`` is a folder or a
+    ``kafka://`` address, and ``work_dir`` takes the producer's progress and quarantine. Products come from
+    ``product_ids``, or per producer from the table at ``subscriptions``. ``partitions`` must stay the same for the
+    life of a topic, or keys would move. ``files_per_batch`` limits a micro-batch, for a feed whose files were
+    written one after another.
     """
 
     source: str
@@ -46,10 +47,13 @@ class ProducerSettings:
     product_ids: Sequence[str] | None = None
     subscriptions: str | None = None
     partitions: int = 16
+    source_format: str = "parquet"
     files_per_batch: int | None = None
 
     def __post_init__(self) -> None:
         _require_count("partitions", self.partitions, 1)
+        if self.source_format not in ("parquet", "json"):
+            raise ValueError(f"source_format must be parquet or json, not {self.source_format!r}")
         if self.files_per_batch is not None:
             _require_count("files_per_batch", self.files_per_batch, 1)
         if (self.product_ids is None) == (self.subscriptions is None) or isinstance(self.product_ids, str):

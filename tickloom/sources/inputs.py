@@ -30,8 +30,10 @@ def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(INPUT_SCHEMAS[table]).parquet(input_path(data_dir, table))
 
 
-def stream_parquet(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
-    """A Parquet file, or a folder that keeps receiving files, as a stream.
+def stream_files(
+    spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None, file_format: str = "parquet"
+) -> DataFrame:
+    """A file, or a folder that keeps receiving files, as a stream.
 
     A micro-batch takes all files that have appeared since the last one. Rows may lie in any order within
     those files, but a later delivery must continue the sequence of the earlier ones. If the files were written
@@ -42,4 +44,4 @@ def stream_parquet(spark: SparkSession, path: str, schema: StructType, files_per
         parent, slash, name = str(path).rpartition("/")
         path = f"{parent}{slash}{{{name}}}"
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return spark.readStream.schema(schema).options(**limit).parquet(str(path))
+    return spark.readStream.schema(schema).options(**limit).format(file_format).load(str(path))

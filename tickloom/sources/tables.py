@@ -9,9 +9,11 @@ One writer at a time may use a table, or one ``slice`` of it.
 
 from __future__ import annotations
 
+import logging
 import secrets
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +27,16 @@ _DELETE, _PARTITION, _STORED = "_delete", "_partition", "_stored"
 _READY, _APPLIED = "_READY", "_APPLIED"
 _WHOLE_TABLE = "all"
 
+_log = logging.getLogger(__name__)
+
+
+class Written(NamedTuple):
+    """How many rows a load changed."""
+
+    added: int = 0
+    replaced: int = 0
+    deleted: int = 0
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -86,17 +98,11 @@ class Table:
             return self._read(self.partitions())
         return self.spark.read.schema(self.layout.schema).parquet(self.folder.path).select(*self.layout.schema.names)
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame) -> Written:
         """Add the rows whose key is not stored yet. ``rows`` holds each key once."""
-        self.recover()
-        with cached(self.layout.conform(rows)) as load:
-            if not self.partitions():
-                self._write(load)
-            elif (stored := self._stored_near(load)) is not None:
-                same_key = [load[name].eqNullSafe(stored[name]) for name in self.layout.key]
-                self._write(load.join(stored, same_key, "left_anti"))
+        return self._load(rows, self._unknown_keys)
 
-    def upsert(self, rows: DataFrame, delete_when: Column | None = None) -> None:
+    def upsert(self, rows: DataFrame, delete_when: Column | None = None) -> Written:
         """Add or replace rows by key, and delete the keys of rows that meet ``delete_when``.
 
         ``rows`` holds each key once. A row without a version replaces any stored row and takes over its version,
@@ -104,15 +110,7 @@ class Table:
         """
         if delete_when is not None and not self.catalog_name:
             raise ValueError("only a catalog table supports deletes")
-        self.recover()
-        pending = None
-        with cached(self.layout.conform(rows, F.lit(delete_when).eqNullSafe(True).alias(_DELETE))) as load:
-            if not self.partitions():
-                self._write(load.where(~F.col(_DELETE)))
-            elif (stored := self._stored_near(load)) is not None:
-                with cached(self._changes(load, stored)) as changes:
-                    pending = self._apply(changes)
-        self._complete(pending)
+        return self._load(rows, self._differences, delete_when)
 
     def compact(self, small_bytes: int = 32 * 2**20) -> list[str]:
         """Rewrite the partitions in which frequent loads have left several small files, and name them."""
@@ -156,8 +154,27 @@ class Table:
         bound = (lambda number: F.timestamp_micros(F.lit(number))) if is_time else F.lit
         return stored.where(F.col(column).between(bound(min(lows)), bound(max(highs)))) if all(bounded) else stored
 
-    def _changes(self, load: DataFrame, stored: DataFrame) -> DataFrame:
-        """The rows of the load that alter the table, and whether each affects a stored row."""
+    def _load(
+        self, rows: DataFrame, changes_of: Callable[[DataFrame, DataFrame], DataFrame], delete: Column | None = None
+    ) -> Written:
+        """Apply the rows that ``changes_of(load, stored)`` picks; it flags those that affect a stored row."""
+        self.recover()
+        written, pending = Written(), None
+        with cached(self.layout.conform(rows, F.lit(delete).eqNullSafe(True).alias(_DELETE))) as load:
+            if not self.partitions():
+                written, pending = self._apply(load.where(~F.col(_DELETE)).withColumn(_STORED, F.lit(False)))
+            elif (stored := self._stored_near(load)) is not None:
+                with cached(changes_of(load, stored)) as changes:
+                    written, pending = self._apply(changes)
+        self._complete(pending)
+        _log.info("%s: %s", self.folder.path, written)
+        return written
+
+    def _unknown_keys(self, load: DataFrame, stored: DataFrame) -> DataFrame:
+        same_key = [load[name].eqNullSafe(stored[name]) for name in self.layout.key]
+        return load.join(stored, same_key, "left_anti").withColumn(_STORED, F.lit(False))
+
+    def _differences(self, load: DataFrame, stored: DataFrame) -> DataFrame:
         row, old, version = F.struct(*self.layout.schema.names), F.col(_STORED), self.layout.version
         paired = load.join(stored.select(*self.layout.key, row.alias(_STORED)), list(self.layout.key), "left")
         if version:
@@ -166,19 +183,20 @@ class Table:
         alters = F.when(F.col(_DELETE), old.isNotNull()).otherwise(~row.eqNullSafe(old))
         return paired.where(alters).withColumn(_STORED, old.isNotNull())
 
-    def _apply(self, changes: DataFrame) -> NewFolder | None:
+    def _apply(self, changes: DataFrame) -> tuple[Written, NewFolder | None]:
         """Append to the partitions that only gain rows, and prepare the rewrite of the others."""
-        partition = self.layout.partition_name()
-        affects_stored = dict(changes.groupBy(partition).agg(F.max(_STORED)).collect())
-        dirty = sorted(name for name in affects_stored if affects_stored[name])
+        partition, is_stored = self.layout.partition_name(), F.col(_STORED)
+        kinds = [F.count_if(kind) for kind in (~is_stored, is_stored & ~F.col(_DELETE), F.col(_DELETE))]
+        counts = {name: Written(*numbers) for name, *numbers in changes.groupBy(partition).agg(*kinds).collect()}
+        dirty = sorted(name for name, count in counts.items() if count.replaced or count.deleted)
         pending = None
         if dirty:
             changed = changes.where(partition.isin(dirty))
-            kept = self._read(dirty).join(changed.where(_STORED), list(self.layout.key), "left_anti")
+            kept = self._read(dirty).join(changed.where(is_stored), list(self.layout.key), "left_anti")
             pending = self._prepare(kept.withColumn(_DELETE, F.lit(False)).unionByName(changed.drop(_STORED)))
-        if len(dirty) < len(affects_stored):
+        if len(dirty) < len(counts):
             self._write(changes.where(~partition.isin(dirty)))
-        return pending
+        return Written(*map(sum, zip(*counts.values()))), pending
 
     def _prepare(self, rows: DataFrame) -> NewFolder:
         """Save the new content of whole partitions, so that a swap that is interrupted can be finished."""

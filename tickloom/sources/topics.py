@@ -12,7 +12,7 @@ from tickloom.operators.trades import decode_records, message_key, rejection_rea
 from tickloom.schemas import ARCHIVED_TRADE, INT, LOG_PLACE, LONG, STRING, TIMESTAMP, TOPIC_RECORD, TRADE, record
 from tickloom.session import cached
 from tickloom.sources.folders import Folder, NewFolder
-from tickloom.sources.inputs import stream_parquet
+from tickloom.sources.inputs import stream_files
 
 _KAFKA_SCHEME = "kafka://"
 _DRAFTS = "_drafts"
@@ -59,7 +59,7 @@ class FolderTopic(Topic):
     def stream(self, spark: SparkSession) -> DataFrame:
         if self.files_per_batch and (Folder(spark, self.path) / _DRAFTS).exists():
             raise ValueError(f"files_per_batch would split the segments of {self.path}")
-        records = stream_parquet(spark, self.path, record(self._FILES, self._FOLDERS), self.files_per_batch)
+        records = stream_files(spark, self.path, record(self._FILES, self._FOLDERS), self.files_per_batch)
         return records.select(*TOPIC_RECORD.names)
 
     def read(self, spark: SparkSession, **extra) -> DataFrame:
@@ -143,7 +143,7 @@ class ArchiveLog(TradeLog):
     files_per_batch: int | None = None
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        return stream_parquet(spark, self.path, ARCHIVED_TRADE, self.files_per_batch).select(
+        return stream_files(spark, self.path, ARCHIVED_TRADE, self.files_per_batch).select(
             F.col("arrival_seq").alias("log_offset"), F.lit(0).alias("log_partition"), *TRADE.names
         )
 

@@ -22,7 +22,7 @@ from tickloom.schemas import CANDLE, CANDLE_INSERT, CANDLE_KEY, DAY, SIGNAL, req
 from tickloom.session import in_parallel, materialized, staged
 from tickloom.sources import layouts
 from tickloom.sources.folders import Folder
-from tickloom.sources.tables import Layout, Table
+from tickloom.sources.tables import Layout, Table, Written
 
 TABLES = {
     "candles": layouts.CANDLES,
@@ -70,48 +70,49 @@ class Warehouse:
         """A table in the warehouse's folder that is not one of the five, such as a quarantine."""
         return Table(self.spark, f"{self.folder.path}/{name}", layout)
 
-    def load_candles(self, inserts: DataFrame) -> None:
+    def load_candles(self, inserts: DataFrame) -> Written:
         """Merge a piece of the candle insert log by key. Incomplete and non-finite rows are quarantined."""
         require_schema(inserts, CANDLE_INSERT)
         incomplete = F.expr(" OR ".join(f"{name} IS NULL" for name in CANDLE_INSERT.names))
         reasons = {"incomplete": incomplete, "non_finite": ~is_finite_candle()}
         checked = inserts.withColumn("reason", first_label(reasons))
         quarantine = self.side_table("quarantine/candles", layouts.CANDLE_QUARANTINE)
-        in_parallel(
+        _, written = in_parallel(
             self.spark,
             lambda: quarantine.append(rejected(checked)),
             lambda: self.candles.upsert(last_inserted(accepted(checked), CANDLE_KEY)),
         )
+        return written
 
-    def store_candles(self, candles: DataFrame, time_frame: int | None = None) -> None:
+    def store_candles(self, candles: DataFrame, time_frame: int | None = None) -> Written:
         """Store computed candles, replacing those with the same key.
 
         Naming their ``time_frame`` confines the write to that frame, so other frames may be written meanwhile.
         """
         table = self.candles if time_frame is None else self.candles.slice(time_frame)
-        table.upsert(candles.select(*CANDLE.names, F.lit(None).cast("long").alias("insert_seq")))
+        return table.upsert(candles.select(*CANDLE.names, F.lit(None).cast("long").alias("insert_seq")))
 
-    def load_positions(self, inserts: DataFrame) -> None:
+    def load_positions(self, inserts: DataFrame) -> Written:
         """Merge a piece of the position insert log: per date the last insert wins."""
-        self.positions_daily.upsert(last_inserted(inserts, ["date"]))
+        return self.positions_daily.upsert(last_inserted(inserts, ["date"]))
 
-    def store_signals(self, signals: DataFrame) -> None:
+    def store_signals(self, signals: DataFrame) -> Written:
         """Append the signals whose ``signal_id`` is new, numbered by time after the stored ones."""
         stored = self.signals.read()
         fresh = signals.select(*SIGNAL.names).join(stored, "signal_id", "left_anti")
         with staged(fresh.withColumn("time_us", F.unix_micros("time"))) as timed:
             last = stored.agg(F.max("insert_seq")).first()[0] or 0
             cuts = Cuts.measure(timed, "time_us")
-            self.signals.append(cuts.row_numbers(timed, "insert_seq", "signal_id", after=last))
+            return self.signals.append(cuts.row_numbers(timed, "insert_seq", "signal_id", after=last))
 
-    def backfill_indicators(self) -> None:
+    def backfill_indicators(self) -> Written:
         """Add the indicator row of every stored candle that qualifies and has none yet."""
         self.candles.recover()
-        self.indicators.append(indicator_rows(with_measured_cuts(self.candles.read())))
+        return self.indicators.append(indicator_rows(with_measured_cuts(self.candles.read())))
 
-    def revise_indicators(self, revisions: DataFrame) -> None:
+    def revise_indicators(self, revisions: DataFrame) -> Written:
         """Apply indicator rows whose ``action`` is 'upsert' or 'delete', and leave all others as they are."""
-        self.indicators.upsert(revisions, delete_when=F.col("action") == "delete")
+        return self.indicators.upsert(revisions, delete_when=F.col("action") == "delete")
 
     def repair_daily_frame(self) -> DataFrame:
         """Move daily candles whose frame was cut to 16 bits to their true frame, and return all daily ones."""

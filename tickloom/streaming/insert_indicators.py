@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickloom.operators.insert_views import KNOWN_CANDLE, indicators_after_each_insert, insert_blocks, known_after
 from tickloom.schemas import CANDLE_INSERT
 from tickloom.session import staged
-from tickloom.sources.inputs import stream_parquet
+from tickloom.sources.inputs import stream_files
 from tickloom.sources.tables import Table
 from tickloom.streaming import runner
 from tickloom.streaming.carry import Carry
@@ -25,4 +25,4 @@ def follow_inserts(source: str, target: Table, work_dir: str, interval: str | No
             target.append(indicators_after_each_insert(blocks))
             carry.save(batch_id, known=known_after(blocks))
 
-    return runner.start(stream_parquet(target.spark, source, CANDLE_INSERT), sink, work_dir, interval)
+    return runner.start(stream_files(target.spark, source, CANDLE_INSERT), sink, work_dir, interval)

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tickloom.functions.keys import pair_order
 from tickloom.operators.feed import decode_messages
 from tickloom.operators.trades import accepted, rejected
 from tickloom.schemas import FEED_MESSAGE, FEED_PLACE, POSITION_INSERT, SIGNAL_INSERT
 from tickloom.session import cached, in_parallel
-from tickloom.sources.inputs import stream_parquet
+from tickloom.sources.inputs import stream_files
 from tickloom.sources.tables import Table
 from tickloom.sources.topics import TradeLog
 from tickloom.sources.warehouse import Warehouse
@@ -35,10 +36,9 @@ def first_sightings(trades: DataFrame) -> DataFrame:
 
     A trade without an id is told apart by its place in the feed, so all of those stay.
     """
-    place = F.col("message_seq").cast("decimal(19,0)") * 2**32 + F.col("item_index")
     columns = [*FEED_PLACE, "quantity", "price", "timestamp_ms"]
     return (
-        trades.withColumn("place", place)
+        trades.withColumn("place", pair_order(*FEED_PLACE))
         .groupBy("product_id", "trade_id", F.when(F.col("trade_id").isNull(), F.col("place")).alias("stand_in"))
         .agg(*[F.min_by(name, "place").alias(name) for name in columns])
         .drop("stand_in")
@@ -53,14 +53,14 @@ def land_unique_trades(
     The state store remembers every trade's first sighting, so it should be RocksDB, which lives on disk. A
     repeat emits that first sighting again, and the table already has it.
     """
-    sightings = first_sightings(accepted(decode_messages(stream_parquet(spark, feed, FEED_MESSAGE))))
+    sightings = first_sightings(accepted(decode_messages(stream_files(spark, feed, FEED_MESSAGE))))
     return runner.start(sightings, runner.after_state(spark, trades.append), work_dir, interval, "update")
 
 
 def land_signals(source: str, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
     """Append every signal insert to the signal table."""
     return runner.start(
-        stream_parquet(warehouse.spark, source, SIGNAL_INSERT),
+        stream_files(warehouse.spark, source, SIGNAL_INSERT),
         lambda inserts, batch_id: warehouse.signals.append(inserts),
         f"{warehouse.folder.path}/loaders/signals",
         interval,
@@ -70,7 +70,7 @@ def land_signals(source: str, warehouse: Warehouse, interval: str | None = None)
 def land_positions(source: str, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
     """Keep the daily position table current: per date the last insert wins, however late it comes."""
     return runner.start(
-        stream_parquet(warehouse.spark, source, POSITION_INSERT),
+        stream_files(warehouse.spark, source, POSITION_INSERT),
         lambda inserts, batch_id: warehouse.load_positions(inserts),
         f"{warehouse.folder.path}/loaders/positions",
         interval,

@@ -11,7 +11,7 @@ from tickloom.operators.signals import match_fills
 from tickloom.operators.versions import first_inserted
 from tickloom.schemas import EXECUTION_INSERT, SIGNAL_INSERT
 from tickloom.sources import layouts
-from tickloom.sources.inputs import stream_parquet
+from tickloom.sources.inputs import stream_files
 from tickloom.sources.tables import Table
 from tickloom.streaming import runner
 
@@ -33,8 +33,8 @@ class SignalFillMatcher:
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Start or resume. The state store turns every replay of an id back into its first insert."""
-        signals = stream_parquet(self.spark, self._signal_source, SIGNAL_INSERT).select("insert_seq", *_SIGNAL)
-        fills = stream_parquet(self.spark, self._fill_source, EXECUTION_INSERT).drop("order_id")
+        signals = stream_files(self.spark, self._signal_source, SIGNAL_INSERT).select("insert_seq", *_SIGNAL)
+        fills = stream_files(self.spark, self._fill_source, EXECUTION_INSERT).drop("order_id")
         originals = first_inserted(signals.unionByName(fills, allowMissingColumns=True), ["signal_id", "exec_id"])
         return runner.start(originals, runner.after_state(self.spark, self._update), self.work_dir, interval, "update")
 

@@ -16,7 +16,7 @@ from tickloom.session import cached, in_parallel
 from tickloom.settings import ProducerSettings
 from tickloom.sources import layouts
 from tickloom.sources.folders import Folder
-from tickloom.sources.inputs import stream_parquet
+from tickloom.sources.inputs import stream_files
 from tickloom.sources.tables import Table
 from tickloom.sources.topics import open_topic
 from tickloom.streaming import runner
@@ -41,8 +41,9 @@ class TradeProducer:
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Start or resume. Without an ``interval`` the producer ends when it has caught up."""
-        feed = stream_parquet(self.spark, self.settings.source, FEED_MESSAGE, self.settings.files_per_batch)
-        return runner.start(feed, self._process, self.settings.work_dir, interval)
+        settings = self.settings
+        feed = stream_files(self.spark, settings.source, FEED_MESSAGE, settings.files_per_batch, settings.source_format)
+        return runner.start(feed, self._process, settings.work_dir, interval)
 
     def _wanted(self, trades: DataFrame) -> DataFrame:
         """Subscriptions are read anew for every batch, so added products are picked up without a restart."""
