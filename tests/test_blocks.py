@@ -14,9 +14,10 @@ from tests.jobs import assert_matches_sql
 from tests.support import assert_same_rows, frame
 from tickloom.operators import feed_health, insert_views, patterns, signals, smoothing
 from tickloom.operators.anchors import anchor_drops
+from tickloom.operators.cuts import Cuts
 from tickloom.operators.indicators import indicator_rows, revised_indicators
 from tickloom.operators.lateness import replay_candles
-from tickloom.operators.ordered import BLOCK, BORROWED, Cuts, Ordered
+from tickloom.operators.ordered import BLOCK, BORROWED, Ordered
 from tickloom.operators.time_blocks import Crowding
 from tickloom.plans import indicators, ingest, services, trading, warehouse
 from tickloom.plans.common import stored_candles

@@ -17,8 +17,9 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType
 
 from tickloom.functions.clock import candle_end
+from tickloom.operators.indicators import BY_TIME
 from tickloom.operators.ordered import BLOCK, Ordered, ship_with_tasks
-from tickloom.operators.time_blocks import with_time_blocks
+from tickloom.operators.time_blocks import WINDOWS_PER_BLOCK, with_time_blocks
 from tickloom.schemas import DOUBLE, LONG, SERIES, record
 
 ship_with_tasks(__name__)
@@ -28,6 +29,9 @@ _FINDING = record(anchor_px=DOUBLE, signal_number=LONG)
 _WALK = record(anchor=DOUBLE, signals=LONG)
 _ENDINGS = ArrayType(record(_WALK, start=DOUBLE))
 
+# On a slow, steady fall no two walks meet, and the work per row grows with the block's length.
+_RUN_ROWS = 512
+
 
 def _moves(closes: Sequence[float], places: range, anchor: float, drop_pct: float) -> Iterator[tuple[int, float]]:
     """The place of each close that becomes the anchor, with the anchor that it replaces."""
@@ -58,12 +62,12 @@ def _endings(prices: np.ndarray, drop_pct: float) -> list[dict]:
     return endings
 
 
-def anchor_drops(candles: DataFrame, drop_pct: float = 3.0, windows_per_block: int = 2048) -> DataFrame:
+def anchor_drops(candles: DataFrame, drop_pct: float = 3.0, windows_per_block: int = WINDOWS_PER_BLOCK) -> DataFrame:
     """A signal at the end of each candle that closes ``drop_pct`` percent or more below its series' anchor."""
     if not drop_pct > 0:
         raise ValueError(f"drop_pct must be positive, not {drop_pct}")
     block_key, endings_type = _BY_END.block_key, to_arrow_type(_ENDINGS)
-    priced = with_time_blocks(candles.where(F.col("close") > 0), windows_per_block)
+    priced = BY_TIME.in_runs(with_time_blocks(candles.where(F.col("close") > 0), windows_per_block), _RUN_ROWS)
     blocks = priced.select(*block_key, F.unix_micros(candle_end()).alias("end_us"), "close")
     signal = blocks.drop(BLOCK).schema
 
@@ -94,15 +98,13 @@ def anchor_drops(candles: DataFrame, drop_pct: float = 3.0, windows_per_block: i
     summaries = _BY_END.map_blocks(blocks, summarize, record(blocks.select(*block_key).schema, endings=_ENDINGS))
     # Every close is above an anchor of 0, so a series' first close becomes its first anchor.
     starts = _BY_END.fold_blocks(summaries, pass_block, {"anchor": 0.0, "signals": 0}, _WALK).drop("after")
+    signals = _BY_END.map_blocks(_BY_END.join_blocks(blocks, starts), find_signals, record(signal, _FINDING))
     anchor = F.col("anchor_px")
-    return (
-        _BY_END.map_blocks(_BY_END.join_blocks(blocks, starts), find_signals, record(signal, _FINDING))
-        .select(
-            *SERIES,
-            F.timestamp_micros("end_us").alias("time"),
-            anchor,
-            F.col("close").alias("intended_price"),
-            (100 * (anchor - F.col("close")) / anchor).alias("drop_from_anchor_pct"),
-            "signal_number",
-        )
+    return signals.select(
+        *SERIES,
+        F.timestamp_micros("end_us").alias("time"),
+        anchor,
+        F.col("close").alias("intended_price"),
+        (100 * (anchor - F.col("close")) / anchor).alias("drop_from_anchor_pct"),
+        "signal_number",
     )

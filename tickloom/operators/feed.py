@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.checks import first_label, is_finite
 from tickloom.functions.clock import iso_to_ms
+from tickloom.functions.keys import pair_order
 from tickloom.functions.payloads import (
     as_integer,
     as_number,
@@ -19,7 +20,7 @@ from tickloom.functions.payloads import (
     sole_object,
 )
 from tickloom.operators.trades import accepted
-from tickloom.schemas import TRADE
+from tickloom.schemas import FEED_PLACE, TRADE
 
 # The item_index of a rejection that concerns a message as a whole.
 WHOLE_MESSAGE = -1
@@ -95,3 +96,18 @@ def subscribed(trades: DataFrame, products: Sequence[str] | DataFrame) -> DataFr
         pair = ["producer_id", "product_id"]
         return trades.join(products.select(*pair).distinct(), pair, "left_semi")
     return trades.where(F.col("product_id").isin(*products))
+
+
+def first_sightings(trades: DataFrame, *totals: Column) -> DataFrame:
+    """Of the feed's trades with the same product and ``trade_id``, the one that arrived first.
+
+    A trade without an id is told apart by its place in the feed, so all of those stay. ``totals`` are further
+    aggregates over all sightings of a trade.
+    """
+    columns = [*FEED_PLACE, "quantity", "price", "timestamp_ms"]
+    return (
+        trades.withColumn("place", pair_order(*FEED_PLACE))
+        .groupBy("product_id", "trade_id", F.when(F.col("trade_id").isNull(), F.col("place")).alias("stand_in"))
+        .agg(*[F.min_by(name, "place").alias(name) for name in columns], *totals)
+        .drop("stand_in")
+    )

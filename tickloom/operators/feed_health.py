@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.checks import first_label
 from tickloom.functions.clock import date_of, floor_div, window_start
-from tickloom.operators.feed import mentions_heartbeat, with_envelope
+from tickloom.operators.feed import first_sightings, mentions_heartbeat, with_envelope
 from tickloom.operators.ordered import BLOCK, Ordered
 from tickloom.operators.trades import accepted, message_key, parse_values
 from tickloom.schemas import HOUR, LOG_PLACE
@@ -86,6 +86,19 @@ def trade_id_gaps(trades: DataFrame, ids_per_block: int = 65536) -> DataFrame:
     )
 
 
+def resend_impact(trades: DataFrame, time_frame: int) -> DataFrame:
+    """The windows whose volume is inflated by resent trades, which count at the time of their first sighting."""
+    seen = first_sightings(trades, F.count("*").alias("sightings"), F.sum("quantity").alias("counted_quantity"))
+    time = window_start(F.col("timestamp_ms"), time_frame)
+    windows = seen.groupBy(F.col("product_id").alias("symbol"), time.alias("time")).agg(
+        F.count("*").alias("unique_trades"),
+        F.sum(F.col("sightings") - 1).alias("resent_trades"),
+        F.sum("quantity").alias("unique_volume"),
+        F.sum("counted_quantity").alias("published_volume"),
+    )
+    return windows.where(F.col("resent_trades") > 0)
+
+
 def key_audit(records: DataFrame) -> DataFrame:
     """Per key that the topic's trades should carry: whether it means one product in one partition."""
     wrong_key = ~F.col("msg_key").eqNullSafe(message_key())

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tickloom.functions.checks import is_finite
 from tickloom.functions.clock import date_of, midnight
 from tickloom.operators.asof import asof_join, with_last_trade
-from tickloom.operators.ordered import BLOCK, Cuts, Ordered
+from tickloom.operators.cuts import Cuts
+from tickloom.operators.ordered import BLOCK, Ordered
 from tickloom.operators.versions import first_inserted
 from tickloom.schemas import DAY, DOUBLE, HOLDING, record
 

@@ -18,8 +18,9 @@ from pyspark.sql.types import ArrayType
 from tickloom.functions.clock import floor_div
 from tickloom.functions.formulas import FAST_PERIODS, FULL_HISTORY, PERIODS, SLOW_PERIODS, ema_weights, macd_weights
 from tickloom.operators.candles import newest_candles
+from tickloom.operators.cuts import Cuts
 from tickloom.operators.indicators import is_storable
-from tickloom.operators.ordered import BLOCK, Cuts, Ordered, ship_with_tasks
+from tickloom.operators.ordered import BLOCK, Ordered, ship_with_tasks
 from tickloom.operators.versions import is_finite_candle, last_inserted
 from tickloom.schemas import (
     CANDLE_KEY,

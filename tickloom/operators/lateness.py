@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.clock import to_ms, window_end_ms, window_start, window_start_ms
 from tickloom.operators.candles import as_fragments, each_frame, merge_fragments
-from tickloom.operators.ordered import BLOCK, Cuts, Ordered
+from tickloom.operators.cuts import Cuts
+from tickloom.operators.ordered import BLOCK, Ordered
 from tickloom.operators.trades import valid_trades
 from tickloom.schemas import CANDLE
 
@@ -135,3 +136,39 @@ def grace_sweep(clocked: DataFrame, time_frames: Sequence[int], graces: Sequence
             F.count_if(F.col("dropped") > 0).alias("affected_products"),
         )
     )
+
+
+def clock_jumps(clocked: DataFrame, time_frame: int, min_dropped: int) -> DataFrame:
+    """The clock readings that each made at least ``min_dropped`` trades late.
+
+    A straggler costs only itself, but one trade stamped in the future costs every trade until time catches up.
+    """
+    clock_time = F.timestamp_millis("seen_ms").alias("clock_time")
+    dropped = clocked.where(is_late(time_frame)).groupBy("product_id", clock_time)
+    return dropped.agg(
+        F.count("*").alias("dropped_trades"),
+        F.sum("quantity").alias("dropped_volume"),
+        F.min("arrival_seq").alias("first_dropped_seq"),
+        F.max("arrival_seq").alias("last_dropped_seq"),
+        F.max(F.col("seen_ms") - F.col("timestamp_ms")).alias("ahead_by_ms"),
+    ).where(F.col("dropped_trades") >= min_dropped)
+
+
+def close_delays(clocked: DataFrame, time_frames: Sequence[int]) -> DataFrame:
+    """Per symbol and frame, how long after their end candles were closed, for trades with ``logged_at``.
+
+    A candle waits for its product's next trade in a later window, which on a quiet product may take hours.
+    """
+    end_ms = window_end_ms(F.col("seen_ms"), F.col("time_frame"))
+    delay_ms = F.unix_millis("logged_at") - end_ms
+    return (
+        clocked.select("*", each_frame(time_frames))
+        .where(F.col("timestamp_ms") >= end_ms)
+        .groupBy(F.col("product_id").alias("symbol"), "time_frame")
+        .agg(
+            F.count("*").alias("closed_candles"),
+            F.avg(delay_ms).alias("mean_delay_ms"),
+            F.max(delay_ms).alias("max_delay_ms"),
+            F.count_if(delay_ms >= to_ms(F.col("time_frame"))).alias("overdue_candles"),
+        )
+    )

@@ -4,30 +4,31 @@ A plain window partitioned by product sends the busiest product, which may be a
 task. Here each key's rows are cut into consecutive *blocks*. Windows run inside a block, and only a summary of
 each block (a maximum, a count, its last few rows) is passed on to the blocks after it.
 
-Callers add the ``BLOCK`` column, a whole number that never falls along a key's order. Results do not depend on
-where the cuts are.
+Callers add the ``BLOCK`` column, a whole number that never falls along a key's order. ``cuts`` and ``time_blocks``
+do that. Results do not depend on where the cuts are.
 """
 
 from __future__ import annotations
 
 import sys
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
-from itertools import accumulate, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from tickloom.functions.clock import floor_div
 from tickloom.schemas import record
 
 BLOCK = "_block"
 BORROWED = "_borrowed"
+STEP = "_step"
 
 _BEFORE_ALL_BLOCKS = -(2**63)
 _EARLIER = (Window.unboundedPreceding, -1)
@@ -39,52 +40,6 @@ def ship_with_tasks(module_name: str) -> None:
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
 
 
-def block_count(spark: SparkSession) -> int:
-    """Into how many blocks rows are cut, so that none is larger than an average shuffle partition."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * spark.sparkContext.defaultParallelism)
-
-
-@dataclass(frozen=True)
-class Cuts:
-    """Block borders for a number that follows no calendar, such as an arrival sequence."""
-
-    column: str
-    borders: Sequence[float]
-
-    @classmethod
-    def measure(cls, rows: DataFrame, column: str, uncut_up_to: int = 0) -> Cuts:
-        """Scan one column for the quantiles that divide it evenly, unless it has too few values to matter."""
-        blocks = block_count(rows.sparkSession)
-        shares = F.expr(f"array({', '.join(f'{step / blocks}D' for step in range(1, blocks))})")
-        quantiles = F.percentile_approx(F.col(column).cast("double"), shares, 4 * blocks)
-        [(count, borders)] = rows.agg(F.count(column), quantiles).collect()
-        return cls(column, sorted(set(borders)) if count > uncut_up_to else [])
-
-    def assign(self, rows: DataFrame, name: str = BLOCK) -> DataFrame:
-        """Add the block of each row. A border begins a block."""
-        splits = [float("-inf"), *(self.borders or [0.0]), float("inf")]
-        bucketed = Bucketizer(splits=splits, inputCol=self.column, outputCol=name).transform(rows.drop(name))
-        return bucketed.withColumn(name, F.coalesce(F.col(name).cast("long"), F.lit(0)))
-
-    def assign_with_ties(self, rows: DataFrame, ties: Cuts) -> DataFrame:
-        """Add blocks for the order by this column and then by that of ``ties``.
-
-        A value shared by too many rows for one block is always a border, so only borders are cut again.
-        """
-        tied_blocks = len(ties.borders) + 2
-        on_border = F.col(self.column).cast("double").isin(self.borders)
-        block = F.col(BLOCK) * (tied_blocks + 1) + F.when(on_border, F.col("_tie")).otherwise(tied_blocks)
-        return ties.assign(self.assign(rows), "_tie").withColumn(BLOCK, block).drop("_tie")
-
-    def row_numbers(self, rows: DataFrame, name: str, *tie_breakers: str, after: int = 0) -> DataFrame:
-        """Add ``name``, which numbers all rows by the column. Only the size of each block is gathered."""
-        blocks = self.assign(rows)
-        sizes = dict(blocks.groupBy(BLOCK).count().collect())
-        starts = accumulate((sizes.get(block, 0) for block in range(len(self.borders) + 1)), initial=after)
-        in_block = F.row_number().over(Window.partitionBy(BLOCK).orderBy(self.column, *tie_breakers))
-        return blocks.withColumn(name, F.get(F.lit(np.fromiter(starts, np.int64)), BLOCK) + in_block).drop(BLOCK)
-
-
 @dataclass(frozen=True)
 class Ordered:
     """Rows grouped by ``keys``, which are never null, and arranged by ``order`` within each group."""
@@ -102,6 +57,13 @@ class Ordered:
         order = [F.desc(name) for name in self.order] if reverse else self.order
         return Window.partitionBy(*self.block_key).orderBy(*order)
 
+    def in_runs(self, rows: DataFrame, size: int) -> DataFrame:
+        """Cut blocks into smaller ones of at most ``size`` rows, and number those rows from 1 in ``STEP``."""
+        place = F.col(STEP)
+        run = F.col(BLOCK) * (2**31 // size + 1) + floor_div(place, size)
+        placed = rows.withColumn(STEP, F.row_number().over(self.in_block()) - 1)
+        return placed.withColumns({BLOCK: run, STEP: F.pmod(place, F.lit(size)) + 1})
+
     def with_preceding(self, rows: DataFrame, count: int) -> DataFrame:
         """Give each block a copy, marked ``BORROWED``, of the ``count`` rows before it.
 
@@ -116,9 +78,7 @@ class Ordered:
         copies = lent.withColumn(BLOCK, F.explode("_to")).drop("_to")
         return own.unionByName(copies.withColumn(BORROWED, F.lit(True)))
 
-    def earlier_max(
-        self, rows: DataFrame, column: str, name: str, initial: DataFrame | None = None
-    ) -> DataFrame:
+    def earlier_max(self, rows: DataFrame, column: str, name: str, initial: DataFrame | None = None) -> DataFrame:
         """Add ``name``: the greatest ``column`` among the key's earlier rows, or null if there are none.
 
         ``last_<name>`` is the greatest of the whole key. ``initial`` holds keys and values of ``column`` that count

@@ -11,10 +11,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import floor_div
 from tickloom.functions.formulas import FAST_PERIODS, PERIODS, SLOW_PERIODS, Formula, strength_index
 from tickloom.operators.indicators import BY_TIME, indicators_in_blocks
-from tickloom.operators.ordered import BLOCK
+from tickloom.operators.ordered import STEP
 from tickloom.operators.time_blocks import WINDOWS_PER_BLOCK
 from tickloom.schemas import CANDLE_KEY, DOUBLE, record
 
@@ -22,18 +21,12 @@ SIGNAL_PERIODS = 9
 
 # Inside a run the sum is a running total of x / decay**step. Runs this short keep that far from overflow.
 _RUN_ROWS = 256
-_RUNS_PER_BLOCK = 2**31 // _RUN_ROWS
 
 
 def decayed_sums(blocks: DataFrame, decays: Mapping[str, float]) -> DataFrame:
     """Replace each named column of blocked candles by its decayed sum over the series so far."""
-    place = F.col("_place")
-    runs = (
-        blocks.withColumn("_place", F.row_number().over(BY_TIME.in_block()) - 1)
-        .withColumn(BLOCK, F.col(BLOCK) * _RUNS_PER_BLOCK + floor_div(place, _RUN_ROWS))
-        .withColumn("_step", F.pmod(place, F.lit(_RUN_ROWS)) + 1)
-    )
-    faded = {name: F.pow(F.lit(decay), "_step") for name, decay in decays.items()}
+    runs = BY_TIME.in_runs(blocks, _RUN_ROWS)
+    faded = {name: F.pow(F.lit(decay), STEP) for name, decay in decays.items()}
     totals = {name: F.sum(F.col(name) / faded[name]) for name in decays}
     summaries = runs.groupBy(*BY_TIME.block_key).agg(
         F.count("*").alias("_rows"), *[total.alias(name) for name, total in totals.items()]

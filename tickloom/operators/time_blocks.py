@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import candle_end, floor_div, is_on_grid
-from tickloom.operators.ordered import BLOCK, Cuts, block_count
+from tickloom.operators.cuts import Cuts, block_count
+from tickloom.operators.ordered import BLOCK
 
 # A series is cut into blocks of this many windows: three days of minute candles, half a year of hourly ones.
 WINDOWS_PER_BLOCK = 4096
@@ -53,7 +54,7 @@ class Crowding:
         """Scan the key columns of candles or their insert log. Up to ``harmless`` off the grid cause no cuts."""
         lanes = 16 * block_count(candles.sparkSession)
         places = candles.where(~is_on_grid()).select(_place(candle_end(), lanes))
-        return cls(Cuts.measure(places, _PLACE, harmless), lanes)
+        return cls(Cuts.measure(places, _PLACE, uncut_up_to=harmless), lanes)
 
     def mark(self, rows: DataFrame, moment: Column | None = None) -> DataFrame:
         """Note the cuts in candles, or in other rows of a symbol that stand at ``moment`` on its timeline."""

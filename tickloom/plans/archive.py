@@ -58,6 +58,11 @@ def grace_period_sweep(
     return lateness.grace_sweep(lateness.clocked_trades(_archive(spark, data_dir)), time_frames, graces)
 
 
+def clock_jump_losses(spark: SparkSession, data_dir: str, time_frame: int = MINUTE, min_dropped: int = 3) -> DataFrame:
+    """Find the trades stamped so far ahead that a run of their product's later trades was dropped."""
+    return lateness.clock_jumps(lateness.clocked_trades(_archive(spark, data_dir)), time_frame, min_dropped)
+
+
 def daily_market_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise each product's day: turnover, volume-weighted price, and active and busiest minutes."""
     return market.daily_summary(valid_trades(_archive(spark, data_dir)))

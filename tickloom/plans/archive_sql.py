@@ -49,6 +49,13 @@ FROM settings LEFT JOIN {windowed(VALID_TRADES)} AS dropped
 GROUP BY settings.time_frame, grace_seconds
 """
 
+CLOCK_JUMP_LOSSES = f"""
+SELECT product_id, make_timestamp(seen_ms * 1000) AS clock_time, count(*) AS dropped_trades,
+    sum(quantity) AS dropped_volume, min(arrival_seq) AS first_dropped_seq, max(arrival_seq) AS last_dropped_seq,
+    seen_ms - min(timestamp_ms) AS ahead_by_ms
+FROM {windowed(VALID_TRADES, 60)} WHERE end_ms <= seen_ms GROUP BY product_id, seen_ms HAVING count(*) >= 3
+"""
+
 DAILY_MARKET_SUMMARY = f"""
 WITH timed AS (
     SELECT *, date_trunc('minute', make_timestamp(timestamp_ms * 1000)) AS minute_start FROM {VALID_TRADES}

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.operators import feed_health
-from tickloom.operators.feed import decode_messages, live_trades
-from tickloom.operators.ordered import Cuts, Ordered
+from tickloom.operators import feed_health, lateness
+from tickloom.operators.cuts import Cuts
+from tickloom.operators.feed import decode_messages, live_trades, subscribed
+from tickloom.operators.ordered import Ordered
 from tickloom.operators.trades import (
     accepted,
     encode_trades,
+    log_order,
     message_key,
     parse_values,
     rejected,
@@ -18,8 +22,8 @@ from tickloom.operators.trades import (
     validate_trades,
 )
 from tickloom.plans.common import output_folder
-from tickloom.schemas import FEED_PLACE, INT, LOG_PLACE, LONG, TRADE
-from tickloom.session import in_parallel
+from tickloom.schemas import FEED_PLACE, INT, LOG_PLACE, LONG, MINUTE, TIME_FRAMES, TRADE
+from tickloom.session import in_parallel, materialized
 from tickloom.settings import ProducerSettings
 from tickloom.sources import layouts
 from tickloom.sources.inputs import input_path, read_input
@@ -96,6 +100,12 @@ def feed_trade_id_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_health.trade_id_gaps(accepted(_decoded_feed(spark, data_dir)))
 
 
+def resend_volume_impact(spark: SparkSession, data_dir: str, time_frame: int = MINUTE) -> DataFrame:
+    """Show by how much the resends that the producer passes on inflate each window's volume."""
+    published = subscribed(live_trades(_decoded_feed(spark, data_dir)), read_input(spark, data_dir, "subscriptions"))
+    return feed_health.resend_impact(published, time_frame)
+
+
 def trades_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Split the trade archive into valid trades and a quarantine, counting the deliveries of each row."""
     out_dir = output_folder(spark, out_dir)
@@ -146,3 +156,11 @@ def message_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate per day how long trades take to reach the topic, which helps to choose a grace period."""
     return feed_health.lag_quantiles(read_input(spark, data_dir, "trade_topic"))
+
+
+def candle_close_delay(spark: SparkSession, data_dir: str, time_frames: Sequence[int] = TIME_FRAMES) -> DataFrame:
+    """Measure how long each product's candles wait for the trade that closes them."""
+    records = accepted(parse_values(read_input(spark, data_dir, "trade_topic"))).withColumn("arrival_seq", log_order())
+    trades = materialized(records.select("arrival_seq", "product_id", "timestamp_ms", "logged_at"), "topic-trades")
+    clocked = lateness.with_clock(trades.distinct(), Cuts.measure(trades, "arrival_seq"))
+    return lateness.close_delays(clocked, time_frames)

@@ -7,6 +7,7 @@ from tickloom.plans.common_sql import (
     PUBLISHED_TRADES,
     TOPIC_TRADES,
     VALID_TRADES,
+    windowed,
 )
 
 # The next two leave out msg_value, whose spelling of numbers differs between JSON writers.
@@ -83,6 +84,19 @@ FROM (
 ) WHERE trade_id - previous_id > 1
 """
 
+RESEND_VOLUME_IMPACT = f"""
+WITH sightings AS (
+    SELECT *, row_number() OVER same_trade = 1 AS is_first, first(time_us) OVER same_trade AS first_us
+    FROM {PUBLISHED_TRADES} WINDOW same_trade AS (
+        PARTITION BY product_id, trade_id, CASE WHEN trade_id IS NULL THEN arrival_seq END ORDER BY arrival_seq
+    )
+)
+SELECT product_id AS symbol, date_trunc('minute', make_timestamp(first_us)) AS time,
+    count(*) FILTER (is_first) AS unique_trades, count(*) FILTER (NOT is_first) AS resent_trades,
+    sum(quantity) FILTER (is_first) AS unique_volume, sum(quantity) AS published_volume
+FROM sightings GROUP BY ALL HAVING resent_trades > 0
+"""
+
 TRADES_VALIDATION = """
 SELECT arrival_seq,
     CASE WHEN product_id IS NULL THEN 'bad_product'
@@ -108,6 +122,19 @@ SELECT expected_key, count(*) AS trade_count, count(DISTINCT product_id) AS prod
 FROM (SELECT *, replace(product_id, '/', '-') AS expected_key FROM {TOPIC_TRADES}) GROUP BY expected_key
 """
 
+CANDLE_CLOSE_DELAY = f"""
+WITH openings AS (
+    SELECT product_id, time_frame, end_ms, arg_min(logged_us // 1000, arrival_seq) AS opened_ms
+    FROM {windowed(TOPIC_TRADES)} WHERE seen_ms < end_ms GROUP BY ALL
+), delays AS (
+    SELECT *, lead(opened_ms) OVER (PARTITION BY product_id, time_frame ORDER BY end_ms) - end_ms AS delay_ms
+    FROM openings
+)
+SELECT product_id AS symbol, time_frame, count(*) AS closed_candles, avg(delay_ms) AS mean_delay_ms,
+    max(delay_ms) AS max_delay_ms, count(*) FILTER (delay_ms >= time_frame * 1000) AS overdue_candles
+FROM delays WHERE delay_ms IS NOT NULL GROUP BY ALL
+"""
+
 # What the estimated lag quantiles are checked against.
 SORTED_LAGS_BY_DAY = f"""
 SELECT make_timestamp(logged_us)::DATE AS day, list_sort(list(logged_us // 1000 - timestamp_ms)) AS sorted

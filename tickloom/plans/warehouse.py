@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.checks import first_label
 from tickloom.operators.candles import build_candles, mark_closed, product_clocks
+from tickloom.operators.cuts import Cuts
 from tickloom.operators.indicators import indicator_rows, revised_indicators
 from tickloom.operators.time_blocks import Crowding
 from tickloom.operators.trades import valid_deliveries, valid_trades, validate_trades
@@ -25,10 +26,9 @@ from tickloom.streaming.runner import finish
 
 def successive_loads(log: DataFrame, loads: int) -> list[DataFrame]:
     """An insert log cut into consecutive ranges of about equal size, each a unit that can be retried."""
-    if loads < 2:
+    borders = [int(border) for border in Cuts.measure(log, "insert_seq", loads).borders if abs(border) < 2**63]
+    if not borders:
         return [log]
-    shares = [step / loads for step in range(1, loads)]
-    borders = log.agg(F.percentile_approx("insert_seq", shares, 100 * loads)).first()[0] or [0]
     seq = F.col("insert_seq")
     inner = [(seq > low) & (seq <= high) for low, high in pairwise(borders)]
     return [log.where(piece) for piece in (seq <= borders[0], *inner, (seq > borders[-1]) | seq.isNull())]

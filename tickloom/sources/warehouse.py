@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.checks import first_label
 from tickloom.operators.candle_health import WRAPPED_DAY, repaired_days
+from tickloom.operators.cuts import Cuts
 from tickloom.operators.indicators import indicator_rows
-from tickloom.operators.ordered import Cuts
 from tickloom.operators.time_blocks import with_measured_cuts
 from tickloom.operators.trades import accepted, rejected
 from tickloom.operators.versions import is_finite_candle, last_inserted

@@ -16,8 +16,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DecimalType
 
 from tickloom.operators.candles import as_fragments, as_trades, mark_closed, merge_fragments, product_clocks
+from tickloom.operators.cuts import Cuts
 from tickloom.operators.lateness import is_late, with_clock
-from tickloom.operators.ordered import Cuts
 from tickloom.operators.trades import accepted, log_order, rejected
 from tickloom.schemas import CANDLE, INT, LOG_PLACE, LONG, TRADE, record
 from tickloom.session import cached, in_parallel, staged

@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.functions.keys import pair_order
-from tickloom.operators.feed import decode_messages
+from tickloom.operators.feed import decode_messages, first_sightings
 from tickloom.operators.trades import accepted, rejected
-from tickloom.schemas import FEED_MESSAGE, FEED_PLACE, POSITION_INSERT, SIGNAL_INSERT
+from tickloom.schemas import FEED_MESSAGE, POSITION_INSERT, SIGNAL_INSERT
 from tickloom.session import cached, in_parallel
 from tickloom.sources.inputs import stream_files
 from tickloom.sources.tables import Table
@@ -31,20 +30,6 @@ def land_topic(
     return runner.start(topic.stream(trades.spark), sink, work_dir, interval)
 
 
-def first_sightings(trades: DataFrame) -> DataFrame:
-    """Of the feed's trades with the same product and ``trade_id``, the one that arrived first.
-
-    A trade without an id is told apart by its place in the feed, so all of those stay.
-    """
-    columns = [*FEED_PLACE, "quantity", "price", "timestamp_ms"]
-    return (
-        trades.withColumn("place", pair_order(*FEED_PLACE))
-        .groupBy("product_id", "trade_id", F.when(F.col("trade_id").isNull(), F.col("place")).alias("stand_in"))
-        .agg(*[F.min_by(name, "place").alias(name) for name in columns])
-        .drop("stand_in")
-    )
-
-
 def land_unique_trades(
     spark: SparkSession, feed: str, trades: Table, work_dir: str, interval: str | None = None
 ) -> StreamingQuery:

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tickloom.operators.cuts import Cuts
 from tickloom.operators.feed import decode_messages, live_trades, subscribed
-from tickloom.operators.ordered import Cuts, Ordered
+from tickloom.operators.ordered import Ordered
 from tickloom.operators.trades import encode_trades, rejected
 from tickloom.schemas import FEED_MESSAGE, FEED_PLACE, INT, LOG_PLACE, LONG, SUBSCRIPTION, record
 from tickloom.session import cached, in_parallel
