@@ -54,6 +54,9 @@ BAD_PAYLOADS = [
     '{"channel":"trade","data":"[1]"}',
     '{"channel":"trade","data":[]}',
     '{"channel":"trade","data":[]} trailing',
+    '{"channel":"trade","data":[1]},{}',
+    '{"channel":"trade","data":[1]},null,{}',
+    '{"channel":"trade","data":[{"SYMBOL":"A","price":1,"qty":1,"timestamp":"2025-01-30T00:00:00Z"}]}',
     '{"channel":"trade","data":[{"symbol":"A"}',
     '[{"channel":"trade","data":[]}]',
     ' \n{"channel":"Trade","note":"Heartbeat","data":[null,3,"x",[],{}]}\t',

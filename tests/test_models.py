@@ -1,4 +1,4 @@
-"""Models are judged on held-out candles, against baselines fitted here with NumPy."""
+"""Models are evaluated on held-out candles, against baselines fitted here with NumPy."""
 
 import numpy as np
 import pytest

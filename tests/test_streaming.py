@@ -215,6 +215,16 @@ def test_the_shared_clock_closes_quiet_products_and_keeps_trades_of_open_hours(s
     assert stored == [[], [], first_hour, first_hour]
 
 
+def test_a_late_fill_updates_an_old_signal_without_losing_its_other_fills(spark, tmp_path):
+    deliver(tmp_path, "signal_inserts", [(1, "signal", at(590), "A", "dip_buy", 1.0, 1.0, 0.0, 1.0, "v1")])
+    seen = []
+    for seq, seconds in enumerate([595, 890, 599, 890.001]):
+        deliver(tmp_path, "execution_inserts", [(seq, f"fill-{seq}", "order", at(seconds), "A", "buy", 2.0, 3.0, 0.0)])
+        matches = trading.signal_fill_stream_match(spark, str(tmp_path), str(tmp_path / "out"))
+        seen += tuples(matches, "fill_count", "filled_notional", "first_fill_time")
+    assert seen == [(1, 6, at(595)), (2, 12, at(595)), (3, 18, at(595)), (3, 18, at(595))]
+
+
 def test_the_live_table_follows_the_forming_candle(spark, tmp_path):
     seen = []
     for offset, trade in enumerate([("A", 0, 1), ("A", 5, 2), ("A", 14400, 3), ("A", 6, 4)]):

@@ -19,7 +19,7 @@ def to_ms(seconds: Column | int) -> Column:
 
 
 def floor_div(value: Column, divisor: Column | int) -> Column:
-    """Whole-number division that rounds down, also below zero."""
+    """The floor of a quotient of whole numbers, also below zero."""
     return F.call_function("div", value - F.pmod(value, F.lit(divisor)), F.lit(divisor))
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_WHITE_SPACE = " \t\r\n"
+_PADDED_BRACES = r"(?s)\A[ \t\r\n]*\{.*\}[ \t\r\n]*\z"
 _NUMBER = r"\A-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?\z"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -23,30 +23,39 @@ def _bracketed(text: Column) -> Column:
 
     Spark's parsers ignore whatever follows the first value; inside an array they have to read it.
     """
-    trimmed = F.btrim(text, F.lit(_WHITE_SPACE))
-    return F.when(trimmed.startswith("{") & trimmed.endswith("}"), F.concat(F.lit("["), text, F.lit("]")))
+    # The first test is much cheaper and settles nearly every row.
+    in_braces = (text.startswith("{") & text.endswith("}")) | text.rlike(_PADDED_BRACES)
+    return F.when(in_braces, F.concat(F.lit("["), text, F.lit("]")))
 
 
-def parse_objects(text: Column, fields: str | None = None) -> Column:
-    """An array of the JSON objects in ``text``: structs of ``fields`` if given, else variants."""
-    if fields:
-        return F.from_json(_bracketed(text), f"array<struct<{fields}>>", _STRICT)
-    return F.try_variant_get(F.try_parse_json(_bracketed(text)), "$", "array<variant>")
+def parse_structs(text: Column, fields: str) -> Column:
+    """The JSON objects in ``text`` as structs of ``fields``, for ``sole_struct``. Best for flat records."""
+    return F.from_json(_bracketed(text), f"array<struct<{fields}>>", _STRICT)
 
 
-def sole_object(objects: Column) -> Column:
-    """From ``parse_objects``: the object if the text was exactly one JSON object, else null."""
-    return F.when(F.array_size(objects) == 1, F.get(objects, 0))
+def sole_struct(structs: Column) -> Column:
+    """The struct if the text was exactly one JSON object, else null."""
+    return F.when(F.array_size(structs) == 1, F.get(structs, 0))
 
 
-def field(variant: Column | str, name: str, kind: str = "variant") -> Column:
-    """A field of a JSON object, cast to ``kind``; null if it is absent or cannot be cast."""
-    return F.try_variant_get(variant, f"$.{name}", kind)
+def parse_document(text: Column) -> Column:
+    """``text`` as a variant for ``is_object`` and ``field``. Unlike a struct it survives mistyped array elements."""
+    return F.try_parse_json(_bracketed(text))
 
 
-def as_string(variant: Column) -> Column:
-    """The value if it is a JSON string."""
-    return F.when(F.schema_of_variant(variant) == "STRING", variant.try_cast("string"))
+def is_object(document: Column) -> Column:
+    """Whether the text was exactly one JSON object."""
+    return document.isNotNull() & F.try_variant_get(document, "$[1]", "variant").isNull()
+
+
+def field(document: Column, name: str, kind: str) -> Column:
+    """A field of the object, cast to ``kind``. Whatever is absent or cannot be cast is null, at any depth."""
+    return F.when(is_object(document), F.try_variant_get(document, f"$[0].{name}", kind))
+
+
+def as_string(value: Column) -> Column:
+    """A variant, or a field read as binary, if it is a JSON string: nothing else can be cast to binary."""
+    return value.try_cast("binary").cast("string")
 
 
 def as_integer(variant: Column) -> Column:

@@ -16,8 +16,8 @@ from tickloom.functions.payloads import (
     as_string,
     evaluated_once,
     field,
-    parse_objects,
-    sole_object,
+    is_object,
+    parse_document,
 )
 from tickloom.operators.trades import accepted
 from tickloom.schemas import FEED_PLACE, TRADE
@@ -25,22 +25,24 @@ from tickloom.schemas import FEED_PLACE, TRADE
 # The item_index of a rejection that concerns a message as a whole.
 WHOLE_MESSAGE = -1
 
+# Numbers are read as text because they may be quoted.
+_ITEM = "struct<symbol: binary, price: string, qty: string, timestamp: string, trade_id: variant>"
+
 
 def mentions_heartbeat() -> Column:
     """Whether the word occurs anywhere in the payload. Such a message is dropped unread, even with trades."""
     return F.coalesce(F.col("payload").contains("heartbeat"), F.lit(False))
 
 
-def with_envelope(messages: DataFrame) -> DataFrame:
-    """Add ``is_object``, ``channel``, ``is_snapshot`` and ``data``, which is null unless it is an array."""
-    parsed = messages.select("*", evaluated_once(_objects=parse_objects(F.col("payload"))))
-    body = sole_object(F.col("_objects"))
-    return parsed.select(
+def with_envelope(messages: DataFrame, item_type: str) -> DataFrame:
+    """Add ``is_object``, ``channel``, ``is_snapshot`` and ``data``, an array of ``item_type`` or else null."""
+    document = F.col("_document")
+    return messages.select("*", evaluated_once(_document=parse_document(F.col("payload")))).select(
         *messages.columns,
-        body.isNotNull().alias("is_object"),
-        field(body, "channel", "string").alias("channel"),
-        field(body, "type", "string").eqNullSafe("snapshot").alias("is_snapshot"),
-        field(body, "data", "array<variant>").alias("data"),
+        is_object(document).alias("is_object"),
+        field(document, "channel", "string").alias("channel"),
+        field(document, "type", "string").eqNullSafe("snapshot").alias("is_snapshot"),
+        field(document, "data", f"array<{item_type}>").alias("data"),
     )
 
 
@@ -50,18 +52,18 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     ``reason`` is null for a valid trade. Other rows carry the reason and the message's ``payload``. A bad
     element never affects its neighbours.
     """
-    envelopes = with_envelope(messages.where(~mentions_heartbeat()))
+    envelopes = with_envelope(messages.where(~mentions_heartbeat()), _ITEM)
     flagged = envelopes.withColumn("has_data", F.col("data").isNotNull())
     elements = flagged.select("*", F.posexplode_outer("data").alias("item_index", "item"))
     elements = elements.where(F.col("item_index").isNotNull() | ~F.col("has_data"))
-    texts = {name: field("item", name, "string") for name in ("price", "qty", "timestamp")}
-    typed = elements.withColumns({f"_{name}": text for name, text in texts.items()}).select(
+    item = F.col("item")
+    typed = elements.select(
         "*",
         evaluated_once(
-            product_id=as_string(field("item", "symbol")),
-            quantity=as_number(F.col("_qty")),
-            price=as_number(F.col("_price")),
-            timestamp_ms=iso_to_ms(F.col("_timestamp")),
+            product_id=as_string(item["symbol"]),
+            quantity=as_number(item["qty"]),
+            price=as_number(item["price"]),
+            timestamp_ms=iso_to_ms(item["timestamp"]),
         ),
     )
     reason = first_label(
@@ -78,7 +80,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
         *[name for name in messages.columns if name != "payload"],
         F.coalesce("item_index", F.lit(WHOLE_MESSAGE)).alias("item_index"),
         *TRADE.names,
-        as_integer(field("item", "trade_id")).alias("trade_id"),
+        as_integer(item["trade_id"]).alias("trade_id"),
         "is_snapshot",
         reason.alias("reason"),
         F.when(reason.isNotNull(), F.col("payload")).alias("payload"),

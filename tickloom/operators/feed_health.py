@@ -24,8 +24,9 @@ def message_census(messages: DataFrame) -> DataFrame:
         "snapshot": F.col("is_snapshot"),
     }
     hour = window_start(F.unix_millis("received_at"), HOUR)
+    # Elements are only counted, so they are cast to the cheapest type.
     return (
-        with_envelope(messages)
+        with_envelope(messages, "boolean")
         .groupBy("producer_id", hour.alias("hour"), first_label(kinds, "update").alias("kind"))
         .agg(
             F.count("*").alias("messages"),

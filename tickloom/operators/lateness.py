@@ -1,4 +1,4 @@
-"""Late trades, judged by each product's own clock.
+"""Late trades, by each product's own clock.
 
 A product's clock is the greatest trade time it has seen. A window closes when the clock reaches its end plus
 the grace period, and a trade that arrives for a closed window is late. One product never closes another's

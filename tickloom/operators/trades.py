@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.checks import first_label, is_finite
 from tickloom.functions.clock import LAST_EPOCH_MS
 from tickloom.functions.keys import pair_order
-from tickloom.functions.payloads import as_string, evaluated_once, parse_objects, sole_object
+from tickloom.functions.payloads import as_string, evaluated_once, parse_structs, sole_struct
 from tickloom.schemas import ARCHIVED_TRADE, TRADE
 
 # The product is read as a variant because a string field would also accept numbers and objects.
@@ -67,8 +67,8 @@ def encode_trades(trades: DataFrame, partitions: int) -> DataFrame:
 
 def parse_values(records: DataFrame) -> DataFrame:
     """Add the trade in each record's ``msg_value`` and a ``reason``, which is null if it is a valid one."""
-    parsed = records.select("*", evaluated_once(_objects=parse_objects(F.col("msg_value"), _VALUE_FIELDS)))
-    value = sole_object(F.col("_objects"))
+    parsed = records.select("*", evaluated_once(_objects=parse_structs(F.col("msg_value"), _VALUE_FIELDS)))
+    value = sole_struct(F.col("_objects"))
     fields = {name: value[name] for name in TRADE.names} | {"product_id": as_string(value["product_id"])}
     trades = parsed.select(*records.columns, evaluated_once(_unparsable=value.isNull(), **fields))
     reason = F.when(F.col("_unparsable"), "unparsable").otherwise(rejection_reason())

@@ -1,4 +1,4 @@
-"""The examples that the models learn from and are judged on, stated in DuckDB SQL."""
+"""The examples that the models learn from and are evaluated on, stated in DuckDB SQL."""
 
 from tickloom.plans.common_sql import BY_TIME, HOURLY_CANDLES, with_indicators
 

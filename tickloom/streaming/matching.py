@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tickloom.functions.clock import floor_div
 from tickloom.operators.fills import usable
 from tickloom.operators.signals import match_fills
 from tickloom.operators.versions import first_inserted
@@ -22,7 +23,7 @@ class SignalFillMatcher:
     """Keeps ``matches`` current by ``signal_id``, however late a row comes and however the streams interleave.
 
     A stream-to-stream join would need a limit on lateness and would pair every signal with every fill near it.
-    Instead the fills are stored, and each batch recomputes the signals in the span of time that it touches.
+    Instead the fills are stored, and each batch recomputes only the signals near one of its rows.
     """
 
     def __init__(self, spark: SparkSession, signals: str, fills: str, work_dir: str, within_seconds: int = 300):
@@ -42,7 +43,15 @@ class SignalFillMatcher:
         self._fills.append(usable(originals.where("exec_id IS NOT NULL")))
         first_us, last_us = originals.agg(F.unix_micros(F.min("time")), F.unix_micros(F.max("time"))).first()
         reach_us = self.within_seconds * 1_000_000
-        stored = layouts.in_span(self.matches.read(), first_us - reach_us, last_us)
-        signals = stored.select(*_SIGNAL).unionByName(originals.where("signal_id IS NOT NULL").select(*_SIGNAL))
-        fills = layouts.in_span(self._fills.read(), first_us - reach_us, last_us + reach_us)
-        self.matches.upsert(match_fills(signals.distinct(), fills, self.within_seconds))
+        slot = floor_div(F.unix_micros("time"), reach_us)
+        touched = originals.select("symbol", slot.alias("slot")).distinct()
+
+        def near(table: Table, slots_ahead: int) -> DataFrame:
+            """Stored rows from one reach before the batch's rows to ``slots_ahead`` reaches after them."""
+            stored = layouts.in_span(table.read(), first_us - reach_us, last_us + slots_ahead * reach_us)
+            slots = touched.withColumn("slot", F.explode(F.sequence(F.col("slot") - 1, F.col("slot") + slots_ahead)))
+            return stored.withColumn("slot", slot).join(slots, ["symbol", "slot"], "semi")
+
+        arrived = originals.where("signal_id IS NOT NULL").select(*_SIGNAL)
+        signals = near(self.matches, 0).select(*_SIGNAL).unionByName(arrived).distinct()
+        self.matches.upsert(match_fills(signals, near(self._fills, 1), self.within_seconds))
