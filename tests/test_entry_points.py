@@ -1,6 +1,7 @@
 """The command line, the services' settings, topic addresses and scratch space."""
 
 import json
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.jobs import assert_matches_sql
 from tests.odd_tables import SYMBOLS
 from tests.support import assert_same_rows, run_sql
-from tickloom.cli import main
+from tickloom.cli import find_jobs, main
 from tickloom.operators.trades import accepted, encode_trades, valid_trades
 from tickloom.plans import archive, candles, ingest, services
 from tickloom.plans.common_sql import CANDLE_COLUMNS, STORED_CANDLES
@@ -82,6 +83,11 @@ def test_a_job_can_be_listed_run_and_saved(spark, odd_dir, tmp_path, command):
     assert_matches_sql(candles.candle_gaps, spark.read.parquet(str(tmp_path / "gaps")), odd_dir)
 
 
+def test_every_job_is_described():
+    described = (Path(__file__).parents[1] / "JOBS.md").read_text()
+    assert [name for name in find_jobs() if f"`{name}`" not in described] == []
+
+
 def test_a_query_does_not_create_a_warehouse(tmp_path, command):
     with pytest.raises(SystemExit):
         command("indicators", tmp_path / "typo", "BTC/USD", 60)

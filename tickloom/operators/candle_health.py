@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.checks import all_labels, first_label
@@ -95,7 +95,7 @@ def reconcile_frames(
     members = candles.select("symbol", "high", "low", "volume", "num_trades", F.inline(roles))
     merges = {"high": F.max, "low": F.min, "volume": F.sum, "num_trades": F.sum}
 
-    def merged(is_part: bool):
+    def merged(is_part: bool) -> Column:
         chosen = F.col("is_part") == is_part
         return F.struct(*[merge(F.when(chosen, F.col(name))).alias(name) for name, merge in merges.items()])
 

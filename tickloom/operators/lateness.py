@@ -19,16 +19,15 @@ from tickloom.operators.ordered import BLOCK, Ordered
 from tickloom.operators.trades import valid_trades
 from tickloom.schemas import CANDLE
 
-_BY_ARRIVAL = Ordered(("product_id",), ("arrival_seq",))
 
-
-def with_clock(trades: DataFrame, cuts: Cuts, earlier: DataFrame | None = None) -> DataFrame:
+def with_clock(trades: DataFrame, cuts: Cuts, *tie_breakers: str, earlier: DataFrame | None = None) -> DataFrame:
     """Add ``seen_ms``: the product's clock just before the trade arrived, null for its first trade.
 
-    ``last_seen_ms`` is the clock after all trades. ``earlier`` holds ``product_id`` and ``timestamp_ms`` of what
-    arrived before them.
+    Trades arrive in the order of the column that ``cuts`` measured. ``last_seen_ms`` is the clock after all of
+    them. ``earlier`` holds ``product_id`` and ``timestamp_ms`` of what arrived before them.
     """
-    return _BY_ARRIVAL.earlier_max(cuts.assign(trades), "timestamp_ms", "seen_ms", earlier).drop(BLOCK)
+    by_arrival = Ordered(("product_id",), (cuts.column, *tie_breakers))
+    return by_arrival.earlier_max(cuts.assign(trades), "timestamp_ms", "seen_ms", earlier).drop(BLOCK)
 
 
 def clocked_trades(archive: DataFrame) -> DataFrame:

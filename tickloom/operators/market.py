@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import date_of_ms, floor_div, midnight, plus_seconds, window_start
@@ -70,7 +70,7 @@ def breadth(trades: DataFrame, trailing_days: int = 7, sketch_bits: int = 15) ->
         "age", F.explode(F.sequence(F.lit(0), F.lit(trailing_days - 1)))
     )
 
-    def of_the_day(name: str):
+    def of_the_day(name: str) -> Column:
         return F.max(F.when(F.col("age") == 0, F.col(name))).alias(name)
 
     return (
@@ -92,10 +92,10 @@ def atr_outliers(archive: DataFrame, time_frame: int, limit: float = 5) -> DataF
     A window whose high and low are both within the limit holds no finding, and stays out of the join.
     """
 
-    def distance(price: str):
+    def distance(price: str) -> Column:
         return (F.col(price) - F.col("prev_close")) / F.col("prev_atr_14")
 
-    def is_far(price: str):
+    def is_far(price: str) -> Column:
         return F.round(F.abs(distance(price)), 6) > limit
 
     deliveries = valid_deliveries(archive)

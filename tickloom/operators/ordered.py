@@ -168,8 +168,11 @@ class Ordered:
         return summaries.withColumn("_starts_key", starts_key).mapInArrow(fold, result)
 
     def join_blocks(self, rows: DataFrame, per_block: DataFrame) -> DataFrame:
-        """Add the one row that ``per_block`` has for each block, on the partitioning that ``in_block`` uses."""
-        return rows.join(per_block.hint("merge"), self.block_key)
+        """Add to each row its block's result from ``fold_blocks``, on the partitioning that ``in_block`` uses.
+
+        An inner join would add null filters to the rows but not below the fold, and the two would share no shuffle.
+        """
+        return rows.join(per_block.hint("merge"), self.block_key, "left")
 
     def _earlier_blocks(self) -> WindowSpec:
         return Window.partitionBy(*self.keys).orderBy(BLOCK).rowsBetween(*_EARLIER)
@@ -182,4 +185,4 @@ class Ordered:
 
     def _carry(self, rows: DataFrame, summaries: DataFrame, **carried: Column) -> DataFrame:
         values = [value.alias(name) for name, value in carried.items()]
-        return self.join_blocks(rows, summaries.select(*self.block_key, *values))
+        return rows.join(summaries.select(*self.block_key, *values).hint("merge"), self.block_key)

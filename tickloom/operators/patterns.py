@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.checks import first_label
@@ -14,6 +14,7 @@ from tickloom.operators.asof import ASKS, carry_forward
 from tickloom.operators.indicators import BY_TIME, indicators_in_blocks, with_indicators
 from tickloom.operators.time_blocks import WINDOWS_PER_BLOCK
 from tickloom.schemas import CANDLE_KEY, SERIES
+from tickloom.session import materialized
 
 # A close nearer to its average than this share of itself is on neither side of it.
 _SIDE_TOLERANCE = 1e-9
@@ -23,10 +24,16 @@ def sma_crossovers(candles: DataFrame, windows_per_block: int = WINDOWS_PER_BLOC
     """The candles whose close is on the other side of the SMA than the last close that had a side."""
     averaged = indicators_in_blocks(candles, {"sma_14": sma(keep_zero=True)}, windows_per_block=windows_per_block)
     lead, margin = F.col("close") - F.col("sma_14"), _SIDE_TOLERANCE * F.abs("close")
-    sided = averaged.withColumn("direction", first_label({"up": lead > margin, "down": -lead > margin}))
-    compared = BY_TIME.last_known(sided, {"earlier_direction": "direction"}, include_current=False)
-    crossed = compared.where(F.col("direction") != F.col("earlier_direction"))
-    return crossed.select(*CANDLE_KEY, "direction", "close", "sma_14")
+    direction = first_label({"up": lead > margin, "down": -lead > margin})
+    sided = averaged.select(*CANDLE_KEY, direction.alias("direction"), "close", "sma_14", BLOCK)
+    # Only a block's first candle with a side, and its changes of side, need to be compared across blocks.
+    turns = (
+        sided.where(F.col("direction").isNotNull())
+        .withColumn("earlier", F.lag("direction").over(BY_TIME.in_block()))
+        .where("direction IS DISTINCT FROM earlier")
+    )
+    compared = BY_TIME.last_known(materialized(turns, "turns"), {"earlier": "direction"}, include_current=False)
+    return compared.where("direction != earlier").select(*CANDLE_KEY, "direction", "close", "sma_14")
 
 
 def rsi_episodes(
@@ -34,19 +41,27 @@ def rsi_episodes(
 ) -> DataFrame:
     """The unbroken runs of candles with an extreme RSI. Gaps in time do not break a run."""
 
-    def zone_of(column: str):
+    def zone_of(column: str) -> Column:
         level = F.round(column, 6)
         return first_label({"overbought": level >= overbought, "oversold": level <= oversold})
 
     rated = indicators_in_blocks(candles, {"rsi_14": rsi()}, ["rsi_14"], windows_per_block)
     extreme = rated.withColumn("zone", zone_of("rsi_14")).where(F.col("zone").isNotNull())
-    begins = ~F.col("zone").eqNullSafe(zone_of("prev_rsi_14"))
-    marked = extreme.withColumn("start_time", F.when(begins, F.col("time")))
-    peak = F.when(F.col("zone") == "overbought", F.max("rsi_14")).otherwise(F.min("rsi_14"))
+    start = F.when(~F.col("zone").eqNullSafe(zone_of("prev_rsi_14")), F.col("time"))
+
+    def peak(column: str) -> Column:
+        return F.when(F.col("zone") == "overbought", F.max(column)).otherwise(F.min(column)).alias("extreme_rsi")
+
+    # Runs are first merged inside their block. One that began in an earlier block has no start time yet.
+    pieces = (
+        extreme.withColumn("start_time", F.max(start).over(BY_TIME.in_block()))
+        .groupBy(*BY_TIME.block_key, "start_time", "zone")
+        .agg(F.max("time").alias("time"), F.count("*").alias("candles"), peak("rsi_14"))
+    )
     episodes = (
-        BY_TIME.last_known(marked, {"start_time": "start_time"})
+        BY_TIME.last_known(materialized(pieces, "episodes"), {"start_time": "start_time"})
         .groupBy(*SERIES, "start_time", "zone")
-        .agg(F.max("time").alias("end_time"), F.count("*").alias("candle_count"), peak.alias("extreme_rsi"))
+        .agg(F.max("time").alias("end_time"), F.sum("candles").alias("candle_count"), peak("extreme_rsi"))
     )
     newest = candles.groupBy(*SERIES).agg(F.max("time").alias("end_time"), F.lit(True).alias("is_ongoing"))
     return (

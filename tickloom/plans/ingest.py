@@ -14,7 +14,6 @@ from tickloom.operators.ordered import Ordered
 from tickloom.operators.trades import (
     accepted,
     encode_trades,
-    log_order,
     message_key,
     parse_values,
     rejected,
@@ -26,7 +25,7 @@ from tickloom.schemas import FEED_PLACE, INT, LOG_PLACE, LONG, MINUTE, TIME_FRAM
 from tickloom.session import in_parallel, materialized
 from tickloom.settings import ProducerSettings
 from tickloom.sources import layouts
-from tickloom.sources.inputs import input_path, read_input
+from tickloom.sources.inputs import input_path, read_input, stream_input
 from tickloom.sources.tables import Table
 from tickloom.sources.topics import FolderTopic
 from tickloom.streaming.landing import land_topic, land_unique_trades
@@ -74,8 +73,8 @@ def feed_dedupe_stream(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Stream the feed into a folder that holds each exchange trade once, despite resends and snapshots."""
     out_dir = output_folder(spark, out_dir)
     table = Table(spark, f"{out_dir}/unique_trades", layouts.UNIQUE_FEED_TRADES)
-    feed = input_path(data_dir, "feed_messages")
-    finish(land_unique_trades(spark, feed, table, f"{out_dir}/loaders/unique_trades"))
+    feed = stream_input(spark, data_dir, "feed_messages")
+    finish(land_unique_trades(feed, table, f"{out_dir}/loaders/unique_trades"))
     return table.read().select(*FEED_PLACE, "product_id", "trade_id", "quantity", "price", "timestamp_ms")
 
 
@@ -160,7 +159,7 @@ def topic_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def candle_close_delay(spark: SparkSession, data_dir: str, time_frames: Sequence[int] = TIME_FRAMES) -> DataFrame:
     """Measure how long each product's candles wait for the trade that closes them."""
-    records = accepted(parse_values(read_input(spark, data_dir, "trade_topic"))).withColumn("arrival_seq", log_order())
-    trades = materialized(records.select("arrival_seq", "product_id", "timestamp_ms", "logged_at"), "topic-trades")
-    clocked = lateness.with_clock(trades.distinct(), Cuts.measure(trades, "arrival_seq"))
+    records = accepted(parse_values(read_input(spark, data_dir, "trade_topic")))
+    trades = materialized(records.select(*LOG_PLACE, "product_id", "timestamp_ms", "logged_at"), "topic-trades")
+    clocked = lateness.with_clock(trades.distinct(), Cuts.measure(trades, "log_offset"), "log_partition")
     return lateness.close_delays(clocked, time_frames)

@@ -11,7 +11,7 @@ from tickloom.plans.ingest import producer_settings
 from tickloom.schemas import CANDLE, FOUR_HOURS, HOUR, INDICATOR, INSERT_INDICATOR, MINUTE, TIME_FRAMES
 from tickloom.settings import CandleSettings
 from tickloom.sources import layouts
-from tickloom.sources.inputs import input_path, read_input
+from tickloom.sources.inputs import input_path, read_input, stream_input
 from tickloom.sources.tables import Table
 from tickloom.sources.topics import ArchiveLog
 from tickloom.sources.warehouse import Warehouse
@@ -100,5 +100,6 @@ def indicators_on_insert_stream(spark: SparkSession, data_dir: str, out_dir: str
     """After every candle insert, store the indicators of the table as it stood at that moment."""
     out_dir = output_folder(spark, out_dir)
     table = Table(spark, f"{out_dir}/insert_indicators", layouts.INSERT_INDICATORS)
-    finish(follow_inserts(input_path(data_dir, "candle_inserts"), table, f"{out_dir}/loaders/insert_indicators"))
+    inserts = stream_input(spark, data_dir, "candle_inserts")
+    finish(follow_inserts(inserts, table, f"{out_dir}/loaders/insert_indicators"))
     return table.read().select(*INSERT_INDICATOR.names)

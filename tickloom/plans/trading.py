@@ -16,7 +16,7 @@ from tickloom.plans.common import candle_inserts, output_folder, stored_candles,
 from tickloom.schemas import DAY, FOUR_HOURS, HOUR, LEAD_PRODUCT, SIGNAL_INSERT
 from tickloom.settings import load_settings
 from tickloom.sources import layouts
-from tickloom.sources.inputs import input_path, read_input
+from tickloom.sources.inputs import read_input, stream_input
 from tickloom.sources.tables import Table
 from tickloom.streaming.matching import SignalFillMatcher
 from tickloom.streaming.runner import finish
@@ -67,8 +67,8 @@ def signal_fill_stream_match(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, within_seconds: int = 300
 ) -> DataFrame:
     """Follow the signal and fill streams, and show which signals were acted on soon afterwards."""
-    sources = (input_path(data_dir, table) for table in ("signal_inserts", "execution_inserts"))
-    matcher = SignalFillMatcher(spark, *sources, f"{output_folder(spark, out_dir)}/signal_fills", within_seconds)
+    streams = (stream_input(spark, data_dir, table) for table in ("signal_inserts", "execution_inserts"))
+    matcher = SignalFillMatcher(*streams, f"{output_folder(spark, out_dir)}/signal_fills", within_seconds)
     finish(matcher.start())
     return matcher.matches.read().drop("yyyymm")
 

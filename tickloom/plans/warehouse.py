@@ -19,7 +19,7 @@ from tickloom.plans.common import stored_series, warehouse_in
 from tickloom.schemas import CANDLE, CANDLE_KEY, TIME_FRAMES
 from tickloom.session import in_parallel, materialized
 from tickloom.sources import layouts
-from tickloom.sources.inputs import input_path, read_input
+from tickloom.sources.inputs import read_input, stream_input
 from tickloom.streaming.landing import land_positions, land_signals
 from tickloom.streaming.runner import finish
 
@@ -68,14 +68,14 @@ def executions_table_append(
 def signals_table_append(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream strategy signals into the signal table."""
     warehouse = warehouse_in(spark, out_dir)
-    finish(land_signals(input_path(data_dir, "signal_inserts"), warehouse))
+    finish(land_signals(stream_input(spark, data_dir, "signal_inserts"), warehouse))
     return warehouse.signals.read()
 
 
 def positions_table_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream position rewrites into the daily position table."""
     warehouse = warehouse_in(spark, out_dir)
-    finish(land_positions(input_path(data_dir, "position_inserts"), warehouse))
+    finish(land_positions(stream_input(spark, data_dir, "position_inserts"), warehouse))
     return warehouse.positions_daily.read()
 
 

@@ -45,3 +45,8 @@ def stream_files(
         path = f"{parent}{slash}{{{name}}}"
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
     return spark.readStream.schema(schema).options(**limit).format(file_format).load(str(path))
+
+
+def stream_input(spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None) -> DataFrame:
+    """An input table as a stream."""
+    return stream_files(spark, input_path(data_dir, table), INPUT_SCHEMAS[table], files_per_batch)

@@ -103,11 +103,12 @@ class CandleService:
         frame, grace = self.settings.window_seconds, self.settings.grace_seconds
         trades = accepted(decoded).select(*LOG_PLACE, *TRADE.names)
         earlier = as_trades(forming).select("product_id", "timestamp_ms")
-        in_order = trades.distinct().withColumn("arrival_seq", log_order())
-        clocked, late = with_clock(in_order, Cuts.measure(decoded, "log_offset"), earlier), is_late(frame, grace)
-        places = {name: F.when(late, F.col(name)) for name in LOG_PLACE}
-        kept = (clocked if self.late_trades else clocked.where(~late)).withColumns(
-            {"time_frame": F.lit(frame), "is_new": F.lit(True), **places}
+        clocked = with_clock(trades.distinct(), Cuts.measure(decoded, "log_offset"), "log_partition", earlier=earlier)
+        late = is_late(frame, grace)
+        kept = (
+            (clocked if self.late_trades else clocked.where(~late))
+            .withColumns({"arrival_seq": log_order(), "time_frame": F.lit(frame), "is_new": F.lit(True)})
+            .withColumns({name: F.when(late, F.col(name)) for name in LOG_PLACE})
         )
         fragments = as_fragments(kept, "time_frame", "is_new", *LOG_PLACE).unionByName(forming.drop("time"), True)
         clocks = product_clocks(trades.select(*earlier.columns).unionByName(earlier))

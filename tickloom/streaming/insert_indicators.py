@@ -6,23 +6,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.operators.insert_views import KNOWN_CANDLE, indicators_after_each_insert, insert_blocks, known_after
-from tickloom.schemas import CANDLE_INSERT
 from tickloom.session import staged
-from tickloom.sources.inputs import stream_files
 from tickloom.sources.tables import Table
 from tickloom.streaming import runner
 from tickloom.streaming.carry import Carry
 
 
-def follow_inserts(source: str, target: Table, work_dir: str, interval: str | None = None) -> StreamingQuery:
-    """Start or resume the stream. Between batches it keeps only the newest few candles of each series."""
+def follow_inserts(inserts: DataFrame, target: Table, work_dir: str, interval: str | None = None) -> StreamingQuery:
+    """Start or resume on a stream of inserts. Between batches only each series' newest few candles are kept."""
     carry = Carry(target.spark, work_dir, known=KNOWN_CANDLE)
 
-    def sink(inserts: DataFrame, batch_id: int) -> None:
+    def sink(batch: DataFrame, batch_id: int) -> None:
         if carry.is_done(batch_id):
             return
-        with staged(insert_blocks(inserts, carry.load(batch_id)["known"])) as blocks:
+        with staged(insert_blocks(batch, carry.load(batch_id)["known"])) as blocks:
             target.append(indicators_after_each_insert(blocks))
             carry.save(batch_id, known=known_after(blocks))
 
-    return runner.start(stream_files(target.spark, source, CANDLE_INSERT), sink, work_dir, interval)
+    return runner.start(inserts, sink, work_dir, interval)

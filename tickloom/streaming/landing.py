@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.operators.feed import decode_messages, first_sightings
 from tickloom.operators.trades import accepted, rejected
-from tickloom.schemas import FEED_MESSAGE, POSITION_INSERT, SIGNAL_INSERT
 from tickloom.session import cached, in_parallel
-from tickloom.sources.inputs import stream_files
 from tickloom.sources.tables import Table
 from tickloom.sources.topics import TradeLog
 from tickloom.sources.warehouse import Warehouse
@@ -30,33 +28,31 @@ def land_topic(
     return runner.start(topic.stream(trades.spark), sink, work_dir, interval)
 
 
-def land_unique_trades(
-    spark: SparkSession, feed: str, trades: Table, work_dir: str, interval: str | None = None
-) -> StreamingQuery:
+def land_unique_trades(feed: DataFrame, trades: Table, work_dir: str, interval: str | None = None) -> StreamingQuery:
     """Archive each exchange trade once, however much later a resend or a snapshot repeats it.
 
     The state store remembers every trade's first sighting, so it should be RocksDB, which lives on disk. A
     repeat emits that first sighting again, and the table already has it.
     """
-    sightings = first_sightings(accepted(decode_messages(stream_files(spark, feed, FEED_MESSAGE))))
-    return runner.start(sightings, runner.after_state(spark, trades.append), work_dir, interval, "update")
+    sightings = first_sightings(accepted(decode_messages(feed)))
+    return runner.start(sightings, runner.after_state(trades.spark, trades.append), work_dir, interval, "update")
 
 
-def land_signals(source: str, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
+def land_signals(inserts: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
     """Append every signal insert to the signal table."""
     return runner.start(
-        stream_files(warehouse.spark, source, SIGNAL_INSERT),
-        lambda inserts, batch_id: warehouse.signals.append(inserts),
+        inserts,
+        lambda batch, batch_id: warehouse.signals.append(batch),
         f"{warehouse.folder.path}/loaders/signals",
         interval,
     )
 
 
-def land_positions(source: str, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
+def land_positions(inserts: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
     """Keep the daily position table current: per date the last insert wins, however late it comes."""
     return runner.start(
-        stream_files(warehouse.spark, source, POSITION_INSERT),
-        lambda inserts, batch_id: warehouse.load_positions(inserts),
+        inserts,
+        lambda batch, batch_id: warehouse.load_positions(batch),
         f"{warehouse.folder.path}/loaders/positions",
         interval,
     )

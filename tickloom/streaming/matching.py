@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -10,9 +10,7 @@ from tickloom.functions.clock import floor_div
 from tickloom.operators.fills import usable
 from tickloom.operators.signals import match_fills
 from tickloom.operators.versions import first_inserted
-from tickloom.schemas import EXECUTION_INSERT, SIGNAL_INSERT
 from tickloom.sources import layouts
-from tickloom.sources.inputs import stream_files
 from tickloom.sources.tables import Table
 from tickloom.streaming import runner
 
@@ -26,16 +24,16 @@ class SignalFillMatcher:
     Instead the fills are stored, and each batch recomputes only the signals near one of its rows.
     """
 
-    def __init__(self, spark: SparkSession, signals: str, fills: str, work_dir: str, within_seconds: int = 300):
-        self.spark, self.work_dir, self.within_seconds = spark, work_dir, within_seconds
-        self._signal_source, self._fill_source = signals, fills
-        self.matches = Table(spark, f"{work_dir}/matches", layouts.SIGNAL_MATCHES)
-        self._fills = Table(spark, f"{work_dir}/fills", layouts.USABLE_FILLS)
+    def __init__(self, signals: DataFrame, fills: DataFrame, work_dir: str, within_seconds: int = 300):
+        self.spark, self.work_dir, self.within_seconds = signals.sparkSession, work_dir, within_seconds
+        self._signal_stream, self._fill_stream = signals, fills
+        self.matches = Table(self.spark, f"{work_dir}/matches", layouts.SIGNAL_MATCHES)
+        self._fills = Table(self.spark, f"{work_dir}/fills", layouts.USABLE_FILLS)
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Start or resume. The state store turns every replay of an id back into its first insert."""
-        signals = stream_files(self.spark, self._signal_source, SIGNAL_INSERT).select("insert_seq", *_SIGNAL)
-        fills = stream_files(self.spark, self._fill_source, EXECUTION_INSERT).drop("order_id")
+        signals = self._signal_stream.select("insert_seq", *_SIGNAL)
+        fills = self._fill_stream.drop("order_id")
         originals = first_inserted(signals.unionByName(fills, allowMissingColumns=True), ["signal_id", "exec_id"])
         return runner.start(originals, runner.after_state(self.spark, self._update), self.work_dir, interval, "update")
 

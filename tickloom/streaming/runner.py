@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.session import staged
 
-BatchSink = Callable[[DataFrame, int], None]
+BatchSink = Callable[[DataFrame, int], object]
 
 
 def checkpoint_path(work_dir: str) -> str:
@@ -29,7 +29,7 @@ def start(
     return writer.option("checkpointLocation", checkpoint_path(work_dir)).start()
 
 
-def after_state(spark: SparkSession, write: Callable[[DataFrame], None]) -> BatchSink:
+def after_state(spark: SparkSession, write: Callable[[DataFrame], object]) -> BatchSink:
     """A sink for the output of stateful operators, which have to run once and in full for every batch.
 
     ``write`` gets the rows in ``spark``, because a stateful query's own session has adaptive execution off.
