@@ -65,6 +65,12 @@ class NewFolder(Folder):
         if target.exists() or not self._files.rename(self._handle, target._handle):
             raise OSError(f"could not rename {self.path} to {target.path}")
 
+    def change_suffix(self, old: str, new: str) -> None:
+        """Rename the files that end in ``old``, for formats to which Spark's writers give a fixed suffix."""
+        for name in self.find(f"*{old}"):
+            if not self._files.rename((self / name)._handle, (self / f"{name.removesuffix(old)}{new}")._handle):
+                raise OSError(f"could not rename {name} in {self.path}")
+
     def remove(self) -> None:
         """Remove the folder and what was written to it."""
         self._files.delete(self._handle, True)
