@@ -45,12 +45,14 @@ def salted_join(
 def with_findings(docs: DataFrame, findings: DataFrame, columns: Callable[[Column], dict[str, Column]]) -> DataFrame:
     """Add columns made from each document's row of ``findings``, which is keyed by ``doc_id`` and ``variant``.
 
-    ``columns`` gets that row as a struct, null where there is none.
+    ``columns`` gets that row as a struct, null where there is none. Findings grow with the corpus, so they are never
+    broadcast, and hashing them within each partition spares the texts a sort.
     """
     name = unused_name("found", docs)
     found = F.col(name)
     same = F.col("doc_id").eqNullSafe(found["doc_id"]) & (variant() == found["variant"])
-    return docs.join(findings.select(F.struct("*").alias(name)), same, "left").withColumns(columns(found)).drop(name)
+    joined = docs.join(findings.select(F.struct("*").alias(name)).hint("shuffle_hash"), same, "left")
+    return joined.withColumns(columns(found)).drop(name)
 
 
 def draw(*columns: Column | str) -> Column:
