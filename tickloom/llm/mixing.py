@@ -17,7 +17,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.llm.columns import below, number_for, words
+from tickloom.llm.columns import below, number_for, variant, words
 from tickloom.llm.frames import Workspace, saved, unused_name
 
 SLOTS = 4096
@@ -126,6 +126,7 @@ def mix(
         F.array(*[F.col(level.column).cast("string") for level in levels]).alias("path"),
         F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(n_slots)).alias("slot"),
         size.alias("n_tokens"),
+        variant().alias("variant"),
     )
     own, planned, left = names = [unused_name(stem, docs) for stem in ("own", "planned", "left")]
     placed = docs.withColumn(own, place)
@@ -138,7 +139,7 @@ def mix(
     slot = [F.col(f"{own}.path"), F.col(f"{own}.slot")]
     same_slot = [slot[0] == F.col(f"{planned}.path"), slot[1] == F.col(f"{planned}.slot")]
     size, whole_epochs = F.col(f"{own}.n_tokens"), F.col(f"{planned}.whole_epochs")
-    order = [F.xxhash64(F.lit(seed), whole_epochs, "doc_id"), "doc_id", F.xxhash64("text")]
+    order = [F.xxhash64(F.lit(seed), whole_epochs, "doc_id"), "doc_id", F.col(f"{own}.variant")]
     through = F.sum(size).over(Window.partitionBy(slot).orderBy(order).rowsBetween(Window.unboundedPreceding, 0))
     joined = placed.join(plan.select(F.struct("*").alias(planned)), same_slot)
     reached = joined.withColumn(left, F.col(f"{planned}.left") - through + size)
