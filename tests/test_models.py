@@ -122,3 +122,9 @@ def test_as_many_regimes_are_used_as_there_are_distinct_points(spark, distinct):
     points = [(1.0, number / 1000) for number in range(distinct)] * 5
     rows = frame(spark, record(momentum=DOUBLE, volatility=DOUBLE), points)
     assert regimes.assign(rows, regimes.fit(rows)).agg(F.count_distinct("regime")).first()[0] == distinct
+
+
+def test_centres_that_have_not_settled_are_an_error(spark):
+    rows = frame(spark, record(momentum=DOUBLE, volatility=DOUBLE), [(1.0, 1e-12 * number) for number in range(4)])
+    with pytest.raises(RuntimeError, match="not settled"):
+        regimes.fit(rows, restarts=1, max_passes=1)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.formulas import Formula, atr, rsi
-from tickloom.models.examples import bounded, next_candle_examples
+from tickloom.models.examples import CLIP_AT, bounded, next_candle_examples
 
 _FEATURES = ["strength", "move_in_atrs", "stood_still"]
 
@@ -18,8 +18,8 @@ _FEATURES = ["strength", "move_in_atrs", "stood_still"]
 _LEAST_PROBABILITY = 1e-4
 
 
-def examples(candles: DataFrame) -> DataFrame:
-    """The candles with a positive ATR and a successor, with their features and the label ``rose``."""
+def examples(candles: DataFrame, clip_at: float = CLIP_AT) -> DataFrame:
+    """The candles with a positive ATR and a successor, with features within ``clip_at`` and the label ``rose``."""
     move = Formula(2, lambda recent: F.col("close") - F.col("prev_close"))
     wanted = {"atr_14": atr(), "rsi_14": rsi(), "move": move}
     return next_candle_examples(candles, wanted, F.col("atr_14") > 0).select(
@@ -27,8 +27,8 @@ def examples(candles: DataFrame) -> DataFrame:
         "time",
         "is_training",
         (F.col("next_close") > F.col("close")).alias("rose"),
-        bounded(F.col("rsi_14") / 100).alias("strength"),
-        bounded(F.col("move") / F.col("atr_14")).alias("move_in_atrs"),
+        bounded(F.col("rsi_14") / 100, clip_at).alias("strength"),
+        bounded(F.col("move") / F.col("atr_14"), clip_at).alias("move_in_atrs"),
         (F.col("move") == 0).cast("double").alias("stood_still"),
     )
 

@@ -11,6 +11,10 @@ from tickloom.functions.formulas import Formula
 from tickloom.operators.indicators import BY_TIME, indicators_in_blocks
 from tickloom.operators.ordered import BLOCK
 from tickloom.schemas import SERIES
+from tickloom.session import materialized
+
+# The default for the largest magnitude of a feature or label. All of them are ratios that are normally below 10.
+CLIP_AT = 1e6
 
 
 def next_candle_examples(
@@ -29,11 +33,12 @@ def next_candle_examples(
         F.col("close").alias("next_close"),
         F.col("true_range").alias("next_true_range"),
     )
-    numbered = BY_TIME.numbered(examples.where(F.col("time").isNotNull() & usable), "number")
+    # Numbering reads its input twice, so the indicators are written down first.
+    numbered = BY_TIME.numbered(materialized(examples.where(F.col("time").isNotNull() & usable), "features"), "number")
     is_training = F.col("number") * 100 <= F.col("last_number") * training_pct
     return numbered.withColumn("is_training", is_training).drop(BLOCK, "number", "last_number")
 
 
-def bounded(feature: Column, limit: float = 1e6) -> Column:
+def bounded(feature: Column, limit: float = CLIP_AT) -> Column:
     """A feature held to a finite range, so that one absurd price cannot make a fit overflow."""
     return F.greatest(F.least(feature, F.lit(limit)), F.lit(-limit))

@@ -13,13 +13,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.formulas import Formula, atr
-from tickloom.models.examples import bounded, next_candle_examples
+from tickloom.models.examples import CLIP_AT, bounded, next_candle_examples
 
 _FEATURES = {"long_range": "atr_14", "short_range": "atr_3", "last_range": "last_true_range"}
 
 
-def examples(candles: DataFrame) -> DataFrame:
-    """The candles with an ATR, a positive close and a successor, with ``baseline``, ``actual`` and features."""
+def examples(candles: DataFrame, clip_at: float = CLIP_AT) -> DataFrame:
+    """The candles with an ATR, a positive close and a successor, with ``baseline``, ``actual`` and features.
+
+    The features and the ``label`` to fit are held within ``clip_at``; ``baseline`` and ``actual`` are not.
+    """
     wanted = {
         "atr_14": atr(keep_zero=True),
         "atr_3": atr(3, keep_zero=True),
@@ -32,7 +35,8 @@ def examples(candles: DataFrame) -> DataFrame:
         "is_training",
         (F.col("atr_14") / close).alias("baseline"),
         (F.col("next_true_range") / close).alias("actual"),
-        *[bounded(F.col(source) / close).alias(name) for name, source in _FEATURES.items()],
+        bounded(F.col("next_true_range") / close, clip_at).alias("label"),
+        *[bounded(F.col(source) / close, clip_at).alias(name) for name, source in _FEATURES.items()],
     )
 
 
@@ -44,7 +48,7 @@ def fit(training: DataFrame, passes: int = 6) -> PipelineModel | None:
     if training.where((F.col("baseline") > 0) & (F.col("actual") > 0)).isEmpty():
         return None
     assembler = VectorAssembler(inputCols=list(_FEATURES), outputCol="features")
-    rows = assembler.transform(training).withColumn("label", bounded(F.col("actual")))
+    rows = assembler.transform(training)
     regression = LinearRegression(weightCol="weight", fitIntercept=False, solver="normal")
     usual = F.col("long_range")
     predicted = usual
@@ -57,7 +61,7 @@ def fit(training: DataFrame, passes: int = 6) -> PipelineModel | None:
 
 
 def score(model: PipelineModel | None, rows: DataFrame) -> DataFrame:
-    """Add ``forecast``, which is never negative. Without a model it is the baseline."""
+    """Add ``forecast``, which is never negative. Without a model it is the baseline, clipped like a feature."""
     if model is None:
         return rows.withColumn("forecast", F.col("long_range"))
     return model.transform(rows).select(*rows.columns, F.greatest("prediction", F.lit(0.0)).alias("forecast"))

@@ -24,8 +24,8 @@ Centre = tuple[float, float]
 
 _AXES = ("momentum", "volatility")
 _CENTRES = "regime int, centre_momentum double, centre_volatility double"
+# A cell is this wide on both axes, or this share of the points' spread if that is less.
 _CELL_WIDTH = 0.05
-_FEWEST_CELLS = 200
 _TOLERANCE = 0.01
 _MAX_PASSES = 200
 
@@ -41,20 +41,28 @@ def points(candles: DataFrame) -> DataFrame:
     )
 
 
-def fit(rows: DataFrame, regimes: int = 4, restarts: int = 12) -> list[Centre]:
-    """The regimes' centres by rising volatility; fewer if there are fewer distinct points."""
-    centres = _best_restart(rows, regimes, restarts)
-    for _ in range(_MAX_PASSES if centres else 0):
-        moved, has_unused = _lloyd_pass(rows, centres)
-        if not has_unused and max(map(math.dist, centres, moved)) <= _TOLERANCE:
-            break
+def fit(rows: DataFrame, regimes: int = 4, restarts: int = 12, max_passes: int = _MAX_PASSES) -> list[Centre]:
+    """The regimes' centres by rising volatility; fewer if there are fewer distinct points.
+
+    Raises ``RuntimeError`` if the centres still move after ``max_passes`` passes over all points.
+    """
+    count, *spreads = rows.agg(F.count("*"), *map(F.stddev_pop, _AXES)).first()
+    if not count:
+        return []
+    centres = _best_restart(rows, regimes, restarts, _CELL_WIDTH * min(max(math.hypot(*spreads), 1e-9), 1))
+    for _ in range(max_passes):
+        moved, furthest = _lloyd_pass(rows, centres)
+        if len(moved) < regimes and furthest:
+            moved.append(furthest)
+        elif len(moved) == len(centres) and max(map(math.dist, centres, moved)) <= _TOLERANCE:
+            return sorted(centres, key=lambda centre: centre[::-1])
         centres = moved
-    return sorted(centres, key=lambda centre: centre[::-1])
+    raise RuntimeError(f"the regimes' centres have not settled after {max_passes} passes")
 
 
-def _best_restart(rows: DataFrame, regimes: int, restarts: int, cell_width: float = _CELL_WIDTH) -> list[Centre]:
-    """Cluster the grid's cells; or the distinct points themselves, if the grid is too coarse to resolve them."""
-    cell = [F.floor(F.col(axis) / cell_width) for axis in _AXES] if cell_width else _AXES
+def _best_restart(rows: DataFrame, regimes: int, restarts: int, cell_width: float) -> list[Centre]:
+    """The best of several k-means solutions for the grid's cells."""
+    cell = [F.floor(F.col(axis) / cell_width) for axis in _AXES]
     weighted = [array_to_vector(F.array(*map(F.avg, _AXES))).alias("features"), F.count("*").alias("weight")]
 
     def restart(seed: int) -> tuple[float, list[Centre]]:
@@ -62,22 +70,17 @@ def _best_restart(rows: DataFrame, regimes: int, restarts: int, cell_width: floa
         return model.summary.trainingCost, [tuple(centre.tolist()) for centre in model.clusterCenters()]
 
     with staged(rows.groupBy(*cell).agg(*weighted).select("features", "weight")) as cells:
-        count = cells.count()
-        if cell_width and count < _FEWEST_CELLS:
-            return _best_restart(rows, regimes, restarts, cell_width=0)
-        if count <= regimes:
-            return [tuple(point.tolist()) for point, _ in cells.take(regimes)]
         return min(in_parallel(rows.sparkSession, *[partial(restart, seed) for seed in range(restarts)]))[1]
 
 
-def _lloyd_pass(rows: DataFrame, centres: Sequence[Centre]) -> tuple[list[Centre], bool]:
-    """Each centre moved to the mean of its points, or to the worst served point if it has none."""
+def _lloyd_pass(rows: DataFrame, centres: Sequence[Centre]) -> tuple[list[Centre], Centre | None]:
+    """The mean of each centre's points, if it has any, and the worst served point of a regime that could be split."""
     distance = F.hypot(*[F.col(axis) - F.col(f"centre_{axis}") for axis in _AXES])
-    worst = F.array(F.max(distance), *[F.max_by(axis, distance) for axis in _AXES])
-    clusters = assign(rows, centres).groupBy("regime").agg(F.array(*map(F.avg, _AXES)), worst).collect()
-    means = {regime: tuple(mean) for regime, mean, _ in clusters}
-    furthest = tuple(max(worst for _, _, worst in clusters)[1:])
-    return [means.get(regime, furthest) for regime in range(len(centres))], len(means) < len(centres)
+    varies = F.array(*map(F.min, _AXES)) != F.array(*map(F.max, _AXES))
+    worst = F.when(varies, F.array(F.max(distance), *[F.max_by(axis, distance) for axis in _AXES]))
+    clusters = sorted(assign(rows, centres).groupBy("regime").agg(F.array(*map(F.avg, _AXES)), worst).collect())
+    furthest = max((worst for _, _, worst in clusters if worst), default=None)
+    return [tuple(mean) for _, mean, _ in clusters], furthest and tuple(furthest[1:])
 
 
 def assign(rows: DataFrame, centres: Sequence[Centre]) -> DataFrame:

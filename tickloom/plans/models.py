@@ -1,6 +1,7 @@
 """Jobs that fit a model on the hourly candles, save it under ``out_dir`` and apply it.
 
-A saved model is never overwritten: each fit needs a folder that does not hold one yet.
+A saved model is never overwritten: each fit needs a folder that does not hold one yet. ``clip_at`` limits the
+magnitude of features and labels, so that one absurd price cannot make a fit overflow.
 """
 
 from __future__ import annotations
@@ -10,31 +11,36 @@ from types import ModuleType
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.models import direction, ranges, regimes
+from tickloom.models.examples import CLIP_AT
 from tickloom.plans.common import output_folder, stored_series
 from tickloom.schemas import HOUR
 from tickloom.session import materialized
 
 
-def _fit_and_score(kind: ModuleType, candles: DataFrame, model_path: str) -> DataFrame:
+def _fit_and_score(kind: ModuleType, candles: DataFrame, model_path: str, clip_at: float) -> DataFrame:
     """Fit on the training examples, save the model and score the held-out examples."""
-    examples = materialized(kind.examples(candles), "examples")
+    examples = materialized(kind.examples(candles, clip_at), "examples")
     model = kind.fit(examples.where("is_training"))
     if model:
         model.save(model_path)
     return kind.score(model, examples.where("NOT is_training"))
 
 
-def next_close_direction_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def next_close_direction_model(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, clip_at: float = CLIP_AT
+) -> DataFrame:
     """Learn whether the next hourly close will be higher, and score the held-out candles."""
     path = f"{output_folder(spark, out_dir)}/direction_model"
-    scored = _fit_and_score(direction, stored_series(spark, data_dir, HOUR), path)
+    scored = _fit_and_score(direction, stored_series(spark, data_dir, HOUR), path, clip_at)
     return scored.select("symbol", "time", "rose", "p_rise")
 
 
-def next_range_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def next_range_forecast(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, clip_at: float = CLIP_AT
+) -> DataFrame:
     """Forecast the next hourly true range for the held-out candles, beside the plain ATR as a baseline."""
     path = f"{output_folder(spark, out_dir)}/range_model"
-    scored = _fit_and_score(ranges, stored_series(spark, data_dir, HOUR), path)
+    scored = _fit_and_score(ranges, stored_series(spark, data_dir, HOUR), path, clip_at)
     return scored.select("symbol", "time", "baseline", "actual", "forecast")
 
 
