@@ -103,15 +103,21 @@ def rsi_across_frames(
     timeline = indicators_in_blocks(wanted, {"rsi_14": rsi()}, windows_per_block=windows_per_block).withColumns(
         {"at": candle_end(), ASKS: frame == base_frame, **values}
     )
-    known = carry_forward(timeline, longer, base_frame * windows_per_block)
+    # The lookup reads its input twice, so the indicators are written down first.
+    unread = ["open", "high", "low", "volume", "num_trades", "insert_seq", "prev_close", "true_range", "gain", "loss"]
+    known = carry_forward(materialized(timeline.drop(*unread), "timeline"), longer, base_frame * windows_per_block)
     return known.select("symbol", "time", "close", "rsi_14", *[F.col(name)["rsi_14"].alias(name) for name in longer])
 
 
 def log_returns(candles: DataFrame) -> DataFrame:
     """Each candle's ``log_return`` against the candle exactly one window earlier, if both closed above 0."""
-    priced = candles.where(F.col("close") > 0)
-    earlier = priced.select(*SERIES, candle_end().alias("time"), F.col("close").alias("prev_close"))
-    paired = priced.join(earlier, list(CANDLE_KEY))
+    # A candle is filed under its own time and under its end, where it meets the next one. A lag would miss that one
+    # if a candle off the grid lay between them.
+    filed = candles.where(F.col("close") > 0).select(
+        *SERIES, "close", F.posexplode(F.array("time", candle_end())).alias("is_earlier", "time")
+    )
+    close, earlier = (F.max(F.when(F.col("is_earlier") == place, F.col("close"))) for place in (0, 1))
+    paired = filed.groupBy(*CANDLE_KEY).agg(close.alias("close"), earlier.alias("prev_close")).dropna()
     return paired.select(*CANDLE_KEY, F.log(F.col("close") / F.col("prev_close")).alias("log_return"))
 
 
