@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests import by_hand
 from tests.jobs import assert_matches_sql
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, frame, tuples
 from tickloom.operators import feed_health, insert_views, patterns, signals, smoothing
 from tickloom.operators.anchors import anchor_drops
 from tickloom.operators.cuts import Cuts
@@ -21,7 +21,7 @@ from tickloom.operators.ordered import BLOCK, BORROWED, Ordered
 from tickloom.operators.time_blocks import Crowding
 from tickloom.plans import indicators, ingest, services, trading, warehouse
 from tickloom.plans.common import stored_candles
-from tickloom.schemas import ARCHIVED_TRADE, LONG, STRING, record
+from tickloom.schemas import ARCHIVED_TRADE, CANDLE, LONG, STRING, record
 from tickloom.sources import layouts
 from tickloom.sources.inputs import read_input
 
@@ -71,6 +71,30 @@ def test_borrowed_rows_complete_a_trailing_frame(rows):
     assert_same_rows(blocked.where(~F.col(BORROWED)).drop(BORROWED), rows.withColumn("out", trailing(whole_key())))
 
 
+def test_running_totals(rows):
+    value = F.coalesce("value", F.lit(0))
+    expected = {"out": F.sum(value).over(whole_key()), "last_out": F.sum(value).over(Window.partitionBy("key"))}
+    assert_same_rows(BY_PLACE.running_totals(rows, {"out": value}), rows.withColumns(expected))
+
+
+def test_a_third_of_all_rows_as_copies_of_one_collapse_before_they_reach_their_block(spark):
+    numbers = spark.range(60_000).selectExpr("IF(id % 3 = 0, 30000, id) AS n")
+    assert Cuts.measure(numbers, "n").thin_out(numbers).count() == 40_001
+
+
+@pytest.mark.parametrize("drift", [1.001, 0.999, 0.99999, 1.0])
+def test_anchor_drops_on_steady_trends_and_noise(spark, drift):
+    dice = random.Random(4)
+    closes = [100 * drift**number * (dice.uniform(0.97, 1.03) if drift == 1 else 1) for number in range(7000)]
+    anchor, expected = closes[0], []
+    for close in closes:
+        if falls := round(100 * (anchor - close) / anchor, 6) >= 3:
+            expected.append((len(expected) + 1, anchor, close))
+        anchor = close if falls else max(anchor, close)
+    found = anchor_drops(frame(spark, CANDLE, by_hand.series(closes)), windows_per_block=1000)
+    assert tuples(found, "signal_number", "anchor_px", "intended_price") == expected
+
+
 def test_measured_cuts_balance_clustered_numbers(spark):
     numbers = spark.range(60_000).selectExpr("IF(id < 59990, id, shiftleft(1L, 62) + id) AS n")
     sizes = Cuts.measure(numbers, "n").assign(numbers).groupBy(BLOCK).count()

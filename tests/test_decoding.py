@@ -50,6 +50,31 @@ def test_each_element_gets_the_first_reason_that_applies(spark):
     ]
 
 
+def test_of_a_repeated_key_the_last_value_counts_in_any_session(spark):
+    plain = spark.newSession()
+    plain.conf.set("spark.sql.variant.allowDuplicateKeys", "false")
+    good, spelled = json.dumps(GOOD), json.dumps(json.dumps(GOOD))
+    items = [good[:-1] + ', "price": "7", "side": 1, "side": 2, "trade_id": 5}', "null", "[1]", spelled, good]
+    items += [json.dumps(GOOD | change) for change in ({"symbol": 1}, {"trade_id": "5"}, {"trade_id": 5.5})]
+    payload = '{"data": [], "extra": {"a": 1, "a": 2}, "type": "update", "type": "snapshot", "data": [%s]}'
+    decoded = decode(plain, payload % ", ".join(items))
+    assert tuples(decoded, "item_index", "reason", "price", "trade_id") == [
+        (0, None, 7, 5),
+        *[(place, "bad_symbol", None, None) for place in (1, 2, 3)],
+        (4, None, 2.5, None),
+        (5, "bad_symbol", 2.5, None),
+        *[(place, None, 2.5, None) for place in (6, 7)],
+    ]
+    assert set(tuples(decoded, "is_snapshot")) == {(True,)}
+    others = decode(plain, '{"a": 1, "a": 2}', '{"data": [], "data": 3}', '{"a": 1, "a": }', '{"a": 1, "a": 1}, {}')
+    assert tuples(others, "reason") == [("no_data",)] * 2 + [("unparsable",)] * 2
+
+
+def test_a_huge_ignored_field_costs_no_trade(spark):
+    huge = "x" * 21_000_000
+    assert tuples(decode(spark, message({}, note=huge), message({"note": huge})), "reason", "price") == [(None, 2.5)] * 2
+
+
 def test_whole_messages_are_rejected_or_skipped(spark):
     decoded = decode(spark, None, '{"method":"subscribe"}', message(), message({"note": "after a heartbeat"}))
     assert tuples(decoded, "item_index", "reason") == [(-1, "no_data"), (-1, "unparsable")]

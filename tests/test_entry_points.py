@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from tests.jobs import assert_matches_sql
 from tests.odd_tables import SYMBOLS
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, at, frame, run_sql
 from tickloom.cli import find_jobs, main
 from tickloom.operators.trades import accepted, encode_trades, valid_trades
 from tickloom.plans import archive, candles, ingest, services
 from tickloom.plans.common_sql import CANDLE_COLUMNS, STORED_CANDLES
-from tickloom.schemas import CANDLE, INDICATOR, TRADE
+from tickloom.schemas import CANDLE, INDICATOR, POSITION_INSERT, TRADE
 from tickloom.session import scratch_folder
 from tickloom.sources.inputs import input_path, read_input
 from tickloom.sources.topics import FolderTopic, KafkaTopic, open_topic
@@ -34,6 +34,7 @@ CANDLES = ["candles", "topic=t", "consumer=c", "warehouse=w"]
         ([*CANDLES, "window_seconds=60", "consumer=../c"], "consumer names a folder"),
         (["producer", "source=s", "topic=t", "work_dir=w"], "either a list of product_ids"),
         (["producer", "source=s", "topic=t", "work_dir=w", "product_ids=A/B"], "either a list of product_ids"),
+        (["resize", "source=s", "target=t", "work_dir=w", "partitions=0"], "partitions must be a whole number"),
         (["run", "sma_series", "data", "colour=red"], "unexpected keyword argument 'colour'"),
     ],
 )
@@ -65,6 +66,8 @@ def test_the_chain_fills_a_warehouse_that_can_be_queried_and_maintained(spark, o
     command("chain", "consumer=all", "window_seconds=[60, 3600]", "--file", tmp_path / "settings.json")
     assert "indicators" in command("warehouse", settings["warehouse"], "--backfill-indicators", "--compact")
     assert "BTC/USD" in command("indicators", settings["warehouse"], "BTC/USD", 3600, "--periods", 2)
+    funds = frame(spark, POSITION_INSERT, [(at(0).date(), 0.0, 0.0, 1000.0, 0.0, 1)])
+    Warehouse(spark, settings["warehouse"]).load_positions(funds)
     assert "202501" in command("strategy", settings["warehouse"], "time_frame=60", "oversold=50")
     stored = Warehouse(spark, settings["warehouse"]).indicators.read().select(*INDICATOR.names)
     assert_matches_sql(services.feed_to_indicators, stored, odd_dir)
@@ -112,7 +115,9 @@ def test_trades_survive_the_broker_connectors_row_format(spark, odd_dir):
     trades = valid_trades(read_input(spark, str(odd_dir), "trades"))
     sent = KafkaTopic.to_broker(encode_trades(trades, 4).withColumnRenamed("arrival_seq", "log_offset"))
     as_stored = {"key": F.col("key").cast("binary"), "value": F.col("value").cast("binary")}
-    received = sent.withColumns({**as_stored, "offset": F.lit(0).cast("long"), "timestamp": F.now()})
+    assert sent.columns == ["key", "value"]
+    assigned = {"partition": F.lit(0), "offset": F.lit(0).cast("long"), "timestamp": F.now()}
+    received = sent.withColumns(as_stored | assigned)
     topic = KafkaTopic("unused:9092", "trades")
     decoded = accepted(topic.decode(topic.from_broker(received)))
     assert decoded.select(*TRADE.names).exceptAll(trades.select(*TRADE.names)).isEmpty()
@@ -123,7 +128,8 @@ def test_scratch_space_lies_in_the_shared_folder(spark):
     assert scratch_folder(spark, "a").startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         scratch_folder(SimpleNamespace(sparkContext=context, conf={}), "a")

@@ -12,6 +12,7 @@ from tickloom.operators.indicators import with_indicators
 from tickloom.operators.lateness import clocked_trades
 from tickloom.operators.time_blocks import with_measured_cuts
 from tickloom.plans import archive, candles, indicators, ingest, trading
+from tickloom.session import preferring
 
 READ_ONLY_JOBS = [job for job in find_jobs().values() if "out_dir" not in job.__annotations__]
 WITH_A_RECURRENCE = {indicators.ema_macd_full_history, indicators.smoothed_atr_rsi, trading.anchor_drop_signals}
@@ -55,6 +56,32 @@ def test_trades_are_folded_by_hash_aggregation(plan_of):
     assert "SortAggregate" not in plan_of(archive.indicators_replay)
 
 
+def shuffle_keys(plan: str) -> list[list[str]]:
+    return [re.findall(r"(\w+)#", keys) for keys in re.findall(r"Arguments: hashpartitioning\((.*)\)", plan)]
+
+
+def test_a_replay_shuffles_its_trades_once(plan_of):
+    """The other scan and exchanges carry a clock per block, and the candles."""
+    plan = plan_of(archive.candles_replay)
+    assert plan.count("Location:") == 2
+    assert len(shuffle_keys(plan)) == 5
+    assert not any("arrival_seq" in keys for keys in shuffle_keys(plan))
+
+
+def test_returns_need_no_self_join(plan_of):
+    assert plan_of(indicators.lead_product_beta).count("Location:") == 2
+
+
+def test_features_across_frames_are_evaluated_once(plan_of):
+    assert "candle_inserts" not in plan_of(indicators.multi_frame_features)
+
+
+def test_open_candles_never_bring_a_whole_product_together(spark, plan_of):
+    with preferring(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        keys = shuffle_keys(plan_of(archive.open_candles))
+    assert ["product_id", "lane"] in keys and all(len(columns) > 1 for columns in keys)
+
+
 class TestOneProductHoldsEveryRow:
     @pytest.fixture(autouse=True)
     def without_coalescing(self, spark):

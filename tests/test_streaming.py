@@ -3,6 +3,7 @@
 import json
 import os
 import random
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -11,19 +12,20 @@ from pyspark.errors import StreamingQueryException
 
 from tests import by_hand
 from tests.jobs import assert_matches_sql, job_name
-from tests.support import assert_same_rows, at, data_files, deliver, records, run_sql, tuples
+from tests.support import assert_same_rows, at, data_files, deliver, frame, records, run_sql, tuples
 from tickloom.plans import ingest, services, trading, warehouse
 from tickloom.plans.common_sql import VALID_TRADES
 from tickloom.schemas import CANDLE, FEED_PLACE, INT, LOG_PLACE, LONG, TRADE
-from tickloom.settings import CandleSettings, ProducerSettings
-from tickloom.sources import layouts
+from tickloom.settings import CandleSettings, ProducerSettings, ResizeSettings
 from tickloom.sources.inputs import input_path
 from tickloom.sources.tables import Table
 from tickloom.sources.topics import FolderTopic
 from tickloom.sources.warehouse import Warehouse
-from tickloom.streaming.candle_service import CandleService, start_frames
+from tickloom.streaming.candle_service import CandleService
 from tickloom.streaming.carry import Carry
+from tickloom.streaming.frames import FrameServices
 from tickloom.streaming.producer import TradeProducer
+from tickloom.streaming.resizer import TopicResizer
 from tickloom.streaming.runner import finish
 
 ARRIVAL_ORDER = {
@@ -112,15 +114,15 @@ def test_a_batch_that_fails_after_its_writes_is_run_again(spark, odd_dir, tmp_pa
 
 
 def test_a_failed_indicator_write_keeps_the_candles(spark, odd_dir, tmp_path, monkeypatch):
-    append = Table.append
+    upsert = Table.upsert
 
-    def failing_append(table, rows):
-        if table.layout is layouts.INDICATORS:
+    def failing_upsert(table, rows, **options):
+        if table.folder.path.endswith("/indicators"):
             raise OSError("made-up outage")
-        append(table, rows)
+        upsert(table, rows, **options)
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up outage"):
-        patch.setattr(Table, "append", failing_append)
+        patch.setattr(Table, "upsert", failing_upsert)
         services.indicator_service_1h(spark, str(odd_dir), str(tmp_path))
     candle_files = data_files(tmp_path / "candles")
     assert candle_files
@@ -153,22 +155,128 @@ def test_each_product_closes_its_own_windows_while_the_service_runs(spark, tmp_p
     assert len(list((tmp_path / "consumers/test/60s/checkpoint/carry").iterdir())) == 1
 
 
-def test_a_backlog_can_be_worked_through_in_steps(spark, tmp_path):
-    for number, trade in enumerate([("A", 0, 1), ("A", 1, 2), ("A", 60, 3)]):
-        os.utime(deliver(tmp_path, "trade_topic", topic_records(trade, first_offset=number)), (number, number))
-    topic = input_path(tmp_path, "trade_topic")
-    service = CandleService(spark, CandleSettings(topic, "c", 60, str(tmp_path), indicators=False, files_per_batch=2))
-    query = service.start()
-    finish(query)
-    assert query.lastProgress["batchId"] == 1
-    assert tuples(service.warehouse.candles.read(), "open", "close") == [(1, 2)]
+def test_a_backlog_in_unordered_files_is_worked_through_in_steps_that_outlast_a_failure(
+    spark, odd_dir, tmp_path, monkeypatch
+):
+    rows = pq.read_table(input_path(odd_dir, "trade_topic"))
+    for number in range(3):
+        os.utime(deliver(tmp_path, "trade_topic", rows.take(list(range(number, len(rows), 3)))), (number, number))
+    topic, save, saved = input_path(tmp_path, "trade_topic"), Carry.save, []
+    settings = CandleSettings(topic, "c", 60, str(tmp_path), indicators=False, rows_per_step=600)
 
+    def save_but_fail_once(carry, batch_id, step, **tables):
+        saved.append(step)
+        if saved == [0, 1]:
+            raise OSError("made-up outage")
+        save(carry, batch_id, step, **tables)
 
-def test_the_segments_of_a_produced_topic_are_never_split(spark, tmp_path):
-    topic = FolderTopic(str(tmp_path), files_per_batch=1)
-    topic.claim(spark, "producer")
-    with pytest.raises(ValueError, match="would split"):
-        topic.stream(spark)
+    monkeypatch.setattr(Carry, "save", save_but_fail_once)
+    with pytest.raises(StreamingQueryException, match="made-up outage"):
+        finish(CandleService(spark, settings).start())
+    service = CandleService(spark, replace(settings, rows_per_step=10**6))
+    finish(service.start())
+    assert saved == [0, 1, 1, None]
+    assert_matches_sql(services.candle_service_1m, service.warehouse.candles.read().select(*CANDLE.names), odd_dir)
+
+
+def test_a_topic_can_be_produced_and_read_in_steps(spark, odd_dir, tmp_path):
+    producing = replace(ingest.producer_settings(str(odd_dir), str(tmp_path)), rows_per_step=400)
+    producer = TradeProducer(spark, producing)
+    finish(producer.start())
+    assert len(list((tmp_path / "topic").glob("segment=*"))) > 1
+    half = producer.topic.read(spark).count() // 2 + 1
+    service = CandleService(spark, CandleSettings(producing.topic, "c", 60, str(tmp_path), rows_per_step=half))
+    finish(service.start())
+    assert_matches_sql(services.feed_to_indicators, service.indicators.rows().drop("yyyymm"), odd_dir)
+
+
+def test_an_unread_record_in_a_late_file_is_quarantined_and_a_redelivery_is_not(spark, tmp_path):
+    first, missed, third, fourth = topic_records(("A", 0, 1), ("A", 1, 2), ("A", 2, 3), ("A", 60, 4))
+    settings = CandleSettings(input_path(tmp_path, "trade_topic"), "c", 60, str(tmp_path), indicators=False)
+    for delivery in ([first, third], [first, missed, missed, third, fourth]):
+        deliver(tmp_path, "trade_topic", delivery)
+        service = CandleService(spark, settings)
+        finish(service.start())
+    assert tuples(service.warehouse.candles.read(), "open", "close", "num_trades") == [(1, 3, 2)]
+    assert tuples(service.quarantine.read(), "log_offset", "reason", "msg_value") == [(1, "out_of_order", missed[3])]
+
+
+def test_a_later_batch_of_many_short_series_reads_no_old_month(spark, tmp_path):
+    symbols, march = [f"S{number}" for number in range(1100)], 59 * 86400
+    past = [candle for symbol in symbols for candle in by_hand.series(range(10, 35), symbol, 3600)]
+    Warehouse(spark, str(tmp_path)).store_candles(frame(spark, CANDLE, past))
+    deliver(tmp_path, "trade_topic", topic_records(("OTHER", march, 1)))
+    services.indicator_service_1h(spark, str(tmp_path), str(tmp_path))
+    # Made-up damage, so that any read of January fails.
+    for path in data_files(tmp_path / "candles"):
+        path.write_bytes(b"unreadable")
+    trades = [(symbol, march + 3600 * hour, 35 + hour) for symbol in symbols for hour in range(3)]
+    deliver(tmp_path, "trade_topic", topic_records(*trades, first_offset=1))
+    rows = services.indicator_service_1h(spark, str(tmp_path), str(tmp_path))
+    assert tuples(rows, "symbol", "time", "sma_14") == [(symbol, at(march + 3600), 29.5) for symbol in sorted(symbols)]
+
+
+def test_candles_loaded_between_batches_count_for_later_indicators(spark, tmp_path):
+    deliver(tmp_path, "trade_topic", topic_records(("A", 25 * 3600, 35), ("A", 26 * 3600, 36)))
+    services.indicator_service_1h(spark, str(tmp_path), str(tmp_path))
+    Warehouse(spark, str(tmp_path)).store_candles(frame(spark, CANDLE, by_hand.series(range(10, 35), "A", 3600)))
+    deliver(tmp_path, "trade_topic", topic_records(("A", 27 * 3600, 37), first_offset=2))
+    assert tuples(services.indicator_service_1h(spark, str(tmp_path), str(tmp_path)), "sma_14") == [(29.5,)]
+
+
+def test_a_warm_start_after_a_backfill_replaces_the_rows_of_replaced_candles(spark, sample_dir, tmp_path):
+    warehouse.indicators_table_backfill(spark, str(sample_dir), str(tmp_path))
+    rows = services.indicator_service_warm_start(spark, str(sample_dir), str(tmp_path))
+    assert_matches_sql(services.indicator_service_warm_start, rows, sample_dir)
+
+
+def test_a_service_passes_through_stored_candles_over_several_batches(spark, odd_dir, tmp_path):
+    warehouse.candles_table_upsert(spark, str(odd_dir), str(tmp_path), loads=1)
+    for _ in deliveries(odd_dir, tmp_path / "in", services.indicator_service_1h, cuts=(0.01, 0.3)):
+        rows = services.indicator_service_1h(spark, str(tmp_path / "in"), str(tmp_path))
+    assert_matches_sql(services.indicator_service_warm_start, rows, odd_dir)
+
+
+def test_the_chain_keeps_trades_from_before_1970(spark, tmp_path):
+    items = [
+        {"symbol": "A/B", "price": minute + 1, "qty": 1, "timestamp": f"1969-12-31T23:{minute:02d}:30Z"}
+        for minute in range(40)
+    ]
+    deliver(tmp_path, "feed_messages", [(1, 1, at(0), json.dumps({"data": items}))])
+    deliver(tmp_path, "subscriptions", [(1, "A/B", at(0))])
+    rows = tuples(services.feed_to_indicators(spark, str(tmp_path)), "time", "sma_14")
+    assert rows == [(at(60 * minute - 3600), minute - 5.5) for minute in range(26, 39)]
+
+
+def test_the_index_of_seen_trades_holds_only_ids_and_their_first_places(spark, tmp_path):
+    item = {"symbol": "A/B", "price": 1, "qty": 1, "timestamp": "2025-01-01T00:00:00Z"}
+    items = [item, item, item | {"trade_id": 7}, item | {"trade_id": 7, "price": 2}]
+    deliver(tmp_path, "feed_messages", [(1, 1, at(0), json.dumps({"data": items}))])
+    assert tuples(ingest.feed_dedupe_stream(spark, str(tmp_path), str(tmp_path)), "item_index") == [(0,), (1,), (2,)]
+    [state] = spark.read.format("statestore").load(str(tmp_path / "loaders/unique_trades/checkpoint")).collect()
+    assert (tuple(state.key.id), len(state.value)) == (("A/B", 7), 1)
+
+
+@pytest.mark.parametrize("partitions", [None, 1])
+def test_a_resized_topic_has_every_record_once_and_each_key_in_one_partition(spark, odd_dir, tmp_path, partitions):
+    deliver(tmp_path, "subscriptions", [(1, product, at(0)) for product in "ABCAB"])
+    for _ in deliveries(odd_dir, tmp_path, ingest.topic_to_trades, cuts=[0.5]):
+        moved = ingest.topic_resize_stream(spark, str(tmp_path), str(tmp_path / "out"), partitions)
+    statement = "SELECT DISTINCT log_partition, log_offset, msg_key, msg_value FROM trade_topic"
+    assert_same_rows(moved.select(*LOG_PLACE, "msg_key", "msg_value"), run_sql(odd_dir, statement))
+    rows, count = records(moved.orderBy("log_offset", "log_partition")), partitions or 3
+    routes = {(row["msg_key"], row["new_partition"]) for row in rows if row["msg_key"] is not None}
+    assert len(routes) == len(dict(routes))
+    assert {(row["partition_count"], row["new_partition"]) for row in rows} == {(count, one) for one in range(count)}
+    for partition in range(count):
+        offsets = [row["new_offset"] for row in rows if row["new_partition"] == partition]
+        assert offsets == list(range(len(offsets)))
+
+
+def test_a_resized_topic_keeps_its_number_of_partitions(spark, empty_dir, tmp_path):
+    assert ingest.topic_resize_stream(spark, str(empty_dir), str(tmp_path)).isEmpty()
+    with pytest.raises(ValueError, match="begun with 1 partitions"):
+        TopicResizer(spark, ResizeSettings("source", f"{tmp_path}/resized_topic", f"{tmp_path}/resizer", 2))
 
 
 def test_a_folder_topic_takes_only_the_producer_that_began_it(spark, tmp_path):
@@ -184,18 +292,22 @@ def test_a_folder_topic_takes_only_the_producer_that_began_it(spark, tmp_path):
 def test_one_frame_stops_and_resumes_while_another_runs(spark, tmp_path):
     settings = CandleSettings(input_path(tmp_path, "trade_topic"), "test", 60, str(tmp_path / "out"), indicators=False)
     deliver(tmp_path, "trade_topic", topic_records(("A", 0, 1), ("A", 70, 2)))
-    queries = start_frames(spark, settings, [60, 3600], "0 seconds")
-    candles = Warehouse(spark, settings.warehouse).candles
+    frames = FrameServices(spark, settings)
+    landing, minutes, hours = frames.start([60, 3600], "0 seconds")
+    candles = frames.warehouse.candles
     try:
-        queries[60].processAllAvailable()
-        queries[60].stop()
+        landing.processAllAvailable()
+        minutes.processAllAvailable()
+        minutes.stop()
         deliver(tmp_path, "trade_topic", topic_records(("A", 80, 3), ("A", 3600, 4), first_offset=2))
-        queries[3600].processAllAvailable()
+        landing.processAllAvailable()
+        hours.processAllAvailable()
         assert tuples(candles.read(), "time_frame", "num_trades") == [(60, 1), (3600, 3)]
-        finish(CandleService(spark, settings).start())
-        assert queries[3600].isActive
+        finish(frames.start_frame(60))
+        assert hours.isActive
     finally:
-        queries[3600].stop()
+        landing.stop()
+        hours.stop()
     assert tuples(candles.read(), "time_frame", "num_trades") == [(60, 1), (60, 2), (3600, 3)]
 
 

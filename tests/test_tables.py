@@ -12,6 +12,7 @@ from tests.jobs import assert_matches_sql, job_name
 from tests.support import assert_same_rows, data_files, frame, run_sql, tuples
 from tickloom.plans import ingest, trading, warehouse, warehouse_sql
 from tickloom.schemas import CANDLE_INSERT, DAY
+from tickloom.sources.layouts import Parts
 from tickloom.sources.tables import Table, Written
 from tickloom.sources.warehouse import TABLES, Warehouse
 
@@ -61,6 +62,31 @@ def test_only_months_with_a_changed_row_are_rewritten(store, load):
     assert january and january < data_files(store.candles.folder.path)
 
 
+@pytest.mark.parametrize("time_frame", [60, 3600])
+def test_changing_one_row_leaves_most_files_of_its_month_untouched(spark, store, time_frame):
+    month = [series([1], f"S{number}", time_frame, start=day * DAY)[0] for number in range(30) for day in range(31)]
+    store.load_candles(frame(spark, CANDLE_INSERT, month))
+    before = data_files(store.candles.folder.path)
+    changed = frame(spark, CANDLE_INSERT, [month[0] | {"close": 2.0, "insert_seq": 1}])
+    assert store.load_candles(changed) == Written(replaced=1)
+    assert len(before - data_files(store.candles.folder.path)) == 1 <= len(before) / 4
+
+
+def test_a_warehouse_keeps_the_parts_that_it_was_created_with(spark, tmp_path):
+    Warehouse(spark, str(tmp_path), parts=Parts(days=1, buckets=64))
+    assert Warehouse(spark, str(tmp_path)).parts == Parts(days=1, buckets=64)
+    with pytest.raises(ValueError, match="was created with"):
+        Warehouse(spark, str(tmp_path), parts=Parts())
+
+
+def test_the_current_indicators_of_one_series_with_chosen_periods(spark, store):
+    store.load_candles(frame(spark, CANDLE_INSERT, series([500, 10, 40, 30, 32], "O'X", spread=0.0) + series([7] * 9)))
+    row = store.current_indicators("O'X", 60, periods=2, fast=2, slow=3)
+    macd = (32 * 2 / 3 + 30 * 2 / 9 + 40 * 2 / 27) - (32 / 2 + 30 / 4 + 40 / 8)
+    assert row[5:] == pytest.approx((5, 14, 100 * 32 / 42, 31, 32 * 2 / 3 + 30 * 2 / 9, macd))
+    assert store.current_indicators("o'x", 60) == ("o'x", 60, 14, 12, 26, 0, *[None] * 5)
+
+
 def test_a_computed_candle_outlasts_old_inserts_but_not_newer_ones(store, load):
     store.load_candles(load((JANUARY, 1, 5)))
     store.store_candles(load((JANUARY, 2, None)), DAY)
@@ -99,7 +125,7 @@ def test_a_rewrite_that_dies_between_dropping_and_replacing_a_month_is_finished_
 def test_the_uncommitted_files_of_a_killed_write_stay_out_of_the_table(store, load):
     store.load_candles(load((JANUARY, 1, 1)))
     [written] = data_files(store.candles.folder.path)
-    root = written.parents[2]
+    root = written.parents[3]
     leftover = root / "_temporary/0/task_20250101_0001_m_000000" / written.parent.relative_to(root)
     leftover.mkdir(parents=True)
     shutil.copy(written, leftover / "part-00000-killed.parquet")
@@ -111,7 +137,7 @@ def test_compaction_merges_small_files_and_keeps_the_rows(store, load):
     for day in range(3):
         store.load_candles(load((day * DAY, day, day)))
     store.load_candles(load((FEBRUARY, 9, 9)))
-    assert store.candles.compact() == ["time_frame=86400/yyyymm=197001"]
+    assert [name.rpartition("/")[0] for name in store.candles.compact()] == ["time_frame=86400/yyyymm=197001"]
     assert closes(store) == [0, 1, 2, 9]
     assert len(data_files(store.candles.folder.path)) == 2
     assert store.candles.compact() == store.indicators.compact() == store.candles.slice(60).compact() == []
@@ -159,7 +185,7 @@ def test_every_file_is_in_a_month_and_sorted(spark, sample_dir, tmp_path):
         assert files
         for path in files:
             keys = pq.ParquetFile(path).read(orders[name])
-            assert path.parent.name.startswith("yyyymm=")
+            assert path.parents[name in ("candles", "indicators")].name.startswith("yyyymm=")
             assert keys == keys.sort_by([(column, "ascending") for column in orders[name]])
 
 
@@ -171,6 +197,8 @@ def test_every_file_is_in_a_month_and_sorted(spark, sample_dir, tmp_path):
         ingest.trades_validation,
         ingest.trades_to_topic,
         trading.positions_from_executions,
+        trading.realized_gains_by_lot,
+        trading.strategy_backtest,
         warehouse.warehouse_bootstrap,
         warehouse.candles_table_upsert,
         warehouse.candles_backfill_merge,

@@ -13,20 +13,20 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from tickloom.functions import formulas
-from tickloom.operators.candles import one_series
-from tickloom.operators.indicators import latest_indicators
-from tickloom.operators.strategy import Strategy, generate_signals
-from tickloom.operators.time_blocks import with_measured_cuts
+from tickloom.operators.strategy import Strategy
 from tickloom.operators.versions import current_positions
 from tickloom.plans import archive, candles, indicators, ingest, models, services, trading, warehouse
 from tickloom.session import build_session
-from tickloom.settings import CandleSettings, ProducerSettings, load_settings
+from tickloom.settings import CandleSettings, ProducerSettings, ResizeSettings, load_settings
 from tickloom.sources.folders import Folder
+from tickloom.sources.layouts import Parts
 from tickloom.sources.warehouse import Warehouse
-from tickloom.streaming.candle_service import start_frames
 from tickloom.streaming.chain import run_chain
+from tickloom.streaming.frames import start_services
 from tickloom.streaming.producer import TradeProducer
+from tickloom.streaming.resizer import TopicResizer
 from tickloom.streaming.runner import finish
+from tickloom.streaming.signal_service import run_strategy, written_at
 
 
 def find_jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -55,11 +55,11 @@ def _settings(args: argparse.Namespace) -> dict[str, object]:
     return (json.loads(args.file.read_text()) if args.file else {}) | dict(args.settings)
 
 
-def _candle_settings(values: dict[str, object]) -> tuple[CandleSettings, list[int]]:
+def _candle_settings(values: dict[str, object]) -> tuple[CandleSettings, list[int] | None]:
     """The settings of a set of services, whose ``window_seconds`` may be one length or a list."""
     given = values.get("window_seconds")
     if not isinstance(given, list) or not given:
-        return load_settings(CandleSettings, values), [given]
+        return load_settings(CandleSettings, values), None
     each = [load_settings(CandleSettings, values | {"window_seconds": seconds}) for seconds in given]
     return each[0], given
 
@@ -80,7 +80,13 @@ def _producer(args: argparse.Namespace) -> None:
 def _candles(args: argparse.Namespace) -> None:
     """Fold a topic into candles and indicators, with one service per window length."""
     settings, time_frames = _candle_settings(_settings(args))
-    finish(*start_frames(build_session(), settings, time_frames, args.interval).values())
+    finish(*start_services(build_session(), settings, time_frames, args.interval))
+
+
+def _resize(args: argparse.Namespace) -> None:
+    """Move a topic into one with another number of partitions."""
+    settings = load_settings(ResizeSettings, _settings(args))
+    finish(TopicResizer(build_session(), settings).start(args.interval))
 
 
 def _chain(args: argparse.Namespace) -> None:
@@ -97,8 +103,8 @@ def _strategy(args: argparse.Namespace) -> None:
     strategy = load_settings(Strategy, _settings(args))
     opened = _existing_warehouse(args.warehouse)
     positions = current_positions(opened.positions_daily.read())
-    stored = with_measured_cuts(opened.candles.slice(strategy.time_frame).read())
-    opened.store_signals(generate_signals(stored, positions, strategy))
+    if (stored := opened.candles.slice(strategy.time_frame)).partitions():
+        run_strategy(opened, stored.read(), written_at(), positions, strategy)
     opened.summary(["signals"]).show()
 
 
@@ -124,15 +130,13 @@ def _run(args: argparse.Namespace) -> None:
 
 def _indicators(args: argparse.Namespace) -> None:
     """Show the current indicators of one series in a warehouse."""
-    wanted = {kind.__name__: kind(args.periods) for kind in (formulas.atr, formulas.rsi, formulas.sma, formulas.ema)}
-    wanted["macd"] = formulas.macd(args.fast, args.slow)
-    stored = _existing_warehouse(args.warehouse).candles.read()
-    latest_indicators(one_series(stored, args.symbol, args.time_frame), wanted).show(truncate=False)
+    request = args.symbol, args.time_frame, args.periods, args.fast, args.slow
+    print(json.dumps(_existing_warehouse(args.warehouse).current_indicators(*request).asDict()))
 
 
 def _warehouse(args: argparse.Namespace) -> None:
     """Create a warehouse if it is absent, maintain it and show what it holds."""
-    opened = Warehouse(build_session(), args.warehouse)
+    opened = Warehouse(build_session(), args.warehouse, parts=args.parts and Parts(*args.parts))
     if args.repair_daily_frame:
         opened.repair_daily_frame()
     if args.backfill_indicators:
@@ -158,6 +162,7 @@ def _parser() -> argparse.ArgumentParser:
         command(_producer, ProducerSettings),
         command(_candles, CandleSettings),
         command(_chain, ProducerSettings, CandleSettings),
+        command(_resize, ResizeSettings),
     ]
     for stream in streams:
         stream.add_argument("--interval", help='keep running, e.g. "10 seconds"; by default stop when caught up')
@@ -183,6 +188,7 @@ def _parser() -> argparse.ArgumentParser:
 
     upkeep = command(_warehouse)
     upkeep.add_argument("warehouse")
+    upkeep.add_argument("--parts", nargs=2, type=int, metavar=("DAYS", "BUCKETS"), help="how to divide new months")
     upkeep.add_argument("--repair-daily-frame", action="store_true", help="relabel daily candles cut to 16 bits")
     upkeep.add_argument("--backfill-indicators", action="store_true", help="add missing indicator rows")
     upkeep.add_argument("--compact", action="store_true", help="merge small files; stop the services first")

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tickloom.schemas import DAY
 
-# The last millisecond of the year 9999.
-LAST_EPOCH_MS = 253_402_300_799_999
+# The first millisecond of the year 1 and the last of the year 9999.
+FIRST_EPOCH_MS, LAST_EPOCH_MS = -62_135_596_800_000, 253_402_300_799_999
 
 _UTC_INSTANT = r"\A(?!0000)\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d+)?Z\z"
 

@@ -28,9 +28,9 @@ PERIODS, FAST_PERIODS, SLOW_PERIODS = 14, 12, 26
 FULL_HISTORY = SLOW_PERIODS + 1
 
 
-def candle_moves() -> dict[str, Column]:
+def candle_moves(value: Callable[[str], Column] = F.col) -> dict[str, Column]:
     """True range, gain and loss of a candle against ``prev_close``; null where there is none."""
-    high, low, close, previous = (F.col(name) for name in ("high", "low", "close", "prev_close"))
+    high, low, close, previous = map(value, ("high", "low", "close", "prev_close"))
     moves = {
         "true_range": F.greatest(high - low, F.abs(high - previous), F.abs(low - previous)),
         "gain": F.greatest(close - previous, F.lit(0.0)),
@@ -78,10 +78,34 @@ class Recent:
         """The weighted sum of the last closes, with weights given oldest first."""
         name = f"_closes_{len(weights)}"
         self.aggregates[name] = F.collect_list("close").over(self._window.rowsBetween(1 - len(weights), 0))
-        total = F.expr(_sum_sql([f"get({name}, {at}) * {weight!r}D" for at, weight in enumerate(weights)]))
-        # A written-out sum is compiled, where a fold over the array would be interpreted. The one short lambda
-        # keeps it out of whole-stage code generation, whose single method would grow too long for the JIT.
-        return F.when(F.exists(name, lambda close: close != 0), total).otherwise(0.0)
+        return _weighted_sum(name, weights)
+
+
+class RecentInArrays:
+    """``Recent`` for a row that holds its newest ``count`` candles, oldest first, in arrays of each price."""
+
+    def __init__(self, count: int):
+        self._count = count
+
+    def mean(self, column: str, count: int) -> Column:
+        """The mean of the last ``count`` values."""
+
+        def add(total: Column, at: Column) -> Column:
+            prices = {name: F.get(name, at) for name in ("high", "low", "close")} | {"prev_close": F.get("close", at - 1)}
+            return total + (prices | candle_moves(prices.get))[column]
+
+        return F.aggregate(F.sequence(F.lit(self._count - count), F.lit(self._count - 1)), F.lit(0.0), add) / count
+
+    def weighted_close(self, weights: Sequence[float]) -> Column:
+        """The weighted sum of the last closes, with weights given oldest first."""
+        return _weighted_sum("close", weights, first=self._count - len(weights))
+
+
+def _weighted_sum(array: str, weights: Sequence[float], first: int = 0) -> Column:
+    total = F.expr(_sum_sql([f"get({array}, {at}) * {weight!r}D" for at, weight in enumerate(weights, first)]))
+    # A written-out sum is compiled, where a fold over the array would be interpreted. The one short lambda
+    # keeps it out of whole-stage code generation, whose single method would grow too long for the JIT.
+    return F.when(F.exists(array, lambda close: close != 0), total).otherwise(0.0)
 
 
 def _sum_sql(terms: Sequence[str]) -> str:
@@ -95,7 +119,7 @@ class Formula:
     """A value that exists from a series' ``first_candle`` on, and reads no more candles than that."""
 
     first_candle: int
-    value: Callable[[Recent], Column]
+    value: Callable[[Recent | RecentInArrays], Column]
     keep_zero: bool = True
 
 

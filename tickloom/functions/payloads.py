@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _PADDED_BRACES = r"(?s)\A[ \t\r\n]*\{.*\}[ \t\r\n]*\z"
 _NUMBER = r"\A-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?\z"
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1)}
 
 
 def evaluated_once(**columns: Column) -> Column:
@@ -38,9 +40,31 @@ def sole_struct(structs: Column) -> Column:
     return F.when(F.array_size(structs) == 1, F.get(structs, 0))
 
 
-def parse_document(text: Column) -> Column:
-    """``text`` as a variant for ``is_object`` and ``field``. Unlike a struct it survives mistyped array elements."""
-    return F.try_parse_json(_bracketed(text))
+def parse_document(text: Column, fields: Sequence[str], array: str, item_fields: Sequence[str]) -> Column:
+    """``text`` as a variant for ``is_object`` and ``field``. Unlike a struct it survives mistyped array elements.
+
+    The variant parser refuses valid JSON that repeats a key or is very large. Such text is read again, for just the
+    named ``fields`` and the ``item_fields`` of the objects in ``array``. Of a repeated key the last value counts.
+    """
+    return F.coalesce(F.try_parse_json(_bracketed(text)), _reread(text, fields, array, item_fields))
+
+
+def _reread(text: Column, fields: Sequence[str], array: str, item_fields: Sequence[str]) -> Column:
+    def variants(names: Sequence[str]) -> str:
+        return ", ".join(f"{name}: variant" for name in names)
+
+    def item(source: Column, outline: Column) -> Column:
+        return F.when(outline.startswith("{"), F.get(parse_structs(source, variants(item_fields)), 0))
+
+    def document(whole: Column, outline: Column) -> Column:
+        elements = (F.from_json(one[array], "array<string>", _STRICT) for one in (whole, outline))
+        return whole.withField(array, F.zip_with(*elements, item))
+
+    # The array and its elements are read as text. An outline with the strings emptied tells them from strings that
+    # merely spell an array or an object.
+    emptied = F.regexp_replace(text, rf'"(?:({array})|(?:[^"\\]++|\\.)*+)"', '"$1"')
+    wholes = parse_structs(text, f"{variants(fields)}, {array}: string")
+    return F.to_variant_object(F.zip_with(wholes, parse_structs(emptied, f"{array}: string"), document))
 
 
 def is_object(document: Column) -> Column:

@@ -1,26 +1,26 @@
 """Buy signals on drops from an anchor that follows new highs and resets at every signal.
 
-Each step depends on the one before, but a series need not be walked in one piece. Whatever anchor enters a
-block, it stays until the first close that moves it, and from there the walk no longer depends on it. That close
-must be a new high or low of the block, so a block is summarised by how the walk ends from each of those.
+Each step depends on the one before, but a series need not be walked in one piece. Whatever anchor enters a block,
+after the block's first close it lies within one drop of that close. It stays until the first close that moves it, and
+from there the walk no longer depends on it. That close must be one of the block's new highs or lows within this
+narrow band, or the first beyond it, so a block is summarised by how the walk ends from each of those few.
+
+Within a batch of blocks, every close's next move is found at once by a binary search over range extremes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType
 
 from tickloom.functions.clock import candle_end
-from tickloom.operators.indicators import BY_TIME
-from tickloom.operators.ordered import BLOCK, Ordered, ship_with_tasks
+from tickloom.operators.ordered import BLOCK, Ordered
 from tickloom.operators.time_blocks import WINDOWS_PER_BLOCK, with_time_blocks
 from tickloom.schemas import DOUBLE, LONG, SERIES, record
+from tickloom.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -29,76 +29,118 @@ _FINDING = record(anchor_px=DOUBLE, signal_number=LONG)
 _WALK = record(anchor=DOUBLE, signals=LONG)
 _ENDINGS = ArrayType(record(_WALK, start=DOUBLE))
 
-# On a slow, steady fall no two walks meet, and the work per row grows with the block's length.
-_RUN_ROWS = 512
-
-
-def _moves(closes: Sequence[float], places: range, anchor: float, drop_pct: float) -> Iterator[tuple[int, float]]:
-    """The place of each close that becomes the anchor, with the anchor that it replaces."""
-    for at in places:
-        if closes[at] >= anchor or round(100 * (anchor - closes[at]) / anchor, 6) >= drop_pct:
-            yield at, anchor
-            anchor = closes[at]
-
-
-def _endings(prices: np.ndarray, drop_pct: float) -> list[dict]:
-    """For each new high or low of a block: the final anchor and the signals of the walk that starts there."""
-    closes = prices.tolist()
-    breaks_out = (prices[1:] > np.maximum.accumulate(prices)[:-1]) | (prices[1:] < np.minimum.accumulate(prices)[:-1])
-    solved: dict[int, tuple[float, int]] = {}
-    endings = []
-    for start in [0, *(np.flatnonzero(breaks_out) + 1).tolist()]:
-        # Walks soon run into each other, so each is followed only up to a place that is already solved.
-        path = [start]
-        for at, _ in _moves(closes, range(start + 1, len(closes)), closes[start], drop_pct):
-            path.append(at)
-            if at in solved:
-                break
-        anchor, signals = solved.setdefault(path[-1], (closes[path[-1]], 0))
-        for later, earlier in zip(path[::-1], path[-2::-1]):
-            signals += closes[later] < closes[earlier]
-            solved[earlier] = anchor, signals
-        endings.append({"anchor": anchor, "signals": signals, "start": closes[start]})
-    return endings
+
+def _drops(anchor: np.ndarray, close: np.ndarray, drop_pct: float) -> np.ndarray:
+    with np.errstate(over="ignore", divide="ignore"):
+        return np.round(100 * (anchor - close) / anchor, 6) >= drop_pct
+
+
+class _Walks:
+    """The walks through a batch of blocks. ``onward`` is the row that moves an anchor set at each row, or that row."""
+
+    def __init__(self, table: pa.Table, blocks: list[range], drop_pct: float):
+        sizes = np.array([len(block) for block in blocks])
+        self.closes, self._drop_pct = table["close"].to_numpy(), drop_pct
+        self.ends, self.block = np.cumsum(sizes), np.repeat(np.arange(len(blocks)), sizes)
+        self.starts, self.rows = self.ends - sizes, np.arange(len(self.closes))
+        # Level k holds the highest and the lowest of the 2 ** k closes from each row on.
+        self._extremes = [(self.closes, self.closes)]
+        for level in range(int(sizes.max()).bit_length() - 1):
+            (highs, lows), step = self._extremes[-1], 1 << level
+            self._extremes.append((np.maximum(highs[:-step], highs[step:]), np.minimum(lows[:-step], lows[step:])))
+        moves = self.first_move(self.closes, self.rows + 1, self.ends[self.block])
+        self.onward = np.where(moves < self.ends[self.block], moves, self.rows)
+
+    def first_move(self, anchors: np.ndarray, at: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """For each anchor, the first row from ``at`` on whose close replaces it, or else its end."""
+        for level, (highs, lows) in reversed(list(enumerate(self._extremes))):
+            inside = np.minimum(at, len(highs) - 1)
+            calm = (highs[inside] < anchors) & ~_drops(anchors, lows[inside], self._drop_pct)
+            at = np.where(calm & (at + (1 << level) <= ends), at + (1 << level), at)
+        return at
+
+    def endings(self) -> tuple[np.ndarray, np.ndarray]:
+        """For a walk that starts at each row, its block's final anchor and the signals on the way."""
+        last, signals = self.onward, (self.closes[self.onward] < self.closes).astype(np.int64)
+        for _ in self._extremes:
+            last, signals = last[last], signals + signals[last]
+        return self.closes[last], signals
+
+    def visited(self, firsts: np.ndarray) -> np.ndarray:
+        """The rows that set an anchor on the walks from these rows."""
+        on_walk, leap = np.isin(self.rows, firsts), self.onward
+        for _ in self._extremes:
+            on_walk[leap[on_walk]] = True
+            leap = leap[leap]
+        return np.flatnonzero(on_walk)
+
+    def possible_first_moves(self) -> np.ndarray:
+        """The rows that can be the first of their block to move an anchor from outside."""
+        rank, apart = np.unique(self.closes, return_inverse=True)[1], self.block * 2 * len(self.rows)
+        new_high, new_low = (np.diff(np.maximum.accumulate(apart + side), prepend=-np.inf) > 0 for side in (rank, -rank))
+        opening = self.closes[self.starts][self.block]
+        # Twice the drop, so that rounding cannot matter.
+        beyond = _drops(np.maximum(opening, self.closes), np.minimum(opening, self.closes), 2 * self._drop_pct)
+        earlier_beyond = np.cumsum(beyond) - beyond
+        return np.flatnonzero((new_high | new_low) & (earlier_beyond == earlier_beyond[self.starts][self.block]))
+
+
+def _summaries(table: pa.Table, blocks: list[range], drop_pct: float) -> pa.Array:
+    """For each block, how the walk ends from each close that can be its first move."""
+    walks = _Walks(table, blocks, drop_pct)
+    rows = walks.possible_first_moves()
+    anchors, signals = (values[rows] for values in walks.endings())
+    block, start = walks.block[rows], walks.closes[rows]
+    side = np.sign(start - walks.closes[walks.starts][block])
+    # Of successive highs, or lows, with the same ending, the last moves every anchor that the others would.
+    needed = np.append(np.any([np.diff(values) != 0 for values in (block, side, anchors, signals)], axis=0), True)
+    endings = pa.StructArray.from_arrays([anchors, signals, start], ["anchor", "signals", "start"]).filter(needed)
+    return pa.ListArray.from_arrays(np.searchsorted(block[needed], np.arange(len(blocks) + 1)), endings)
+
+
+def _signals(table: pa.Table, blocks: list[range], drop_pct: float) -> pa.Table:
+    """The rows that signal, given the state ``before`` each block, with the anchor they replace and their number."""
+    walks = _Walks(table, blocks, drop_pct)
+    entering, counted = (values.to_numpy() for values in table["before"].take(walks.starts).flatten())
+    firsts = walks.first_move(entering, walks.starts, walks.ends)
+    rows = walks.visited(firsts[firsts < walks.ends])
+    block = walks.block[rows]
+    replaced = np.where(rows == firsts[block], entering[block], np.roll(walks.closes[rows], 1))
+    fell = walks.closes[rows] < replaced
+    block = block[fell]
+    numbers = counted[block] + np.arange(len(block)) - np.searchsorted(block, block) + 1
+    return table.take(rows[fell]).append_column("anchor_px", [replaced[fell]]).append_column("signal_number", [numbers])
 
 
 def anchor_drops(candles: DataFrame, drop_pct: float = 3.0, windows_per_block: int = WINDOWS_PER_BLOCK) -> DataFrame:
     """A signal at the end of each candle that closes ``drop_pct`` percent or more below its series' anchor."""
     if not drop_pct > 0:
         raise ValueError(f"drop_pct must be positive, not {drop_pct}")
-    block_key, endings_type = _BY_END.block_key, to_arrow_type(_ENDINGS)
-    priced = BY_TIME.in_runs(with_time_blocks(candles.where(F.col("close") > 0), windows_per_block), _RUN_ROWS)
+    block_key = _BY_END.block_key
+    priced = with_time_blocks(candles.where(F.col("close") > 0), windows_per_block)
     blocks = priced.select(*block_key, F.unix_micros(candle_end()).alias("end_us"), "close")
-    signal = blocks.drop(BLOCK).schema
+    signal = record(blocks.drop(BLOCK).schema, _FINDING)
 
     def summarize(table: pa.Table, spans: list[range]) -> pa.Table:
-        closes = table["close"].to_numpy()
-        endings = pa.array([_endings(closes[span.start : span.stop], drop_pct) for span in spans], endings_type)
-        return table.select(block_key).take([span.start for span in spans]).append_column("endings", endings)
+        keys = table.select(block_key).take([span.start for span in spans])
+        return keys.append_column("endings", _summaries(table, spans, drop_pct))
 
     def pass_block(walk: dict, block: dict) -> dict:
-        extremes = [ending["start"] for ending in block["endings"]]
-        for at, anchor in _moves(extremes, range(len(extremes)), walk["anchor"], drop_pct):
-            ending = block["endings"][at]
-            signals = walk["signals"] + (ending["start"] < anchor) + ending["signals"]
-            return {"anchor": ending["anchor"], "signals": signals}
-        return walk
+        starts = np.array([ending["start"] for ending in block["endings"]])
+        moves = (starts >= walk["anchor"]) | _drops(walk["anchor"], starts, drop_pct)
+        if not moves.any():
+            return walk
+        ending = block["endings"][moves.argmax()]
+        signals = walk["signals"] + (ending["start"] < walk["anchor"]) + ending["signals"]
+        return {"anchor": ending["anchor"], "signals": signals}
 
     def find_signals(table: pa.Table, spans: list[range]) -> pa.Table:
-        closes, rows, anchors, numbers = table["close"].to_numpy().tolist(), [], [], []
-        for span, walk in zip(spans, table["before"].take([span.start for span in spans]).to_pylist()):
-            drops = {at: anchor for at, anchor in _moves(closes, span, walk["anchor"], drop_pct) if closes[at] < anchor}
-            rows += drops.keys()
-            anchors += drops.values()
-            numbers += range(walk["signals"] + 1, walk["signals"] + 1 + len(drops))
-        found = table.select(signal.names).take(pa.array(rows, pa.int64()))
-        found = found.append_column("anchor_px", pa.array(anchors, pa.float64()))
-        return found.append_column("signal_number", pa.array(numbers, pa.int64()))
+        return _signals(table, spans, drop_pct).select(signal.names)
 
     summaries = _BY_END.map_blocks(blocks, summarize, record(blocks.select(*block_key).schema, endings=_ENDINGS))
     # Every close is above an anchor of 0, so a series' first close becomes its first anchor.
     starts = _BY_END.fold_blocks(summaries, pass_block, {"anchor": 0.0, "signals": 0}, _WALK).drop("after")
-    signals = _BY_END.map_blocks(_BY_END.join_blocks(blocks, starts), find_signals, record(signal, _FINDING))
+    signals = _BY_END.map_blocks(_BY_END.join_blocks(blocks, starts), find_signals, signal)
     anchor = F.col("anchor_px")
     return signals.select(
         *SERIES,

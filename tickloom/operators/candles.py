@@ -20,6 +20,8 @@ from tickloom.operators.trades import valid_deliveries
 from tickloom.schemas import CANDLE, CANDLE_KEY, SERIES
 from tickloom.session import materialized
 
+_LANES = 1024
+
 
 def each_frame(time_frames: Sequence[int]) -> Column:
     """A ``time_frame`` column that repeats every row once per window length."""
@@ -124,12 +126,16 @@ def mark_closed(
 def open_candles(archive: DataFrame, time_frames: Sequence[int]) -> DataFrame:
     """Per product and frame, the candle of the window that holds the product's newest trade.
 
-    The clocks are measured first. If they are small enough to broadcast, older trades are never shuffled.
+    A product's trades are dealt into lanes by their arrival number, and its clock is copied to the lanes that have
+    a recent trade. If those are few enough to broadcast, older trades are never shuffled; if not, the lanes spread
+    a busy product over many tasks.
     """
-    deliveries = valid_deliveries(archive)
-    clocks = materialized(product_clocks(deliveries), "clocks").withColumnRenamed("symbol", "product_id")
-    age_ms = F.col("clock_ms") - F.col("timestamp_ms")
-    recent = deliveries.join(clocks, "product_id").where(age_ms < to_ms(max(time_frames))).distinct()
+    deliveries = valid_deliveries(archive).withColumn("lane", F.pmod(F.hash("arrival_seq"), F.lit(_LANES)))
+    is_recent = F.col("clock_ms") - F.col("timestamp_ms") < to_ms(max(time_frames))
+    newest = deliveries.groupBy("product_id", "lane").agg(F.max("timestamp_ms").alias("timestamp_ms"))
+    lanes = newest.withColumn("clock_ms", F.max("timestamp_ms").over(Window.partitionBy("product_id")))
+    clocks = materialized(lanes.where(is_recent).drop("timestamp_ms"), "clocks")
+    recent = deliveries.join(clocks, ["product_id", "lane"]).where(is_recent).distinct()
     framed = as_fragments(recent, "clock_ms").select("*", each_frame(time_frames))
     in_newest_window = F.col("newest_ms") >= window_start_ms(F.col("clock_ms"), F.col("time_frame"))
     return merge_fragments(framed.where(in_newest_window)).select(*CANDLE.names)

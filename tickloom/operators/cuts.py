@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import accumulate
@@ -25,10 +26,11 @@ def block_count(spark: SparkSession) -> int:
 
 @dataclass(frozen=True)
 class Cuts:
-    """The values of a column at which blocks begin."""
+    """The values of a column at which blocks begin, and the ``crowded`` ones that fill a block or more alone."""
 
     column: str
     borders: Sequence[float]
+    crowded: Sequence[float] = ()
 
     @classmethod
     def measure(cls, rows: DataFrame, column: str, blocks: int | None = None, uncut_up_to: int = 0) -> Cuts:
@@ -43,7 +45,15 @@ class Cuts:
         probes = rows.select(column).sample(min(1.0, _PROBES_PER_BLOCK * blocks / count), seed=0)
         shares = F.expr(f"array({', '.join(f'{step / blocks}D' for step in range(1, blocks))})")
         [(borders,)] = probes.agg(F.percentile_approx(F.col(column).cast("double"), shares, 16 * blocks)).collect()
-        return cls(column, sorted(set(borders or [])))
+        counts = Counter(borders or [])
+        return cls(column, sorted(counts), [border for border, count in counts.items() if count > 1])
+
+    def thin_out(self, rows: DataFrame) -> DataFrame:
+        """Collapse the copies among the rows of crowded values, so that no block has to take them all."""
+        if not self.crowded:
+            return rows
+        is_crowded = F.col(self.column).cast("double").isin(self.crowded).eqNullSafe(True)
+        return rows.where(~is_crowded).union(rows.where(is_crowded).distinct())
 
     def assign(self, rows: DataFrame, name: str = BLOCK) -> DataFrame:
         """Add the block of each row. A border begins a block."""

@@ -26,7 +26,8 @@ from tickloom.schemas import FEED_PLACE, TRADE
 WHOLE_MESSAGE = -1
 
 # Numbers are read as text because they may be quoted.
-_ITEM = "struct<symbol: binary, price: string, qty: string, timestamp: string, trade_id: variant>"
+_ITEM_FIELDS = {"symbol": "binary", "price": "string", "qty": "string", "timestamp": "string", "trade_id": "variant"}
+_ITEM = f"struct<{', '.join(f'{name}: {kind}' for name, kind in _ITEM_FIELDS.items())}>"
 
 
 def mentions_heartbeat() -> Column:
@@ -37,7 +38,8 @@ def mentions_heartbeat() -> Column:
 def with_envelope(messages: DataFrame, item_type: str) -> DataFrame:
     """Add ``is_object``, ``channel``, ``is_snapshot`` and ``data``, an array of ``item_type`` or else null."""
     document = F.col("_document")
-    return messages.select("*", evaluated_once(_document=parse_document(F.col("payload")))).select(
+    parsed = parse_document(F.col("payload"), ["channel", "type"], "data", list(_ITEM_FIELDS))
+    return messages.select("*", evaluated_once(_document=parsed)).select(
         *messages.columns,
         is_object(document).alias("is_object"),
         field(document, "channel", "string").alias("channel"),
@@ -92,24 +94,34 @@ def live_trades(decoded: DataFrame) -> DataFrame:
     return accepted(decoded).where(~F.col("is_snapshot"))
 
 
-def subscribed(trades: DataFrame, products: Sequence[str] | DataFrame) -> DataFrame:
-    """The trades of listed products: one list for all, or a table of ``producer_id`` and ``product_id``."""
+def mark_subscribed(trades: DataFrame, products: Sequence[str] | DataFrame) -> DataFrame:
+    """Add ``is_subscribed``, by one list of products for all, or by a table of ``producer_id`` and ``product_id``."""
     if isinstance(products, DataFrame):
         pair = ["producer_id", "product_id"]
-        return trades.join(products.select(*pair).distinct(), pair, "left_semi")
-    return trades.where(F.col("product_id").isin(*products))
+        listed = products.select(*pair, F.lit(True).alias("is_subscribed")).distinct()
+        return trades.join(listed, pair, "left").fillna({"is_subscribed": False})
+    return trades.withColumn("is_subscribed", F.col("product_id").isin(*products))
 
 
-def first_sightings(trades: DataFrame, *totals: Column) -> DataFrame:
-    """Of the feed's trades with the same product and ``trade_id``, the one that arrived first.
+def subscribed(trades: DataFrame, products: Sequence[str] | DataFrame) -> DataFrame:
+    """The trades of listed products."""
+    return mark_subscribed(trades, products).where("is_subscribed").drop("is_subscribed")
 
-    A trade without an id is told apart by its place in the feed, so all of those stay. ``totals`` are further
-    aggregates over all sightings of a trade.
-    """
-    columns = [*FEED_PLACE, "quantity", "price", "timestamp_ms"]
-    return (
-        trades.withColumn("place", pair_order(*FEED_PLACE))
-        .groupBy("product_id", "trade_id", F.when(F.col("trade_id").isNull(), F.col("place")).alias("stand_in"))
-        .agg(*[F.min_by(name, "place").alias(name) for name in columns], *totals)
-        .drop("stand_in")
-    )
+
+def feed_order() -> Column:
+    """A trade's place in the feed, as one number."""
+    return pair_order(*FEED_PLACE)
+
+
+def trade_identity() -> Column:
+    """What a trade has in common with its resends. It is null without a ``trade_id``, and such a trade has none."""
+    return F.when(F.col("trade_id").isNotNull(), F.struct("product_id", "trade_id"))
+
+
+def mark_resends(trades: DataFrame) -> DataFrame:
+    """Add ``is_resend``: whether a trade with the same identity arrived earlier."""
+    identified = trades.where(F.col("trade_id").isNotNull()).groupBy("product_id", "trade_id")
+    firsts = identified.agg(F.min(feed_order()).alias("first_place")).select("first_place")
+    is_resend = F.col("trade_id").isNotNull() & F.col("first_place").isNull()
+    paired = trades.join(firsts, feed_order() == F.col("first_place"), "left")
+    return paired.withColumn("is_resend", is_resend).drop("first_place")

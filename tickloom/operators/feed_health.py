@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.checks import first_label
 from tickloom.functions.clock import date_of, floor_div, window_start
-from tickloom.operators.feed import first_sightings, mentions_heartbeat, with_envelope
+from tickloom.operators.cuts import Cuts
+from tickloom.operators.feed import mark_resends, mentions_heartbeat, with_envelope
+from tickloom.operators.lateness import is_in_closed_window, is_late, with_clock
 from tickloom.operators.ordered import BLOCK, Ordered
 from tickloom.operators.trades import accepted, message_key, parse_values
 from tickloom.schemas import HOUR, LOG_PLACE
@@ -88,16 +90,27 @@ def trade_id_gaps(trades: DataFrame, ids_per_block: int = 65536) -> DataFrame:
 
 
 def resend_impact(trades: DataFrame, time_frame: int) -> DataFrame:
-    """The windows whose volume is inflated by resent trades, which count at the time of their first sighting."""
-    seen = first_sightings(trades, F.count("*").alias("sightings"), F.sum("quantity").alias("counted_quantity"))
+    """The closed candles that count a resent trade. A resend that comes after its window has closed does no harm.
+
+    Of the ``published_volume`` stamped in the window, ``counted_volume`` came in time and is the candle's, and
+    ``unique_volume`` is what the candle would show without resends. ``trades`` is read several times.
+    """
+    clocked = with_clock(mark_resends(trades), Cuts.measure(trades, "message_seq"), "item_index")
+    counted, resent, quantity = ~is_late(time_frame), F.col("is_resend"), F.col("quantity")
     time = window_start(F.col("timestamp_ms"), time_frame)
-    windows = seen.groupBy(F.col("product_id").alias("symbol"), time.alias("time")).agg(
-        F.count("*").alias("unique_trades"),
-        F.sum(F.col("sightings") - 1).alias("resent_trades"),
-        F.sum("quantity").alias("unique_volume"),
-        F.sum("counted_quantity").alias("published_volume"),
+    return (
+        clocked.where(is_in_closed_window(time_frame))
+        .groupBy(F.col("product_id").alias("symbol"), time.alias("time"))
+        .agg(
+            F.count_if(counted & ~resent).alias("unique_trades"),
+            F.count_if(counted & resent).alias("resent_trades"),
+            F.count_if(~counted & resent).alias("dropped_resends"),
+            F.sum(F.when(counted & ~resent, quantity).otherwise(0.0)).alias("unique_volume"),
+            F.sum(F.when(counted, quantity)).alias("counted_volume"),
+            F.sum(quantity).alias("published_volume"),
+        )
+        .where(F.col("resent_trades") > 0)
     )
-    return windows.where(F.col("resent_trades") > 0)
 
 
 def key_audit(records: DataFrame) -> DataFrame:

@@ -2,21 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.checks import is_finite
 from tickloom.functions.clock import date_of, midnight
 from tickloom.operators.asof import asof_join, with_last_trade
 from tickloom.operators.cuts import Cuts
-from tickloom.operators.ordered import BLOCK, Ordered
+from tickloom.operators.ordered import BLOCK, STEP, Ordered
 from tickloom.operators.versions import first_inserted
-from tickloom.schemas import DAY, DOUBLE, HOLDING, record
+from tickloom.schemas import DATE, DAY, DOUBLE, HOLDING, record
+from tickloom.session import materialized
 
-_BY_FILL_TIME = Ordered(("symbol",), ("time", "insert_seq"))
+BY_FILL_TIME = Ordered(("symbol",), ("time", "insert_seq"))
 
-# A block of fills has its date in the upper bits, so that it never spans two days.
-_BITS_BELOW_DATE = 40
+# Fills are folded one by one, inside the JVM, in runs of at most this many.
+_RUN_FILLS = 4096
 
 
 def usable(fills: DataFrame) -> DataFrame:
@@ -60,67 +61,75 @@ def slippage(fills: DataFrame, archive: DataFrame) -> DataFrame:
     )
 
 
+def fill_blocks(inserts: DataFrame) -> DataFrame:
+    """The original fills in blocks for ``BY_FILL_TIME``, which also divide a moment that many fills share."""
+    time_us = F.unix_micros("time").alias("time_us")
+    cuts, ties = (Cuts.measure(inserts.select(time_us, "insert_seq"), name) for name in ("time_us", "insert_seq"))
+    return cuts.assign_with_ties(original_fills(inserts).select("*", time_us), ties).drop("time_us")
+
+
+def _applied(held: Column) -> Column:
+    """The ``qty`` after the row's run of ``fills``, and their effect on the average cost: ``cost * kept + added``."""
+
+    def state(qty: Column, kept: Column, added: Column) -> Column:
+        return F.struct(qty.alias("qty"), kept.alias("kept"), added.alias("added"))
+
+    def apply(before: Column, fill: Column) -> Column:
+        qty, kept, added = before["qty"], before["kept"], before["added"]
+        after = qty + fill["change"]
+        bought = state(after, kept * (qty / after), (qty * added + fill["change"] * fill["fill_px"]) / after)
+        return F.when(fill["change"] > 0, bought).otherwise(state(F.greatest(after, F.lit(0.0)), kept, added))
+
+    return F.aggregate("fills", state(held, F.lit(1.0), F.lit(0.0)), apply)
+
+
+def _deepest_shortfall() -> Column:
+    """The most by which the sells of the row's run of ``fills`` ever exceed its buys."""
+
+    def extend(later: Column, fill: Column) -> Column:
+        return F.greatest(later - fill["change"], F.lit(0.0))
+
+    return F.aggregate(F.reverse("fills"), F.lit(0.0), extend)
+
+
 def daily_positions(inserts: DataFrame) -> DataFrame:
     """Per symbol and day with fills: holding, average cost, cash and last buy price after that day.
 
-    A sell never takes the holding below 0 and leaves the average cost alone. Both rules look sequential, but
-    a block of fills acts on the holding as ``max(qty, floor) + net`` and on the cost as ``cost * kept + added``.
-    A first pass finds the holding at which each block starts, and a second one the effect on the cost.
+    A sell never takes the holding below 0 and leaves the average cost alone. Both rules look sequential, but a run
+    of fills turns a holding into ``max(qty - shortfall, 0) + from_zero``, where no term is a difference of large sums.
+    A first pass finds the holding at which each run starts, and a second one the effect on the cost.
     """
-    time_us = F.unix_micros("time").alias("time_us")
-    cuts, ties = (Cuts.measure(inserts.select(time_us, "insert_seq"), name) for name in ("time_us", "insert_seq"))
-    is_buy, size, price = F.col("side") == "buy", F.col("fill_qty"), F.col("fill_px")
-    fills = cuts.assign_with_ties(original_fills(inserts).select("*", time_us), ties).withColumns(
-        {
-            BLOCK: F.shiftleft(F.unix_date(date_of("time")).cast("long"), _BITS_BELOW_DATE) + F.col(BLOCK),
-            "change": F.when(is_buy, size).otherwise(-size),
-        }
-    )
-    earlier = _BY_FILL_TIME.in_block().rowsBetween(Window.unboundedPreceding, -1)
-    later = _BY_FILL_TIME.in_block(reverse=True).rowsBetween(Window.unboundedPreceding, -1)
-    moves = (
-        fills.withColumn("net_before", F.coalesce(F.sum("change").over(earlier), F.lit(0.0)))
-        .withColumn("net_after", F.col("net_before") + F.col("change"))
-        .withColumn("floor_before", -F.min("net_after").over(earlier))
-        .withColumn("step", F.row_number().over(_BY_FILL_TIME.in_block()))
+    is_buy, price = F.col("side") == "buy", F.col("fill_px")
+    change = F.when(is_buy, 1).otherwise(-1) * F.col("fill_qty")
+    dated = fill_blocks(inserts).withColumn("date", date_of("time"))
+    # Both terms rise along the order, so their sum cuts wherever either does.
+    runs = BY_FILL_TIME.in_runs(dated.withColumn(BLOCK, F.col(BLOCK) + F.unix_date("date")), _RUN_FILLS)
+    runs = runs.groupBy(*BY_FILL_TIME.block_key, "date").agg(
+        F.sort_array(F.collect_list(F.struct(STEP, change.alias("change"), price))).alias("fills"),
+        F.sum(change * price + F.col("fee_usd")).alias("spent"),
+        F.max_by(price, F.when(is_buy, F.col(STEP))).alias("buy_px"),
     )
-    effect_on_qty = [F.max_by("net_after", "step").alias("net"), (-F.min("net_after")).alias("floor")]
+    runs = materialized(runs, "fill-runs")
 
-    def next_qty(state: dict, block: dict) -> dict:
-        return {"qty": max(state["qty"], block["floor"]) + block["net"]}
+    def next_qty(state: dict, run: dict) -> dict:
+        return {"qty": max(state["qty"] - run["shortfall"], 0.0) + run["from_zero"]}
 
-    def next_holding(state: dict, block: dict) -> dict:
+    def next_holding(state: dict, run: dict) -> dict:
         return {
-            **next_qty(state, block),
-            "avg_cost": state["avg_cost"] * block["kept"] + block["added"],
-            "cash_usd": state["cash_usd"] - block["spent"],
-            "last_buy_px": state["last_buy_px"] if block["buy_px"] is None else block["buy_px"],
+            "date": run["date"],
+            "qty": run["effect"]["qty"],
+            "avg_cost": state["avg_cost"] * run["effect"]["kept"] + run["effect"]["added"],
+            "cash_usd": state["cash_usd"] - run["spent"],
+            "last_buy_px": state["last_buy_px"] if run["buy_px"] is None else run["buy_px"],
         }
 
-    block_key = _BY_FILL_TIME.block_key
-    starts = _BY_FILL_TIME.fold_blocks(
-        moves.groupBy(*block_key).agg(*effect_on_qty), next_qty, {"qty": 0.0}, record(qty=DOUBLE)
-    )
-    held = F.greatest("before.qty", "floor_before") + F.col("net_before")
-    effects = (
-        _BY_FILL_TIME.join_blocks(moves, starts)
-        .withColumn("kept", F.when(is_buy, held / (held + size)).otherwise(1.0))
-        .withColumn("added", F.when(is_buy, price * size / (held + size)).otherwise(0.0))
-        .withColumn("kept_later", F.coalesce(F.product("kept").over(later), F.lit(1.0)))
-        .groupBy(*block_key)
-        .agg(
-            *effect_on_qty,
-            F.product("kept").alias("kept"),
-            F.sum(F.col("added") * F.col("kept_later")).alias("added"),
-            F.sum(F.col("change") * price + F.col("fee_usd")).alias("spent"),
-            F.max_by(price, F.when(is_buy, F.col("step"))).alias("buy_px"),
-        )
-    )
+    on_qty = runs.withColumns({"shortfall": _deepest_shortfall(), "from_zero": _applied(F.lit(0.0))["qty"]})
+    starts = BY_FILL_TIME.fold_blocks(on_qty.drop("fills"), next_qty, {"qty": 0.0}, record(qty=DOUBLE))
+    effects = BY_FILL_TIME.join_blocks(runs, starts).withColumn("effect", _applied(F.col("before.qty")))
     empty = {"qty": 0.0, "avg_cost": 0.0, "cash_usd": 0.0, "last_buy_px": None}
-    date = F.date_from_unix_date(F.shiftright(BLOCK, _BITS_BELOW_DATE).cast("int"))
     return (
-        _BY_FILL_TIME.fold_blocks(effects, next_holding, empty, HOLDING)
-        .groupBy("symbol", date.alias("date"))
+        BY_FILL_TIME.fold_blocks(effects.drop("fills"), next_holding, empty, record(HOLDING, date=DATE))
+        .groupBy("symbol", F.col("after.date").alias("date"))
         .agg(*[F.max_by(f"after.{name}", BLOCK).alias(name) for name in HOLDING.names])
         .withColumns({"qty": F.round("qty", 8), "cash_usd": F.round("cash_usd", 8)})
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tickloom.functions import formulas
 from tickloom.functions.checks import first_label
 from tickloom.functions.formulas import FULL_HISTORY, Formula, Recent, candle_moves, standard_five
-from tickloom.operators.candles import newest_candles
+from tickloom.operators.candles import newest_candles, one_series
 from tickloom.operators.ordered import BLOCK, BORROWED, Ordered
 from tickloom.operators.time_blocks import WINDOWS_PER_BLOCK, Crowding, with_time_blocks, without_blocks
 from tickloom.operators.versions import is_finite_candle
@@ -97,6 +97,29 @@ def latest_indicators(candles: DataFrame, wanted: Mapping[str, Formula] | None =
     return newest.join(candle_counts(candles), list(SERIES)).select(*CANDLE_KEY, "candle_count", *wanted)
 
 
+def series_indicators(
+    candles: DataFrame,
+    symbol: str,
+    time_frame: int,
+    periods: int = formulas.PERIODS,
+    fast: int = formulas.FAST_PERIODS,
+    slow: int = formulas.SLOW_PERIODS,
+) -> DataFrame:
+    """One row with the request, the series' ``candle_count`` and its five indicators at its newest candle.
+
+    An indicator is null while the series is too short for it, so an unknown series has a count of 0 and no values.
+    """
+    wanted = {kind.__name__: kind(periods) for kind in (formulas.atr, formulas.rsi, formulas.sma, formulas.ema)}
+    wanted["macd"] = formulas.macd(fast, slow)
+    request = candles.sparkSession.range(0, 1, numPartitions=1).select(
+        F.lit(symbol).alias("symbol"), F.lit(time_frame).alias("time_frame"), F.col("id").alias("candle_count")
+    )
+    found = latest_indicators(one_series(candles, symbol, time_frame), wanted)
+    settings = [F.lit(value).alias(name) for name, value in {"periods": periods, "fast": fast, "slow": slow}.items()]
+    values = [F.max(name).alias(name) for name in ("candle_count", *wanted)]
+    return found.unionByName(request, allowMissingColumns=True).groupBy(*SERIES).agg(*settings, *values)
+
+
 def history_gates(candles: DataFrame) -> DataFrame:
     """Per series, when each indicator first had enough history, and how many candles are still lacking."""
     gates = {

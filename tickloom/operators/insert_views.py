@@ -7,8 +7,6 @@ therefore replayed independently, each starting from the merged tails of the blo
 
 from __future__ import annotations
 
-import bisect
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -16,37 +14,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tickloom.functions.clock import floor_div
-from tickloom.functions.formulas import FAST_PERIODS, FULL_HISTORY, PERIODS, SLOW_PERIODS, ema_weights, macd_weights
+from tickloom.functions.formulas import FULL_HISTORY, RecentInArrays, standard_five
+from tickloom.functions.payloads import evaluated_once
 from tickloom.operators.candles import newest_candles
 from tickloom.operators.cuts import Cuts
 from tickloom.operators.indicators import is_storable
-from tickloom.operators.ordered import BLOCK, Ordered, ship_with_tasks
+from tickloom.operators.ordered import BLOCK, Ordered
 from tickloom.operators.versions import is_finite_candle, last_inserted
-from tickloom.schemas import (
-    CANDLE_KEY,
-    DOUBLE,
-    INDICATOR_VALUES,
-    INSERT_INDICATOR,
-    INT,
-    LONG,
-    SERIES,
-    STRING,
-    TIMESTAMP,
-    record,
-)
+from tickloom.schemas import CANDLE_KEY, DOUBLE, INSERT_INDICATOR, INT, LONG, SERIES, STRING, TIMESTAMP, record
+from tickloom.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 _READ = record(insert_seq=LONG, high=DOUBLE, low=DOUBLE, close=DOUBLE)
-_VALUES = dict.fromkeys(INDICATOR_VALUES, DOUBLE)
+_PRICES = dict.fromkeys(["high", "low", "close"], ArrayType(DOUBLE))
 _INSERT = record(insert_seq=LONG, symbol=STRING, time_frame=INT)
 _BAR = record(_READ, time_us=LONG)
 
 KNOWN_CANDLE = record(_READ, symbol=STRING, time_frame=INT, time=TIMESTAMP)
 
 _BY_INSERT = Ordered(SERIES, ("insert_seq",))
-_EMA_WEIGHTS = np.array(ema_weights(PERIODS, PERIODS))
-_MACD_WEIGHTS = np.array(macd_weights(FAST_PERIODS, SLOW_PERIODS))
 
 
 def _merge_tails(state: dict, block: dict) -> dict:
@@ -54,41 +41,36 @@ def _merge_tails(state: dict, block: dict) -> dict:
     return {"bars": [by_time[time] for time in sorted(by_time)[-FULL_HISTORY:]]}
 
 
-def _views(times: list[int], blocks: list[range]) -> np.ndarray:
-    """Per insert, the rows of the newest candles after it, oldest first; -1 while there are too few."""
-    views = np.full((len(times), FULL_HISTORY), -1)
-    for block in blocks:
-        rows: list[int] = []
-        for row in block:
-            at = bisect.bisect_left(rows, times[row], key=times.__getitem__)
-            replaces = at < len(rows) and times[rows[at]] == times[row]
-            rows[at : at + replaces] = [row]
-            del rows[:-FULL_HISTORY]
-            if len(rows) == FULL_HISTORY:
-                views[row] = rows
-    return views
+def _views(times: np.ndarray, blocks: list[range]) -> np.ndarray:
+    """Per insert, the rows of the newest candles after it, oldest first; -1 while there are too few.
+
+    The newest candle so far is a running maximum. Each insert displaces either that candle or itself, unless it is
+    a rewrite of it, and the running maximum of the displaced ones is the second newest; and so on.
+    """
+    count = len(times)
+    block = np.repeat(np.arange(len(blocks)), [len(rows) for rows in blocks])
+    first_row = np.searchsorted(block, block)
+    candle = np.unique(block * count + np.unique(times, return_inverse=True)[1], return_inverse=True)[1]
+    # Later blocks, later candles and later versions of a candle all give greater numbers.
+    offered, views = candle * count + np.arange(count), []
+    for _ in range(FULL_HISTORY):
+        held = np.maximum.accumulate(offered)
+        views.append(np.where((held >= 0) & (held % count >= first_row), held % count, -1))
+        before = np.append(-1, held[:-1])
+        offered = np.where(offered // count == before // count, -1, np.minimum(offered, before))
+    return np.stack(views[::-1], axis=1)
 
 
 def _replay(table: pa.Table, blocks: list[range]) -> pa.Table:
-    """The standard five indicators after each new insert."""
+    """The prices of the newest candles after each new insert, once there are enough of them."""
     times = table["time_us"].to_numpy()
-    views = _views(times.tolist(), blocks)
+    views = _views(times, blocks)
     wanted = table["is_new"].to_numpy() & (views[:, 0] >= 0)
-    views, moves = views[wanted], PERIODS + 1
-    close = table["close"].to_numpy()[views]
-    high, low = (table[name].to_numpy()[views[:, -moves:]] for name in ("high", "low"))
-    previous = close[:, -moves - 1 : -1]
-    gain, loss = (np.maximum(sign * (close[:, -moves:] - previous), 0).sum(axis=1) for sign in (1, -1))
-    values = {
-        "newest_us": times[views[:, -1]],
-        "atr_14": np.max([high - low, abs(high - previous), abs(low - previous)], axis=0).mean(axis=1),
-        "rsi_14": 100 * np.divide(gain, gain + loss, out=np.ones_like(gain), where=loss != 0),
-        "ema_14": (close[:, -PERIODS:] * _EMA_WEIGHTS).sum(axis=1),
-        "sma_14": close[:, -PERIODS:].mean(axis=1),
-        "macd": (close[:, -SLOW_PERIODS:] * _MACD_WEIGHTS).sum(axis=1),
-    }
+    views = views[wanted]
+    borders = np.arange(len(views) + 1) * FULL_HISTORY
+    prices = {name: pa.ListArray.from_arrays(borders, table[name].to_numpy()[views.ravel()]) for name in _PRICES}
     inserts = table.select([*_INSERT.names, "time_us"]).filter(pa.array(wanted))
-    return pa.table({**dict(zip(inserts.column_names, inserts.columns)), **values})
+    return pa.table({**dict(zip(inserts.column_names, inserts.columns)), "newest_us": times[views[:, -1]], **prices})
 
 
 def insert_blocks(inserts: DataFrame, known: DataFrame, inserts_per_block: int = 8192) -> DataFrame:
@@ -119,8 +101,11 @@ def indicators_after_each_insert(blocks: DataFrame) -> DataFrame:
     starts = _BY_INSERT.fold_blocks(tails, _merge_tails, {"bars": []}, record(bars=ArrayType(_BAR)))
     seeds = starts.select(*block_key, F.inline("before.bars"), F.lit(False).alias("is_new"))
     seeded = bars.withColumn("is_new", F.lit(True)).unionByName(seeds).where(F.col(BLOCK) >= 0)
+    recent = RecentInArrays(FULL_HISTORY)
+    values = {name: formula.value(recent) for name, formula in standard_five(keep_zero=True).items()}
     return (
-        _BY_INSERT.map_blocks(seeded, _replay, record(_INSERT, time_us=LONG, newest_us=LONG, **_VALUES))
+        _BY_INSERT.map_blocks(seeded, _replay, record(_INSERT, time_us=LONG, newest_us=LONG, **_PRICES))
+        .select("*", evaluated_once(**values))
         .where(is_storable())
         .withColumns({"time": F.timestamp_micros("time_us"), "newest_time": F.timestamp_micros("newest_us")})
         .select(*INSERT_INDICATOR.names)

@@ -16,7 +16,7 @@ from tickloom.functions.clock import to_ms, window_end_ms, window_start, window_
 from tickloom.operators.candles import as_fragments, each_frame, merge_fragments
 from tickloom.operators.cuts import Cuts
 from tickloom.operators.ordered import BLOCK, Ordered
-from tickloom.operators.trades import valid_trades
+from tickloom.operators.trades import valid_deliveries
 from tickloom.schemas import CANDLE
 
 
@@ -24,15 +24,17 @@ def with_clock(trades: DataFrame, cuts: Cuts, *tie_breakers: str, earlier: DataF
     """Add ``seen_ms``: the product's clock just before the trade arrived, null for its first trade.
 
     Trades arrive in the order of the column that ``cuts`` measured. ``last_seen_ms`` is the clock after all of
-    them. ``earlier`` holds ``product_id`` and ``timestamp_ms`` of what arrived before them.
+    them. ``earlier`` holds ``product_id`` and ``timestamp_ms`` of what arrived before them. Redeliveries, which
+    have the same place in that order, count once.
     """
     by_arrival = Ordered(("product_id",), (cuts.column, *tie_breakers))
-    return by_arrival.earlier_max(cuts.assign(trades), "timestamp_ms", "seen_ms", earlier).drop(BLOCK)
+    blocks = cuts.assign(cuts.thin_out(trades))
+    return by_arrival.earlier_max(blocks, "timestamp_ms", "seen_ms", earlier, drop_copies=True).drop(BLOCK)
 
 
 def clocked_trades(archive: DataFrame) -> DataFrame:
     """Each valid trade of an archive once, with ``seen_ms``."""
-    return with_clock(valid_trades(archive), Cuts.measure(archive, "arrival_seq"))
+    return with_clock(valid_deliveries(archive), Cuts.measure(archive, "arrival_seq"))
 
 
 def _has_closed(clock_ms: str, time_frame: Column | int, grace_seconds: int) -> Column:
@@ -44,11 +46,16 @@ def is_late(time_frame: Column | int, grace_seconds: int = 0) -> Column:
     return F.coalesce(_has_closed("seen_ms", time_frame, grace_seconds), F.lit(False))
 
 
+def is_in_closed_window(time_frame: Column | int, grace_seconds: int = 0) -> Column:
+    """Whether a trade's window has closed by the time that all trades have arrived."""
+    return _has_closed("last_seen_ms", time_frame, grace_seconds)
+
+
 def replay_candles(archive: DataFrame, time_frames: Sequence[int], grace_seconds: int = 0) -> DataFrame:
     """Exactly the candles that live services would have written: closed windows, without late trades."""
     framed = clocked_trades(archive).select("*", each_frame(time_frames))
     frame = F.col("time_frame")
-    kept = framed.where(~is_late(frame, grace_seconds) & _has_closed("last_seen_ms", frame, grace_seconds))
+    kept = framed.where(~is_late(frame, grace_seconds) & is_in_closed_window(frame, grace_seconds))
     return merge_fragments(as_fragments(kept, "time_frame")).select(*CANDLE.names)
 
 
@@ -137,20 +144,31 @@ def grace_sweep(clocked: DataFrame, time_frames: Sequence[int], graces: Sequence
     )
 
 
-def clock_jumps(clocked: DataFrame, time_frame: int, min_dropped: int) -> DataFrame:
-    """The clock readings that each made at least ``min_dropped`` trades late.
+def clock_jumps(clocked: DataFrame, time_frame: int, min_dropped: int, min_ahead_seconds: int) -> DataFrame:
+    """The trades stamped in the future, each with the ``min_dropped`` or more trades that it made late.
 
-    A straggler costs only itself, but one trade stamped in the future costs every trade until time catches up.
+    Such a trade is ``min_ahead_seconds`` ahead both of its product's clock and of the trade that arrives next, and
+    the dropped trades carry on from the old clock. Stragglers behind an honest trade do neither.
     """
-    clock_time = F.timestamp_millis("seen_ms").alias("clock_time")
-    dropped = clocked.where(is_late(time_frame)).groupBy("product_id", clock_time)
-    return dropped.agg(
-        F.count("*").alias("dropped_trades"),
-        F.sum("quantity").alias("dropped_volume"),
-        F.min("arrival_seq").alias("first_dropped_seq"),
-        F.max("arrival_seq").alias("last_dropped_seq"),
-        F.max(F.col("seen_ms") - F.col("timestamp_ms")).alias("ahead_by_ms"),
-    ).where(F.col("dropped_trades") >= min_dropped)
+    time, seen, arrival = F.col("timestamp_ms"), F.col("seen_ms"), F.col("arrival_seq")
+    sets_clock, late = seen.isNull() | (time > seen), is_late(time_frame)
+    readings = clocked.groupBy("product_id", F.greatest(seen, time).alias("clock_ms")).agg(
+        F.min(arrival).alias("arrival_seq"),
+        F.max(F.when(sets_clock, seen)).alias("before_ms"),
+        F.min_by(time, F.when(~sets_clock, arrival)).alias("next_ms"),
+        F.max(F.when(late, time)).alias("newest_dropped_ms"),
+        F.count_if(late).alias("dropped_trades"),
+        F.sum(F.when(late, F.col("quantity"))).alias("dropped_volume"),
+        F.min(F.when(late, arrival)).alias("first_dropped_seq"),
+        F.max(F.when(late, arrival)).alias("last_dropped_seq"),
+    )
+    return (
+        readings.withColumn("ahead_by_ms", F.col("clock_ms") - F.greatest("before_ms", "next_ms"))
+        .where((F.col("ahead_by_ms") >= to_ms(min_ahead_seconds)) & (F.col("dropped_trades") >= min_dropped))
+        .where("before_ms IS NULL OR newest_dropped_ms >= before_ms")
+        .withColumn("clock_time", F.timestamp_millis("clock_ms"))
+        .drop("clock_ms", "before_ms", "next_ms", "newest_dropped_ms")
+    )
 
 
 def close_delays(clocked: DataFrame, time_frames: Sequence[int]) -> DataFrame:

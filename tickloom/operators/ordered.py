@@ -5,19 +5,17 @@ task. Here each key's rows are cut into consecutive *blocks*. Windows run inside
 each block (a maximum, a count, its last few rows) is passed on to the blocks after it.
 
 Callers add the ``BLOCK`` column, a whole number that never falls along a key's order. ``cuts`` and ``time_blocks``
-do that. Results do not depend on where the cuts are.
+do that. Where the cuts are changes no result, beyond the order in which floating-point numbers are added.
 """
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -25,6 +23,7 @@ from pyspark.sql.types import StructType
 
 from tickloom.functions.clock import floor_div
 from tickloom.schemas import record
+from tickloom.session import ship_with_tasks
 
 BLOCK = "_block"
 BORROWED = "_borrowed"
@@ -35,11 +34,6 @@ _EARLIER = (Window.unboundedPreceding, -1)
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 
 
-def ship_with_tasks(module_name: str) -> None:
-    """Send a module's functions along with the tasks that call them, so executors need no copy of it."""
-    cloudpickle.register_pickle_by_value(sys.modules[module_name])
-
-
 @dataclass(frozen=True)
 class Ordered:
     """Rows grouped by ``keys``, which are never null, and arranged by ``order`` within each group."""
@@ -78,14 +72,20 @@ class Ordered:
         copies = lent.withColumn(BLOCK, F.explode("_to")).drop("_to")
         return own.unionByName(copies.withColumn(BORROWED, F.lit(True)))
 
-    def earlier_max(self, rows: DataFrame, column: str, name: str, initial: DataFrame | None = None) -> DataFrame:
+    def earlier_max(
+        self, rows: DataFrame, column: str, name: str, initial: DataFrame | None = None, drop_copies: bool = False
+    ) -> DataFrame:
         """Add ``name``: the greatest ``column`` among the key's earlier rows, or null if there are none.
 
         ``last_<name>`` is the greatest of the whole key. ``initial`` holds keys and values of ``column`` that count
-        as earlier than all rows.
+        as earlier than all rows. With ``drop_copies``, one of the rows that tie in the order stays; they lie side
+        by side in their block, so that needs no shuffle of its own.
         """
         summaries = self._summaries(rows, initial, F.max(column).alias("_max"))
         local = rows.withColumn(name, F.max(column).over(self.in_block().rowsBetween(*_EARLIER)))
+        if drop_copies:
+            is_first = F.rank().over(self.in_block()) == F.row_number().over(self.in_block())
+            local = local.withColumn("_is_first", is_first).where("_is_first").drop("_is_first")
         maxima = {
             "_carried": F.max("_max").over(self._earlier_blocks()),
             f"last_{name}": F.max("_max").over(Window.partitionBy(*self.keys)),
@@ -106,6 +106,16 @@ class Ordered:
         carried = self._carry(rows.withColumn(name, F.row_number().over(self.in_block())), summaries, **totals)
         return carried.withColumn(name, F.coalesce("_carried", F.lit(0)) + F.col(name)).drop("_carried")
 
+    def running_totals(self, rows: DataFrame, names: Mapping[str, Column]) -> DataFrame:
+        """For each ``name: value``, add the key's sum up to and including the row, and its whole ``last_<name>``."""
+        summaries = rows.groupBy(*self.block_key).agg(*[F.sum(value).alias(name) for name, value in names.items()])
+        so_far, whole_key = self.in_block().rowsBetween(*_SO_FAR), Window.partitionBy(*self.keys)
+        local = rows.withColumns({name: F.sum(value).over(so_far) for name, value in names.items()})
+        earlier = {f"_carried_{name}": F.sum(name).over(self._earlier_blocks()) for name in names}
+        whole = {f"last_{name}": F.sum(name).over(whole_key) for name in names}
+        totals = {name: F.coalesce(f"_carried_{name}", F.lit(0)) + F.col(name) for name in names}
+        return self._carry(local, summaries, **earlier, **whole).withColumns(totals).drop(*earlier)
+
     def last_known(self, rows: DataFrame, names: Mapping[str, str], include_current: bool = True) -> DataFrame:
         """For each ``name: column``, set ``name`` to the key's latest value of ``column`` that is not null.
 

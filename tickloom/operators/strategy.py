@@ -9,15 +9,18 @@ from __future__ import annotations
 import hashlib
 from dataclasses import asdict, astuple, dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.checks import first_label
-from tickloom.functions.clock import candle_end, date_of, floor_div, midnight
+from tickloom.functions.clock import candle_end, date_of, floor_div, midnight, plus_seconds
 from tickloom.functions.formulas import atr, rsi, sma
-from tickloom.operators.asof import asof_lookup
+from tickloom.operators.asof import asof_join
 from tickloom.operators.indicators import with_indicators
-from tickloom.schemas import DAY, HOUR, LEAD_PRODUCT
+from tickloom.schemas import DAY, HOUR, LEAD_PRODUCT, SIGNAL
+
+# How many earlier candles a decision reads, those behind the indicators of the preceding candle included.
+LEAD_IN = atr().first_candle
 
 
 @dataclass(frozen=True)
@@ -28,10 +31,12 @@ class Strategy:
     * ``take_profit``: sell ``profit_share`` of the holding when it is ``profit_pct`` up and overbought.
     * ``dip_buy``: buy ``dip_usd`` when the close is ``dip_pct`` below the anchor and oversold. The anchor is
       the last buy's price for ``held_symbol``, and the SMA for a symbol that the account does not hold.
-    * ``dca_buy``: buy ``dca_usd`` of ``held_symbol`` at its first candle in each ``dca_seconds``.
+    * ``dca_buy``: buy ``dca_usd`` of ``held_symbol`` at its first candle in each ``dca_seconds``, unless the
+      price is below the stop.
 
-    A price rule fires when it becomes true, not for as long as it stays true. Buys of ``held_symbol`` are
-    limited to the account's cash.
+    A price rule fires when it becomes true, whether the price or the position changed, and not for as long as it
+    stays true. All buys of a day, of any symbol, share the cash of the last finished day, first come first served.
+    Nothing is bought before the first position is known.
     """
 
     time_frame: int = HOUR
@@ -60,57 +65,92 @@ class Strategy:
         return "dca-" + hashlib.sha256(repr(settings).encode()).hexdigest()[:10]
 
 
-def generate_signals(candles: DataFrame, positions: DataFrame, strategy: Strategy) -> DataFrame:
-    """The strategy's signals. A ``signal_id`` depends only on settings, symbol and time, so reruns agree."""
+def _with_positions(rated: DataFrame, candles: DataFrame, positions: DataFrame) -> DataFrame:
+    """Add the account's ``position`` as known at each candle's end, and ``prev_position`` for the candle before."""
+    account = {"symbol": F.lit("")}
+    days = candles.select(midnight(date_of(candle_end())).alias("at")).distinct().withColumns(account)
+    day_ends = positions.withColumns({**account, "at": midnight(F.date_add("date", 1))})
+    known = asof_join(days, {"position": day_ends}, 366 * DAY)
+    for prefix in ("", "prev_"):
+        day = midnight(date_of(plus_seconds(f"{prefix}time", F.col("time_frame"))))
+        of_day = known.select("at", F.col("position").alias(f"{prefix}position"))
+        rated = rated.withColumn("at", day).join(of_day, "at", "left")
+    return rated
+
+
+def wanted_signals(candles: DataFrame, positions: DataFrame, strategy: Strategy) -> DataFrame:
+    """The signals before buys are limited to the day's ``cash_usd``, each with its ``candle_time``."""
     wanted = {"atr_14": atr(), "rsi_14": rsi(), "sma_14": sma()}
-    rated = with_indicators(candles.where(F.col("time_frame") == strategy.time_frame), wanted, ["time", *wanted])
-    moments = rated.where((F.col("close") > 0) & F.col("atr_14").isNotNull())
-    day_ends = positions.withColumns({"symbol": F.lit(strategy.held_symbol), "at": midnight(F.date_add("date", 1))})
-    known = asof_lookup(moments.withColumn("at", midnight(date_of(candle_end()))), {"position": day_ends}, 366 * DAY)
+    candles = candles.where(F.col("time_frame") == strategy.time_frame)
+    rated = with_indicators(candles, wanted, ["time", *wanted])
+    known = _with_positions(rated.where((F.col("close") > 0) & F.col("atr_14").isNotNull()), candles, positions)
+    is_held = F.col("symbol") == F.lit(strategy.held_symbol)
 
-    units, cost, cash, last_buy = (
-        F.col("position")[name] for name in ("btc_qty", "avg_cost", "cash_usd", "last_dca_anchor_px")
-    )
+    def holding(prefix: str, name: str) -> Column:
+        return F.when(is_held, F.col(f"{prefix}position")[name])
 
     def drop_pct(prefix: str) -> Column:
+        last_buy = holding(prefix, "last_dca_anchor_px")
         anchor = F.when(last_buy > 0, last_buy).otherwise(F.col(f"{prefix}sma_14"))
         return F.when(anchor > 0, 100 * (anchor - F.col(f"{prefix}close")) / anchor).otherwise(0.0)
 
     def price_rules(prefix: str) -> dict[str, Column]:
         close, range_, strength = (F.col(prefix + name) for name in ("close", "atr_14", "rsi_14"))
+        cost = F.when(holding(prefix, "btc_qty") > 0, holding(prefix, "avg_cost"))
+        has_cash = F.col(f"{prefix}position")["cash_usd"] > 0
         return {
             "stop_loss": close <= cost - strategy.stop_atrs * range_,
             "take_profit": (close >= cost * (1 + strategy.profit_pct / 100)) & (strength >= strategy.overbought),
-            "dip_buy": (drop_pct(prefix) >= strategy.dip_pct) & (strength <= strategy.oversold),
+            "dip_buy": has_cash & (drop_pct(prefix) >= strategy.dip_pct) & (strength <= strategy.oversold),
         }
 
     def period(time: str) -> Column:
         return floor_div(F.unix_seconds(time), strategy.dca_seconds)
 
-    before = price_rules("prev_")
-    fires = {name: holds & ~before[name].eqNullSafe(True) for name, holds in price_rules("").items()}
-    fires["dca_buy"] = cash.isNotNull() & (period("time") > period("prev_time"))
+    # A candle at which nothing could be decided has used up no rule.
+    was_decided = (F.col("prev_close") > 0) & F.col("prev_atr_14").isNotNull()
+    now, before = price_rules(""), price_rules("prev_")
+    fires = {name: holds & ~(was_decided & before[name]).eqNullSafe(True) for name, holds in now.items()}
+    fires["dca_buy"] = is_held & (period("time") > period("prev_time")) & ~now["stop_loss"].eqNullSafe(True)
+    held_value = holding("", "btc_qty") * F.col("close")
     notional = {
-        "stop_loss": units * F.col("close"),
-        "take_profit": strategy.profit_share * units * F.col("close"),
-        "dip_buy": F.least(cash, F.lit(float(strategy.dip_usd))),
-        "dca_buy": F.least(cash, F.lit(float(strategy.dca_usd))),
+        "stop_loss": held_value,
+        "take_profit": strategy.profit_share * held_value,
+        "dip_buy": float(strategy.dip_usd),
+        "dca_buy": float(strategy.dca_usd),
     }
     kind, version = F.col("type"), F.lit(strategy.version)
+    amount = F.coalesce(*[F.when(kind == name, amount) for name, amount in notional.items()])
     return (
-        known.withColumn("type", first_label({name: fires[name] & (notional[name] > 0) for name in fires}))
+        known.withColumn("type", first_label(fires))
         .where(kind.isNotNull())
         .select(
             F.concat_ws(":", version, F.unix_micros(candle_end()), "symbol").alias("signal_id"),
             candle_end().alias("time"),
             "symbol",
             kind,
-            F.coalesce(*[F.when(kind == name, amount) for name, amount in notional.items()]).alias(
-                "intended_notional"
-            ),
+            amount.alias("intended_notional"),
             F.col("close").alias("intended_price"),
             drop_pct("").alias("drop_from_anchor_pct"),
             F.col("atr_14").alias("atr_at_signal"),
             version.alias("config_version"),
+            F.col("time").alias("candle_time"),
+            F.col("position.cash_usd").alias("cash_usd"),
         )
     )
+
+
+def fund_signals(wanted: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """Cut each buy down to what is left of its day's cash after the ``earlier`` signals and the buys before it."""
+    signals = wanted if earlier is None else wanted.unionByName(earlier.select(*SIGNAL.names), allowMissingColumns=True)
+    is_new, is_buy, amount = F.col("candle_time").isNotNull(), F.col("type").endswith("_buy"), F.col("intended_notional")
+    in_turn = Window.partitionBy(date_of("time")).orderBy(is_new, "time", "symbol")
+    spent = F.sum(F.when(is_buy, amount)).over(in_turn.rowsBetween(Window.unboundedPreceding, -1))
+    left = F.coalesce("cash_usd", F.lit(0.0)) - F.coalesce(spent, F.lit(0.0))
+    funded = signals.withColumn("intended_notional", F.when(is_buy, F.least(amount, left)).otherwise(amount))
+    return funded.where(is_new & (amount > 0)).select(*SIGNAL.names)
+
+
+def generate_signals(candles: DataFrame, positions: DataFrame, strategy: Strategy) -> DataFrame:
+    """The strategy's signals. A ``signal_id`` depends only on settings, symbol and time, so reruns agree."""
+    return fund_signals(wanted_signals(candles, positions, strategy))

@@ -15,20 +15,20 @@ from tickloom.schemas import ARCHIVED_TRADE, TRADE
 _VALUE_FIELDS = "product_id: variant, quantity: double, price: double, timestamp_ms: bigint"
 
 
-def _requirements() -> dict[str, Column]:
+def _requirements(earliest_ms: int = 0) -> dict[str, Column]:
     """What a trade must satisfy, by the reason given if it does not. Zero and negative numbers pass."""
     time = F.col("timestamp_ms")
     return {
         "bad_product": F.col("product_id").isNotNull(),
         "bad_quantity": is_finite("quantity"),
         "bad_price": is_finite("price"),
-        "bad_timestamp": time.isNotNull() & time.between(0, LAST_EPOCH_MS),
+        "bad_timestamp": time.isNotNull() & time.between(earliest_ms, LAST_EPOCH_MS),
     }
 
 
-def rejection_reason() -> Column:
+def rejection_reason(earliest_ms: int = 0) -> Column:
     """The first reason for which a row is not a trade, or null if it is one."""
-    return first_label({reason: ~holds for reason, holds in _requirements().items()})
+    return first_label({reason: ~holds for reason, holds in _requirements(earliest_ms).items()})
 
 
 def valid_deliveries(archive: DataFrame) -> DataFrame:
@@ -54,31 +54,36 @@ def message_key(product_id: Column | str = "product_id") -> Column:
     return F.replace(product_id, F.lit("/"), F.lit("-"))
 
 
+def partition_of(key: Column, partitions: int) -> Column:
+    """The partition that a key picks among this many."""
+    return F.pmod(F.hash(key), F.lit(partitions))
+
+
 def encode_trades(trades: DataFrame, partitions: int) -> DataFrame:
     """Add each trade's ``msg_key``, its JSON ``msg_value`` and the ``log_partition`` of its key."""
     return trades.withColumns(
         {
             "msg_key": message_key(),
             "msg_value": F.to_json(F.struct(*TRADE.names)),
-            "log_partition": F.pmod(F.hash(message_key()), F.lit(partitions)),
+            "log_partition": partition_of(message_key(), partitions),
         }
     )
 
 
-def parse_values(records: DataFrame) -> DataFrame:
+def parse_values(records: DataFrame, earliest_ms: int = 0) -> DataFrame:
     """Add the trade in each record's ``msg_value`` and a ``reason``, which is null if it is a valid one."""
     parsed = records.select("*", evaluated_once(_objects=parse_structs(F.col("msg_value"), _VALUE_FIELDS)))
     value = sole_struct(F.col("_objects"))
     fields = {name: value[name] for name in TRADE.names} | {"product_id": as_string(value["product_id"])}
     trades = parsed.select(*records.columns, evaluated_once(_unparsable=value.isNull(), **fields))
-    reason = F.when(F.col("_unparsable"), "unparsable").otherwise(rejection_reason())
+    reason = F.when(F.col("_unparsable"), "unparsable").otherwise(rejection_reason(earliest_ms))
     return trades.withColumn("reason", reason).drop("_unparsable")
 
 
-def decode_records(records: DataFrame) -> DataFrame:
+def decode_records(records: DataFrame, earliest_ms: int = 0) -> DataFrame:
     """``parse_values``, but only rejected records keep their text, so that trades are cheap to shuffle."""
     kept_text = F.when(F.col("reason").isNotNull(), F.col("msg_value"))
-    return parse_values(records).withColumn("msg_value", kept_text)
+    return parse_values(records, earliest_ms).withColumn("msg_value", kept_text)
 
 
 def accepted(decoded: DataFrame) -> DataFrame:

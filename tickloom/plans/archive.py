@@ -58,9 +58,12 @@ def grace_period_sweep(
     return lateness.grace_sweep(lateness.clocked_trades(_archive(spark, data_dir)), time_frames, graces)
 
 
-def clock_jump_losses(spark: SparkSession, data_dir: str, time_frame: int = MINUTE, min_dropped: int = 3) -> DataFrame:
+def clock_jump_losses(
+    spark: SparkSession, data_dir: str, time_frame: int = MINUTE, min_dropped: int = 3, min_ahead_seconds: int = HOUR
+) -> DataFrame:
     """Find the trades stamped so far ahead that a run of their product's later trades was dropped."""
-    return lateness.clock_jumps(lateness.clocked_trades(_archive(spark, data_dir)), time_frame, min_dropped)
+    clocked = lateness.clocked_trades(_archive(spark, data_dir))
+    return lateness.clock_jumps(clocked, time_frame, min_dropped, min_ahead_seconds)
 
 
 def daily_market_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,10 +50,16 @@ GROUP BY settings.time_frame, grace_seconds
 """
 
 CLOCK_JUMP_LOSSES = f"""
-SELECT product_id, make_timestamp(seen_ms * 1000) AS clock_time, count(*) AS dropped_trades,
-    sum(quantity) AS dropped_volume, min(arrival_seq) AS first_dropped_seq, max(arrival_seq) AS last_dropped_seq,
-    seen_ms - min(timestamp_ms) AS ahead_by_ms
-FROM {windowed(VALID_TRADES, 60)} WHERE end_ms <= seen_ms GROUP BY product_id, seen_ms HAVING count(*) >= 3
+WITH clocked AS (
+    SELECT *, timestamp_ms - greatest(seen_ms, lead(timestamp_ms) OVER by_arrival) AS ahead_by_ms
+    FROM {windowed(VALID_TRADES, 60)} WINDOW by_arrival AS (PARTITION BY product_id ORDER BY arrival_seq)
+)
+SELECT jump.product_id, jump.arrival_seq, make_timestamp(jump.timestamp_ms * 1000) AS clock_time, jump.ahead_by_ms,
+    count(*) AS dropped_trades, sum(lost.quantity) AS dropped_volume,
+    min(lost.arrival_seq) AS first_dropped_seq, max(lost.arrival_seq) AS last_dropped_seq
+FROM clocked AS jump JOIN clocked AS lost ON lost.product_id = jump.product_id AND lost.seen_ms = jump.timestamp_ms
+WHERE jump.ahead_by_ms >= 3600000 AND lost.end_ms <= lost.seen_ms
+GROUP BY ALL HAVING count(*) >= 3 AND bool_or(lost.timestamp_ms >= jump.seen_ms)
 """
 
 DAILY_MARKET_SUMMARY = f"""

@@ -4,6 +4,8 @@ The SQL uses the plainest formulation, with whole-series windows and joins, so t
 streaming implementations instead of repeating them. Timestamps are given in UTC, without a zone.
 """
 
+from tickloom.functions.clock import FIRST_EPOCH_MS
+
 IS_TRADE = """
     product_id IS NOT NULL AND isfinite(quantity) AND isfinite(price)
     AND timestamp_ms BETWEEN 0 AND 253402300799999
@@ -105,7 +107,7 @@ HOURLY_CANDLES = f"(SELECT * FROM {STORED_CANDLES} WHERE time_frame = 3600)"
 def windowed(trades: str, time_frame: int | None = None) -> str:
     """Trades in one frame or all four, with their window and their product's clock on arrival and at the end."""
     return f"""(
-        SELECT *, timestamp_ms // (time_frame * 1000) * (time_frame * 1000) AS start_ms,
+        SELECT *, floor(timestamp_ms / (time_frame * 1000))::BIGINT * (time_frame * 1000) AS start_ms,
             start_ms + time_frame * 1000 AS end_ms
         FROM (
             SELECT *, {time_frame or "unnest([60, 3600, 14400, 86400])"} AS time_frame
@@ -113,7 +115,7 @@ def windowed(trades: str, time_frame: int | None = None) -> str:
                 SELECT *, max(timestamp_ms) OVER (PARTITION BY product_id) AS final_ms,
                     coalesce(max(timestamp_ms) OVER (
                         PARTITION BY product_id ORDER BY arrival_seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
-                    ), -1) AS seen_ms
+                    ), {FIRST_EPOCH_MS - 1}) AS seen_ms
                 FROM {trades}
             )
         )

@@ -3,16 +3,31 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.formulas import FAST_PERIODS, SLOW_PERIODS, Formula, atr, ema, macd, mean_move, rsi, sma
 from tickloom.operators import patterns, smoothing
-from tickloom.operators.indicators import latest_indicators, period_sweep, skip_reasons, with_indicators
+from tickloom.operators.indicators import (
+    latest_indicators,
+    period_sweep,
+    series_indicators,
+    skip_reasons,
+    with_indicators,
+)
 from tickloom.plans.common import stored_candles, stored_series
 from tickloom.schemas import CANDLE_KEY, DAY, FOUR_HOURS, HOUR, LEAD_PRODUCT, MINUTE
 
+# Symbol, frame, periods, fast and slow periods. Names compare exactly, so the last asks for another product.
+_WATCH_LIST = (
+    (LEAD_PRODUCT, HOUR, 14, 12, 26),
+    (LEAD_PRODUCT, MINUTE, 7, 5, 35),
+    (LEAD_PRODUCT, DAY, 50, 8, 21),
+    (LEAD_PRODUCT.lower(), HOUR, 14, 12, 26),
+)
+
 
 def _series(spark: SparkSession, data_dir: str, wanted: Mapping[str, Formula], *inputs: str) -> DataFrame:
     return with_indicators(stored_series(spark, data_dir), wanted).select(*CANDLE_KEY, *inputs, *wanted)
@@ -23,6 +38,12 @@ def indicators_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_indicators(stored_candles(spark, data_dir))
 
 
+def indicator_point_query(spark: SparkSession, data_dir: str, requests: Sequence[Sequence] = _WATCH_LIST) -> DataFrame:
+    """Give the current indicators of chosen series, each with its own periods."""
+    candles = stored_candles(spark, data_dir)
+    return reduce(DataFrame.union, [series_indicators(candles, *request) for request in requests])
+
+
 def atr_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute previous close, true range and ATR for every candle."""
     return _series(spark, data_dir, {"atr_14": atr()}, "prev_close", "true_range")

@@ -10,6 +10,28 @@ SELECT symbol, time_frame, time, n AS candle_count, nullif(atr_14, 0) AS atr_14,
 FROM {_COMPUTED} QUALIFY row_number() OVER ({BY_TIME} DESC) = 1
 """
 
+INDICATOR_POINT_QUERY = f"""
+WITH requests(symbol, time_frame, periods, fast, slow) AS (
+    VALUES ('BTC/USD', 3600, 14, 12, 26), ('BTC/USD', 60, 7, 5, 35), ('BTC/USD', 86400, 50, 8, 21),
+        ('btc/usd', 3600, 14, 12, 26)
+), series AS (
+    SELECT symbol, time_frame, count(*) AS n, list(close ORDER BY time) AS closes,
+        list(true_range ORDER BY time DESC) AS ranges,
+        list(gain ORDER BY time DESC) AS gains, list(loss ORDER BY time DESC) AS losses
+    FROM {with_moves(STORED_CANDLES)} GROUP BY ALL
+), asked AS (
+    SELECT *, list_sum(gains[:periods + 1]) AS gained, list_sum(losses[:periods + 1]) AS lost
+    FROM requests LEFT JOIN series USING (symbol, time_frame)
+)
+SELECT symbol, time_frame, periods, fast, slow, coalesce(n, 0) AS candle_count,
+    CASE WHEN n > periods + 1 THEN nullif(list_avg(ranges[:periods + 1]), 0) END AS atr,
+    CASE WHEN n > periods + 1 THEN if(lost = 0, 100, 100 * gained / (gained + lost)) END AS rsi,
+    CASE WHEN n > periods THEN nullif(list_avg(closes[-periods:]), 0) END AS sma,
+    CASE WHEN n > periods THEN nullif({decayed("periods", "periods")}, 0) END AS ema,
+    CASE WHEN n > slow THEN nullif({decayed("fast", "slow")} - {decayed("slow", "slow")}, 0) END AS macd
+FROM asked
+"""
+
 ATR_SERIES = f"SELECT symbol, time_frame, time, prev_close, true_range, nullif(atr_14, 0) AS atr_14 FROM {_COMPUTED}"
 
 RSI_SERIES = f"SELECT symbol, time_frame, time, avg_gain, avg_loss, rsi_14 FROM {_COMPUTED}"

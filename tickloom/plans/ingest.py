@@ -23,13 +23,14 @@ from tickloom.operators.trades import (
 from tickloom.plans.common import output_folder
 from tickloom.schemas import FEED_PLACE, INT, LOG_PLACE, LONG, MINUTE, TIME_FRAMES, TRADE
 from tickloom.session import in_parallel, materialized
-from tickloom.settings import ProducerSettings
+from tickloom.settings import ProducerSettings, ResizeSettings
 from tickloom.sources import layouts
 from tickloom.sources.inputs import input_path, read_input, stream_input
 from tickloom.sources.tables import Table
 from tickloom.sources.topics import FolderTopic
 from tickloom.streaming.landing import land_topic, land_unique_trades
 from tickloom.streaming.producer import TradeProducer
+from tickloom.streaming.resizer import TopicResizer
 from tickloom.streaming.runner import finish
 
 
@@ -100,9 +101,10 @@ def feed_trade_id_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resend_volume_impact(spark: SparkSession, data_dir: str, time_frame: int = MINUTE) -> DataFrame:
-    """Show by how much the resends that the producer passes on inflate each window's volume."""
+    """Show by how much the resends that the producer passes on inflate the volume of closed candles."""
     published = subscribed(live_trades(_decoded_feed(spark, data_dir)), read_input(spark, data_dir, "subscriptions"))
-    return feed_health.resend_impact(published, time_frame)
+    needed = published.select(*FEED_PLACE, "product_id", "trade_id", "quantity", "timestamp_ms")
+    return feed_health.resend_impact(materialized(needed, "published-trades"), time_frame)
 
 
 def trades_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -147,6 +149,27 @@ def topic_to_trades(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return trades.read().drop("trade_date")
 
 
+def topic_resize_stream(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, partitions: int | None = None
+) -> DataFrame:
+    """Move the trade topic into one with any number of partitions, by default one per product, keeping key order."""
+    out_dir = output_folder(spark, out_dir)
+    source, subscriptions = (input_path(data_dir, table) for table in ("trade_topic", "subscriptions"))
+    settings = ResizeSettings(source, f"{out_dir}/resized_topic", f"{out_dir}/resizer", partitions, subscriptions)
+    resizer = TopicResizer(spark, settings)
+    finish(resizer.start())
+    moved = FolderTopic(settings.target).read(spark, source_partition=INT, source_offset=LONG)
+    return moved.select(
+        F.col("source_partition").alias("log_partition"),
+        F.col("source_offset").alias("log_offset"),
+        "msg_key",
+        "msg_value",
+        F.lit(resizer.partitions).alias("partition_count"),
+        F.col("log_partition").alias("new_partition"),
+        F.col("log_offset").alias("new_offset"),
+    )
+
+
 def message_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find products that share a topic key, wrongly keyed records and keys spread over partitions."""
     return feed_health.key_audit(read_input(spark, data_dir, "trade_topic"))
@@ -161,5 +184,5 @@ def candle_close_delay(spark: SparkSession, data_dir: str, time_frames: Sequence
     """Measure how long each product's candles wait for the trade that closes them."""
     records = accepted(parse_values(read_input(spark, data_dir, "trade_topic")))
     trades = materialized(records.select(*LOG_PLACE, "product_id", "timestamp_ms", "logged_at"), "topic-trades")
-    clocked = lateness.with_clock(trades.distinct(), Cuts.measure(trades, "log_offset"), "log_partition")
+    clocked = lateness.with_clock(trades, Cuts.measure(trades, "log_offset"), "log_partition")
     return lateness.close_delays(clocked, time_frames)

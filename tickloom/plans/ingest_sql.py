@@ -86,15 +86,16 @@ FROM (
 
 RESEND_VOLUME_IMPACT = f"""
 WITH sightings AS (
-    SELECT *, row_number() OVER same_trade = 1 AS is_first, first(time_us) OVER same_trade AS first_us
-    FROM {PUBLISHED_TRADES} WINDOW same_trade AS (
-        PARTITION BY product_id, trade_id, CASE WHEN trade_id IS NULL THEN arrival_seq END ORDER BY arrival_seq
-    )
+    SELECT *, seen_ms < end_ms AS counted,
+        trade_id IS NOT NULL AND row_number() OVER (PARTITION BY product_id, trade_id ORDER BY arrival_seq) > 1 AS resent
+    FROM {windowed(PUBLISHED_TRADES, 60)}
 )
-SELECT product_id AS symbol, date_trunc('minute', make_timestamp(first_us)) AS time,
-    count(*) FILTER (is_first) AS unique_trades, count(*) FILTER (NOT is_first) AS resent_trades,
-    sum(quantity) FILTER (is_first) AS unique_volume, sum(quantity) AS published_volume
-FROM sightings GROUP BY ALL HAVING resent_trades > 0
+SELECT product_id AS symbol, make_timestamp(start_ms * 1000) AS time,
+    count(*) FILTER (counted AND NOT resent) AS unique_trades, count(*) FILTER (counted AND resent) AS resent_trades,
+    count(*) FILTER (resent AND NOT counted) AS dropped_resends,
+    coalesce(sum(quantity) FILTER (counted AND NOT resent), 0) AS unique_volume,
+    sum(quantity) FILTER (counted) AS counted_volume, sum(quantity) AS published_volume
+FROM sightings WHERE end_ms <= final_ms GROUP BY ALL HAVING resent_trades > 0
 """
 
 TRADES_VALIDATION = """

@@ -15,8 +15,9 @@ from tickloom.sources.inputs import input_path, read_input, stream_input
 from tickloom.sources.tables import Table
 from tickloom.sources.topics import ArchiveLog
 from tickloom.sources.warehouse import Warehouse
-from tickloom.streaming.candle_service import CandleService, LiveCandleService, start_frames
+from tickloom.streaming.candle_service import CandleService, LiveCandleService
 from tickloom.streaming.chain import run_chain
+from tickloom.streaming.frames import FrameServices
 from tickloom.streaming.insert_indicators import follow_inserts
 from tickloom.streaming.runner import finish
 from tickloom.streaming.shared_clock import start_shared_clock
@@ -41,15 +42,16 @@ def candle_service_all_frames(
 ) -> DataFrame:
     """Run a candle service per window length, side by side, from one topic into one table."""
     settings = _on_topic(spark, data_dir, out_dir, "candles", min(time_frames), indicators=False)
-    finish(*start_frames(spark, settings, time_frames).values())
-    return Warehouse(spark, settings.warehouse).candles.read().select(*CANDLE.names)
+    services = FrameServices(spark, settings)
+    finish(*services.start(time_frames))
+    return services.warehouse.candles.read().select(*CANDLE.names)
 
 
 def indicator_service_1h(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the hourly service from the topic to stored candles and their indicator rows."""
     service = CandleService(spark, _on_topic(spark, data_dir, out_dir, "indicators", HOUR))
     finish(service.start())
-    return service.warehouse.indicators.slice(HOUR).read().select(*INDICATOR.names)
+    return service.indicators.rows().select(*INDICATOR.names)
 
 
 def indicator_service_warm_start(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

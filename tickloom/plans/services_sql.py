@@ -5,7 +5,6 @@ from tickloom.plans.common_sql import (
     FINITE_INSERTS,
     HOURLY_CANDLES,
     IS_STORABLE,
-    IS_TRADE,
     PUBLISHED_TRADES,
     TOPIC_TRADES,
     VALID_TRADES,
@@ -27,7 +26,7 @@ LIVE_CANDLES_STREAM = f"SELECT * FROM {candles_of(windowed(TOPIC_TRADES, 14400),
 INDICATOR_SERVICE_1H = f"SELECT * FROM {indicator_rows(service_candles(TOPIC_TRADES, 3600))}"
 
 FEED_TO_INDICATORS = f"""
-WITH published AS (SELECT * FROM {PUBLISHED_TRADES} WHERE {IS_TRADE})
+WITH published AS {PUBLISHED_TRADES}
 SELECT * FROM {indicator_rows(service_candles("published", 60))}
 """
 

@@ -5,21 +5,24 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tickloom.operators import fills, signals
+from tickloom.operators import backtest, fills, lots, signals
 from tickloom.operators.anchors import anchor_drops
 from tickloom.operators.candles import one_series
-from tickloom.operators.strategy import Strategy, generate_signals
+from tickloom.operators.strategy import Strategy
 from tickloom.operators.time_blocks import Crowding
 from tickloom.operators.versions import current_candles, current_positions
 from tickloom.plans.common import candle_inserts, output_folder, stored_candles, stored_series, warehouse_in
 from tickloom.schemas import DAY, FOUR_HOURS, HOUR, LEAD_PRODUCT, SIGNAL_INSERT
+from tickloom.session import in_parallel, staged
 from tickloom.settings import load_settings
 from tickloom.sources import layouts
 from tickloom.sources.inputs import read_input, stream_input
 from tickloom.sources.tables import Table
 from tickloom.streaming.matching import SignalFillMatcher
 from tickloom.streaming.runner import finish
+from tickloom.streaming.signal_service import run_strategy
 
 
 def _signals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,14 +37,19 @@ def _positions(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_positions(read_input(spark, data_dir, "position_inserts"))
 
 
+def _snapshot_name(inserts: DataFrame) -> str:
+    """A folder name for results that hold only for this state of an insert log."""
+    count, last = inserts.agg(F.count("*"), F.max("insert_seq")).first()
+    return f"{count}-inserts-to-{last or 0}"
+
+
 def signal_generator_service(spark: SparkSession, data_dir: str, out_dir: str | None = None, **settings) -> DataFrame:
     """Run the strategy over candles and positions, and append its new signals to the signal table.
 
     ``settings`` are those of ``Strategy``.
     """
     strategy, warehouse = load_settings(Strategy, settings), warehouse_in(spark, out_dir)
-    candles = stored_series(spark, data_dir, strategy.time_frame)
-    warehouse.store_signals(generate_signals(candles, _positions(spark, data_dir), strategy))
+    run_strategy(warehouse, candle_inserts(spark, data_dir), F.col("insert_seq"), _positions(spark, data_dir), strategy)
     return warehouse.signals.read().select(*SIGNAL_INSERT.names)
 
 
@@ -94,3 +102,38 @@ def positions_mark_to_market(spark: SparkSession, data_dir: str, symbol: str = L
     """Value the account's daily position at the daily close, with its drawdown."""
     closes = one_series(stored_candles(spark, data_dir), symbol, DAY)
     return fills.mark_to_market(_positions(spark, data_dir), closes, symbol)
+
+
+def realized_gains_by_lot(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Match sells to the oldest open buys and give each lot's gain; store unsold lots and uncovered sells."""
+    inserts = read_input(spark, data_dir, "execution_inserts")
+    matching, folder = lots.match_lots(inserts), f"{output_folder(spark, out_dir)}/lots/{_snapshot_name(inserts)}"
+    in_parallel(
+        spark,
+        lambda: Table(spark, f"{folder}/open", layouts.OPEN_LOTS).append(matching.open_lots),
+        lambda: Table(spark, f"{folder}/uncovered", layouts.UNCOVERED_SELLS).append(matching.uncovered_sells),
+    )
+    return matching.gains
+
+
+def strategy_backtest(spark: SparkSession, data_dir: str, out_dir: str | None = None, **settings) -> DataFrame:
+    """Backtest dip buying and profit taking on every symbol's hours, and store its fills and daily positions.
+
+    ``settings`` are those of ``BacktestRules``.
+    """
+    rules = load_settings(backtest.BacktestRules, settings)
+    snapshot = _snapshot_name(candle_inserts(spark, data_dir, HOUR))
+    folder = f"{output_folder(spark, out_dir)}/backtests/{rules.version}/{snapshot}"
+    made = Table(spark, f"{folder}/fills", layouts.SIMULATED_FILLS)
+    positions = Table(spark, f"{folder}/positions", layouts.SIMULATED_POSITIONS)
+    priced = stored_series(spark, data_dir, HOUR).where("open > 0 AND close > 0")
+    with staged(priced.drop("high", "low", "volume", "num_trades", "insert_seq")) as candles:
+        simulated = backtest.simulated_fills(candles, rules)
+        in_parallel(
+            spark,
+            lambda: made.append(simulated),
+            lambda: positions.append(backtest.simulated_positions(candles, simulated, rules)),
+        )
+    is_whole = all(isinstance(threshold, int) for threshold in rules.thresholds_pct)
+    threshold = F.col("threshold_pct").cast("int" if is_whole else "double")
+    return positions.read().drop("yyyymm").withColumn("threshold_pct", threshold)

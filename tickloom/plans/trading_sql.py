@@ -113,3 +113,62 @@ WITH positions AS (
 SELECT *, max(equity_usd) OVER (ORDER BY date) AS peak_equity_usd, peak_equity_usd - equity_usd AS drawdown_usd
 FROM valued
 """
+
+# A queue of lots, taken one step at a time: each step uses up a lot or a sell, or passes over an uncovered sell.
+REALIZED_GAINS_BY_LOT = f"""
+WITH RECURSIVE fills AS MATERIALIZED (
+    SELECT *, fill_qty::VARCHAR::DECIMAL(36, 8) AS size,
+        row_number() OVER (PARTITION BY symbol ORDER BY time, insert_seq) AS turn,
+        row_number() OVER (PARTITION BY symbol, side ORDER BY time, insert_seq) AS n
+    FROM {_FILLS} WHERE size > 0
+), buys AS (SELECT * FROM fills WHERE side = 'buy'), sells AS (SELECT * FROM fills WHERE side = 'sell'), steps AS (
+    SELECT DISTINCT symbol, 1::BIGINT AS buy_n, 1::BIGINT AS sell_n, 0::DECIMAL(36, 8) AS of_buy,
+        0::DECIMAL(36, 8) AS of_sell
+    FROM fills
+    UNION ALL
+    SELECT symbol, buy_n + ends_buy::INT, sell_n + ends_sell::INT,
+        if(ends_buy, 0, of_buy + taken), if(ends_sell, 0, of_sell + taken)
+    FROM (
+        SELECT steps.*, if(buys.turn < sells.turn, least(buys.size - of_buy, sells.size - of_sell), 0) AS taken,
+            of_buy + taken = buys.size AS ends_buy, taken = 0 OR of_sell + taken = sells.size AS ends_sell
+        FROM steps JOIN buys ON buys.symbol = steps.symbol AND buys.n = buy_n
+            JOIN sells ON sells.symbol = steps.symbol AND sells.n = sell_n
+    )
+), shared AS (
+    SELECT steps.symbol, sells.exec_id AS sell_exec_id, buys.exec_id AS buy_exec_id, sells.time AS sold_at,
+        buys.time AS bought_at, least(buys.size - of_buy, sells.size - of_sell)::DOUBLE AS qty,
+        sells.fill_px AS sell_px, buys.fill_px AS buy_px,
+        buys.fee_usd * qty / buys.size + sells.fee_usd * qty / sells.size AS fee_usd
+    FROM steps JOIN buys ON buys.symbol = steps.symbol AND buys.n = buy_n
+        JOIN sells ON sells.symbol = steps.symbol AND sells.n = sell_n
+    WHERE buys.turn < sells.turn
+)
+SELECT *, qty * (sell_px - buy_px) - fee_usd AS gain_usd FROM shared
+"""
+
+STRATEGY_BACKTEST = f"""
+WITH RECURSIVE candles AS MATERIALIZED (
+    SELECT symbol, time, open, close, row_number() OVER (PARTITION BY symbol ORDER BY time) AS n
+    FROM {HOURLY_CANDLES} WHERE open > 0 AND close > 0
+), walk AS (
+    SELECT symbol, unnest([1, 3, 5]) AS threshold_pct, n, time, close, 0::BIGINT AS fill_count, 0::DOUBLE AS fees_usd,
+        0::DOUBLE AS qty, NULL::DOUBLE AS avg_cost, 1000::DOUBLE AS cash_usd, NULL::DOUBLE AS last_buy
+    FROM candles WHERE n = 1
+    UNION ALL
+    SELECT symbol, threshold_pct, n, time, close, fill_count + (sells OR buys)::INT, fees_usd + abs(paid) * 0.0025,
+        if(sells, 0, qty + paid / open),
+        CASE WHEN buys THEN (qty * coalesce(avg_cost, 0) + paid) / (qty + paid / open) WHEN NOT sells THEN avg_cost END,
+        cash_usd - paid - abs(paid) * 0.0025, if(buys, open, last_buy)
+    FROM (
+        SELECT candles.*, walk.* EXCLUDE (symbol, n, time, close),
+            qty > 0 AND round(100 * (walk.close - avg_cost) / avg_cost, 6) >= threshold_pct AS sells,
+            NOT sells AND cash_usd >= 100.25
+                AND (qty = 0 OR round(100 * (last_buy - walk.close) / last_buy, 6) >= threshold_pct) AS buys,
+            CASE WHEN sells THEN -qty * open WHEN buys THEN 100 ELSE 0 END AS paid
+        FROM walk JOIN candles ON candles.symbol = walk.symbol AND candles.n = walk.n + 1
+    )
+)
+SELECT symbol, threshold_pct, time::DATE AS date, fill_count, fees_usd, qty, avg_cost, cash_usd,
+    cash_usd + qty * close AS equity_usd
+FROM walk QUALIFY n = max(n) OVER (PARTITION BY symbol, threshold_pct, time::DATE)
+"""

@@ -79,6 +79,13 @@ INSERT_INDICATOR = record(
 # What the fills of one symbol add up to.
 HOLDING = record(qty=DOUBLE, avg_cost=DOUBLE, cash_usd=DOUBLE, last_buy_px=DOUBLE)
 
+# A backtest keeps an account for each symbol and threshold. A fill also holds the account's state after it.
+_ACCOUNT = record(symbol=STRING, threshold_pct=DOUBLE)
+_ACCOUNT_STATE = record(fill_count=LONG, fees_usd=DOUBLE, qty=DOUBLE, avg_cost=DOUBLE, cash_usd=DOUBLE)
+_FILL = record(time=TIMESTAMP, side=STRING, fill_px=DOUBLE, fill_qty=DOUBLE, fee_usd=DOUBLE)
+SIMULATED_FILL = record(_ACCOUNT, _FILL, _ACCOUNT_STATE, last_buy_px=DOUBLE)
+SIMULATED_POSITION = record(_ACCOUNT, record(date=DATE), _ACCOUNT_STATE, equity_usd=DOUBLE)
+
 
 def require_schema(rows: DataFrame, schema: T.StructType) -> None:
     """Raise ``ValueError`` unless ``rows`` has every field of ``schema``, with the same type."""

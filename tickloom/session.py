@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import sys
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import cache
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tickloom.sources.folders import Folder, NewFolder
 
@@ -23,16 +26,19 @@ _STARTUP_CONF = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 _PREFERRED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     # The default timestamp encoding has no Parquet statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    **STATE_ON_DISK,
 }
 
 
@@ -48,6 +54,29 @@ def build_session(
     return spark
 
 
+@contextmanager
+def preferring(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
+    """Until the ``with`` statement ends, use these settings wherever the session has made no choice."""
+    unset = [name for name in conf if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, conf[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
+def ship_with_tasks(module_name: str) -> None:
+    """Send a module's functions along with the tasks that call them, so executors need no copy of it."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A table that the planner knows to be empty, so that joins and unions with it cost nothing."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """An unused path that every executor can reach, under ``spark.checkpoint.dir``."""
     return f"{_scratch_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
@@ -56,13 +85,16 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 def _scratch_root(spark: SparkSession) -> str:
     """Only a session on a single machine may leave the setting out, and then gets a temporary folder."""
     context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not root:
-        if not context.master.startswith("local"):
-            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tickloom-"))
-        root = context.getCheckpointDir()
-    return root.rstrip("/")
+    if root := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return root.rstrip("/")
+    if context.master.partition("[")[0] != "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    return _single_machine_root()
+
+
+@cache
+def _single_machine_root() -> str:
+    return tempfile.mkdtemp(prefix="tickloom-")
 
 
 def materialized(rows: DataFrame, label: str) -> DataFrame:
@@ -75,18 +107,18 @@ def materialized(rows: DataFrame, label: str) -> DataFrame:
 
 
 @contextmanager
-def staged(rows: DataFrame, spark: SparkSession | None = None) -> Iterator[DataFrame]:
+def staged(rows: DataFrame, spark: SparkSession | None = None, partition_by: Sequence[str] = ()) -> Iterator[DataFrame]:
     """``materialized`` until the ``with`` statement ends. The rows are read back in ``spark``, if given."""
     spark = spark or rows.sparkSession
     folder = NewFolder(Folder(spark, _scratch_root(spark)), "staged-")
     try:
-        yield _written(rows, folder.path, spark)
+        yield _written(rows, folder.path, spark, partition_by)
     finally:
         folder.remove()
 
 
-def _written(rows: DataFrame, path: str, spark: SparkSession) -> DataFrame:
-    rows.write.parquet(path)
+def _written(rows: DataFrame, path: str, spark: SparkSession, partition_by: Sequence[str] = ()) -> DataFrame:
+    rows.write.parquet(path, partitionBy=list(partition_by) or None)
     return spark.read.schema(rows.schema).parquet(path)
 
 

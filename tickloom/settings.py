@@ -7,8 +7,13 @@ from collections.abc import Mapping, Sequence
 from dataclasses import MISSING, dataclass, fields
 from typing import TypeVar
 
+from tickloom.functions.clock import FIRST_EPOCH_MS
+
 T = TypeVar("T")
 
+# A backlog is worked through in steps of about this many rows, a few tens of gigabytes.
+ROWS_PER_STEP = 200_000_000
+
 
 def load_settings(kind: type[T], values: Mapping[str, object]) -> T:
     """Build a settings class from plain values, such as those of a JSON file."""
@@ -37,8 +42,7 @@ class ProducerSettings:
     ``source`` holds the captured feed, as Parquet or as JSON lines (``source_format``). ``topic`` is a folder or a
     ``kafka://`` address, and ``work_dir`` takes the producer's progress and quarantine. Products come from
     ``product_ids``, or per producer from the table at ``subscriptions``. ``partitions`` must stay the same for the
-    life of a topic, or keys would move. ``files_per_batch`` limits a micro-batch, for a feed whose files were
-    written one after another.
+    life of a topic, or keys would move. A backlog is published in steps of about ``rows_per_step`` messages.
     """
 
     source: str
@@ -48,14 +52,13 @@ class ProducerSettings:
     subscriptions: str | None = None
     partitions: int = 16
     source_format: str = "parquet"
-    files_per_batch: int | None = None
+    rows_per_step: int = ROWS_PER_STEP
 
     def __post_init__(self) -> None:
         _require_count("partitions", self.partitions, 1)
         if self.source_format not in ("parquet", "json"):
             raise ValueError(f"source_format must be parquet or json, not {self.source_format!r}")
-        if self.files_per_batch is not None:
-            _require_count("files_per_batch", self.files_per_batch, 1)
+        _require_count("rows_per_step", self.rows_per_step, 1)
         if (self.product_ids is None) == (self.subscriptions is None) or isinstance(self.product_ids, str):
             raise ValueError("give either a list of product_ids or the path of subscriptions")
 
@@ -66,8 +69,8 @@ class CandleSettings:
 
     ``topic`` is a folder or a ``kafka://`` address and ``warehouse`` the target's location. Progress is kept
     there per ``consumer`` and ``window_seconds``. ``grace_seconds`` keeps a window open for stragglers, and
-    ``indicators`` says whether closed candles also get their indicator rows. ``files_per_batch`` limits a
-    micro-batch, for a captured topic whose files were written one after another.
+    ``indicators`` says whether closed candles also get their indicator rows. Trades stamped before
+    ``earliest_ms`` are quarantined. A backlog is folded in steps of about ``rows_per_step`` records.
     """
 
     topic: str
@@ -77,13 +80,38 @@ class CandleSettings:
     database: str | None = None
     grace_seconds: int = 0
     indicators: bool = True
-    files_per_batch: int | None = None
+    earliest_ms: int = 0
+    rows_per_step: int = ROWS_PER_STEP
 
     def __post_init__(self) -> None:
         _require_name("consumer", self.consumer)
         _require_count("window_seconds", self.window_seconds, 1)
         _require_count("grace_seconds", self.grace_seconds, 0)
-        if self.files_per_batch is not None:
-            _require_count("files_per_batch", self.files_per_batch, 1)
+        _require_count("earliest_ms", self.earliest_ms, FIRST_EPOCH_MS)
+        _require_count("rows_per_step", self.rows_per_step, 1)
         if not isinstance(self.indicators, bool):
             raise ValueError(f"indicators must be true or false, not {self.indicators!r}")
+
+
+@dataclass(frozen=True)
+class ResizeSettings:
+    """Settings for moving a topic.
+
+    ``source`` and ``target`` are folders or ``kafka://`` addresses, and ``work_dir`` takes the progress. The target
+    gets ``partitions`` partitions, or by default one for each product in the table at ``subscriptions``. A backlog
+    is moved in steps of about ``rows_per_step`` records.
+    """
+
+    source: str
+    target: str
+    work_dir: str
+    partitions: int | None = None
+    subscriptions: str | None = None
+    rows_per_step: int = ROWS_PER_STEP
+
+    def __post_init__(self) -> None:
+        _require_count("rows_per_step", self.rows_per_step, 1)
+        if self.partitions is not None:
+            _require_count("partitions", self.partitions, 1)
+        elif self.subscriptions is None:
+            raise ValueError("give either a number of partitions or the path of subscriptions")

@@ -30,23 +30,19 @@ def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(INPUT_SCHEMAS[table]).parquet(input_path(data_dir, table))
 
 
-def stream_files(
-    spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None, file_format: str = "parquet"
-) -> DataFrame:
+def stream_files(spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet") -> DataFrame:
     """A file, or a folder that keeps receiving files, as a stream.
 
     A micro-batch takes all files that have appeared since the last one. Rows may lie in any order within
-    those files, but a later delivery must continue the sequence of the earlier ones. If the files were written
-    one after another, ``files_per_batch`` works through a backlog in steps, oldest first.
+    those files, but a later delivery must continue the sequence of the earlier ones.
     """
     if Folder(spark, path).is_file():
         # A file stream wants a folder or a pattern; this pattern matches just the one file.
         parent, slash, name = str(path).rpartition("/")
         path = f"{parent}{slash}{{{name}}}"
-    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return spark.readStream.schema(schema).options(**limit).format(file_format).load(str(path))
+    return spark.readStream.schema(schema).format(file_format).load(str(path))
 
 
-def stream_input(spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """An input table as a stream."""
-    return stream_files(spark, input_path(data_dir, table), INPUT_SCHEMAS[table], files_per_batch)
+    return stream_files(spark, input_path(data_dir, table), INPUT_SCHEMAS[table])

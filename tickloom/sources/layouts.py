@@ -3,19 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickloom import schemas
-from tickloom.functions.clock import date_of, date_of_ms, yyyymm
+from tickloom.functions.clock import date_of, date_of_ms, floor_div, yyyymm
 from tickloom.schemas import (
     BOOLEAN,
     CANDLE_KEY,
     DATE,
     DOUBLE,
     FEED_PLACE,
+    HOUR,
     INT,
     LOG_PLACE,
     LONG,
@@ -47,14 +49,47 @@ def monthly(
     )
 
 
-def in_span(rows: DataFrame, first_us: int, last_us: int | None = None) -> DataFrame:
+@dataclass(frozen=True)
+class Parts:
+    """How the months of a table are divided, so that changing a row rewrites only a small part of its month.
+
+    A part holds one of ``buckets`` groups of symbols over ``days`` days. Frames of an hour or more have fewer rows
+    in a month than minutes have in a day, and are divided by symbol alone.
+    """
+
+    days: int = 8
+    buckets: int = 4
+
+    def __post_init__(self) -> None:
+        if min(self.days, self.buckets) < 1:
+            raise ValueError(f"a part needs at least one day and one bucket, unlike {self}")
+
+    def _part(self, has_frames: bool) -> Column:
+        stretch = floor_div(F.dayofmonth(date_of("time")) - 1, self.days)
+        if has_frames:
+            stretch = F.when(F.col("time_frame") < HOUR, stretch).otherwise(0)
+        return (stretch * self.buckets + F.pmod(F.hash("symbol"), F.lit(self.buckets))).cast("int")
+
+    def divide(self, layout: Layout) -> Layout:
+        """A monthly layout with one more level of folders, ``part``."""
+        return replace(
+            layout,
+            schema=record(layout.schema, part=INT),
+            partition_by=(*layout.partition_by, "part"),
+            derived={**layout.derived, "part": lambda: self._part("time_frame" in layout.schema.names)},
+            hidden=("part",),
+        )
+
+
+def in_span(rows: DataFrame, first_us: int | None, last_us: int | None = None) -> DataFrame:
     """The rows of a monthly table in a span of epoch microseconds, filtered so that other months are skipped."""
-    first = F.timestamp_micros(F.lit(first_us))
-    rows = rows.where((F.col("yyyymm") >= yyyymm(date_of(first))) & (F.col("time") >= first))
-    if last_us is None:
-        return rows
-    last = F.timestamp_micros(F.lit(last_us))
-    return rows.where((F.col("yyyymm") <= yyyymm(date_of(last))) & (F.col("time") <= last))
+    if first_us is not None:
+        first = F.timestamp_micros(F.lit(first_us))
+        rows = rows.where((F.col("yyyymm") >= yyyymm(date_of(first))) & (F.col("time") >= first))
+    if last_us is not None:
+        last = F.timestamp_micros(F.lit(last_us))
+        rows = rows.where((F.col("yyyymm") <= yyyymm(date_of(last))) & (F.col("time") <= last))
+    return rows
 
 
 def daily_trades(schema: StructType, key: Sequence[str]) -> Layout:
@@ -84,30 +119,29 @@ POSITIONS_DAILY = monthly(schemas.POSITION_INSERT, ["date"], version="insert_seq
 # Tables derived from the warehouse or kept beside it.
 INSERT_INDICATORS = monthly(schemas.INSERT_INDICATOR, ["insert_seq"], CANDLE_KEY)
 SYMBOL_POSITIONS = monthly(record(record(symbol=STRING, date=DATE), schemas.HOLDING), ["symbol", "date"])
-SIGNAL_MATCHES = monthly(
-    record(
-        signal_id=STRING,
-        symbol=STRING,
-        time=TIMESTAMP,
-        fill_count=LONG,
-        filled_notional=DOUBLE,
-        first_fill_time=TIMESTAMP,
-    ),
-    ["signal_id"],
-    ["symbol", "time"],
+_MATCH = record(
+    signal_id=STRING, symbol=STRING, time=TIMESTAMP, fill_count=LONG, filled_notional=DOUBLE, first_fill_time=TIMESTAMP
 )
+# Nearly every batch changes the matches of the last few minutes, of any symbol.
+SIGNAL_MATCHES = Parts(days=1, buckets=1).divide(monthly(_MATCH, ["signal_id"], ["symbol", "time"]))
+SIMULATED_FILLS = monthly(schemas.SIMULATED_FILL, ["symbol", "threshold_pct", "time"])
+SIMULATED_POSITIONS = monthly(schemas.SIMULATED_POSITION, ["symbol", "threshold_pct", "date"])
+_LOT = record(symbol=STRING, exec_id=STRING, time=TIMESTAMP, fill_px=DOUBLE)
+OPEN_LOTS = monthly(record(_LOT, unsold_qty=DOUBLE), ["exec_id"], ["symbol", "time"])
+UNCOVERED_SELLS = monthly(record(_LOT, uncovered_qty=DOUBLE), ["exec_id"], ["symbol", "time"])
 USABLE_FILLS = monthly(
     record(exec_id=STRING, symbol=STRING, time=TIMESTAMP, fill_px=DOUBLE, fill_qty=DOUBLE),
     ["exec_id"],
     ["symbol", "time"],
 )
-# Every batch rewrites the partition of the forming candles, so it is a day and not a month.
+# The forming candles of a frame share one partition, as month 0, whatever their time.
 LIVE_CANDLES = Layout(
-    schema=record(schemas.CANDLE, is_closed=BOOLEAN, day=DATE),
+    schema=record(schemas.CANDLE, is_closed=BOOLEAN, closed_month=INT),
     key=CANDLE_KEY,
-    partition_by=("time_frame", "day"),
-    derived={"day": lambda: date_of("time")},
+    partition_by=("time_frame", "closed_month"),
+    derived={"closed_month": lambda: F.when(F.col("is_closed"), yyyymm(date_of("time"))).otherwise(0)},
     range_column="time",
+    hidden=("closed_month",),
 )
 
 # Trade folders, by where the trades came from.

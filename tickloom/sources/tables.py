@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickloom.schemas import BOOLEAN, TIMESTAMP, record, require_schema
-from tickloom.session import cached
+from tickloom.session import cached, no_rows
 from tickloom.sources.folders import Folder, NewFolder
 
 _DELETE, _PARTITION, _STORED = "_delete", "_partition", "_stored"
@@ -44,7 +44,8 @@ class Layout:
 
     ``derived`` computes the columns of ``schema`` that loads do not bring. Rows with the same ``key`` must agree
     in ``partition_by`` and in ``range_column``, a time or number that narrows the search for stored keys. Where
-    there is a ``version`` column, a row replaces only one with a lower version.
+    there is a ``version`` column, a row replaces only one with a lower version. ``hidden`` columns only name
+    folders, and ``Table.read`` leaves them out.
     """
 
     schema: StructType
@@ -54,10 +55,11 @@ class Layout:
     derived: Mapping[str, Callable[[], Column]] = field(default_factory=dict)
     range_column: str | None = None
     version: str | None = None
+    hidden: tuple[str, ...] = ()
 
     @property
     def file_order(self) -> list[str]:
-        """The order of rows across and inside files. It ends in the key, so no two rows tie."""
+        """The order of rows inside files. It ends in the key, so no two rows tie."""
         return list(dict.fromkeys((*self.partition_by, *self.sort_by, *self.key)))
 
     def conform(self, rows: DataFrame, *extra: Column) -> DataFrame:
@@ -94,13 +96,18 @@ class Table:
 
     def read(self) -> DataFrame:
         """The rows stored now."""
-        if self._slice:
-            return self._read(self.partitions())
-        return self.spark.read.schema(self.layout.schema).parquet(self.folder.path).select(*self.layout.schema.names)
+        return self._read_all().drop(*self.layout.hidden)
+
+    def append(self, rows: DataFrame, may_be_stored: bool = True) -> Written:
+        """Add the rows whose key is not stored yet. ``rows`` holds each key once.
+
+        A caller that knows all keys to be new can spare the search for them.
+        """
+        return self._load(rows, self._unknown_keys if may_be_stored else None)
 
-    def append(self, rows: DataFrame) -> Written:
-        """Add the rows whose key is not stored yet. ``rows`` holds each key once."""
-        return self._load(rows, self._unknown_keys)
+    def replace_partitions(self, rows: DataFrame) -> None:
+        """Make the rows the whole content of the partitions that they fall in. If interrupted, call it again."""
+        self._write(self.layout.conform(rows), replace_partitions=True)
 
     def upsert(self, rows: DataFrame, delete_when: Column | None = None) -> Written:
         """Add or replace rows by key, and delete the keys of rows that meet ``delete_when``.
@@ -118,7 +125,7 @@ class Table:
         if not self.partitions():
             return []
         metadata = F.col("_metadata")
-        small = self.read().where(metadata["file_size"] < small_bytes)
+        small = self._read_all().where(metadata["file_size"] < small_bytes)
         files = small.select(self.layout.partition_name(), metadata["file_name"]).distinct()
         crowded = sorted(row[_PARTITION] for row in files.groupBy(_PARTITION).count().where("count > 1").collect())
         if crowded:
@@ -133,10 +140,13 @@ class Table:
             if not (rewrites / name / _APPLIED).exists():
                 self._swap_in(rewrites / name)
 
+    def _read_all(self) -> DataFrame:
+        return self._read([self._slice or ""] if self.partitions() else [])
+
     def _read(self, partitions: Collection[str]) -> DataFrame:
         reader = self.spark.read.schema(self.layout.schema).option("basePath", self.folder.path)
         if not partitions:
-            return self.spark.createDataFrame([], self.layout.schema).limit(0)
+            return no_rows(self.spark, self.layout.schema)
         return reader.parquet(*[f"{self.folder.path}/{name}" for name in partitions]).select(*self.layout.schema.names)
 
     def _stored_near(self, load: DataFrame) -> DataFrame | None:
@@ -155,17 +165,26 @@ class Table:
         return stored.where(F.col(column).between(bound(min(lows)), bound(max(highs)))) if all(bounded) else stored
 
     def _load(
-        self, rows: DataFrame, changes_of: Callable[[DataFrame, DataFrame], DataFrame], delete: Column | None = None
+        self,
+        rows: DataFrame,
+        changes_of: Callable[[DataFrame, DataFrame], DataFrame] | None,
+        delete: Column | None = None,
     ) -> Written:
         """Apply the rows that ``changes_of(load, stored)`` picks; it flags those that affect a stored row."""
         self.recover()
         written, pending = Written(), None
-        with cached(self.layout.conform(rows, F.lit(delete).eqNullSafe(True).alias(_DELETE))) as load:
-            if not self.partitions():
-                written, pending = self._apply(load.where(~F.col(_DELETE)).withColumn(_STORED, F.lit(False)))
-            elif (stored := self._stored_near(load)) is not None:
-                with cached(changes_of(load, stored)) as changes:
-                    written, pending = self._apply(changes)
+        load = self.layout.conform(rows, F.lit(delete).eqNullSafe(True).alias(_DELETE))
+        if not self.partitions():
+            # The rows are computed once, straight into their files, whose footers then give their number.
+            self._write(load.where(~F.col(_DELETE)))
+            written = Written(added=self.read().count())
+        else:
+            with cached(load):
+                if changes_of is None:
+                    written, pending = self._apply(load.withColumn(_STORED, F.lit(False)))
+                elif (stored := self._stored_near(load)) is not None:
+                    with cached(changes_of(load, stored)) as changes:
+                        written, pending = self._apply(changes)
         self._complete(pending)
         _log.info("%s: %s", self.folder.path, written)
         return written
@@ -223,17 +242,21 @@ class Table:
         pending.mark(_APPLIED)
 
     def _write(self, rows: DataFrame, replace_partitions: bool = False) -> None:
-        """Write rows in ranges of the file order, which spreads even a single month or symbol over all tasks."""
-        known = self.partitions()
+        """Write sorted files of even size, so that even a single month or symbol is spread over all tasks.
+
+        Adaptive execution sizes them from the shuffle. Without it, that takes ranges and a pass to choose them.
+        """
+        known = set(self.partitions())
         target, partition_by, order = self.folder, self.layout.partition_by, self.layout.file_order
         rows = rows.select(*self.layout.schema.names)
         if self._slice:
             inside = F.col(partition_by[0]) == F.lit(self._only)
             rows = rows.where(F.assert_true(inside, f"row outside of {self._slice}").isNull()).drop(partition_by[0])
             target, partition_by, order = self.folder / self._slice, partition_by[1:], order[1:]
+        is_adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true"
+        spread = rows.hint("rebalance", *partition_by) if is_adaptive else rows.repartitionByRange(*order)
         (
-            rows.repartitionByRange(*order)
-            .sortWithinPartitions(*order)
+            spread.sortWithinPartitions(*order)
             .write.mode("overwrite" if replace_partitions else "append")
             .option("partitionOverwriteMode", "dynamic")
             # With a work folder of its own, a write never commits the leftovers of one that was killed.

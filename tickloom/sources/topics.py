@@ -5,12 +5,11 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.operators.trades import decode_records, message_key, rejection_reason
 from tickloom.schemas import ARCHIVED_TRADE, INT, LOG_PLACE, LONG, STRING, TIMESTAMP, TOPIC_RECORD, TRADE, record
-from tickloom.session import cached
 from tickloom.sources.folders import Folder, NewFolder
 from tickloom.sources.inputs import stream_files
 
@@ -21,13 +20,31 @@ _DRAFTS = "_drafts"
 class TradeLog(ABC):
     """Anything that delivers trades as records with a ``log_partition`` and a rising ``log_offset``."""
 
+    # Files may turn up in any order. A broker hands out each partition's records in order by itself.
+    delivers_in_order = False
+    # Whether every record is known to be a valid trade.
+    is_validated = False
+
     @abstractmethod
     def stream(self, spark: SparkSession) -> DataFrame:
         """The records, as a stream."""
 
-    def decode(self, records: DataFrame) -> DataFrame:
+    def decode(self, records: DataFrame, earliest_ms: int = 0) -> DataFrame:
         """Add each record's trade, or the ``reason`` for which it is none."""
-        return decode_records(records)
+        return decode_records(records, earliest_ms)
+
+    def with_text(self, records: DataFrame) -> DataFrame:
+        """The records with their ``msg_key`` and ``msg_value``, as a quarantine keeps them."""
+        return records
+
+
+def _add_segment(rows: DataFrameWriter, folder: Folder, segment: str) -> None:
+    """A segment appears whole or not at all, and is skipped if it exists, so a retry repeats nothing."""
+    target = folder / f"segment={segment}"
+    if not target.exists():
+        draft = NewFolder(folder / _DRAFTS)
+        rows.parquet(draft.path)
+        draft.move_to(target)
 
 
 class Topic(TradeLog):
@@ -45,22 +62,17 @@ class Topic(TradeLog):
 class FolderTopic(Topic):
     """A topic kept as Parquet, in ``segment=<name>/log_partition=<number>`` subfolders.
 
-    Columns beyond those of a record are stored with it. The class also reads a plain Parquet capture of a topic,
-    and only there can ``files_per_batch`` be set: the files of a segment are in no order, so it is read whole.
+    Columns beyond those of a record are stored with it. The class also reads a plain Parquet capture of a topic.
     """
 
     path: str
-    files_per_batch: int | None = None
 
     # Columns that come from folder names stand last, where Spark puts them once such folders exist.
     _FOLDERS = record(segment=STRING, log_partition=INT)
     _FILES = record(log_offset=LONG, msg_key=STRING, msg_value=STRING, logged_at=TIMESTAMP)
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        if self.files_per_batch and (Folder(spark, self.path) / _DRAFTS).exists():
-            raise ValueError(f"files_per_batch would split the segments of {self.path}")
-        records = stream_files(spark, self.path, record(self._FILES, self._FOLDERS), self.files_per_batch)
-        return records.select(*TOPIC_RECORD.names)
+        return stream_files(spark, self.path, record(self._FILES, self._FOLDERS)).select(*TOPIC_RECORD.names)
 
     def read(self, spark: SparkSession, **extra) -> DataFrame:
         """All records published so far, with the ``extra`` columns of the given types."""
@@ -72,33 +84,25 @@ class FolderTopic(Topic):
             raise ValueError(f"{self.path} was begun by another writer; resume that one, or use a new topic")
 
     def publish(self, records: DataFrame, segment: str) -> None:
-        """A segment appears whole or not at all, and is skipped if it exists, so a retry repeats nothing.
-
-        A busy partition is written as several files that cover consecutive ranges of offsets.
-        """
-        folder = Folder(records.sparkSession, self.path)
-        target = folder / f"segment={segment}"
-        if target.exists():
-            return
-        draft = NewFolder(folder / _DRAFTS)
-        # Range partitioning reads its input twice, the first time to choose the ranges.
-        with cached(records):
-            ordered = records.repartitionByRange(*LOG_PLACE).sortWithinPartitions(*LOG_PLACE)
-            ordered.withColumn("logged_at", F.now()).write.partitionBy("log_partition").parquet(draft.path)
-        draft.move_to(target)
+        """Records are written where they are, so a busy partition becomes several files, each in order."""
+        stamped = records.sortWithinPartitions(*LOG_PLACE).withColumn("logged_at", F.now())
+        _add_segment(stamped.write.partitionBy("log_partition"), Folder(records.sparkSession, self.path), segment)
 
 
 @dataclass(frozen=True)
 class KafkaTopic(Topic):
     """A topic on a broker. It needs Spark's Kafka connector on the class path.
 
-    The broker assigns offsets, and delivery is at least once: a retried batch is published again.
+    A record's key picks one of the partitions that the topic really has, and the broker assigns the offsets.
+    Delivery is at least once: a retried batch is published again.
     """
 
     brokers: str
     name: str
     max_records_per_batch: int = 10_000_000
 
+    delivers_in_order = True
+
     def stream(self, spark: SparkSession) -> DataFrame:
         options = {
             "kafka.bootstrap.servers": self.brokers,
@@ -127,11 +131,11 @@ class KafkaTopic(Topic):
 
     @staticmethod
     def to_broker(records: DataFrame) -> DataFrame:
-        """Records as the connector's rows. A broker keeps order only if one task sends a partition's batch."""
+        """Records as the connector's rows. A broker keeps a key's order only if one task sends all of its batch."""
         return (
-            records.repartition("log_partition")
-            .sortWithinPartitions("log_partition", "log_offset")
-            .selectExpr("msg_key AS key", "msg_value AS value", "log_partition AS partition")
+            records.repartition("log_partition", "msg_key")
+            .sortWithinPartitions("log_offset")
+            .selectExpr("msg_key AS key", "msg_value AS value")
         )
 
 
@@ -140,24 +144,44 @@ class ArchiveLog(TradeLog):
     """A typed trade archive, read as a log of one partition whose offsets are the arrival numbers."""
 
     path: str
-    files_per_batch: int | None = None
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        return stream_files(spark, self.path, ARCHIVED_TRADE, self.files_per_batch).select(
+        return stream_files(spark, self.path, ARCHIVED_TRADE).select(
             F.col("arrival_seq").alias("log_offset"), F.lit(0).alias("log_partition"), *TRADE.names
         )
 
-    def decode(self, records: DataFrame) -> DataFrame:
-        text = F.when(F.col("reason").isNotNull(), F.to_json(F.struct(*TRADE.names)))
-        return records.withColumn("reason", rejection_reason()).withColumns(
-            {"msg_key": message_key(), "msg_value": text}
-        )
+    def decode(self, records: DataFrame, earliest_ms: int = 0) -> DataFrame:
+        checked = self.with_text(records).withColumn("reason", rejection_reason(earliest_ms))
+        return checked.withColumn("msg_value", F.when(F.col("reason").isNotNull(), F.col("msg_value")))
+
+    def with_text(self, records: DataFrame) -> DataFrame:
+        return records.withColumns({"msg_key": message_key(), "msg_value": F.to_json(F.struct(*TRADE.names))})
+
+
+@dataclass(frozen=True)
+class LandedTrades(TradeLog):
+    """The valid trades of a topic with their places in it, parsed once for several readers."""
+
+    path: str
+
+    delivers_in_order = is_validated = True
+    _FILES = record(record(log_partition=INT, log_offset=LONG), TRADE)
+
+    def stream(self, spark: SparkSession) -> DataFrame:
+        return stream_files(spark, self.path, record(self._FILES, segment=STRING)).drop("segment")
+
+    def decode(self, records: DataFrame, earliest_ms: int = 0) -> DataFrame:
+        return records.withColumn("reason", F.lit(None).cast("string"))
+
+    def publish(self, trades: DataFrame, segment: str) -> None:
+        """Append trades that follow all earlier ones. ``segment`` names this delivery."""
+        _add_segment(trades.select(*self._FILES.names).write, Folder(trades.sparkSession, self.path), segment)
 
 
-def open_topic(address: str, files_per_batch: int | None = None) -> Topic:
+def open_topic(address: str) -> Topic:
     """The topic at ``kafka://host:port[,host:port]/name``, or in the folder with this path."""
     if not str(address).startswith(_KAFKA_SCHEME):
-        return FolderTopic(str(address), files_per_batch)
+        return FolderTopic(str(address))
     brokers, _, name = address.removeprefix(_KAFKA_SCHEME).partition("/")
     if not brokers or not name:
         raise ValueError(f"expected kafka://host:port/topic, not {address!r}")

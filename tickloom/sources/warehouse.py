@@ -4,17 +4,19 @@ from __future__ import annotations
 
 import hashlib
 import re
+import uuid
 from collections.abc import Sequence
 from functools import reduce
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.checks import first_label
+from tickloom.functions.formulas import FAST_PERIODS, PERIODS, SLOW_PERIODS
 from tickloom.operators.candle_health import WRAPPED_DAY, repaired_days
 from tickloom.operators.cuts import Cuts
-from tickloom.operators.indicators import indicator_rows
+from tickloom.operators.indicators import indicator_rows, series_indicators
 from tickloom.operators.time_blocks import with_measured_cuts
 from tickloom.operators.trades import accepted, rejected
 from tickloom.operators.versions import is_finite_candle, last_inserted
@@ -31,6 +33,8 @@ TABLES = {
     "executions": layouts.EXECUTIONS,
     "positions_daily": layouts.POSITIONS_DAILY,
 }
+# The large tables whose rows get replaced.
+_IN_PARTS = ("candles", "indicators")
 
 
 class Warehouse:
@@ -38,14 +42,23 @@ class Warehouse:
 
     The tables are also registered in the session's catalog, as ``<database>.candles`` and so on. Without a
     name the database is named after its location.
+
+    ``parts`` divides the months of candles and indicators. It is fixed when the warehouse is created; choose it so
+    that a part of the minute frame holds a few gigabytes at most.
     """
 
-    def __init__(self, spark: SparkSession, location: str, database: str | None = None):
+    def __init__(
+        self, spark: SparkSession, location: str, database: str | None = None, parts: layouts.Parts | None = None
+    ):
         self.spark = spark
         self.folder = Folder(spark, location)
         self.database = database or "market_" + hashlib.sha256(self.folder.path.encode()).hexdigest()[:12]
         self._create_database()
-        self.tables = {name: self._create_table(name, layout) for name, layout in TABLES.items()}
+        self.parts, self._opening = self._settle(parts), uuid.uuid4().hex
+        self.tables = {
+            name: self._create_table(name, self.parts.divide(layout) if name in _IN_PARTS else layout)
+            for name, layout in TABLES.items()
+        }
         self.candles, self.indicators, self.signals, self.executions, self.positions_daily = self.tables.values()
 
     def _create_database(self) -> None:
@@ -56,6 +69,15 @@ class Warehouse:
         if Folder(self.spark, unquote(described["Location"])).path != self.folder.path:
             raise ValueError(f"database {self.database} already exists at {described['Location']}")
 
+    def _settle(self, wanted: layouts.Parts | None) -> layouts.Parts:
+        if not self.folder.find("_parts-*") and self.folder.find(f"{{{','.join(_IN_PARTS)}}}/*/*/*.parquet"):
+            raise ValueError(f"the months of {self.folder.path} have no parts; load its tables into a new warehouse")
+        proposal = wanted or layouts.Parts()
+        parts = layouts.Parts(*map(int, self.folder.settle("parts", f"{proposal.days}x{proposal.buckets}").split("x")))
+        if wanted not in (None, parts):
+            raise ValueError(f"{self.folder.path} was created with {parts}")
+        return parts
+
     def _create_table(self, name: str, layout: Layout) -> Table:
         table = Table(self.spark, f"{self.folder.path}/{name}", layout, f"{self.database}.{name}")
         self.spark.sql(
@@ -70,6 +92,23 @@ class Warehouse:
         """A table in the warehouse's folder that is not one of the five, such as a quarantine."""
         return Table(self.spark, f"{self.folder.path}/{name}", layout)
 
+    def _announce_write(self, time_frame: int | None = None, consumer: str | None = None) -> None:
+        """Leave a marker before candles change: one for each load, and one for each run of a service."""
+        name = f"{consumer}.{self._opening}" if consumer else uuid.uuid4().hex
+        (self.folder / "_candle_writes" / (time_frame or "all")).create().mark(name)
+
+    def writes_by_others(self, time_frame: int, consumer: str) -> int:
+        """A number that rises when anyone but this consumer's service may have changed the frame's candles."""
+        markers = (self.folder / "_candle_writes").find(f"{{all,{time_frame}}}/*")
+        return sum(f"/{consumer}." not in marker for marker in markers)
+
+    def current_indicators(
+        self, symbol: str, time_frame: int, periods: int = PERIODS, fast: int = FAST_PERIODS, slow: int = SLOW_PERIODS
+    ) -> Row:
+        """``candle_count``, ``atr``, ``rsi``, ``sma``, ``ema`` and ``macd`` at one series' newest stored candle."""
+        stored = self.candles.slice(time_frame).read()
+        return series_indicators(stored, symbol, time_frame, periods, fast, slow).first()
+
     def load_candles(self, inserts: DataFrame) -> Written:
         """Merge a piece of the candle insert log by key. Incomplete and non-finite rows are quarantined."""
         require_schema(inserts, CANDLE_INSERT)
@@ -77,6 +116,7 @@ class Warehouse:
         reasons = {"incomplete": incomplete, "non_finite": ~is_finite_candle()}
         checked = inserts.withColumn("reason", first_label(reasons))
         quarantine = self.side_table("quarantine/candles", layouts.CANDLE_QUARANTINE)
+        self._announce_write()
         _, written = in_parallel(
             self.spark,
             lambda: quarantine.append(rejected(checked)),
@@ -84,11 +124,13 @@ class Warehouse:
         )
         return written
 
-    def store_candles(self, candles: DataFrame, time_frame: int | None = None) -> Written:
+    def store_candles(self, candles: DataFrame, time_frame: int | None = None, consumer: str | None = None) -> Written:
         """Store computed candles, replacing those with the same key.
 
         Naming their ``time_frame`` confines the write to that frame, so other frames may be written meanwhile.
+        A service names its ``consumer``, so that it can tell its own writes from those of others.
         """
+        self._announce_write(time_frame, consumer)
         table = self.candles if time_frame is None else self.candles.slice(time_frame)
         return table.upsert(candles.select(*CANDLE.names, F.lit(None).cast("long").alias("insert_seq")))
 
@@ -121,6 +163,7 @@ class Warehouse:
         days = materialized(repaired_days(stored), "repaired-days")
         mislabelled = F.col("time_frame") == WRAPPED_DAY
         changes = days.where("relabelled").unionByName(stored.where(mislabelled), allowMissingColumns=True)
+        self._announce_write()
         self.candles.upsert(changes, delete_when=mislabelled)
         return days
 

@@ -7,8 +7,7 @@ on where batches are cut.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import replace
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +18,7 @@ from tickloom.operators.candles import as_fragments, as_trades, mark_closed, mer
 from tickloom.operators.cuts import Cuts
 from tickloom.operators.lateness import is_late, with_clock
 from tickloom.operators.trades import accepted, log_order, rejected
-from tickloom.schemas import CANDLE, INT, LOG_PLACE, LONG, TRADE, record
+from tickloom.schemas import CANDLE, LOG_PLACE, LONG, TRADE, record
 from tickloom.session import cached, in_parallel, staged
 from tickloom.settings import CandleSettings
 from tickloom.sources import layouts
@@ -28,23 +27,21 @@ from tickloom.sources.topics import TradeLog, open_topic
 from tickloom.sources.warehouse import Warehouse
 from tickloom.streaming import runner
 from tickloom.streaming.carry import Carry
-from tickloom.streaming.history import BOOKMARK, append_indicators
+from tickloom.streaming.cursor import OFFSETS, LogCursor
+from tickloom.streaming.history import HISTORY, IndicatorWriter
+from tickloom.streaming.steps import Step, in_steps
 
 _ARRIVAL = DecimalType(31, 0)
-_CARRIED = {
-    # The highest offset taken from each partition; a record at or below it is a redelivery.
-    "offsets": record(log_partition=INT, log_offset=LONG),
-    # The unfinished candles. A product's newest one also holds its clock.
-    "forming": record(CANDLE, first_arrival=_ARRIVAL, last_arrival=_ARRIVAL, newest_ms=LONG),
-    "bookmarks": BOOKMARK,
-}
+# The unfinished candles. A product's newest one also holds its clock.
+_FORMING = record(CANDLE, first_arrival=_ARRIVAL, last_arrival=_ARRIVAL, newest_ms=LONG)
 
 
 class CandleService:
     """Folds a trade log into the warehouse's candles of one window length.
 
-    Records that are not trades go to ``quarantine``. With ``divert_late``, trades that arrive for a closed
-    window go to ``late_trades`` instead of being dropped. ``log`` overrides how the settings' topic is read.
+    Records that are not trades, or that turn up behind what has been read, go to ``quarantine``. With
+    ``divert_late``, trades that arrive for a closed window go to ``late_trades`` instead of being dropped. ``log``,
+    ``warehouse`` and ``work_dir`` take the place of those that the settings imply.
     """
 
     def __init__(
@@ -53,49 +50,50 @@ class CandleService:
         settings: CandleSettings,
         log: TradeLog | None = None,
         divert_late: bool = False,
+        warehouse: Warehouse | None = None,
+        work_dir: str | None = None,
     ):
+        frame, consumer = settings.window_seconds, settings.consumer
         self.spark, self.settings = spark, settings
-        self.log = log or open_topic(settings.topic, settings.files_per_batch)
-        self.warehouse = Warehouse(spark, settings.warehouse, settings.database)
-        self.work_dir = f"{self.warehouse.folder.path}/consumers/{settings.consumer}/{settings.window_seconds}s"
-        self.quarantine = Table(spark, f"{self.work_dir}/quarantine", layouts.TOPIC_QUARANTINE)
-        self.late_trades = Table(spark, f"{self.work_dir}/late", layouts.LATE_TRADES) if divert_late else None
-        self._carry = Carry(spark, self.work_dir, **_CARRIED)
+        self.log = log or open_topic(settings.topic)
+        self.warehouse = warehouse or Warehouse(spark, settings.warehouse, settings.database)
+        self.work_dir = work_dir = work_dir or f"{self.warehouse.folder.path}/consumers/{consumer}/{frame}s"
+        self.late_trades = Table(spark, f"{work_dir}/late", layouts.LATE_TRADES) if divert_late else None
+        self.indicators = IndicatorWriter(self.warehouse, frame, consumer, work_dir) if settings.indicators else None
+        self._carry = Carry(spark, work_dir, offsets=OFFSETS, forming=_FORMING, **(HISTORY if self.indicators else {}))
+        self._cursor = LogCursor(spark, self.log, work_dir)
+        self.quarantine = self._cursor.quarantine
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Start or resume. Without an ``interval`` the service ends when it has caught up."""
-        return runner.start(self.log.stream(self.spark), self._process, self.work_dir, interval)
+        sink = in_steps(self._process, self._carry, "log_offset", self.settings.rows_per_step)
+        return runner.start(self.log.stream(self.spark), sink, self.work_dir, interval)
 
     def store(self, candles: DataFrame) -> None:
         """Write a batch's candles, of which those with ``is_closed`` are final."""
-        self.warehouse.store_candles(candles.where("is_closed"), self.settings.window_seconds)
-
-    def _process(self, records: DataFrame, batch_id: int) -> None:
-        """Every write may be repeated, and the carry is saved last, so a failed batch is simply run again."""
-        if self._carry.is_done(batch_id):
-            return
-        carried = self._carry.load(batch_id)
-        taken = carried["offsets"].withColumnRenamed("log_offset", "taken")
-        unseen = records.join(taken, "log_partition", "left").where("taken IS NULL OR log_offset > taken")
-        columns = [*LOG_PLACE, "msg_key", "msg_value", *TRADE.names, "reason"]
-        with (
-            cached(self.log.decode(unseen).select(*columns)) as decoded,
-            staged(self._fold(decoded, carried["forming"])) as folded,
-        ):
-            candles = folded.where("log_offset IS NULL")
-            writes = [
-                lambda: self._publish(candles, carried["bookmarks"]),
-                lambda: self.quarantine.append(rejected(decoded).distinct()),
-            ]
-            if self.late_trades:
-                writes.append(lambda: self.late_trades.append(as_trades(folded.where("log_offset IS NOT NULL"))))
-            bookmarks, *_ = in_parallel(self.spark, *writes)
-            places = decoded.select(*LOG_PLACE).unionByName(carried["offsets"])
-            offsets = places.groupBy("log_partition").agg(F.max("log_offset").alias("log_offset"))
-            self._carry.save(batch_id, offsets=offsets, forming=candles.where("NOT is_closed"), bookmarks=bookmarks)
-
-    def _fold(self, decoded: DataFrame, forming: DataFrame) -> DataFrame:
-        """The candles after a batch, with ``is_closed`` and their number of ``new_trades``.
+        self.warehouse.store_candles(candles.where("is_closed"), self.settings.window_seconds, self.settings.consumer)
+
+    def _process(self, step: Step) -> None:
+        """Every write may be repeated, and the carry is saved last, so a failed step is simply run again."""
+        with ExitStack() as scope:
+            decoded = self.log.decode(self._cursor.ahead(step), self.settings.earliest_ms).drop("logged_at")
+            if not self.log.is_validated:
+                scope.enter_context(cached(decoded))
+            cuts = Cuts.measure(decoded, "log_offset")
+            tables, _ = in_parallel(
+                self.spark,
+                lambda: self._publish(self._fold(decoded, cuts, step.carried["forming"]), step, scope),
+                lambda: self._set_aside(decoded, step),
+            )
+            step.save(offsets=self._cursor.offsets_after(step, decoded), **tables)
+
+    def _set_aside(self, decoded: DataFrame, step: Step) -> None:
+        if not self.log.is_validated:
+            self.quarantine.append(rejected(decoded).distinct())
+        self._cursor.account_for(step, decoded)
+
+    def _fold(self, decoded: DataFrame, cuts: Cuts, forming: DataFrame) -> DataFrame:
+        """The candles after a batch, with ``is_closed``.
 
         Late trades that are to be diverted pass through the same aggregate, each kept apart by its place in the
         log. That saves sorting the batch a second time.
@@ -103,26 +101,32 @@ class CandleService:
         frame, grace = self.settings.window_seconds, self.settings.grace_seconds
         trades = accepted(decoded).select(*LOG_PLACE, *TRADE.names)
         earlier = as_trades(forming).select("product_id", "timestamp_ms")
-        clocked = with_clock(trades.distinct(), Cuts.measure(decoded, "log_offset"), "log_partition", earlier=earlier)
+        clocked = with_clock(trades, cuts, "log_partition", earlier=earlier)
         late = is_late(frame, grace)
         kept = (
             (clocked if self.late_trades else clocked.where(~late))
-            .withColumns({"arrival_seq": log_order(), "time_frame": F.lit(frame), "is_new": F.lit(True)})
+            .withColumns({"arrival_seq": log_order(), "time_frame": F.lit(frame)})
             .withColumns({name: F.when(late, F.col(name)) for name in LOG_PLACE})
         )
-        fragments = as_fragments(kept, "time_frame", "is_new", *LOG_PLACE).unionByName(forming.drop("time"), True)
+        fragments = as_fragments(kept, "time_frame", *LOG_PLACE).unionByName(forming.drop("time"), True)
         clocks = product_clocks(trades.select(*earlier.columns).unionByName(earlier))
-        merged = merge_fragments(fragments, F.count("is_new").alias("new_trades"), apart_by=LOG_PLACE)
-        return mark_closed(merged, clocks, [frame], grace)
-
-    def _publish(self, candles: DataFrame, bookmarks: DataFrame) -> DataFrame:
-        """Store candles, then their indicators: if those fail, the candles are already safe."""
-        self.store(candles)
-        if not self.settings.indicators:
-            return bookmarks
-        frame = self.settings.window_seconds
-        stored, target = self.warehouse.candles.slice(frame), self.warehouse.indicators.slice(frame)
-        return append_indicators(candles.where("is_closed"), stored, target, bookmarks)
+        return mark_closed(merge_fragments(fragments, apart_by=LOG_PLACE), clocks, [frame], grace)
+
+    def _publish(self, folded: DataFrame, step: Step, scope: ExitStack) -> dict[str, DataFrame]:
+        """Store candles, then their indicators: if those fail, the candles are already safe. Returns what to carry."""
+        folded = scope.enter_context(staged(folded))
+        candles = folded.where("log_offset IS NULL")
+        closed = candles.where("is_closed")
+        history = self.indicators.recall(step.carried, scope) if self.indicators else {}
+        writes = [lambda: self.store(candles)]
+        if self.late_trades:
+            writes.append(lambda: self.late_trades.append(as_trades(folded.where("log_offset IS NOT NULL"))))
+        if self.indicators:
+            writes.append(lambda: self.indicators.closed_keys.add(closed, step.upper_bound))
+        in_parallel(self.spark, *writes)
+        if self.indicators:
+            history = self.indicators.update(closed, history)
+        return {"forming": candles.where("NOT is_closed"), **history}
 
 
 class LiveCandleService(CandleService):
@@ -135,13 +139,6 @@ class LiveCandleService(CandleService):
         self.live = self.warehouse.side_table("live_candles", layouts.LIVE_CANDLES).slice(settings.window_seconds)
 
     def store(self, candles: DataFrame) -> None:
-        """A closed candle is no longer carried, so no later batch can change its row."""
-        self.live.upsert(candles.where("is_closed OR new_trades > 0"))
-
-
-def start_frames(
-    spark: SparkSession, settings: CandleSettings, time_frames: Sequence[int], interval: str | None = None
-) -> dict[int, StreamingQuery]:
-    """Start one service per window length on the same topic and warehouse, each with its own progress."""
-    services = {frame: CandleService(spark, replace(settings, window_seconds=frame)) for frame in time_frames}
-    return {frame: service.start(interval) for frame, service in services.items()}
+        """Closed candles are appended and never touched again. Only the partition of the forming ones is replaced."""
+        self.live.append(candles.where("is_closed"))
+        self.live.replace_partitions(candles.where("NOT is_closed"))

@@ -1,4 +1,4 @@
-"""Small tables that one micro-batch hands to the next.
+"""What one micro-batch hands to the next.
 
 Spark's per-key state would bring all trades of a product to one task. Services that must scale with a single
 busy product instead work on each micro-batch with ordinary distributed operators, and keep what is unfinished
@@ -7,6 +7,7 @@ here, in the query's checkpoint folder.
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickloom.schemas import record
+from tickloom.session import no_rows
 from tickloom.sources.folders import Folder, NewFolder
 from tickloom.streaming.runner import checkpoint_path
 
@@ -21,37 +23,74 @@ _COMPLETE = "_COMPLETE"
 
 
 class Carry:
-    """Named tables, saved together as the last step of every micro-batch."""
+    """Named tables, saved together at the end of every micro-batch, and of every step of a large one."""
 
     def __init__(self, spark: SparkSession, work_dir: str, **schemas: StructType):
         self._spark, self._schemas = spark, schemas
-        self._folder = Folder(spark, checkpoint_path(work_dir)) / "carry"
+        self.folder = Folder(spark, checkpoint_path(work_dir)) / "carry"
         self._written: list[NewFolder] = []
 
+    def _labels(self, pattern: str) -> list[str]:
+        return [name.partition("-")[0] for name in self.folder.marked(f"{pattern}-*", _COMPLETE)]
+
     def is_done(self, batch_id: int) -> bool:
         """Whether the batch was processed to its end, though Spark may not have recorded that."""
-        return bool(self._folder.marked(f"{batch_id}-*", _COMPLETE))
-
-    def load(self, batch_id: int) -> dict[str, DataFrame]:
-        """The tables as the preceding batch left them; empty ones for the first batch."""
-        schema = record(**self._schemas)
-        if batch_id == 0:
-            rows = self._spark.createDataFrame([], schema).limit(0)
-        elif saved := self._folder.marked(f"{batch_id - 1}-*", _COMPLETE):
-            rows = self._spark.read.schema(schema).parquet((self._folder / saved[0]).path)
+        return bool(self._labels(str(batch_id)))
+
+    def next_batch(self) -> int:
+        """The first batch that is not done, for jobs that number their own runs."""
+        return max((int(label) + 1 for label in self._labels("*") if label.isdigit()), default=0)
+
+    def next_step(self, batch_id: int) -> int:
+        """The first step of an unfinished batch that is not done."""
+        return max((int(label.partition(".")[2]) + 1 for label in self._labels(f"{batch_id}.*")), default=0)
+
+    def load(self, batch_id: int, step: int = 0) -> dict[str, DataFrame]:
+        """The tables as the preceding batch or step left them; empty ones at the very start."""
+        schema, label = record(**self._schemas), f"{batch_id}.{step - 1}" if step else batch_id - 1
+        if batch_id == step == 0:
+            rows = no_rows(self._spark, schema)
+        elif saved := self.folder.marked(f"{label}-*", _COMPLETE):
+            rows = self._spark.read.schema(schema).parquet((self.folder / saved[0]).path)
         else:
-            raise FileNotFoundError(f"{self._folder.path} lacks the state of batch {batch_id - 1}")
+            raise FileNotFoundError(f"{self.folder.path} lacks the state of batch {label}")
         return {name: rows.where(F.col(name).isNotNull()).select(f"{name}.*") for name in self._schemas}
 
-    def save(self, batch_id: int, **tables: DataFrame) -> None:
-        """Save all tables in one write, and drop this run's older saves, which no retry can need."""
+    def save(self, batch_id: int, step: int | None = None, **tables: DataFrame) -> None:
+        """Save all tables in one write, and drop this run's older saves, which no retry can need.
+
+        Without a ``step`` the whole batch is done.
+        """
         parts = [
             tables[name].select(F.struct(*schema.names).cast(schema).alias(name))
             for name, schema in self._schemas.items()
         ]
-        target = NewFolder(self._folder, f"{batch_id}-")
+        target = NewFolder(self.folder, f"{batch_id}-" if step is None else f"{batch_id}.{step}-")
         reduce(lambda left, right: left.unionByName(right, True), parts).write.parquet(target.path)
         target.mark(_COMPLETE)
         while self._written:
             self._written.pop().remove()
         self._written.append(target)
+
+
+class Journal:
+    """Keys that a service notes as it goes, without a shuffle. A retry may note a key twice.
+
+    Each entry has a number, by which readers skip the entries that cannot concern them.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+        self._spark, self._folder, self._schema = spark, Folder(spark, path), schema
+
+    def add(self, rows: DataFrame, number: int) -> None:
+        """Note the keys of the rows. The entry appears whole or not at all."""
+        draft = NewFolder(self._folder, "_")
+        rows.select(*self._schema.names).write.parquet(draft.path)
+        draft.move_to(self._folder / f"{number}.{uuid.uuid4().hex}")
+
+    def read(self, since: float = float("-inf")) -> DataFrame:
+        """The keys of the entries whose number is at least ``since``."""
+        names = [name for name in self._folder.find("*.*") if int(name.partition(".")[0]) >= since]
+        if not names:
+            return no_rows(self._spark, self._schema)
+        return self._spark.read.schema(self._schema).parquet(*[f"{self._folder.path}/{name}" for name in names])

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import SparkSession
 
+from tickloom.functions.clock import FIRST_EPOCH_MS
 from tickloom.settings import CandleSettings, ProducerSettings
-from tickloom.streaming.candle_service import start_frames
+from tickloom.streaming.frames import start_services
 from tickloom.streaming.producer import TradeProducer
 from tickloom.streaming.runner import finish
 
@@ -21,11 +23,12 @@ def run_chain(
 ) -> None:
     """Run both stages side by side at an ``interval``, or without one let each catch up in turn.
 
-    The stages share only the topic and keep their own progress, so either may be stopped and resumed.
+    The stages share only the topic and keep their own progress, so either may be stopped and resumed. The producer
+    has checked the trades' times, so the services take all of them, those before 1970 included.
     """
     if producer.topic != candles.topic:
         raise ValueError("the candle services must read the topic that the producer writes")
     producing = TradeProducer(spark, producer).start(interval)
     if interval is None:
         finish(producing)
-    finish(producing, *start_frames(spark, candles, time_frames or [candles.window_seconds], interval).values())
+    finish(producing, *start_services(spark, replace(candles, earliest_ms=FIRST_EPOCH_MS), time_frames, interval))

@@ -1,57 +1,98 @@
-"""Indicator rows for newly closed candles, reading as little of the stored history as possible."""
+"""Indicator rows for newly closed candles, from the few earlier candles that a service carries along.
+
+The candle table is scanned once, for the newest candles of every series, and again only if someone else has written
+to it. Beyond that it is read only for series whose new candles fall among stored ones, as in a replay.
+"""
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.formulas import FULL_HISTORY
+from tickloom.functions.formulas import FULL_HISTORY, standard_five
 from tickloom.operators.candles import newest_candles
-from tickloom.operators.indicators import indicator_rows
-from tickloom.operators.time_blocks import with_measured_cuts
-from tickloom.schemas import CANDLE_KEY, STRING, TIMESTAMP, record
+from tickloom.operators.indicators import is_storable, with_indicators
+from tickloom.operators.time_blocks import Crowding
+from tickloom.schemas import CANDLE_KEY, DOUBLE, INT, LONG, STRING, TIMESTAMP, record
+from tickloom.session import staged
 from tickloom.sources.layouts import in_span
-from tickloom.sources.tables import Table
-
-# Per symbol with enough history, the time of the oldest candle that its next indicator row can read.
-BOOKMARK = record(symbol=STRING, history_from=TIMESTAMP)
+from tickloom.sources.warehouse import Warehouse
+from tickloom.streaming.carry import Journal
 
+_KEY = record(symbol=STRING, time_frame=INT, time=TIMESTAMP)
+_BAR = record(_KEY, high=DOUBLE, low=DOUBLE, close=DOUBLE)
 _REACH = FULL_HISTORY - 1
-_MOST_SYMBOLS_IN_A_FILTER = 1000
-
-
-def append_indicators(closed: DataFrame, candles: Table, indicators: Table, bookmarks: DataFrame) -> DataFrame:
-    """Append the indicator rows of ``closed`` candles, all of one frame and stored. Returns the new bookmarks."""
-    spans = closed.groupBy("symbol").agg(F.min("time").alias("first_new"), F.max("time").alias("last_new"))
-    stored = candles.read()
-    if not bookmarks.isEmpty():
-        stored = _within_reach(stored, spans.join(bookmarks, "symbol", "left"))
-    stored = with_measured_cuts(stored)
-
-    def stored_where(condition: str) -> DataFrame:
-        return stored.join(spans.withColumnRenamed("symbol", "own"), F.expr(f"symbol = own AND {condition}"), "semi")
-
-    lead_in = newest_candles(stored_where("time < first_new"), _REACH).drop("recency")
-    history = stored_where("time BETWEEN first_new AND last_new").unionByName(lead_in)
-    indicators.append(indicator_rows(history).join(closed, list(CANDLE_KEY), "semi"))
-
-    oldest_read = newest_candles(history, _REACH).where(F.col("recency") == _REACH)
-    marks = oldest_read.selectExpr("symbol", "time AS history_from").unionByName(bookmarks)
-    return marks.groupBy("symbol").agg(F.max("history_from").alias("history_from"))
-
-
-def _within_reach(stored: DataFrame, symbols: DataFrame) -> DataFrame:
-    """The stored candles behind filters that let the scan skip what these symbols cannot need.
-
-    Symbols with a bookmark are read from the oldest one on. New and thinly traded symbols are asked for by name,
-    unless there are too many, and then everything is read.
-    """
-    mark = F.col("history_from")
-    unmarked = [row.symbol for row in symbols.where(mark.isNull()).select("symbol").take(_MOST_SYMBOLS_IN_A_FILTER + 1)]
-    if len(unmarked) > _MOST_SYMBOLS_IN_A_FILTER:
-        return stored
-    by_name = F.col("symbol").isin(unmarked)
-    oldest_us = symbols.agg(F.unix_micros(F.min(mark))).first()[0]
-    if oldest_us is None:
-        return stored.where(by_name)
-    return in_span(stored, oldest_us).where(~by_name).unionByName(stored.where(by_name))
+
+HISTORY = {
+    # Per series, the last candles up to the newest one that the service has closed, or else the newest stored.
+    "tails": _BAR,
+    # The series with stored candles that the service has not passed yet.
+    "horizons": record(symbol=STRING, stored_until=TIMESTAMP),
+    # How many writes by others the two tables above reflect.
+    "loads": record(count=LONG),
+}
+
+
+class IndicatorWriter:
+    """Keeps the indicator table in step with the candles that one service closes."""
+
+    def __init__(self, warehouse: Warehouse, time_frame: int, consumer: str, work_dir: str):
+        self._warehouse, self._time_frame, self._consumer = warehouse, time_frame, consumer
+        self._candles, self._indicators = warehouse.candles.slice(time_frame), warehouse.indicators.slice(time_frame)
+        self.closed_keys = Journal(warehouse.spark, f"{work_dir}/closed", _KEY)
+
+    def rows(self) -> DataFrame:
+        """The stored indicator rows of the candles that this service has closed."""
+        return self._indicators.read().join(self.closed_keys.read(), list(CANDLE_KEY), "semi")
+
+    def recall(self, carried: dict[str, DataFrame], scope: ExitStack) -> dict[str, DataFrame]:
+        """The tables of ``HISTORY``, valid within ``scope``. Call this before the new candles are stored."""
+        count = self._warehouse.writes_by_others(self._time_frame, self._consumer)
+        if carried["loads"].collect() == [(count,)]:
+            return {name: carried[name] for name in HISTORY}
+        tails = newest_candles(self._candles.read(), _REACH).select(*_BAR.names)
+        if self._candles.partitions():
+            tails = scope.enter_context(staged(tails))
+        return {
+            "tails": tails,
+            "horizons": tails.groupBy("symbol").agg(F.max("time").alias("stored_until")),
+            "loads": self._warehouse.spark.range(count, count + 1, numPartitions=1).toDF("count"),
+        }
+
+    def update(self, closed: DataFrame, history: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        """Give each closed candle its row, in place of any that a candle it replaced had. Returns the new history."""
+        spans = closed.groupBy("symbol").agg(F.min("time").alias("first_new"), F.max("time").alias("last_new"))
+        tails = history["tails"].join(spans, "symbol", "left")
+        earlier = tails.where("time < last_new").select(*_BAR.names)
+        if (stored := self._not_carried(tails, history["horizons"])) is not None:
+            earlier = earlier.unionByName(stored).distinct()
+        new = closed.select(*_BAR.names, F.lit(True).alias("is_new"))
+        known = new.unionByName(earlier.join(closed, list(CANDLE_KEY), "left_anti"), allowMissingColumns=True)
+        marked = known if stored is None else Crowding.measure(stored).mark(known)
+        rated = with_indicators(marked, standard_five(keep_zero=True)).where("is_new")
+        self._indicators.upsert(rated, delete_when=~is_storable())
+        idle = tails.where("last_new IS NULL").select(*_BAR.names)
+        horizons = history["horizons"].join(spans, "symbol", "left")
+        return history | {
+            "tails": newest_candles(known, _REACH).select(*_BAR.names).unionByName(idle),
+            "horizons": horizons.where("last_new IS NULL OR last_new < stored_until"),
+        }
+
+    def _not_carried(self, tails: DataFrame, horizons: DataFrame) -> DataFrame | None:
+        """The stored candles that new ones read and the tails lack; None in the usual case that there are none."""
+        tail_end = F.max("time")
+        # A tail suffices up to its end if the new candles come after it, or if it is its series' whole past.
+        suffices = (tail_end < F.col("first_new")) | (F.count("*") < _REACH)
+        ends = tails.groupBy("symbol", "first_new", "last_new").agg(F.when(suffices, tail_end).alias("after"))
+        gaps = ends.join(horizons, "symbol").where(
+            "last_new IS NOT NULL AND (after IS NULL OR after < least(stored_until, last_new))"
+        )
+        lower_bound = F.when(F.count("after") == F.count("*"), F.unix_micros(F.min("after")))
+        first_us, last_us = gaps.agg(lower_bound, F.unix_micros(F.max(F.least("stored_until", "last_new")))).first()
+        if last_us is None:
+            return None
+        in_gap = F.expr("symbol = own AND (after IS NULL OR time > after) AND time < last_new")
+        stored = in_span(self._candles.read(), first_us, last_us).select(*_BAR.names)
+        return stored.join(gaps.withColumnRenamed("symbol", "own"), in_gap, "semi")

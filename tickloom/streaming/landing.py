@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.operators.feed import decode_messages, first_sightings
+from tickloom.operators.feed import decode_messages, feed_order, trade_identity
 from tickloom.operators.trades import accepted, rejected
+from tickloom.schemas import FEED_PLACE, TRADE
 from tickloom.session import cached, in_parallel
 from tickloom.sources.tables import Table
 from tickloom.sources.topics import TradeLog
 from tickloom.sources.warehouse import Warehouse
 from tickloom.streaming import runner
+from tickloom.streaming.originals import follow_originals
 
 
 def land_topic(
@@ -29,13 +31,9 @@ def land_topic(
 
 
 def land_unique_trades(feed: DataFrame, trades: Table, work_dir: str, interval: str | None = None) -> StreamingQuery:
-    """Archive each exchange trade once, however much later a resend or a snapshot repeats it.
-
-    The state store remembers every trade's first sighting, so it should be RocksDB, which lives on disk. A
-    repeat emits that first sighting again, and the table already has it.
-    """
-    sightings = first_sightings(accepted(decode_messages(feed)))
-    return runner.start(sightings, runner.after_state(trades.spark, trades.append), work_dir, interval, "update")
+    """Archive each exchange trade once, however much later a resend or a snapshot repeats it."""
+    sightings = accepted(decode_messages(feed)).select(*FEED_PLACE, *TRADE.names, "trade_id")
+    return follow_originals(sightings, trade_identity(), feed_order(), trades.append, work_dir, interval)
 
 
 def land_signals(inserts: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.functions.clock import floor_div
+from tickloom.functions.keys import pair_order
 from tickloom.operators.fills import usable
 from tickloom.operators.signals import match_fills
-from tickloom.operators.versions import first_inserted
+from tickloom.session import cached
 from tickloom.sources import layouts
 from tickloom.sources.tables import Table
-from tickloom.streaming import runner
+from tickloom.streaming.originals import follow_originals
 
 _SIGNAL = ["signal_id", "symbol", "time"]
 
@@ -31,15 +32,22 @@ class SignalFillMatcher:
         self._fills = Table(self.spark, f"{work_dir}/fills", layouts.USABLE_FILLS)
 
     def start(self, interval: str | None = None) -> StreamingQuery:
-        """Start or resume. The state store turns every replay of an id back into its first insert."""
-        signals = self._signal_stream.select("insert_seq", *_SIGNAL)
-        fills = self._fill_stream.drop("order_id")
-        originals = first_inserted(signals.unionByName(fills, allowMissingColumns=True), ["signal_id", "exec_id"])
-        return runner.start(originals, runner.after_state(self.spark, self._update), self.work_dir, interval, "update")
+        """Start or resume. Of each signal and each fill, only the first insert counts."""
+        signals = self._signal_stream.select("insert_seq", *_SIGNAL, F.lit(0).alias("stream"))
+        fills = self._fill_stream.drop("order_id").withColumn("stream", F.lit(1))
+        inserts = signals.unionByName(fills, allowMissingColumns=True)
+        identity, place = F.struct("signal_id", "exec_id"), pair_order("insert_seq", "stream")
+        return follow_originals(inserts, identity, place, self._store, self.work_dir, interval)
+
+    def _store(self, originals: DataFrame, may_be_repeated: bool) -> None:
+        with cached(originals):
+            self._fills.append(usable(originals.where("exec_id IS NOT NULL")), may_be_repeated)
+            self._update(originals)
 
     def _update(self, originals: DataFrame) -> None:
-        self._fills.append(usable(originals.where("exec_id IS NOT NULL")))
         first_us, last_us = originals.agg(F.unix_micros(F.min("time")), F.unix_micros(F.max("time"))).first()
+        if first_us is None:
+            return
         reach_us = self.within_seconds * 1_000_000
         slot = floor_div(F.unix_micros("time"), reach_us)
         touched = originals.select("symbol", slot.alias("slot")).distinct()

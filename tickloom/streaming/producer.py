@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.operators.cuts import Cuts
-from tickloom.operators.feed import decode_messages, live_trades, subscribed
+from tickloom.operators.feed import decode_messages, mark_subscribed
 from tickloom.operators.ordered import Ordered
-from tickloom.operators.trades import encode_trades, rejected
-from tickloom.schemas import FEED_MESSAGE, FEED_PLACE, INT, LOG_PLACE, LONG, SUBSCRIPTION, record
+from tickloom.operators.trades import accepted, encode_trades, rejected
+from tickloom.schemas import FEED_MESSAGE, FEED_PLACE, LOG_PLACE, SUBSCRIPTION
 from tickloom.session import cached, in_parallel
 from tickloom.settings import ProducerSettings
 from tickloom.sources import layouts
@@ -22,10 +22,18 @@ from tickloom.sources.tables import Table
 from tickloom.sources.topics import open_topic
 from tickloom.streaming import runner
 from tickloom.streaming.carry import Carry
+from tickloom.streaming.cursor import OFFSETS
+from tickloom.streaming.steps import Step, in_steps
 
 _IN_PARTITION = Ordered(("log_partition",), FEED_PLACE)
 
 
+def published_after(records: DataFrame, published: DataFrame) -> DataFrame:
+    """How many records each partition holds, as ``log_offset``, once these are added to those ``published``."""
+    steps = records.select("log_partition", F.lit(1).alias("log_offset")).unionByName(published)
+    return steps.groupBy("log_partition").agg(F.sum("log_offset").alias("log_offset"))
+
+
 class TradeProducer:
     """Publishes the feed's trades of subscribed products, each key in one partition and in arrival order.
 
@@ -38,34 +46,33 @@ class TradeProducer:
         progress = Folder(spark, runner.checkpoint_path(settings.work_dir))
         self.topic.claim(spark, progress.settle("producer", uuid.uuid4().hex))
         self.quarantine = Table(spark, f"{settings.work_dir}/quarantine", layouts.FEED_QUARANTINE)
-        self._carry = Carry(spark, settings.work_dir, offsets=record(log_partition=INT, log_offset=LONG))
+        self._carry = Carry(spark, settings.work_dir, offsets=OFFSETS)
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Start or resume. Without an ``interval`` the producer ends when it has caught up."""
         settings = self.settings
-        feed = stream_files(self.spark, settings.source, FEED_MESSAGE, settings.files_per_batch, settings.source_format)
-        return runner.start(feed, self._process, settings.work_dir, interval)
+        feed = stream_files(self.spark, settings.source, FEED_MESSAGE, settings.source_format)
+        sink = in_steps(self._process, self._carry, "message_seq", settings.rows_per_step)
+        return runner.start(feed, sink, settings.work_dir, interval)
 
-    def _wanted(self, trades: DataFrame) -> DataFrame:
-        """Subscriptions are read anew for every batch, so added products are picked up without a restart."""
-        if self.settings.subscriptions is None:
-            return subscribed(trades, self.settings.product_ids)
-        return subscribed(trades, self.spark.read.schema(SUBSCRIPTION).parquet(self.settings.subscriptions))
+    def _decode(self, messages: DataFrame) -> DataFrame:
+        """The rejects and the trades to publish. Subscriptions are read anew, so products can be added meanwhile."""
+        products = self.settings.product_ids
+        if products is None:
+            products = self.spark.read.schema(SUBSCRIPTION).parquet(self.settings.subscriptions)
+        decoded = mark_subscribed(decode_messages(messages).drop("trade_id", "received_at"), products)
+        return decoded.where("reason IS NOT NULL OR is_subscribed AND NOT is_snapshot")
 
-    def _process(self, messages: DataFrame, batch_id: int) -> None:
-        if self._carry.is_done(batch_id):
-            return
-        published = self._carry.load(batch_id)["offsets"]
-        with cached(decode_messages(messages).drop("trade_id")) as decoded:
-            records = encode_trades(self._wanted(live_trades(decoded)), self.settings.partitions)
+    def _process(self, step: Step) -> None:
+        published = step.carried["offsets"]
+        with cached(self._decode(step.rows)) as decoded:
+            records = encode_trades(accepted(decoded), self.settings.partitions)
             cuts = Cuts.measure(decoded, "message_seq")
             placed = _IN_PARTITION.numbered(cuts.assign(records), "log_offset", published)
             segment = placed.select(*LOG_PLACE, "msg_key", "msg_value", *FEED_PLACE)
             in_parallel(
                 self.spark,
                 lambda: self.quarantine.append(rejected(decoded)),
-                lambda: self.topic.publish(segment, f"batch-{batch_id:09d}"),
+                lambda: self.topic.publish(segment, step.name),
             )
-            steps = records.select("log_partition", F.lit(1).alias("log_offset")).unionByName(published)
-            offsets = steps.groupBy("log_partition").agg(F.sum("log_offset").alias("log_offset"))
-            self._carry.save(batch_id, offsets=offsets)
+            step.save(offsets=published_after(records, published))

@@ -40,9 +40,9 @@ def start_shared_clock(spark: SparkSession, settings: CandleSettings, interval:
     """Start or resume a service that stores such candles. ``grace_seconds`` is the allowed delay."""
     if settings.indicators:
         raise ValueError("this service writes no indicators; set indicators to false and backfill them")
-    topic, frame = open_topic(settings.topic, settings.files_per_batch), settings.window_seconds
+    topic, frame = open_topic(settings.topic), settings.window_seconds
     warehouse = Warehouse(spark, settings.warehouse, settings.database)
-    trades = accepted(topic.decode(topic.stream(spark))).withColumn("arrival_seq", log_order())
+    trades = accepted(topic.decode(topic.stream(spark), settings.earliest_ms)).withColumn("arrival_seq", log_order())
     return runner.start(
         watermarked_candles(trades, frame, settings.grace_seconds),
         runner.after_state(spark, lambda candles: warehouse.store_candles(candles, frame)),
