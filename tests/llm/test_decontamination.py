@@ -33,7 +33,8 @@ def test_matches_brute_force(spark):
         item = rng.choice(items)[1]
         copied = [word if rng.random() < 0.87 else "other" for word in item[rng.choice([0, 0, 0, 2]) :]]
         words = prose(rng, rng.choice([0, 3, 20]), 50) + copied + prose(rng, rng.choice([0, 9]), 50)
-        rows.append((doc_id, "".join(rng.choice([word, word.upper()]) + rng.choice([" ", ", ", "\n"]) for word in words)))
+        disguised = (rng.choice([word, word.upper()]) + rng.choice([" ", ", ", "\n"]) for word in words)
+        rows.append((doc_id, "".join(disguised)))
     tests = benchmark(spark, [(item_id, " ".join(item)) for item_id, item in items])
     found = mark_contamination(documents(spark, rows), tests).collect()
     assert keeps_extras(found) and len(found) == len(rows)

@@ -63,7 +63,8 @@ def test_pairs_and_membership_give_every_link(spark):
     stands_for = {row.doc_id: row.representative for row in members.collect()}
     linked = {(row.a, row.b) for row in links.collect()} | {(one, one) for one in stands_for.values()}
     pairs = itertools.combinations(sorted(stands_for), 2)
-    assert {(a, b) for a, b in pairs if tuple(sorted((stands_for[a], stands_for[b]))) in linked} == all_links(rows, 80, 5)
+    expanded = {(a, b) for a, b in pairs if tuple(sorted((stands_for[a], stands_for[b]))) in linked}
+    assert expanded == all_links(rows, 80, 5)
 
 
 def test_one_row_of_each_group_stays(spark):

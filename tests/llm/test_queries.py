@@ -39,7 +39,8 @@ def test_quality_verdicts_agree_with_the_labels(spark, sample_dir):
 def test_every_copied_benchmark_item_is_found_and_little_else(spark, sample_dir):
     statement = "SELECT doc_id FROM documents d JOIN benchmark b ON contains(d.text, b.text)"
     copied = set(corpus_sql(sample_dir, statement)["doc_id"].to_pylist())
-    found = {row.doc_id for row in queries.benchmark_contamination(spark, str(sample_dir)).collect() if row.contaminated}
+    marked = queries.benchmark_contamination(spark, str(sample_dir))
+    found = {row.doc_id for row in marked.collect() if row.contaminated}
     assert copied <= found and len(found) <= 1.2 * len(copied)
 
 

@@ -46,7 +46,8 @@ def test_records_come_back_byte_for_byte(spark, tmp_path):
     (tmp_path / "in/plain.warc").write_bytes(b"".join(records[:2]))
     (tmp_path / "in/packed.warc.gz").write_bytes(b"".join(map(gzip.compress, records[2:])))
     (tmp_path / "in/empty.warc").touch()
-    archive = PayloadArchive(spark, tmp_path / "store", shard_records=3).store_records(read_warc(spark, tmp_path / "in"))
+    archive = PayloadArchive(spark, tmp_path / "store", shard_records=3)
+    archive.store_records(read_warc(spark, tmp_path / "in"))
     assert sorted(row[0] for row in archive.payloads().select("n_records").collect()) == [1, 1, 1, 21]
     write_warc(archive.records(), tmp_path / "out")
     assert sorted(gzip_members(tmp_path / "out")) == sorted(records)

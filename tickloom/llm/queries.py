@@ -44,7 +44,8 @@ def personal_data_report(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     """
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"])), ",")
+        spelled = F.transform(spans, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"]))
+        return F.array_join(spelled, ",")
 
     def count(kind: str) -> Column:
         return F.size(F.filter(verified, lambda one: one["kind"] == kind)).cast("long").alias(f"n_{kind}")

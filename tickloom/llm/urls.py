@@ -134,7 +134,8 @@ class SuffixStatistics:
             n_urls, n_blocked = (F.coalesce(f"{name}_counts.{count}", F.lit(0)) for count in ("n_urls", "n_blocked"))
             statistics += [(n_blocked + self.base_rate * _SMOOTHING) / (n_urls + _SMOOTHING), F.log1p(n_urls)]
         features = [feature.cast("double") for feature in (*_lexical_features(or_empty("url")), *statistics)]
-        return salted_join(ended, combinations, list(self.tables), urls.columns).withColumn("features", F.array(features))
+        counted = salted_join(ended, combinations, list(self.tables), urls.columns)
+        return counted.withColumn("features", F.array(features))
 
 
 @dataclass(frozen=True)
@@ -176,6 +177,8 @@ def filter_urls(pages: DataFrame, rules: Sequence[Rule], model: UrlModel, thresh
         }
     )
     by_model = F.when(F.col("block_probability") > threshold, BLOCK).otherwise(ALLOW)
-    page = F.col("page").withField("host", F.col("host")).withField("path", F.col("path"))
-    page = page.withField("rule", F.col("ruling.rule")).withField("block_probability", F.col("block_probability"))
-    return scored.select(page.withField("verdict", F.coalesce("ruling.verdict", by_model)).alias("page")).select("page.*")
+    judged = scored.withColumns({"rule": F.col("ruling.rule"), "verdict": F.coalesce("ruling.verdict", by_model)})
+    page = F.col("page")
+    for name in ("host", "path", "rule", "block_probability", "verdict"):
+        page = page.withField(name, F.col(name))
+    return judged.select(page.alias("page")).select("page.*")

@@ -31,10 +31,13 @@ def _record_id(page_id: Column) -> Column:
 
 def _target_uri(url: Column) -> Column:
     """The URL with spaces and control characters percent-encoded, since they would break the header."""
-    unsafe = r"[\x00-\x20\x7F]"
-    pieces = matches(F.coalesce(F.nullif(url, F.lit("")), F.lit("about:blank")), rf"{unsafe}|[^\x00-\x20\x7F]+")
-    escaped = F.transform(pieces, lambda one: F.when(one.rlike(unsafe), F.concat(F.lit("%"), F.hex(one))).otherwise(one))
-    return F.array_join(escaped, "")
+    unsafe = r"\x00-\x20\x7F"
+
+    def escaped(piece: Column) -> Column:
+        return F.when(piece.rlike(f"[{unsafe}]"), F.concat(F.lit("%"), F.hex(piece))).otherwise(piece)
+
+    pieces = matches(F.coalesce(F.nullif(url, F.lit("")), F.lit("about:blank")), f"[{unsafe}]|[^{unsafe}]+")
+    return F.array_join(F.transform(pieces, escaped), "")
 
 
 def _header(first_line: str, fields: dict[str, Column]) -> Column:
