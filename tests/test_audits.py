@@ -23,11 +23,13 @@ def test_only_a_trade_from_the_future_is_a_clock_jump(spark, tmp_path):
 
 def test_a_resend_after_its_minute_has_closed_is_no_candle_volume(spark, tmp_path):
     def trade(trade_id: int, minute: int, qty: int) -> dict:
-        return {"symbol": "A", "trade_id": trade_id, "price": 1, "qty": qty, "timestamp": f"1970-01-01T00:0{minute}:00Z"}
+        timestamp = f"1970-01-01T00:0{minute}:00Z"
+        return {"symbol": "A", "trade_id": trade_id, "price": 1, "qty": qty, "timestamp": timestamp}
 
     first, second, third, last = trade(1, 0, 1), trade(2, 0, 10), trade(3, 1, 100), trade(4, 2, 1000)
     items = [first, second, first, third, second, last, third, last]
-    deliver(tmp_path, "feed_messages", [(seq, 1, at(0), json.dumps({"data": [item]})) for seq, item in enumerate(items)])
+    messages = [(seq, 1, at(0), json.dumps({"data": [item]})) for seq, item in enumerate(items)]
+    deliver(tmp_path, "feed_messages", messages)
     deliver(tmp_path, "subscriptions", [(1, "A", at(0))])
     columns = "time", "resent_trades", "dropped_resends", "unique_volume", "counted_volume", "published_volume"
     assert tuples(ingest.resend_volume_impact(spark, str(tmp_path)), *columns) == [(at(0), 1, 1, 11, 12, 22)]

@@ -72,7 +72,8 @@ def test_of_a_repeated_key_the_last_value_counts_in_any_session(spark):
 
 def test_a_huge_ignored_field_costs_no_trade(spark):
     huge = "x" * 21_000_000
-    assert tuples(decode(spark, message({}, note=huge), message({"note": huge})), "reason", "price") == [(None, 2.5)] * 2
+    decoded = decode(spark, message({}, note=huge), message({"note": huge}))
+    assert tuples(decoded, "reason", "price") == [(None, 2.5)] * 2
 
 
 def test_whole_messages_are_rejected_or_skipped(spark):

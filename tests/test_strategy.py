@@ -49,7 +49,8 @@ def test_a_position_is_unknown_until_its_day_is_over(spark):
 
 def test_a_new_position_below_its_stop_is_sold_and_not_added_to(spark):
     candles = frame(spark, CANDLE, series(CALM * 3, "BTC/USD", HOUR))
-    positions = frame(spark, POSITION, [(at(-DAY).date(), 0.0, 0.0, 900.0, 0.0), (at(0).date(), 2.0, 150.0, 600.0, 0.0)])
+    flat, bought = (at(-DAY).date(), 0.0, 0.0, 900.0, 0.0), (at(0).date(), 2.0, 150.0, 600.0, 0.0)
+    positions = frame(spark, POSITION, [flat, bought])
     found = tuples(generate_signals(candles, positions, Strategy()), "time", "type", "intended_notional")
     assert found == [(at(DAY), "stop_loss", 201)]
 
@@ -57,7 +58,8 @@ def test_a_new_position_below_its_stop_is_sold_and_not_added_to(spark):
 def test_the_buys_of_all_symbols_share_the_days_cash_across_runs_that_read_only_new_candles(spark, tmp_path):
     deliver(tmp_path, "position_inserts", [(at(-DAY).date(), 0.0, 0.0, 300.0, 0.0, 1)])
     closes = {"A": CALM + [94] * 3, "B": CALM + [100, 94, 94], "C": CALM + [100, 100, 94]}
-    candles = sorted((row for symbol in closes for row in series(closes[symbol], symbol, HOUR)), key=lambda row: row["time"])
+    candles = [row for symbol in closes for row in series(closes[symbol], symbol, HOUR)]
+    candles.sort(key=lambda row: row["time"])
     inserts = [row | {"insert_seq": number} for number, row in enumerate(candles)]
     first = deliver(tmp_path, "candle_inserts", inserts[:-6])
     trading.signal_generator_service(spark, str(tmp_path), str(tmp_path / "out"))

@@ -91,7 +91,8 @@ class RecentInArrays:
         """The mean of the last ``count`` values."""
 
         def add(total: Column, at: Column) -> Column:
-            prices = {name: F.get(name, at) for name in ("high", "low", "close")} | {"prev_close": F.get("close", at - 1)}
+            prices = {name: F.get(name, at) for name in ("high", "low", "close")}
+            prices["prev_close"] = F.get("close", at - 1)
             return total + (prices | candle_moves(prices.get))[column]
 
         return F.aggregate(F.sequence(F.lit(self._count - count), F.lit(self._count - 1)), F.lit(0.0), add) / count

@@ -77,7 +77,7 @@ class _Walks:
     def possible_first_moves(self) -> np.ndarray:
         """The rows that can be the first of their block to move an anchor from outside."""
         rank, apart = np.unique(self.closes, return_inverse=True)[1], self.block * 2 * len(self.rows)
-        new_high, new_low = (np.diff(np.maximum.accumulate(apart + side), prepend=-np.inf) > 0 for side in (rank, -rank))
+        new_high, new_low = np.diff(np.maximum.accumulate([apart + rank, apart - rank], axis=1), prepend=-np.inf) > 0
         opening = self.closes[self.starts][self.block]
         # Twice the drop, so that rounding cannot matter.
         beyond = _drops(np.maximum(opening, self.closes), np.minimum(opening, self.closes), 2 * self._drop_pct)

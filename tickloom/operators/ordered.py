@@ -23,7 +23,6 @@ from pyspark.sql.types import StructType
 
 from tickloom.functions.clock import floor_div
 from tickloom.schemas import record
-from tickloom.session import ship_with_tasks
 
 BLOCK = "_block"
 BORROWED = "_borrowed"

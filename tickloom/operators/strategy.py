@@ -143,7 +143,8 @@ def wanted_signals(candles: DataFrame, positions: DataFrame, strategy: Strategy)
 def fund_signals(wanted: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
     """Cut each buy down to what is left of its day's cash after the ``earlier`` signals and the buys before it."""
     signals = wanted if earlier is None else wanted.unionByName(earlier.select(*SIGNAL.names), allowMissingColumns=True)
-    is_new, is_buy, amount = F.col("candle_time").isNotNull(), F.col("type").endswith("_buy"), F.col("intended_notional")
+    is_new, is_buy = F.col("candle_time").isNotNull(), F.col("type").endswith("_buy")
+    amount = F.col("intended_notional")
     in_turn = Window.partitionBy(date_of("time")).orderBy(is_new, "time", "symbol")
     spent = F.sum(F.when(is_buy, amount)).over(in_turn.rowsBetween(Window.unboundedPreceding, -1))
     left = F.coalesce("cash_usd", F.lit(0.0)) - F.coalesce(spent, F.lit(0.0))

@@ -86,8 +86,8 @@ FROM (
 
 RESEND_VOLUME_IMPACT = f"""
 WITH sightings AS (
-    SELECT *, seen_ms < end_ms AS counted,
-        trade_id IS NOT NULL AND row_number() OVER (PARTITION BY product_id, trade_id ORDER BY arrival_seq) > 1 AS resent
+    SELECT *, seen_ms < end_ms AS counted, trade_id IS NOT NULL
+        AND row_number() OVER (PARTITION BY product_id, trade_id ORDER BY arrival_seq) > 1 AS resent
     FROM {windowed(PUBLISHED_TRADES, 60)}
 )
 SELECT product_id AS symbol, make_timestamp(start_ms * 1000) AS time,

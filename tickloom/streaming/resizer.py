@@ -55,8 +55,8 @@ class TopicResizer:
 
     def _process(self, step: Step) -> None:
         with staged(self._cursor.ahead(step).drop("logged_at").distinct()) as taken:
-            route = F.coalesce("msg_key", F.concat_ws(":", *_OLD_PLACE.values()))
-            records = taken.withColumnsRenamed(_OLD_PLACE).withColumn("log_partition", partition_of(route, self.partitions))
+            partition = partition_of(F.coalesce("msg_key", F.concat_ws(":", *_OLD_PLACE.values())), self.partitions)
+            records = taken.withColumnsRenamed(_OLD_PLACE).withColumn("log_partition", partition)
             blocks = Cuts.measure(records, "source_offset").assign(records)
             placed = _IN_PARTITION.numbered(blocks, "log_offset", step.carried["published"])
             from_zero = placed.withColumn("log_offset", F.col("log_offset") - 1)
