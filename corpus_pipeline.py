@@ -61,5 +61,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents")
     with Workspace() as work:
         for _, stage in cleaning:
-            docs = work.save(stage(spark, docs, sf_dir))
+            # A stage's input is removed as soon as its output is written.
+            with work.pop_all():
+                docs = work.save(stage(spark, docs, sf_dir))
         return saved(last_stage(spark, docs, sf_dir), last_name)
