@@ -43,9 +43,10 @@ def start_shared_clock(spark: SparkSession, settings: CandleSettings, interval:
     topic, frame = open_topic(settings.topic), settings.window_seconds
     warehouse = Warehouse(spark, settings.warehouse, settings.database)
     trades = accepted(topic.decode(topic.stream(spark), settings.earliest_ms)).withColumn("arrival_seq", log_order())
+    writer = f"{settings.consumer}+shared-clock"
     return runner.start(
         watermarked_candles(trades, frame, settings.grace_seconds),
-        runner.after_state(spark, lambda candles: warehouse.store_candles(candles, frame)),
+        runner.after_state(spark, lambda candles: warehouse.store_candles(candles, frame, writer)),
         f"{warehouse.folder.path}/consumers/{settings.consumer}/{frame}s-shared-clock",
         interval,
     )
