@@ -3,19 +3,17 @@
 from __future__ import annotations
 
 import itertools
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import ExitStack, contextmanager
+from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager, ExitStack
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.llm.columns import variant
-from tickloom.session import materialized, staged
+from tickloom.session import materialized, preferring, staged
 
 SALTS = 1024
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
 
 def unused_name(stem: str, *frames: DataFrame) -> str:
     """A column name that none of the frames has."""
@@ -70,15 +68,9 @@ def bounded_sample(rows: DataFrame, key: Sequence[Column | str], max_rows: int)
     return rows.where(draw(*key) < share_to_draw(max_rows, rows.count())).orderBy(draw(*key)).limit(max_rows)
 
 
-@contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     """Have Spark free a write's shuffle files when the write ends, and not at some later garbage collection."""
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
+    return preferring(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
 
 
 def saved(rows: DataFrame, label: str) -> DataFrame:
