@@ -13,7 +13,6 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,8 +22,6 @@ from tickloom.llm.tally import (
     BLOCK_BYTES,
     Tally,
     Windows,
-    offsets_of,
-    ranges,
     run_borders,
     split_words,
     tally_windows,
@@ -52,10 +49,10 @@ def _stretches(rows: pa.Table, windows: Windows, chosen: np.ndarray, length: int
     # Within a run, the position rises in step with the index. It jumps ahead at every gap and every new row.
     borders = run_borders(at + row - np.arange(len(at)))
     row, first, sizes = row[borders[:-1]], at[borders[:-1]], np.diff(borders) + length - 1
-    kept = np.where((sizes >= 2 * length) & (not is_later), sizes, 0)
-    kept_words = windows.words.values.take(ranges(first, kept))
-    texts = pa.ListArray.from_arrays(offsets_of(kept), kept_words, mask=pa.array(kept == 0))
-    start = rows["start"].to_numpy()[row] + first - windows.words.offsets[row]
+    words, extends = windows.words, (sizes >= 2 * length) & (not is_later)
+    starts, ends = words.bounds[first[extends], 0].tolist(), words.bounds[(first + sizes - 1)[extends], 1].tolist()
+    texts = pa.array([words.text[start:end] for start, end in zip(starts, ends)], pa.binary()).view(pa.string())
+    start = rows["start"].to_numpy()[row] + first - words.offsets[row]
     return pa.table(
         {
             "doc_id": rows["doc_id"].take(row),
@@ -63,7 +60,7 @@ def _stretches(rows: pa.Table, windows: Windows, chosen: np.ndarray, length: int
             "start": start,
             "end": start + sizes,
             "is_later": np.full(len(row), is_later),
-            "text": pc.binary_join(texts, " "),
+            "text": texts.take(pa.array(np.cumsum(extends) - 1, mask=~extends)),
         }
     )
 
@@ -73,20 +70,23 @@ def _level(passages: DataFrame, n_bytes: int, length: int, min_words: int, block
     decides = length == min_words
 
     def read(block: pa.Table) -> tuple[pa.Table, Windows]:
-        once = block.group_by([*_PLACE, "text"], use_threads=False).aggregate([])
-        rows = once.sort_by([(name, "ascending") for name in _PLACE])
+        places = np.column_stack([block[name].to_numpy() for name in _PLACE])
+        rows = block.take(np.unique(places, axis=0, return_index=True)[1])
         words = split_words(rows["text"])
         row, at = window_starts(words.offsets, length)
         fingerprint = window_hashes(words.hashes, length)[at]
-        # Below min_words a false match only leaves one more candidate, so a short key is enough.
-        key = fingerprint.astype(np.uint32) if length < min_words else window_hashes(words.hashes, length, 1)[at]
+        # Below min_words a false match only leaves one more candidate, so a short key is enough. The level that
+        # decides what is removed gets a second, independent hash.
+        key = fingerprint.astype(np.uint32) if length < min_words else fingerprint
+        if decides:
+            key = window_hashes(words.hashes, length, seed=1)[at]
         return rows, Windows(words, row, at, fingerprint, key)
 
     def conclude(rows: pa.Table, windows: Windows, counted: Tally) -> pa.Table:
-        found = [_stretches(rows, windows, counted.frequency > 0, length, is_later=False)]
+        repeats = _stretches(rows, windows, counted.frequency > 0, length, is_later=False)
         if decides:
-            found.append(_stretches(rows, windows, ~counted.is_first, length, is_later=True))
-        return pa.concat_tables(found)
+            return pa.concat_tables([repeats, _stretches(rows, windows, ~counted.is_first, length, is_later=True)])
+        return repeats.drop_null() if length < min_words else repeats
 
     return tally_windows(passages, n_bytes, read, conclude, _STRETCH, decides, block_bytes)
 

@@ -16,7 +16,6 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,12 +30,17 @@ _COUNT = np.uint32
 _HOLDS_FIRST = 0x80
 # The odd multipliers of the SplitMix64 generator.
 _GOLDEN, _MIX_1, _MIX_2 = map(np.uint64, (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB))
+_FIRST_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 
 
 class Words(NamedTuple):
-    """The words of some texts, end to end. Those of row ``i`` lie between ``offsets[i]`` and ``offsets[i + 1]``."""
+    """The words of some texts, end to end. Those of row ``i`` lie between ``offsets[i]`` and ``offsets[i + 1]``.
 
-    values: pa.Array
+    ``bounds`` has the start and the end of each word in the bytes of ``text``.
+    """
+
+    text: bytes
+    bounds: np.ndarray
     hashes: np.ndarray
     offsets: np.ndarray
 
@@ -63,13 +67,29 @@ class Tally(NamedTuple):
 
 
 def split_words(texts: pa.ChunkedArray) -> Words:
-    """Split at ASCII white space. Only the distinct words are hashed one by one."""
-    pieces = pc.ascii_split_whitespace(texts.fill_null("")).combine_chunks()
-    filled = pc.binary_length(pieces.values).to_numpy() > 0
-    values = pieces.values.filter(filled)
-    encoded = values.cast(pa.binary()).dictionary_encode()
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, encoded.dictionary.to_numpy(False)), np.uint64)
-    return Words(values, hashes[encoded.indices.to_numpy()], offsets_of(filled)[pieces.offsets.to_numpy()])
+    """Split at ASCII white space and hash the words, without making a string of any."""
+    spaced = pc.binary_join_element_wise("", texts.cast(pa.string()).fill_null(""), " ").combine_chunks()
+    row_borders = offsets_of(pc.binary_length(spaced).to_numpy())
+    text = spaced.buffers()[2][: row_borders[-1]].to_pybytes() + b" " * 8
+    chars = np.frombuffer(text, np.uint8)
+    is_space = (chars == 0x20) | ((chars >= 0x09) & (chars <= 0x0D))
+    bounds = (np.flatnonzero(is_space[1:] != is_space[:-1]) + 1).reshape(-1, 2)
+    starts = bounds[:, 0].copy()
+    return Words(text, bounds, _word_hashes(text, starts, bounds[:, 1] - starts), np.searchsorted(starts, row_borders))
+
+
+def _word_hashes(text: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The sum of a hash for every eight bytes of a word, which also depends on how many bytes are left."""
+    eight_from = np.ndarray(len(text) - 7, "<u8", text, strides=[1])
+
+    def piece_hashes(at: np.ndarray, left: np.ndarray) -> np.ndarray:
+        return scrambled((eight_from[at] & _FIRST_BYTES.take(left, mode="clip")) + left.view(np.uint64) * _GOLDEN)
+
+    hashes, long = piece_hashes(starts, lengths), np.flatnonzero(lengths > 8)
+    more = (lengths[long] - 1) // 8
+    word, skipped = np.repeat(long, more), 8 * ranges(np.ones_like(more), more)
+    np.add.at(hashes, word, piece_hashes(starts[word] + skipped, lengths[word] - skipped))
+    return hashes
 
 
 def offsets_of(counts: np.ndarray) -> np.ndarray:
@@ -91,9 +111,12 @@ def window_starts(offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndar
 
 def scrambled(values: np.ndarray) -> np.ndarray:
     """A bijection on 64-bit integers in which every bit depends on all others."""
-    values = (values ^ (values >> 30)) * _MIX_1
-    values = (values ^ (values >> 27)) * _MIX_2
-    return values ^ (values >> 31)
+    values = values ^ (values >> 30)
+    values *= _MIX_1
+    values ^= values >> 27
+    values *= _MIX_2
+    values ^= values >> 31
+    return values
 
 
 def window_hashes(hashes: np.ndarray, length: int, seed: int = 0) -> np.ndarray:
@@ -101,7 +124,12 @@ def window_hashes(hashes: np.ndarray, length: int, seed: int = 0) -> np.ndarray:
     hashes, reach = scrambled(hashes + np.uint64(seed)) if seed else hashes, 1
     while reach < length:
         step = min(reach, length - reach)
-        hashes, reach = scrambled(hashes[:-step] * _GOLDEN + hashes[step:]), reach + step
+        front = hashes[:-step] * _GOLDEN
+        front ^= front >> 32
+        front += hashes[step:]
+        front *= _MIX_1
+        front ^= front >> 29
+        hashes, reach = front, reach + step
     return hashes
 
 
@@ -112,18 +140,40 @@ def run_borders(ordered: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1], [True]]))
 
 
+def _sorted(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The stable order of unsigned hashes, and the hashes in that order.
+
+    Sorting numbers is several times faster than sorting indices, so each index rides in its hash's lowest bits. The
+    few hashes that differ only in those bits are put right afterwards.
+    """
+    index_mask = np.uint64((1 << len(values).bit_length()) - 1)
+    tagged = np.left_shift(values, 64 - 8 * values.itemsize, dtype=np.uint64)
+    tagged &= ~index_mask
+    tagged |= np.arange(len(values), dtype=np.uint64)
+    tagged.sort()
+    order = (tagged & index_mask).view(np.int64)
+    ordered = values[order]
+    if (ordered[1:] < ordered[:-1]).any():
+        order = order[np.argsort(ordered, kind="stable")]
+        ordered = values[order]
+    return order, ordered
+
+
 class Distinct:
     """The distinct values of an array in ascending order: where each occurs first, and how often."""
 
     def __init__(self, values: np.ndarray):
-        self._order = np.argsort(values)
-        self._borders = run_borders(values[self._order])
+        self._order, ordered = _sorted(values)
+        self._borders = run_borders(ordered)
         self.counts = np.diff(self._borders)
-        self.firsts = np.minimum.reduceat(self._order, self._borders[:-1])
+        self.firsts = self._order[self._borders[:-1]]
 
     def reduce(self, operation: np.ufunc, per_element: np.ndarray) -> np.ndarray:
         """Combine what belongs to the occurrences of each distinct value."""
-        return operation.reduceat(per_element[self._order], self._borders[:-1])
+        combined, shared = per_element[self.firsts], np.flatnonzero(self.counts > 1)
+        occurrences = self._order[ranges(self._borders[shared], self.counts[shared])]
+        combined[shared] = operation.reduceat(per_element[occurrences], offsets_of(self.counts[shared])[:-1])
+        return combined
 
     def expand(self, per_value: np.ndarray) -> np.ndarray:
         """Give every occurrence what belongs to its value."""
@@ -146,7 +196,7 @@ def _answer(requests: pa.Table) -> pa.Table:
     counts, owners = _unpacked(requests["counts"], _COUNT), _unpacked(requests["owners"], np.int64)
     key_bytes = _unpacked(requests["keys"], np.uint8)
     keys = Distinct(key_bytes.view(f"u{len(key_bytes) // len(counts)}"))
-    replies = keys.expand(np.ceil(np.log2(keys.reduce(np.add, counts))).astype(np.uint8))
+    replies = keys.expand(np.ceil(np.log2(keys.reduce(np.add, counts.astype(np.float64)))).astype(np.uint8))
     if len(owners):
         replies[owners == keys.expand(keys.reduce(np.minimum, owners))] |= _HOLDS_FIRST
     borders = offsets_of(pc.binary_length(requests["counts"]).to_numpy() // counts.itemsize)
