@@ -22,7 +22,8 @@ _RUN_FILLS = 4096
 
 def usable(fills: DataFrame) -> DataFrame:
     """The fills with finite numbers, a positive quantity and a known ``side``, which is cleaned."""
-    return fills.withColumn("side", F.lower(F.trim("side"))).where(
+    # Only these letters matter, and a general ``lower`` would have every executor spend seconds on loading ICU.
+    return fills.withColumn("side", F.translate(F.trim("side"), "BUYSEL", "buysel")).where(
         is_finite("fill_px", "fill_qty", "fee_usd") & (F.col("fill_qty") > 0) & F.col("side").isin("buy", "sell")
     )
 
