@@ -13,6 +13,7 @@ from pyspark.errors import StreamingQueryException
 from tests import by_hand
 from tests.jobs import assert_matches_sql, job_name
 from tests.support import assert_same_rows, at, data_files, deliver, frame, records, run_sql, tuples
+from tickloom.functions.clock import FIRST_EPOCH_MS
 from tickloom.plans import ingest, services, trading, warehouse
 from tickloom.plans.common_sql import VALID_TRADES
 from tickloom.schemas import CANDLE, FEED_PLACE, INT, LOG_PLACE, LONG, TRADE
@@ -185,7 +186,8 @@ def test_a_topic_can_be_produced_and_read_in_steps(spark, odd_dir, tmp_path):
     finish(producer.start())
     assert len(list((tmp_path / "topic").glob("segment=*"))) > 1
     half = producer.topic.read(spark).count() // 2 + 1
-    service = CandleService(spark, CandleSettings(producing.topic, "c", 60, str(tmp_path), rows_per_step=half))
+    settings = CandleSettings(producing.topic, "c", 60, str(tmp_path), earliest_ms=FIRST_EPOCH_MS, rows_per_step=half)
+    service = CandleService(spark, settings)
     finish(service.start())
     assert_matches_sql(services.feed_to_indicators, service.indicators.rows().drop("yyyymm"), odd_dir)
 
@@ -232,7 +234,7 @@ def test_a_warm_start_after_a_backfill_replaces_the_rows_of_replaced_candles(spa
 
 def test_a_service_passes_through_stored_candles_over_several_batches(spark, odd_dir, tmp_path):
     warehouse.candles_table_upsert(spark, str(odd_dir), str(tmp_path), loads=1)
-    for _ in deliveries(odd_dir, tmp_path / "in", services.indicator_service_1h, cuts=(0.01, 0.3)):
+    for _ in deliveries(odd_dir, tmp_path / "in", services.indicator_service_1h, cuts=(0.02, 0.3)):
         rows = services.indicator_service_1h(spark, str(tmp_path / "in"), str(tmp_path))
     assert_matches_sql(services.indicator_service_warm_start, rows, odd_dir)
 

@@ -33,13 +33,16 @@ class Cuts:
     crowded: Sequence[float] = ()
 
     @classmethod
-    def measure(cls, rows: DataFrame, column: str, blocks: int | None = None, uncut_up_to: int = 0) -> Cuts:
+    def measure(
+        cls, rows: DataFrame, column: str, blocks: int | None = None, uncut_up_to: int = 0, count: int | None = None
+    ) -> Cuts:
         """Find borders that divide one column evenly, unless there are too few rows to matter.
 
         Like Spark's range partitioning this probes a bounded number of values, so the quantiles cost the same for
-        any input. The probes only place the borders; every row still gets a block.
+        any input. The probes only place the borders; every row still gets a block. A caller that knows roughly
+        the ``count`` of the rows saves a pass.
         """
-        blocks, count = blocks or block_count(rows.sparkSession), rows.count()
+        blocks, count = blocks or block_count(rows.sparkSession), rows.count() if count is None else count
         if count <= uncut_up_to or blocks < 2:
             return cls(column, [])
         probes = rows.select(column).sample(min(1.0, _PROBES_PER_BLOCK * blocks / count), seed=0)

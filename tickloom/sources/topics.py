@@ -22,8 +22,8 @@ class TradeLog(ABC):
 
     # Files may turn up in any order. A broker hands out each partition's records in order by itself.
     delivers_in_order = False
-    # Whether every record is known to be a valid trade.
-    is_validated = False
+    # Whether the records are valid trades without copies that have their product's clock, ``seen_ms``, already.
+    is_clocked = False
 
     @abstractmethod
     def stream(self, spark: SparkSession) -> DataFrame:
@@ -160,19 +160,16 @@ class ArchiveLog(TradeLog):
 
 @dataclass(frozen=True)
 class LandedTrades(TradeLog):
-    """The valid trades of a topic with their places in it, parsed once for several readers."""
+    """The valid trades of a topic with their places and clocks, prepared once for several readers."""
 
     path: str
 
-    delivers_in_order = is_validated = True
-    _FILES = record(record(log_partition=INT, log_offset=LONG), TRADE)
+    delivers_in_order = is_clocked = True
+    _FILES = record(record(log_partition=INT, log_offset=LONG), TRADE, seen_ms=LONG)
 
     def stream(self, spark: SparkSession) -> DataFrame:
         return stream_files(spark, self.path, record(self._FILES, segment=STRING)).drop("segment")
 
-    def decode(self, records: DataFrame, earliest_ms: int = 0) -> DataFrame:
-        return records.withColumn("reason", F.lit(None).cast("string"))
-
     def publish(self, trades: DataFrame, segment: str) -> None:
         """Append trades that follow all earlier ones. ``segment`` names this delivery."""
         _add_segment(trades.select(*self._FILES.names).write, Folder(trades.sparkSession, self.path), segment)

@@ -15,11 +15,10 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DecimalType
 
 from tickloom.operators.candles import as_fragments, as_trades, mark_closed, merge_fragments, product_clocks
-from tickloom.operators.cuts import Cuts
-from tickloom.operators.lateness import is_late, with_clock
-from tickloom.operators.trades import accepted, log_order, rejected
-from tickloom.schemas import CANDLE, LOG_PLACE, LONG, TRADE, record
-from tickloom.session import cached, in_parallel, staged
+from tickloom.operators.lateness import is_late
+from tickloom.operators.trades import log_order
+from tickloom.schemas import CANDLE, LOG_PLACE, LONG, record
+from tickloom.session import in_parallel, staged
 from tickloom.settings import CandleSettings
 from tickloom.sources import layouts
 from tickloom.sources.tables import Table
@@ -75,33 +74,23 @@ class CandleService:
 
     def _process(self, step: Step) -> None:
         """Every write may be repeated, and the carry is saved last, so a failed step is simply run again."""
+        forming = step.carried["forming"]
+        earlier = as_trades(forming).select("product_id", "timestamp_ms")
+
+        def fold_and_publish(trades: DataFrame, clocked: DataFrame) -> dict[str, DataFrame]:
+            clocks = product_clocks(trades.select(*earlier.columns).unionByName(earlier))
+            return self._publish(self._fold(clocked, clocks, forming), step, scope)
+
         with ExitStack() as scope:
-            decoded = self.log.decode(self._cursor.ahead(step), self.settings.earliest_ms).drop("logged_at")
-            if not self.log.is_validated:
-                scope.enter_context(cached(decoded))
-            cuts = Cuts.measure(decoded, "log_offset")
-            tables, _ = in_parallel(
-                self.spark,
-                lambda: self._publish(self._fold(decoded, cuts, step.carried["forming"]), step, scope),
-                lambda: self._set_aside(decoded, step),
-            )
-            step.save(offsets=self._cursor.offsets_after(step, decoded), **tables)
-
-    def _set_aside(self, decoded: DataFrame, step: Step) -> None:
-        if not self.log.is_validated:
-            self.quarantine.append(rejected(decoded).distinct())
-        self._cursor.account_for(step, decoded)
-
-    def _fold(self, decoded: DataFrame, cuts: Cuts, forming: DataFrame) -> DataFrame:
+            self._cursor.take_trades(step, earlier, self.settings.earliest_ms, fold_and_publish)
+
+    def _fold(self, clocked: DataFrame, clocks: DataFrame, forming: DataFrame) -> DataFrame:
         """The candles after a batch, with ``is_closed``.
 
         Late trades that are to be diverted pass through the same aggregate, each kept apart by its place in the
         log. That saves sorting the batch a second time.
         """
         frame, grace = self.settings.window_seconds, self.settings.grace_seconds
-        trades = accepted(decoded).select(*LOG_PLACE, *TRADE.names)
-        earlier = as_trades(forming).select("product_id", "timestamp_ms")
-        clocked = with_clock(trades, cuts, "log_partition", earlier=earlier)
         late = is_late(frame, grace)
         kept = (
             (clocked if self.late_trades else clocked.where(~late))
@@ -109,7 +98,6 @@ class CandleService:
             .withColumns({name: F.when(late, F.col(name)) for name in LOG_PLACE})
         )
         fragments = as_fragments(kept, "time_frame", *LOG_PLACE).unionByName(forming.drop("time"), True)
-        clocks = product_clocks(trades.select(*earlier.columns).unionByName(earlier))
         return mark_closed(merge_fragments(fragments, apart_by=LOG_PLACE), clocks, [frame], grace)
 
     def _publish(self, folded: DataFrame, step: Step, scope: ExitStack) -> dict[str, DataFrame]:

@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.schemas import INT, LOG_PLACE, LONG, record
+from tickloom.operators.cuts import Cuts
+from tickloom.operators.lateness import with_clock
+from tickloom.operators.trades import accepted, rejected
+from tickloom.schemas import INT, LOG_PLACE, LONG, TRADE, record
+from tickloom.session import cached, in_parallel
 from tickloom.sources import layouts
 from tickloom.sources.tables import Table
 from tickloom.sources.topics import TradeLog
@@ -54,3 +60,25 @@ class LogCursor:
         """The cursor once the records ``taken`` are done."""
         places = taken.select(*LOG_PLACE).unionByName(step.carried["offsets"])
         return places.groupBy("log_partition").agg(F.max("log_offset").alias("log_offset"))
+
+    def take_trades(
+        self, step: Step, earlier: DataFrame, earliest_ms: int, consume: Callable[[DataFrame, DataFrame], dict]
+    ) -> None:
+        """Do a whole step: quarantine what is no trade, and save the cursor with the tables that ``consume`` returns.
+
+        ``consume`` gets the trades as delivered, which are cheap to read, and each trade once with its product's clock.
+        ``earlier`` holds ``product_id`` and ``timestamp_ms`` of what has set the clocks so far.
+        """
+        if self._log.is_clocked:
+            step.save(offsets=step.carried["offsets"], **consume(step.rows, step.rows))
+            return
+        with cached(self._log.decode(self.ahead(step), earliest_ms).drop("logged_at")) as decoded:
+            trades = accepted(decoded).select(*LOG_PLACE, *TRADE.names)
+            cuts = Cuts.measure(decoded, "log_offset", count=step.size)
+            tables, *_ = in_parallel(
+                self.quarantine.spark,
+                lambda: consume(trades, with_clock(trades, cuts, "log_partition", earlier=earlier)),
+                lambda: self.quarantine.append(rejected(decoded).distinct()),
+                lambda: self.account_for(step, decoded),
+            )
+            step.save(offsets=self.offsets_after(step, decoded), **tables)

@@ -1,7 +1,8 @@
 """Candle services for several window lengths that share one reading of their topic.
 
-One stream parses the topic, quarantines what is no trade and lands the trades in a folder. Every frame follows that
-folder with its own progress, so any of them can be stopped, resumed or added later without the others noticing.
+One stream parses the topic, quarantines what is no trade and lands the trades in a folder, each with its product's
+clock. That takes the only shuffle of the trades. Every frame follows the folder with its own progress, so any of them
+can be stopped, resumed or added later without the others noticing.
 """
 
 from __future__ import annotations
@@ -9,11 +10,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.operators.trades import accepted, rejected
-from tickloom.session import cached
+from tickloom.operators.candles import product_clocks
+from tickloom.schemas import LONG, STRING, record
 from tickloom.settings import CandleSettings
 from tickloom.sources.folders import Folder
 from tickloom.sources.topics import LandedTrades, open_topic
@@ -35,7 +36,7 @@ class FrameServices:
         self._topic = open_topic(settings.topic)
         self._trades = LandedTrades(Folder(spark, f"{self._work_dir}/trades").create().path)
         self._cursor = LogCursor(spark, self._topic, self._work_dir)
-        self._carry = Carry(spark, self._work_dir, offsets=OFFSETS)
+        self._carry = Carry(spark, self._work_dir, offsets=OFFSETS, clocks=record(product_id=STRING, timestamp_ms=LONG))
         self.quarantine = self._cursor.quarantine
 
     def start_landing(self, interval: str | None = None) -> StreamingQuery:
@@ -58,11 +59,14 @@ class FrameServices:
         return [landing, *(self.start_frame(frame, interval) for frame in time_frames)]
 
     def _land(self, step: Step) -> None:
-        with cached(self._topic.decode(self._cursor.ahead(step), self.settings.earliest_ms)) as decoded:
-            self._trades.publish(accepted(decoded), step.name)
-            self.quarantine.append(rejected(decoded).distinct())
-            self._cursor.account_for(step, decoded)
-            step.save(offsets=self._cursor.offsets_after(step, decoded))
+        earlier = step.carried["clocks"]
+
+        def publish(trades: DataFrame, clocked: DataFrame) -> dict[str, DataFrame]:
+            self._trades.publish(clocked, step.name)
+            clocks = product_clocks(trades.select(*earlier.columns).unionByName(earlier))
+            return {"clocks": clocks.toDF(*earlier.columns)}
+
+        self._cursor.take_trades(step, earlier, self.settings.earliest_ms, publish)
 
 
 def start_services(

@@ -67,7 +67,7 @@ class TradeProducer:
         published = step.carried["offsets"]
         with cached(self._decode(step.rows)) as decoded:
             records = encode_trades(accepted(decoded), self.settings.partitions)
-            cuts = Cuts.measure(decoded, "message_seq")
+            cuts = Cuts.measure(decoded, "message_seq", count=step.size)
             placed = _IN_PARTITION.numbered(cuts.assign(records), "log_offset", published)
             segment = placed.select(*LOG_PLACE, "msg_key", "msg_value", *FEED_PLACE)
             in_parallel(

@@ -57,7 +57,7 @@ class TopicResizer:
         with staged(self._cursor.ahead(step).drop("logged_at").distinct()) as taken:
             partition = partition_of(F.coalesce("msg_key", F.concat_ws(":", *_OLD_PLACE.values())), self.partitions)
             records = taken.withColumnsRenamed(_OLD_PLACE).withColumn("log_partition", partition)
-            blocks = Cuts.measure(records, "source_offset").assign(records)
+            blocks = Cuts.measure(records, "source_offset", count=step.size).assign(records)
             placed = _IN_PARTITION.numbered(blocks, "log_offset", step.carried["published"])
             from_zero = placed.withColumn("log_offset", F.col("log_offset") - 1)
             segment = from_zero.select(*LOG_PLACE, "msg_key", "msg_value", *_OLD_PLACE.values())

@@ -29,11 +29,13 @@ _STEP = "backlog_step"
 class Step:
     """One range of a micro-batch. Its ``name`` and ``rows`` are the same when it is tried again.
 
-    No row's sequence number is above ``upper_bound``. ``save`` takes the tables for the next step, and ends this one.
+    There are about ``size`` rows, and none has a sequence number above ``upper_bound``. ``save`` takes the tables for
+    the next step, and ends this one.
     """
 
     name: str
     rows: DataFrame
+    size: int
     upper_bound: int
     carried: dict[str, DataFrame]
     save: Callable[..., None]
@@ -70,10 +72,11 @@ def in_steps(process: Callable[[Step], None], carry: Carry, column: str, rows_pe
         count, highest = batch.agg(F.count("*"), F.max(column)).first()
         cuts = _settled_cuts(batch, column, math.ceil(count / rows_per_step), carry.folder, f"steps_of_{batch_id}")
         bounds = [*map(int, cuts.borders), highest or 0]
+        size = math.ceil(count / len(bounds))
         with _pieces(batch, cuts) as rows_of:
             for step in range(carry.next_step(batch_id), len(bounds)):
                 save = partial(carry.save, batch_id, step if step < len(cuts.borders) else None)
                 name = f"batch-{batch_id:09d}-{step:06d}"
-                process(Step(name, rows_of(step), bounds[step], carry.load(batch_id, step), save))
+                process(Step(name, rows_of(step), size, bounds[step], carry.load(batch_id, step), save))
 
     return sink
