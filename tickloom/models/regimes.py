@@ -70,6 +70,9 @@ def _best_restart(rows: DataFrame, regimes: int, restarts: int, cell_width: floa
         return model.summary.trainingCost, [tuple(centre.tolist()) for centre in model.clusterCenters()]
 
     with staged(rows.groupBy(*cell).agg(*weighted).select("features", "weight")) as cells:
+        if len(first := cells.take(regimes + 1)) <= regimes:
+            # A centre for each cell is the exact solution, and Spark's k-means fails on a single point.
+            return [tuple(point.tolist()) for point, _ in first]
         return min(in_parallel(rows.sparkSession, *[partial(restart, seed) for seed in range(restarts)]))[1]
 
 
