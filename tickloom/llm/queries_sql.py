@@ -32,7 +32,7 @@ FROM typed
 QUALITY_MEASURES = f"""
 WITH split AS (
     SELECT doc_id, coalesce(text, '') AS whole, regexp_extract_all(whole, {_WORD}) AS words,
-           list_filter(string_split(whole, chr(10)), line -> regexp_matches(line, {_WORD})) AS lines
+           list_filter(string_split(whole, chr(10)), lambda line: regexp_matches(line, {_WORD})) AS lines
     FROM documents
 ), placed AS (
     SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split
