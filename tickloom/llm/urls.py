@@ -36,10 +36,13 @@ class Rule:
         return self.host + self.path
 
 
+def _ascii_lower(text: Column) -> Column:
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def host_of(url: Column) -> Column:
     """What follows the first ``://`` up to ``/``, ``?`` or ``#``, with A-Z lower-cased. Empty if there is none."""
-    host = F.regexp_extract(or_empty(url), _HOST_AND_PATH, 1)
-    return F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
+    return _ascii_lower(F.regexp_extract(or_empty(url), _HOST_AND_PATH, 1))
 
 
 def path_of(url: Column) -> Column:
@@ -72,7 +75,7 @@ def _suffixes() -> dict[str, Column]:
     return {
         "top_level": F.substring_index(host, ".", -1),
         "domain": F.substring_index(host, ".", -2),
-        "extension": F.lower(F.regexp_extract(path, r"\.([A-Za-z0-9]{1,5})\z", 1)),
+        "extension": _ascii_lower(F.regexp_extract(path, r"\.([A-Za-z0-9]{1,5})\z", 1)),
     }
 
 

@@ -137,7 +137,7 @@ class PayloadArchive:
         headers, digest = self.headers(), F.col("digest")
         copies = self.payloads().select("digest", "payload", F.explode(below(F.col("n_shards"))).alias("shard"))
         joined = headers.where(digest.isNotNull()).join(copies, ["digest", "shard"], "left")
-        complaint = F.raise_error(F.concat(F.lit("missing or damaged payload "), F.lower(F.hex(digest))))
+        complaint = F.raise_error(F.concat(F.lit("missing or damaged payload "), F.hex(digest)))
         payload = F.when(_digest("payload") == digest, F.col("payload")).otherwise(complaint)
         bare = headers.where(digest.isNull()).select("file", "ordinal", "head", F.lit(b""))
         return joined.select("file", "ordinal", "head", payload.alias("payload")).union(bare)
