@@ -21,10 +21,13 @@ from pyspark.sql import functions as F
 
 from tickloom.llm.columns import below, covered, matches, merged, no_spans, or_empty, span, variant
 from tickloom.llm.frames import Workspace, salted_join, saved, unused_name, with_findings
+from tickloom.session import preferring
 
 _TOKEN = r"[\p{L}\p{M}\p{N}]+"
 # The Bloom filter has at most this many rows of two longs.
 _FILTER_WORDS = 1 << 22
+# Java's own lower-casing serves as well here, and spares every executor the seconds that ICU needs to start.
+_JAVA_CASE = {"spark.sql.icu.caseMappings.enabled": "false"}
 
 
 @dataclass(frozen=True)
@@ -93,7 +96,7 @@ def _filter_bits() -> Column:
 
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()) -> DataFrame:
     """``overlap_spans`` and ``item_ids`` of each ``doc_id`` and ``variant`` that overlaps an item of the benchmark."""
-    with Workspace() as work:
+    with Workspace() as work, preferring(docs.sparkSession, _JAVA_CASE):
         width = F.least(F.size("tokens") - 2 * seeds.margin, F.lit(seeds.window)).alias("width")
         in_items = seeds.of(benchmark.select("item_id", "text"))
         alike = in_items.groupBy("seed", seeds.surroundings().alias("expected"), width)
