@@ -2,6 +2,7 @@
 
 import gzip
 import hashlib
+import re
 import shutil
 import zlib
 from datetime import UTC, datetime
@@ -9,6 +10,7 @@ from datetime import UTC, datetime
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpora import table, unordered, with_clashes
 from tickloom.llm.warc import PayloadArchive, page_captures
@@ -89,6 +91,29 @@ def test_a_changed_payload_is_noticed(spark, tmp_path):
         PayloadArchive(spark, tmp_path / "damaged").records().collect()
 
 
+def test_a_moved_archive_is_rebuilt_without_shuffling_its_payloads(spark, tmp_path, capsys):
+    pages = [(number, None, f"page {number}") for number in range(40)]
+    PayloadArchive(spark, tmp_path / "store").store_pages(table(spark, PAGES, pages), NOON)
+    shutil.copytree(tmp_path / "store", tmp_path / "it's moved")
+    records = PayloadArchive(spark, tmp_path / "it's moved").records()
+    records.explain()
+    assert re.search(r"Sort \[digest.*\n(.*(Filter|Project).*\n)*.*Bucketed: true", capsys.readouterr().out)
+    assert sorted((row.ordinal, None, row.payload.decode()) for row in records.collect()) == pages
+
+
+def test_different_payloads_under_one_digest_are_refused(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tickloom.llm.warc._digest", lambda payload: F.substring(payload, 1, 1))
+    with pytest.raises(Exception, match="same SHA-256"):
+        PayloadArchive(spark, tmp_path).store_pages(table(spark, PAGES, [(1, None, "ab"), (2, None, "ac")]), NOON)
+
+
+def test_an_archive_is_never_written_over(spark, tmp_path):
+    archive = PayloadArchive(spark, tmp_path).store_pages(table(spark, PAGES, [(1, None, "first")]), NOON)
+    with pytest.raises(FileExistsError):
+        archive.store_pages(table(spark, PAGES, [(2, None, "second")]), NOON)
+    assert [row.payload for row in archive.records().collect()] == [b"first"]
+
+
 def test_a_cut_off_file_is_named(spark, tmp_path):
     (tmp_path / "cut.warc").write_bytes(record(b"", b"some bytes")[:-7])
     with pytest.raises(Exception, match="cut.warc is not a whole WARC file"):

@@ -2,21 +2,25 @@
 
 The archive is two Parquet tables. ``payloads`` holds each distinct payload once, under its SHA-256. ``headers`` holds
 the exact head of every record and the digest of the payload that follows it. Joining them gives back the records.
+The payloads are bucketed by digest, so they are shuffled once, on their way in, and that join moves only the heads.
 """
 
 from __future__ import annotations
 
+import hashlib
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.llm.columns import below, matches, or_empty
-from tickloom.llm.frames import releasing_shuffles, salted_join, saved
+from tickloom.llm.columns import matches, or_empty
+from tickloom.llm.frames import Workspace, releasing_shuffles, salted_join, saved
 from tickloom.llm.warc_files import header_field
+from tickloom.sources.folders import Folder
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _PAGE_ID = "Page-ID"
+_PAYLOAD = "digest binary, payload binary, n_records long, last_ordinal long, n_shards int"
 
 
 def _digest(payload: Column | str) -> Column:
@@ -68,44 +72,74 @@ class PayloadArchive:
     """An archive in a folder. It is written once, from records or from pages, and can be read any number of times.
 
     The records that share a payload are divided into shards of about ``shard_records``, so that even a payload that
-    a third of all records have is joined in many tasks.
+    a third of all records have is joined in many tasks. The archive gets as many buckets as the session that writes it
+    has shuffle partitions. Only a catalog can tell Spark about buckets, so the payloads are registered in the session's
+    under a name made from the path.
     """
 
     def __init__(self, spark: SparkSession, path: str, shard_records: int = 1000):
-        self._spark, self._path, self._shard_records = spark, str(path), shard_records
+        self._spark, self._folder, self._shard_records = spark, Folder(spark, path), shard_records
+        self._path = self._folder.path
+        self._catalog_name = "payloads_" + hashlib.sha256(self._path.encode()).hexdigest()[:16]
 
     def payloads(self) -> DataFrame:
         """``digest``, ``payload`` and ``n_records`` of each distinct payload."""
-        return self._spark.read.parquet(f"{self._path}/payloads")
+        return self._spark.read.schema(_PAYLOAD).parquet(f"{self._path}/payloads")
 
     def headers(self) -> DataFrame:
         """``file``, ``ordinal``, ``head`` and ``digest`` of each record. Listing them reads no payload."""
         return self._spark.read.parquet(f"{self._path}/headers")
 
-    def _write(self, rows: DataFrame, table: str) -> None:
+    def _n_buckets(self) -> int:
+        return int(self._folder.settle("buckets", self._spark.conf.get("spark.sql.shuffle.partitions")))
+
+    def _payloads_in_buckets(self) -> DataFrame:
+        """``payloads`` as a bucketed table, or as plain files if they were copied here without the note of buckets."""
+        if not self._folder.find("_buckets-*"):
+            return self.payloads()
+        location = f"{self._path}/payloads".replace("\\", "\\\\").replace("'", "\\'")
+        self._spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self._catalog_name} ({_PAYLOAD}) USING parquet "
+            f"CLUSTERED BY (digest) INTO {self._n_buckets()} BUCKETS LOCATION '{location}'"
+        )
+        return self._spark.table(self._catalog_name)
+
+    def _store_payloads(self, rows: DataFrame) -> None:
+        """Write the distinct payloads. Those of one digest are compared by their bytes, and never merged unseen."""
+        if self._folder.find("{payloads,headers}"):
+            raise FileExistsError(f"{self._path} already holds an archive")
+        grouped = rows.groupBy(_digest("payload").alias("digest")).agg(
+            F.collect_set("payload").alias("contents"),
+            F.count("*").alias("n_records"),
+            F.max("ordinal").cast("long").alias("last_ordinal"),
+        )
+        complaint = F.raise_error("two different payloads have the same SHA-256")
+        distinct = grouped.select(
+            "digest",
+            F.when(F.size("contents") == 1, F.col("contents")[0]).otherwise(complaint).alias("payload"),
+            "n_records",
+            "last_ordinal",
+            F.ceil(F.col("n_records") / self._shard_records).cast("int").alias("n_shards"),
+        )
+        writer = distinct.write.bucketBy(self._n_buckets(), "digest")
         with releasing_shuffles(self._spark):
-            rows.write.parquet(f"{self._path}/{table}", compression="zstd")
-
-    def _store_payloads(self, rows: DataFrame, **facts: Column) -> DataFrame:
-        """Write the distinct payloads, and return the rows with ``facts`` and an address in place of theirs.
-
-        Payloads are grouped by their bytes, so two that differ under one digest are noticed and never merged.
-        """
-        distinct = rows.groupBy("payload").agg(F.count("*").alias("n_records"), F.max("ordinal").alias("last_ordinal"))
-        n_shards = F.ceil(F.col("n_records") / self._shard_records).cast("int")
-        self._write(distinct.withColumns({"digest": _digest("payload"), "n_shards": n_shards}), "payloads")
-        index = self.payloads().drop("payload")
-        if not index.groupBy("digest").count().where(F.col("count") > 1).isEmpty():
-            raise ValueError("two different payloads have the same SHA-256")
-        addressed = rows.withColumns({"digest": _digest("payload"), **facts}).drop("payload")
-        known = salted_join(addressed, index, ["digest"], ["file", "ordinal"])
-        return known.withColumn("shard", F.pmod(F.hash("file", "ordinal"), "n_shards"))
+            writer.saveAsTable(self._catalog_name, "parquet", path=f"{self._path}/payloads", compression="zstd")
+
+    def _store(self, rows: DataFrame, head: Column, digest: Column, **facts: Column) -> PayloadArchive:
+        """Write both tables. ``head`` and ``digest`` may use ``facts`` about the payload, and its row in the table."""
+        self._store_payloads(rows)
+        with Workspace() as work, releasing_shuffles(self._spark):
+            addressed = work.save(rows.withColumns({"digest": _digest("payload"), **facts}).drop("payload"))
+            known = salted_join(addressed, self.payloads().drop("payload"), ["digest"], ["file", "ordinal"])
+            shard = F.pmod(F.hash("file", "ordinal"), "n_shards").alias("shard")
+            headers = known.select("file", "ordinal", head.alias("head"), digest.alias("digest"), shard)
+            headers.write.parquet(f"{self._path}/headers", compression="zstd")
+        return self
 
     def store_records(self, records: DataFrame) -> PayloadArchive:
         """Store records as ``read_warc`` returns them. A null payload is empty, and repeated rows all stay."""
         rows = records.select("file", "ordinal", "head", F.coalesce("payload", F.lit(b"")).alias("payload"))
-        self._write(self._store_payloads(rows).select("file", "ordinal", "head", "digest", "shard"), "headers")
-        return self
+        return self._store(rows, F.col("head"), F.col("digest"))
 
     def store_pages(self, pages: DataFrame, captured_at: datetime, min_revisit_bytes: int = 1000) -> PayloadArchive:
         """Store a record for each row of ``page_id``, ``url`` and ``html``, whose UTF-8 is the payload.
@@ -123,20 +157,23 @@ class PayloadArchive:
             "url",
             or_empty("html").cast("binary").alias("payload"),
         )
-        known = self._store_payloads(rows, payload_bytes=F.length("payload"), sha1=F.sha1("payload"))
         is_revisit = (F.col("payload_bytes") >= min_revisit_bytes) & ~F.col("ordinal").eqNullSafe(F.col("last_ordinal"))
         head, digest = _page_head(is_revisit, captured_at), F.when(~is_revisit, F.col("digest"))
-        self._write(known.select("file", "ordinal", head.alias("head"), digest.alias("digest"), "shard"), "headers")
-        return self
+        return self._store(rows, head, digest, payload_bytes=F.length("payload"), sha1=F.sha1("payload"))
 
     def records(self) -> DataFrame:
         """``file``, ``ordinal``, ``head`` and ``payload`` of every record, exactly as it was stored.
 
-        Each payload is checked against its digest. One that is missing or has changed fails the job.
+        A payload meets its first shard of records in its own bucket, and is copied only to any further ones. Each
+        is checked against its digest. One that is missing or has changed fails the job.
         """
-        headers, digest = self.headers(), F.col("digest")
-        copies = self.payloads().select("digest", "payload", F.explode(below(F.col("n_shards"))).alias("shard"))
-        joined = headers.where(digest.isNotNull()).join(copies, ["digest", "shard"], "left")
+        headers, digest, shard = self.headers(), F.col("digest"), F.col("shard")
+        filled, frequent = headers.where(digest.isNotNull()), self.payloads().where(F.col("n_shards") > 1)
+        in_place = self._payloads_in_buckets().select("digest", "payload").hint("merge")
+        further = F.explode(F.sequence(F.lit(1), F.col("n_shards") - 1)).alias("shard")
+        copies = frequent.select("digest", "payload", further).hint("merge")
+        first_shards = filled.where(shard == 0).join(in_place, "digest", "left")
+        joined = first_shards.unionByName(filled.where(shard > 0).join(copies, ["digest", "shard"], "left"))
         complaint = F.raise_error(F.concat(F.lit("missing or damaged payload "), F.hex(digest)))
         payload = F.when(_digest("payload") == digest, F.col("payload")).otherwise(complaint)
         bare = headers.where(digest.isNull()).select("file", "ordinal", "head", F.lit(b""))
