@@ -4,6 +4,9 @@ Texts are dealt into blocks of a few megabytes. A block sends each of its distin
 by hash range, to the bucket that counts that range, and gets one byte back for each. So a window that fills a third
 of the corpus costs its bucket one entry per block, and positions never travel at all.
 
+With more buckets than ``FAN_OUT``, packs would shrink towards a single fingerprint. They then go through relays, each
+of which merges what one group of blocks has for one range of buckets. The answers are the same either way.
+
 Blocks and their requests depend only on the texts, so Spark can recompute either after losing an executor.
 """
 
@@ -24,9 +27,13 @@ from tickloom.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 BLOCK_BYTES = 4 << 20
+# The most packs that a block sends, which leaves about 80 fingerprints in each.
+FAN_OUT = 8192
 
 _ROW_BYTES = 64
-_COUNT = np.uint32
+_COUNT = _LANE = np.uint32
+_REQUEST = "sender int, receiver int, keys binary, counts binary, owners binary, lanes binary"
+_ANSWER = "sender int, receiver int, replies binary"
 _HOLDS_FIRST = 0x80
 # The odd multipliers of the SplitMix64 generator.
 _GOLDEN, _MIX_1, _MIX_2 = map(np.uint64, (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB))
@@ -191,16 +198,81 @@ def _unpacked(column: pa.ChunkedArray, dtype: type | str) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_numpy()), dtype)
 
 
-def _answer(requests: pa.Table) -> pa.Table:
-    """Count the keys of one bucket, and reply to every block in the order in which it asked."""
-    counts, owners = _unpacked(requests["counts"], _COUNT), _unpacked(requests["owners"], np.int64)
-    key_bytes = _unpacked(requests["keys"], np.uint8)
-    keys = Distinct(key_bytes.view(f"u{len(key_bytes) // len(counts)}"))
-    replies = keys.expand(np.ceil(np.log2(keys.reduce(np.add, counts.astype(np.float64)))).astype(np.uint8))
+class _Entries(NamedTuple):
+    """What requests hold for each window. ``owners`` and ``lanes`` are empty where they are not needed.
+
+    An owner is the smallest ``doc_id`` with the window, and a lane is the place of its bucket in a relay's range.
+    """
+
+    keys: np.ndarray
+    counts: np.ndarray
+    owners: np.ndarray
+    lanes: np.ndarray = np.empty(0, _LANE)
+
+
+def _requests(sender: int, receivers: np.ndarray, entries: _Entries) -> pa.Table:
+    """A pack for each run of entries with the same receiver."""
+    borders = run_borders(receivers)
+    packs = {name: _packed(part, borders * bool(len(part))) for name, part in entries._asdict().items()}
+    receivers = receivers[borders[:-1]].astype(np.int32)
+    return pa.table({"sender": np.full_like(receivers, sender), "receiver": receivers, **packs})
+
+
+def _entries(requests: pa.Table) -> _Entries:
+    counts, key_bytes = _unpacked(requests["counts"], _COUNT), _unpacked(requests["keys"], np.uint8)
+    keys = key_bytes.view(f"u{len(key_bytes) // len(counts)}")
+    return _Entries(keys, counts, _unpacked(requests["owners"], np.int64), _unpacked(requests["lanes"], _LANE))
+
+
+def _replies(requests: pa.Table, owners: np.ndarray, windows: Distinct, verdicts: np.ndarray) -> pa.Table:
+    """Reply to every sender in the order in which it asked. Only a window's smallest owner can hold its first."""
+    replies = windows.expand(verdicts)
     if len(owners):
-        replies[owners == keys.expand(keys.reduce(np.minimum, owners))] |= _HOLDS_FIRST
-    borders = offsets_of(pc.binary_length(requests["counts"]).to_numpy() // counts.itemsize)
-    return requests.select(["block", "bucket"]).append_column("replies", _packed(replies, borders))
+        replies[owners != windows.expand(windows.reduce(np.minimum, owners))] %= _HOLDS_FIRST
+    borders = offsets_of(pc.binary_length(requests["counts"]).to_numpy() // np.dtype(_COUNT).itemsize)
+    return requests.select(["sender", "receiver"]).append_column("replies", _packed(replies, borders))
+
+
+def _answer(requests: pa.Table) -> pa.Table:
+    """Count the keys of one bucket."""
+    entries = _entries(requests)
+    windows = Distinct(entries.keys)
+    frequency = np.ceil(np.log2(windows.reduce(np.add, entries.counts.astype(np.float64)))).astype(np.uint8)
+    return _replies(requests, entries.owners, windows, frequency | _HOLDS_FIRST if len(entries.owners) else frequency)
+
+
+def _by_lane(entries: _Entries) -> Distinct:
+    """The distinct pairs of lane and key, in that order."""
+    keys = Distinct(entries.keys)
+    return Distinct(entries.lanes.astype(np.uint64) << 32 | keys.expand(np.arange(len(keys.firsts), dtype=np.uint64)))
+
+
+def _answered(requests: DataFrame, n_lanes: int = 1) -> DataFrame:
+    """The answers of the receivers, which are buckets, or else relays for ``n_lanes`` buckets each."""
+    received = requests.groupBy("receiver")
+    if n_lanes == 1:
+        return received.applyInArrow(_answer, _ANSWER)
+
+    def pass_on(packs: pa.Table) -> pa.Table:
+        entries, relay = _entries(packs), packs["receiver"][0].as_py()
+        windows = _by_lane(entries)
+        # A count stops at about four billion, far beyond where its size could matter.
+        counts = np.minimum(windows.reduce(np.add, entries.counts.astype(np.uint64)), np.iinfo(_COUNT).max)
+        owners = windows.reduce(np.minimum, entries.owners) if len(entries.owners) else entries.owners
+        buckets = relay - relay % n_lanes + entries.lanes[windows.firsts]
+        return _requests(relay, buckets, _Entries(entries.keys[windows.firsts], counts.astype(_COUNT), owners))
+
+    def pass_back(packs: pa.Table, answers: pa.Table) -> pa.Table:
+        entries = _entries(packs)
+        return _replies(packs, entries.owners, _by_lane(entries), _in_order(answers))
+
+    answers = _answered(received.applyInArrow(pass_on, _REQUEST))
+    return received.cogroup(answers.groupBy("sender")).applyInArrow(pass_back, _ANSWER)
+
+
+def _in_order(answers: pa.Table) -> np.ndarray:
+    """The replies to one sender, in the order in which it asked."""
+    return _unpacked(answers.sort_by("receiver")["replies"], np.uint8)
 
 
 def text_bytes(texts: DataFrame) -> int:
@@ -216,6 +288,7 @@ def tally_windows(
     schema: str,
     find_firsts: bool = False,
     block_bytes: int = BLOCK_BYTES,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """Count the windows that ``read`` finds in each block of ``texts``, and return what ``conclude`` makes of it.
 
@@ -223,33 +296,29 @@ def tally_windows(
     block. With ``find_firsts`` they must be ordered by ``doc_id``; without it ``Tally.is_first`` is all false.
     """
     n_blocks = max(texts.sparkSession.sparkContext.defaultParallelism, math.ceil(n_bytes / block_bytes))
+    n_lanes = math.ceil(n_blocks / fan_out)
 
     def ask(block: pa.Table) -> pa.Table:
         rows, windows = read(block)
         distinct = Distinct(windows.fingerprint)
-        buckets = ((windows.fingerprint[distinct.firsts] >> 32) * np.uint64(n_blocks) >> 32).astype(np.int32)
-        borders = run_borders(buckets)
+        buckets = ((windows.fingerprint[distinct.firsts] >> 32) * np.uint64(n_blocks) >> 32).astype(_LANE)
         owners = rows["doc_id"].to_numpy()[windows.row[distinct.firsts]] if find_firsts else np.empty(0, np.int64)
-        return pa.table(
-            {
-                "block": pa.repeat(block["block"][0], len(borders) - 1),
-                "bucket": buckets[borders[:-1]],
-                "keys": _packed(windows.key[distinct.firsts], borders),
-                "counts": _packed(distinct.counts.astype(_COUNT), borders),
-                "owners": _packed(owners, borders if find_firsts else np.zeros_like(borders)),
-            }
-        )
+        entries = _Entries(windows.key[distinct.firsts], distinct.counts.astype(_COUNT), owners)
+        sender = block["block"][0].as_py()
+        if n_lanes == 1:
+            return _requests(sender, buckets, entries)
+        lanes = buckets % n_lanes
+        return _requests(sender, buckets - lanes + sender % n_lanes, entries._replace(lanes=lanes))
 
     def finish(block: pa.Table, answers: pa.Table) -> pa.Table:
         rows, windows = read(block)
         distinct = Distinct(windows.fingerprint)
-        replies = _unpacked(answers.sort_by("bucket")["replies"], np.uint8)
+        replies = _in_order(answers)
         is_first = np.zeros(len(windows.row), bool)
         is_first[distinct.firsts] = replies >= _HOLDS_FIRST
         return conclude(rows, windows, Tally(distinct.expand(replies % _HOLDS_FIRST), is_first))
 
     block_of_row = F.pmod(F.xxhash64(F.coalesce("doc_id", F.xxhash64("text"))), F.lit(n_blocks)).cast("int")
     blocks = texts.withColumn("block", block_of_row).groupBy("block")
-    requests = blocks.applyInArrow(ask, "block int, bucket int, keys binary, counts binary, owners binary")
-    answers = requests.groupBy("bucket").applyInArrow(_answer, "block int, bucket int, replies binary")
-    return blocks.cogroup(answers.groupBy("block")).applyInArrow(finish, schema)
+    answers = _answered(blocks.applyInArrow(ask, _REQUEST), n_lanes)
+    return blocks.cogroup(answers.groupBy("sender")).applyInArrow(finish, schema)
