@@ -52,6 +52,17 @@ def test_held_out_accuracy(spark):
     assert filter_urls(table(spark, LABELLED, []), URL_RULES, model).collect() == []
 
 
+def test_new_domains_are_judged_by_the_form_of_their_urls(spark):
+    """Every URL has a domain of its own, and one label in twenty contradicts the URL's form."""
+    rng, rows = random.Random(2), []
+    for number in rng.sample(range(10_000, 100_000), 1200):
+        is_deep = rng.random() < 0.4
+        path = "/".join(f"p{rng.randrange(999)}" for _ in range(6 if is_deep else 2))
+        rows.append((f"https://d{number}.test/{path}", is_deep != (rng.random() < 0.05)))
+    found = filter_urls(table(spark, LABELLED, rows[800:]), [], fit_url_model(table(spark, LABELLED, rows[:800])))
+    assert sum((row.verdict == "block") == row.blocked for row in found.collect()) >= 360
+
+
 def test_entropy(spark):
     texts = table(spark, "text string", [("",), ("aaaa",), ("abab",), ("aab😀",)])
     assert [row[0] for row in texts.select(entropy(F.col("text"))).collect()] == pytest.approx([0, 0, 1, 1.5])

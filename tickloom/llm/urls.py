@@ -18,6 +18,7 @@ ALLOW, BLOCK = "allow", "block"
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 # A suffix's block rate starts from the overall rate, as if it had been seen this many times.
 _SMOOTHING = 20.0
+_FOLDS = 5
 
 
 @dataclass(frozen=True)
@@ -111,9 +112,22 @@ def _lexical_features(url: Column) -> list[Column]:
     ]
 
 
+def _fold() -> Column:
+    return F.pmod(F.hash("url"), F.lit(_FOLDS))
+
+
+def _counts(is_counted: Column) -> Column:
+    n_blocked = F.count_if(is_counted & F.col("blocked"))
+    return F.struct(F.count_if(is_counted).alias("n_urls"), n_blocked.alias("n_blocked"))
+
+
 @dataclass(frozen=True)
 class SuffixStatistics:
-    """The overall share of blocked URLs, and for each kind of suffix a table of its values' counts."""
+    """The overall share of blocked URLs, and for each kind of suffix a table of its values' counts.
+
+    The counts of a rare domain give away the labels of its own URLs. Trees that were shown them would learn nothing
+    else and fail on every new domain, so the tables also hold the counts without each fold of the URLs.
+    """
 
     base_rate: float
     tables: Mapping[str, DataFrame]
@@ -121,20 +135,23 @@ class SuffixStatistics:
     @classmethod
     def of(cls, labelled: DataFrame) -> SuffixStatistics:
         """Count over all labelled URLs."""
-        counts = F.struct(F.count("*").alias("n_urls"), F.count_if("blocked").alias("n_blocked"))
-        tables = {
-            name: saved(labelled.groupBy(suffix.alias(name)).agg(counts.alias(f"{name}_counts")), "suffixes")
-            for name, suffix in _suffixes().items()
-        }
+        without_fold, tables = F.array(*[_counts(_fold() != fold) for fold in range(_FOLDS)]), {}
+        for name, suffix in _suffixes().items():
+            counts = [_counts(F.lit(True)).alias(f"{name}_counts"), without_fold.alias(f"{name}_without_fold")]
+            tables[name] = saved(labelled.groupBy(suffix.alias(name)).agg(*counts), "suffixes")
         return cls(labelled.agg(F.avg(F.col("blocked").cast("int"))).first()[0] or 0.0, tables)
 
-    def with_features(self, urls: DataFrame) -> DataFrame:
-        """Add ``features``. Statistics are looked up once for each combination of suffixes, so the rows move once."""
+    def with_features(self, urls: DataFrame, out_of_fold: bool = False) -> DataFrame:
+        """Add ``features``. Statistics are looked up once for each combination of suffixes, so the rows move once.
+
+        ``out_of_fold`` is for training rows, which must not see their own labels.
+        """
         ended = urls.withColumns(_suffixes())
         combinations, statistics = ended.select(*self.tables).distinct(), []
         for name, table in self.tables.items():
             combinations = combinations.join(table, name, "left")
-            n_urls, n_blocked = (F.coalesce(f"{name}_counts.{count}", F.lit(0)) for count in ("n_urls", "n_blocked"))
+            counts = F.col(f"{name}_without_fold")[_fold()] if out_of_fold else F.col(f"{name}_counts")
+            n_urls, n_blocked = (F.coalesce(counts[count], F.lit(0)) for count in ("n_urls", "n_blocked"))
             statistics += [(n_blocked + self.base_rate * _SMOOTHING) / (n_urls + _SMOOTHING), F.log1p(n_urls)]
         features = [feature.cast("double") for feature in (*_lexical_features(or_empty("url")), *statistics)]
         counted = salted_join(ended, combinations, list(self.tables), urls.columns)
@@ -152,12 +169,14 @@ class UrlModel:
 def fit_url_model(labelled: DataFrame, max_rows: int = 20_000) -> UrlModel:
     """Learn from ``url`` and a boolean ``blocked``. Rows with a null in either are ignored, and repeats count once.
 
-    The suffix statistics cover all rows. The trees are fitted to a sample of at most ``max_rows``.
+    The suffix statistics cover all rows. The trees are fitted to a sample of at most ``max_rows``, each with the
+    statistics of the folds that it is not in.
     """
     with Workspace() as work:
         distinct = work.save(labelled.select("url", "blocked").dropna().distinct())
         suffixes = SuffixStatistics.of(distinct)
-        examples = suffixes.with_features(work.save(bounded_sample(distinct, ["url", "blocked"], max_rows)))
+        sample = work.save(bounded_sample(distinct, ["url", "blocked"], max_rows))
+        examples = suffixes.with_features(sample, out_of_fold=True)
         # One ordered partition makes the fit repeatable.
         ordered = examples.orderBy("url", "blocked").limit(max_rows).select("features", F.col("blocked").alias("label"))
         return UrlModel(fit_trees(work.save(ordered)), suffixes)
