@@ -25,7 +25,8 @@ def by_brute_force(text, items):
     return bool(covered), len(covered), sorted(item_ids)
 
 
-def test_matches_brute_force(spark):
+@pytest.mark.parametrize("seeds", [SpacedSeeds(), SpacedSeeds(max_comparisons=0)], ids=["compared", "looked_up"])
+def test_matches_brute_force(spark, seeds):
     rng = random.Random(0)
     items = list(enumerate(prose(rng, size, 50) for size in (6, 7, 10, 12, 13, 14, 25, 40)))
     rows = []
@@ -36,21 +37,43 @@ def test_matches_brute_force(spark):
         disguised = (rng.choice([word, word.upper()]) + rng.choice([" ", ", ", "\n"]) for word in words)
         rows.append((doc_id, "".join(disguised)))
     tests = benchmark(spark, [(item_id, " ".join(item)) for item_id, item in items])
-    found = mark_contamination(documents(spark, rows), tests).collect()
+    found = mark_contamination(documents(spark, rows), tests, seeds).collect()
     assert keeps_extras(found) and len(found) == len(rows)
     assert 50 < sum(row.contaminated for row in found) < 150
     for row in found:
         assert (row.contaminated, row.n_overlap_tokens, row.item_ids) == by_brute_force(row.text, items)
 
 
-def test_odd_rows(spark):
+def test_a_stock_phrase_of_many_items_contaminates_only_with_the_words_around_it(spark):
+    rng, phrase = random.Random(2), "which of the following is the best answer to".split()
+    items = [(item_id, prose(rng, item_id % 3) + phrase + prose(rng, item_id % 5 + 1)) for item_id in range(150)]
+    texts = [prose(rng, 4) + phrase + prose(rng, 4) for _ in range(20)]
+    texts += [[word if rng.random() < 0.9 else "other" for word in item] + prose(rng, 2) for _, item in items]
+    tests = benchmark(spark, [(item_id, " ".join(item)) for item_id, item in items])
+    found = mark_contamination(documents(spark, enumerate(map(" ".join, texts))), tests).collect()
+    assert 50 < sum(row.contaminated for row in found) < 150
+    for row in found:
+        assert (row.contaminated, row.n_overlap_tokens, row.item_ids) == by_brute_force(row.text, items)
+
+
+def test_an_instruction_that_all_items_share_is_reported_under_one_of_them(spark):
+    rng = random.Random(3)
+    instruction = prose(rng, 15)
+    tests = benchmark(spark, [(item_id, " ".join([*instruction, f"question{item_id}"])) for item_id in range(2000)])
+    docs = documents(spark, [(doc_id, " ".join([*instruction[3:], *prose(rng, 5)])) for doc_id in range(2000)])
+    found = mark_contamination(docs, tests).groupBy("n_overlap_tokens", "item_ids").count()
+    assert unordered(found.collect()) == [(13, [0], 2000)]
+
+
+@pytest.mark.parametrize("seeds", [SpacedSeeds(), SpacedSeeds(max_comparisons=0)], ids=["compared", "looked_up"])
+def test_odd_rows(spark, seeds):
     rng = random.Random(1)
     item, unnamed, long_text = (" ".join(prose(rng, size)) for size in (20, 15, 200_000))
     clean = [(1, None), (2, ""), (None, "harmless"), (3, long_text), (4, "twice"), (4, "twice")]
     dirty = [(None, item), (4, item), (5, item), (5, item), (6, f"{long_text} {item}"), (7, unnamed)]
     tests = benchmark(spark, [(1, item), (1, item), (2, None), (3, ""), (None, unnamed)])
     docs = documents(spark, clean + dirty)
-    kept = drop_contaminated(docs, tests)
+    kept = drop_contaminated(docs, tests, seeds)
     assert kept.columns == docs.columns
     assert unordered(row[:2] for row in kept.collect()) == unordered(clean)
 

@@ -6,6 +6,10 @@ between the changes. Each hit is then verified token by token in its surrounding
 
 Before any shuffle, the corpus's seeds pass a Bloom filter of the benchmark's. Its size has a fixed bound, so it is
 broadcast whatever the benchmark's size; a larger benchmark only lets more seeds through to the exact join.
+
+A stock phrase, such as the opening of a multiple-choice question, gives one seed to thousands of items. Its hits are
+not compared with each of them. The windows around such a hit are looked up under complete masks, one for every way
+to place the substitutions, which finds the same overlaps.
 """
 
 from __future__ import annotations
@@ -24,6 +28,7 @@ from tickloom.llm.frames import Workspace, salted_join, saved, unused_name, with
 from tickloom.session import preferring
 
 _TOKEN = r"[\p{L}\p{M}\p{N}]+"
+_OVERLAP = ["doc_id", "variant", "start", "width", "item_id"]
 # The Bloom filter has at most this many rows of two longs.
 _FILTER_WORDS = 1 << 22
 # Java's own lower-casing serves as well here, and spares every executor the seconds that ICU needs to start.
@@ -34,12 +39,14 @@ _JAVA_CASE = {"spark.sql.icu.caseMappings.enabled": "false"}
 class SpacedSeeds:
     """An overlap is ``window`` aligned tokens with at most ``substitutions`` differences. ``#`` marks a hashed token.
 
-    Masks that could miss such an overlap are refused.
+    Masks that could miss such an overlap are refused. The hits of a seed that has more than ``max_comparisons``
+    different surroundings in the benchmark are verified by complete masks instead of by comparison.
     """
 
     masks: Sequence[str] = ("#-#####", "###---##-#")
     window: int = 13
     substitutions: int = 2
+    max_comparisons: int = 64
 
     def __post_init__(self) -> None:
         if not self.masks or not max(map(len, self.masks)) <= self.window <= 31:
@@ -85,13 +92,66 @@ class SpacedSeeds:
         places = range(self.margin + self.window)
         return reduce(operator.add, (F.shiftleft(condition(at).cast("long"), at) for at in places))
 
-
-def _filter_word() -> Column:
-    return F.col("seed").bitwiseAND(_FILTER_WORDS - 1)
-
-
-def _filter_bits() -> Column:
-    return F.expr("shiftleft(1L, int(seed >>> 58)) | shiftleft(1L, int(seed >>> 52 & 63))")
+    def windows(self, rows: DataFrame, surroundings: str) -> DataFrame:
+        """A row for each ``window`` of the surroundings that starts within the text, with its ``shift``."""
+        shifted = rows.withColumn("shift", F.explode(below(F.lit(self.margin + 1))))
+        windows = shifted.withColumn("window", F.slice(surroundings, F.col("shift") + 1, self.window))
+        return windows.where(F.col("window")[0].isNotNull())
+
+    def completely_masked(self, windows: DataFrame) -> DataFrame:
+        """``width``, ``pattern`` and ``seed`` of a ``window`` under each complete mask. Equal patterns are an overlap.
+
+        The masks narrower than a window ignore nothing, and serve the items of their own width.
+        """
+        placements = itertools.combinations(range(self.window), self.substitutions)
+        masks = [(self.window, sum(1 << at for at in changed)) for changed in placements]
+        masks += [(width, 0) for width in range(self.shortest, self.window)]
+        listed = F.expr(f"array({', '.join(map(str, masks))})").cast("array<struct<width:int,ignored:int>>")
+        window, width = F.col("window"), F.col("width")
+        fitting = windows.select("*", F.inline(listed)).where(window[width - 1].isNotNull())
+        shown = [
+            F.when(F.getbit("ignored", F.lit(at)) == 1, "-").when(width > at, window[at]) for at in range(self.window)
+        ]
+        masked = fitting.withColumn("pattern", F.concat_ws(" ", *shown)).drop("window", "ignored")
+        return masked.withColumn("seed", F.xxhash64("pattern"))
+
+
+def _likely(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """The rows whose ``seed`` passes a Bloom filter of the known ones."""
+    word = F.col("seed").bitwiseAND(_FILTER_WORDS - 1)
+    bits = F.expr("shiftleft(1L, int(seed >>> 58)) | shiftleft(1L, int(seed >>> 52 & 63))")
+    bloom = known.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits"))
+    may_be_known = [word == F.col("word"), F.col("bits").bitwiseAND(bits) == bits]
+    return rows.join(F.broadcast(bloom), may_be_known).drop("word", "bits")
+
+
+def _compared_overlaps(hits: DataFrame, known: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+    """The overlapping windows, found by comparing each hit with all surroundings that its seed has in the items."""
+    found, expected = F.col("found"), F.col("expected")
+    compared = salted_join(hits, known, ["seed"], ["doc_id", "at"]).withColumns(
+        {
+            "differs": seeds.bits(lambda at: ~found[at].eqNullSafe(expected[at])),
+            "outside": seeds.bits(lambda at: found[at].isNull() | expected[at].isNull()),
+        }
+    )
+    windows = compared.drop("found", "expected").withColumn("shift", F.explode(below(F.lit(seeds.margin + 1))))
+    in_window = F.expr("shiftleft(shiftleft(1L, width) - 1, shift)")
+    allowed = F.when(F.col("width") == seeds.window, seeds.substitutions).otherwise(0)
+    verified = windows.where(
+        (F.col("outside").bitwiseAND(in_window) == 0) & (F.bit_count(F.col("differs").bitwiseAND(in_window)) <= allowed)
+    )
+    return verified.withColumn("start", F.col("at") - seeds.margin + F.col("shift")).select(_OVERLAP)
+
+
+def _looked_up_overlaps(hits: DataFrame, known: DataFrame, seeds: SpacedSeeds, work: Workspace) -> DataFrame:
+    """The overlapping windows, found by complete masks at a cost that is the same for any number of items."""
+    in_items = seeds.windows(known, "expected").groupBy("window", F.col("width").alias("item_width"))
+    masked = seeds.completely_masked(in_items.agg(F.min("item_id").alias("item_id"))).where("width = item_width")
+    patterns = work.save(masked.groupBy("seed", "pattern").agg(F.min("item_id").alias("item_id")))
+    start = (F.col("at") - seeds.margin + F.col("shift")).alias("start")
+    in_docs = seeds.windows(_likely(hits, known), "found").select("doc_id", "variant", start, "window").distinct()
+    likely = work.save(_likely(seeds.completely_masked(in_docs), patterns))
+    return salted_join(likely, patterns, ["seed", "pattern"], ["doc_id", "start"]).select(_OVERLAP)
 
 
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()) -> DataFrame:
@@ -101,29 +161,15 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds
         in_items = seeds.of(benchmark.select("item_id", "text"))
         alike = in_items.groupBy("seed", seeds.surroundings().alias("expected"), width)
         known = work.save(alike.agg(F.min("item_id").alias("item_id")))
-        bloom = known.groupBy(_filter_word().alias("word")).agg(F.bit_or(_filter_bits()).alias("bits"))
-        may_be_known = [_filter_word() == F.col("word"), F.col("bits").bitwiseAND(_filter_bits()) == _filter_bits()]
-        in_docs = seeds.of(docs.select("doc_id", variant().alias("variant"), "text"))
-        likely = in_docs.join(F.broadcast(bloom), may_be_known)
+        likely = _likely(seeds.of(docs.select("doc_id", variant().alias("variant"), "text")), known)
         hits = work.save(likely.select("doc_id", "variant", "at", "seed", seeds.surroundings().alias("found")))
 
-        found, expected = F.col("found"), F.col("expected")
-        compared = salted_join(hits, known, ["seed"], ["doc_id", "at"]).withColumns(
-            {
-                "differs": seeds.bits(lambda at: ~found[at].eqNullSafe(expected[at])),
-                "outside": seeds.bits(lambda at: found[at].isNull() | expected[at].isNull()),
-            }
-        )
-        windows = compared.drop("found", "expected").withColumn("shift", F.explode(below(F.lit(seeds.margin + 1))))
-        in_window = F.expr("shiftleft(shiftleft(1L, width) - 1, shift)")
-        allowed = F.when(F.col("width") == seeds.window, seeds.substitutions).otherwise(0)
-        verified = windows.where(
-            (F.col("outside").bitwiseAND(in_window) == 0)
-            & (F.bit_count(F.col("differs").bitwiseAND(in_window)) <= allowed)
-        )
-        start = F.col("at") - seeds.margin + F.col("shift")
+        crowded = work.save(known.groupBy("seed").count().where(F.col("count") > seeds.max_comparisons))
+        verified = _compared_overlaps(hits, known.join(crowded, "seed", "left_anti"), seeds)
+        if not crowded.isEmpty():
+            verified = verified.union(_looked_up_overlaps(hits, known.join(crowded, "seed", "left_semi"), seeds, work))
         overlaps = verified.groupBy("doc_id", "variant").agg(
-            F.collect_set(span(start, start + F.col("width"))).alias("overlap_spans"),
+            F.collect_set(span(F.col("start"), F.col("start") + F.col("width"))).alias("overlap_spans"),
             F.sort_array(F.collect_set("item_id")).alias("item_ids"),
         )
         return saved(overlaps.withColumn("overlap_spans", merged(F.col("overlap_spans"))), "overlaps")
@@ -134,7 +180,7 @@ def mark_contamination(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds
 
     Tokens are lower-cased runs of letters and digits, so case, punctuation and spacing hide nothing. The new columns
     are ``contaminated``, ``overlap_spans`` of token positions, ``n_overlap_tokens`` and ``item_ids``. Where several
-    items have the same passage, the smallest of their ids stands for all.
+    items have the same matching tokens, the smallest of their ids may stand for all.
 
     An item shorter than the window must occur whole and unchanged. One shorter than every mask, or null, is too
     little evidence and matches nothing; a null ``item_id`` contaminates without being listed. Null and empty texts
