@@ -283,3 +283,5 @@ def write_odd_tables(data_dir: Path, seed: int = 1) -> None:
     for name, rows in tables.items():
         dice.shuffle(rows)
         deliver(data_dir, name, rows)
+    by_product = [row | {"symbol": dice.choice(SYMBOLS), "qty": row["btc_qty"]} for row in _positions(dice)]
+    deliver(data_dir, "symbol_position_inserts", by_product)

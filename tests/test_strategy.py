@@ -43,6 +43,28 @@ def test_a_rally_sells_a_share_of_the_holding_if_there_is_one(spark):
     assert signals(spark, CALM + [110, 111], units=0.0) == []
 
 
+def test_the_sells_of_a_day_share_the_holding(spark):
+    assert signals(spark, CALM + [80, 100, 60], units=0.7) == [(at(19 * HOUR), "stop_loss", 56)]
+    assert signals(spark, CALM + [110, 60]) == [(at(19 * HOUR), "take_profit", 55), (at(20 * HOUR), "stop_loss", 90)]
+
+
+def test_every_product_trades_its_own_holding_and_cash_across_runs(spark, tmp_path):
+    accounts = [("A", 0.0, 999.0), ("A", 0.0, 300.0), ("B", 0.0, 70.0), ("C", 2.0, 0.0), ("C", 9.0, float("nan"))]
+    positions = [
+        (at(-DAY).date(), symbol, qty, 100.0, cash, 100.0, number)
+        for number, (symbol, qty, cash) in enumerate(accounts)
+    ]
+    deliver(tmp_path, "symbol_position_inserts", positions)
+    closes = {"A": CALM + [94, 94], "B": CALM + [100, 94], "C": CALM + [110, 60], "UNFUNDED": CALM + [94, 94]}
+    candles = [row for symbol in closes for row in series(closes[symbol], symbol, HOUR)]
+    inserts = [row | {"insert_seq": number} for number, row in enumerate(sorted(candles, key=lambda row: row["time"]))]
+    for delivery in (inserts[:-4], inserts[-4:]):
+        deliver(tmp_path, "candle_inserts", delivery)
+        stored = trading.product_signal_service(spark, str(tmp_path), str(tmp_path / "out"))
+    expected = [("A", "dip_buy", 250), ("B", "dip_buy", 70), ("C", "stop_loss", 90), ("C", "take_profit", 55)]
+    assert tuples(stored, "symbol", "type", "intended_notional") == expected
+
+
 def test_a_position_is_unknown_until_its_day_is_over(spark):
     assert signals(spark, CALM + [110, 111], position_day=0) == []
 
@@ -91,8 +113,9 @@ def test_the_service_stores_each_signal_once_per_version(spark, sample_dir, tmp_
     assert sorted(row["insert_seq"] for row in both) == list(range(1, len({row["signal_id"] for row in both}) + 1))
 
 
-def test_signals_are_complete_and_positive(spark, data_dir):
-    for row in records(trading.signal_generator_service(spark, str(data_dir))):
+@pytest.mark.parametrize("service", [trading.signal_generator_service, trading.product_signal_service])
+def test_signals_are_complete_and_positive(spark, data_dir, service):
+    for row in records(service(spark, str(data_dir))):
         assert None not in row.values()
         assert min(row["intended_notional"], row["intended_price"], row["atr_at_signal"]) > 0
 

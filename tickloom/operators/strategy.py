@@ -17,10 +17,12 @@ from tickloom.functions.clock import candle_end, date_of, floor_div, midnight, p
 from tickloom.functions.formulas import atr, rsi, sma
 from tickloom.operators.asof import asof_join
 from tickloom.operators.indicators import with_indicators
-from tickloom.schemas import DAY, HOUR, LEAD_PRODUCT, SIGNAL
+from tickloom.schemas import DAY, HOUR, LEAD_PRODUCT, PRODUCT_POSITION, SIGNAL, require_schema
 
 # How many earlier candles a decision reads, those behind the indicators of the preceding candle included.
 LEAD_IN = atr().first_candle
+# A smaller share of a holding is what rounding leaves after selling all of it.
+_DUST = 1e-9
 
 
 @dataclass(frozen=True)
@@ -35,12 +37,15 @@ class Strategy:
       price is below the stop.
 
     A price rule fires when it becomes true, whether the price or the position changed, and not for as long as it
-    stays true. All buys of a day, of any symbol, share the cash of the last finished day, first come first served.
-    Nothing is bought before the first position is known.
+    stays true. All buys of a day share their account's cash of the last finished day, first come first served, and
+    all sells share its holding. Nothing is bought before the first position is known.
+
+    There is one account, which holds ``held_symbol``. If that is ``None``, every symbol is held in an account of its
+    own, and positions have a ``symbol``.
     """
 
     time_frame: int = HOUR
-    held_symbol: str = LEAD_PRODUCT
+    held_symbol: str | None = LEAD_PRODUCT
     dca_seconds: int = DAY
     dca_usd: float = 100.0
     dip_pct: float = 3.0
@@ -61,30 +66,37 @@ class Strategy:
     @property
     def version(self) -> str:
         """A name that changes whenever a setting does."""
-        settings = [value if isinstance(value, str) else float(value) for value in astuple(self)]
+        settings = [value if isinstance(value, str | None) else float(value) for value in astuple(self)]
         return "dca-" + hashlib.sha256(repr(settings).encode()).hexdigest()[:10]
 
+    @property
+    def account(self) -> Column:
+        """The account that trades a row's ``symbol``, named for the symbol that it holds."""
+        return F.col("symbol") if self.held_symbol is None else F.lit(self.held_symbol)
+
 
-def _with_positions(rated: DataFrame, candles: DataFrame, positions: DataFrame) -> DataFrame:
+def _with_positions(rated: DataFrame, candles: DataFrame, positions: DataFrame, strategy: Strategy) -> DataFrame:
     """Add the account's ``position`` as known at each candle's end, and ``prev_position`` for the candle before."""
-    account = {"symbol": F.lit("")}
-    days = candles.select(midnight(date_of(candle_end())).alias("at")).distinct().withColumns(account)
-    day_ends = positions.withColumns({**account, "at": midnight(F.date_add("date", 1))})
-    known = asof_join(days, {"position": day_ends}, 366 * DAY)
+    if strategy.held_symbol is None:
+        require_schema(positions, PRODUCT_POSITION)
+    days = candles.select(strategy.account.alias("symbol"), midnight(date_of(candle_end())).alias("at")).distinct()
+    day_ends = positions.withColumns({"symbol": strategy.account, "at": midnight(F.date_add("date", 1))})
+    known = asof_join(days, {"position": day_ends.withColumnRenamed("btc_qty", "qty")}, 366 * DAY)
+    key = ["symbol", "at"] if strategy.held_symbol is None else ["at"]
     for prefix in ("", "prev_"):
         day = midnight(date_of(plus_seconds(f"{prefix}time", F.col("time_frame"))))
-        of_day = known.select("at", F.col("position").alias(f"{prefix}position"))
-        rated = rated.withColumn("at", day).join(of_day, "at", "left")
+        of_day = known.select(*key, F.col("position").alias(f"{prefix}position"))
+        rated = rated.withColumn("at", day).join(of_day, key, "left")
     return rated
 
 
 def wanted_signals(candles: DataFrame, positions: DataFrame, strategy: Strategy) -> DataFrame:
-    """The signals before buys are limited to the day's ``cash_usd``, each with its ``candle_time``."""
+    """The signals before they are limited to the day's ``cash_usd`` and ``qty``, each with its ``candle_time``."""
     wanted = {"atr_14": atr(), "rsi_14": rsi(), "sma_14": sma()}
     candles = candles.where(F.col("time_frame") == strategy.time_frame)
     rated = with_indicators(candles, wanted, ["time", *wanted])
-    known = _with_positions(rated.where((F.col("close") > 0) & F.col("atr_14").isNotNull()), candles, positions)
-    is_held = F.col("symbol") == F.lit(strategy.held_symbol)
+    known = _with_positions(rated.where("close > 0 AND atr_14 IS NOT NULL"), candles, positions, strategy)
+    is_held = F.lit(True) if strategy.held_symbol is None else F.col("symbol") == strategy.account
 
     def holding(prefix: str, name: str) -> Column:
         return F.when(is_held, F.col(f"{prefix}position")[name])
@@ -96,7 +108,7 @@ def wanted_signals(candles: DataFrame, positions: DataFrame, strategy: Strategy)
 
     def price_rules(prefix: str) -> dict[str, Column]:
         close, range_, strength = (F.col(prefix + name) for name in ("close", "atr_14", "rsi_14"))
-        cost = F.when(holding(prefix, "btc_qty") > 0, holding(prefix, "avg_cost"))
+        cost = F.when(holding(prefix, "qty") > 0, holding(prefix, "avg_cost"))
         has_cash = F.col(f"{prefix}position")["cash_usd"] > 0
         return {
             "stop_loss": close <= cost - strategy.stop_atrs * range_,
@@ -112,7 +124,7 @@ def wanted_signals(candles: DataFrame, positions: DataFrame, strategy: Strategy)
     now, before = price_rules(""), price_rules("prev_")
     fires = {name: holds & ~(was_decided & before[name]).eqNullSafe(True) for name, holds in now.items()}
     fires["dca_buy"] = is_held & (period("time") > period("prev_time")) & ~now["stop_loss"].eqNullSafe(True)
-    held_value = holding("", "btc_qty") * F.col("close")
+    held_value = holding("", "qty") * F.col("close")
     notional = {
         "stop_loss": held_value,
         "take_profit": strategy.profit_share * held_value,
@@ -135,23 +147,29 @@ def wanted_signals(candles: DataFrame, positions: DataFrame, strategy: Strategy)
             F.col("atr_14").alias("atr_at_signal"),
             version.alias("config_version"),
             F.col("time").alias("candle_time"),
-            F.col("position.cash_usd").alias("cash_usd"),
+            "position.cash_usd",
+            "position.qty",
         )
     )
 
 
-def fund_signals(wanted: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
-    """Cut each buy down to what is left of its day's cash after the ``earlier`` signals and the buys before it."""
+def fund_signals(wanted: DataFrame, strategy: Strategy, earlier: DataFrame | None = None) -> DataFrame:
+    """Cut each signal down to the cash or holding that its day's ``earlier`` signals and those before it leave."""
     signals = wanted if earlier is None else wanted.unionByName(earlier.select(*SIGNAL.names), allowMissingColumns=True)
     is_new, is_buy = F.col("candle_time").isNotNull(), F.col("type").endswith("_buy")
-    amount = F.col("intended_notional")
-    in_turn = Window.partitionBy(date_of("time")).orderBy(is_new, "time", "symbol")
-    spent = F.sum(F.when(is_buy, amount)).over(in_turn.rowsBetween(Window.unboundedPreceding, -1))
-    left = F.coalesce("cash_usd", F.lit(0.0)) - F.coalesce(spent, F.lit(0.0))
-    funded = signals.withColumn("intended_notional", F.when(is_buy, F.least(amount, left)).otherwise(amount))
+    amount, price = F.col("intended_notional"), F.col("intended_price")
+    in_turn = Window.partitionBy(strategy.account, date_of("time")).orderBy(is_new, "time", "symbol")
+
+    def left_of(stock: str, taken: Column) -> Column:
+        before = F.sum(taken).over(in_turn.rowsBetween(Window.unboundedPreceding, -1))
+        return F.coalesce(stock, F.lit(0.0)) - F.coalesce(before, F.lit(0.0))
+
+    cash, units = left_of("cash_usd", F.when(is_buy, amount)), left_of("qty", F.when(~is_buy, amount / price))
+    limit = F.when(is_buy, cash).when(units > _DUST * F.col("qty"), units * price).otherwise(0.0)
+    funded = signals.withColumn("intended_notional", F.least(amount, limit))
     return funded.where(is_new & (amount > 0)).select(*SIGNAL.names)
 
 
 def generate_signals(candles: DataFrame, positions: DataFrame, strategy: Strategy) -> DataFrame:
     """The strategy's signals. A ``signal_id`` depends only on settings, symbol and time, so reruns agree."""
-    return fund_signals(wanted_signals(candles, positions, strategy))
+    return fund_signals(wanted_signals(candles, positions, strategy), strategy)

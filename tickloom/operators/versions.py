@@ -40,3 +40,9 @@ def current_positions(inserts: DataFrame) -> DataFrame:
     """Per date the last inserted position whose numbers are all finite."""
     usable = is_finite("btc_qty", "avg_cost", "cash_usd", "last_dca_anchor_px")
     return last_inserted(inserts.where(usable), ["date"])
+
+
+def current_product_positions(inserts: DataFrame) -> DataFrame:
+    """Per symbol and date the last inserted position whose numbers are all finite."""
+    usable = is_finite("qty", "avg_cost", "cash_usd", "last_dca_anchor_px")
+    return last_inserted(inserts.where(usable), ["symbol", "date"])

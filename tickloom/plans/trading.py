@@ -12,7 +12,7 @@ from tickloom.operators.anchors import anchor_drops
 from tickloom.operators.candles import one_series
 from tickloom.operators.strategy import Strategy
 from tickloom.operators.time_blocks import Crowding
-from tickloom.operators.versions import current_candles, current_positions
+from tickloom.operators.versions import current_candles, current_positions, current_product_positions
 from tickloom.plans.common import candle_inserts, output_folder, stored_candles, stored_series, warehouse_in
 from tickloom.schemas import DAY, FOUR_HOURS, HOUR, LEAD_PRODUCT, SIGNAL_INSERT
 from tickloom.session import in_parallel, staged
@@ -53,6 +53,19 @@ def signal_generator_service(spark: SparkSession, data_dir: str, out_dir: str |
     return warehouse.signals.read().select(*SIGNAL_INSERT.names)
 
 
+def product_signal_service(spark: SparkSession, data_dir: str, out_dir: str | None = None, **settings) -> DataFrame:
+    """Run the strategy for every product on that product's own holding and cash, and store its new signals.
+
+    ``settings`` are those of ``Strategy``, without ``held_symbol``. Only the signals of these settings are returned.
+    """
+    if "held_symbol" in settings:
+        raise ValueError("held_symbol does not apply, since every product is held")
+    strategy, warehouse = load_settings(Strategy, settings | {"held_symbol": None}), warehouse_in(spark, out_dir)
+    positions = current_product_positions(read_input(spark, data_dir, "symbol_position_inserts"))
+    run_strategy(warehouse, candle_inserts(spark, data_dir), F.col("insert_seq"), positions, strategy)
+    return warehouse.signals.read().where(F.col("config_version") == strategy.version).select(*SIGNAL_INSERT.names)
+
+
 def anchor_drop_signals(spark: SparkSession, data_dir: str, drop_pct: float = 3.0) -> DataFrame:
     """Signal a buy whenever the hourly close has dropped far enough from an anchor that resets at each buy."""
     return anchor_drops(stored_series(spark, data_dir, HOUR), drop_pct).drop("time_frame")

@@ -65,12 +65,16 @@ EXECUTION = record(
     fee_usd=DOUBLE,
 )
 POSITION = record(date=DATE, btc_qty=DOUBLE, avg_cost=DOUBLE, cash_usd=DOUBLE, last_dca_anchor_px=DOUBLE)
+PRODUCT_POSITION = record(
+    date=DATE, symbol=STRING, qty=DOUBLE, avg_cost=DOUBLE, cash_usd=DOUBLE, last_dca_anchor_px=DOUBLE
+)
 
 # An insert log holds every row ever written to a table, numbered in order of insertion.
 CANDLE_INSERT = record(CANDLE, insert_seq=LONG)
 SIGNAL_INSERT = record(record(insert_seq=LONG), SIGNAL)
 EXECUTION_INSERT = record(record(insert_seq=LONG), EXECUTION)
 POSITION_INSERT = record(POSITION, insert_seq=LONG)
+PRODUCT_POSITION_INSERT = record(PRODUCT_POSITION, insert_seq=LONG)
 
 # The indicators right after one candle insert, computed at the series' newest candle as of then.
 INSERT_INDICATOR = record(

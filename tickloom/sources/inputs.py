@@ -17,6 +17,7 @@ INPUT_SCHEMAS = {
     "signal_inserts": schemas.SIGNAL_INSERT,
     "execution_inserts": schemas.EXECUTION_INSERT,
     "position_inserts": schemas.POSITION_INSERT,
+    "symbol_position_inserts": schemas.PRODUCT_POSITION_INSERT,
 }
 
 

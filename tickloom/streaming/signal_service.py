@@ -51,7 +51,8 @@ def run_strategy(
             if first_us is not None:
                 stored = in_span(warehouse.signals.read(), first_us - DAY * 1_000_000)
                 earlier = stored.where(F.col("config_version") == strategy.version)
-                written = warehouse.store_signals(fund_signals(new.join(earlier, "signal_id", "left_anti"), earlier))
+                unstored = new.join(earlier, "signal_id", "left_anti")
+                written = warehouse.store_signals(fund_signals(unstored, strategy, earlier))
         progress = known.agg(F.max("insert_seq").alias("read_until"))
         carry.save(run, tails=newest_candles(known, LEAD_IN), progress=progress)
     return written
